@@ -1,0 +1,157 @@
+"""The command line: `python -m plantbook <command>`, or the same through spark-submit."""
+
+import argparse
+import json
+import logging
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import datetime
+from pathlib import Path
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plantbook.maintenance import completions, schedule
+from plantbook.maintenance.catalog import Catalog
+from plantbook.plans.daily import run_daily
+from plantbook.plans.maintenance_setup import plan_overview, set_up_maintenance
+from plantbook.plans.reminder_run import ReminderSettings, run_reminders
+from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
+from plantbook.reminders.outbox import Sender
+from plantbook.reminders.recipients import DistributionList
+from plantbook.session import build_session
+from plantbook.settings import HORIZON_DAYS, THROTTLE_DAYS
+from plantbook.sources.database import Database, extract
+from plantbook.sources.schemas import RULES, TASKS
+from plantbook.sources.store import TableStore
+from plantbook.sources.tables import SourceTables, Tables, small_table
+
+_PREVIEW_ROWS = 50
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status: 0, or the number of things that failed."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("plantbook").setLevel(logging.INFO)
+    options.as_of = options.as_of or datetime.now(options.zone).replace(tzinfo=None, microsecond=0)
+    return options.command(spark or build_session(), options) or 0
+
+
+def due(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the overdue and soon-due tasks."""
+    _emit(schedule.due_list(_tables(spark, options), options.as_of, options.within), options, "position")
+
+
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the completions of some tasks, or of all, newest first."""
+    rows = completions.completion_history(_tables(spark, options), options.task_ids or None)
+    _emit(rows, options, "task_id", "position")
+
+
+def mark_done(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Record that tasks were done at the run time."""
+    details = {"done_by_operator_id": options.operator, "notes": options.notes}
+    requests = [{"request_id": place, "task_id": task, **details} for place, task in enumerate(options.task_ids, 1)]
+    columns = "request_id bigint, task_id bigint, done_by_operator_id bigint, notes string"
+    store = _tables(spark, options)
+    batch = options.batch or f"completions {store.version + 1}"
+    recorded = completions.record_completions(store, small_table(spark, requests, columns), options.as_of, batch)
+    _emit(completions.completion_receipts(store, batch), options, "request_id")
+    return int(recorded < len(requests))
+
+
+def send(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Queue the reminders of due tasks and log those delivered."""
+    run = run_reminders(_tables(spark, options), _reminder_settings(options), dry_run=options.dry_run)
+    print(json.dumps(asdict(run.counters)))
+
+
+def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rebuild the warehouse from staging."""
+    job = refresh_if_clean if options.strict else refresh_warehouse
+    report = job(SourceTables(spark, options.source), TableStore(spark, options.target), options.dry_run)
+    _emit(report, options, report.columns[0])
+    return int(options.strict and not report.where("null_key_rows + repeated_key_rows > 0").isEmpty())
+
+
+def daily(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Send the day's reminders, then rebuild the warehouse."""
+    run = run_daily(_tables(spark, options), _reminder_settings(options), dry_run=options.dry_run)
+    _emit(run.report, options, "job", "metric")
+    return len(run.failed_jobs)
+
+
+def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a catalogue of tasks and rules into a store, with baseline completions."""
+    catalog, store = SourceTables(spark, options.source), TableStore(spark, options.target)
+    set_up_maintenance(store, Catalog(catalog[TASKS], catalog[RULES], catalog["departments"]), options.as_of)
+    _emit(plan_overview(store), options, "title")
+
+
+def copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the source tables from a database into a new export folder."""
+    database = Database(**json.loads(options.database.read_text(encoding="utf-8")))
+    _emit(extract(spark, database, options.folder), options, "table_name")
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    source = SourceTables(spark, options.source)
+    return TableStore(spark, options.target, base=source) if options.target else source
+
+
+def _reminder_settings(options: argparse.Namespace) -> ReminderSettings:
+    distribution = DistributionList(options.to, options.cc, options.bcc) if options.mode == "static" else None
+    sender = Sender(options.sender, options.sender_name, options.reply_to)
+    return ReminderSettings(options.as_of, options.within, options.throttle, distribution, sender)
+
+
+def _emit(rows: DataFrame, options: argparse.Namespace, *order: str) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.orderBy(*order).show(_PREVIEW_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    common, reading, writing, rehearsing, horizon, sending = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    common.add_argument("--as-of", type=datetime.fromisoformat, help="local run time; by default now in --zone")
+    common.add_argument("--zone", type=ZoneInfo, default="Europe/Rome", help="the plant's time zone")
+    common.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
+    for parser in (reading, writing):
+        parser.add_argument("--source", required=True, help="folder of Parquet exports")
+        parser.add_argument("--target", required=parser is writing, help="folder of the store that the jobs write")
+    rehearsing.add_argument("--dry-run", action="store_true", help="write nothing")
+    horizon.add_argument("--within", type=int, default=HORIZON_DAYS, help="days ahead that count as due")
+    sending.add_argument("--throttle", type=int, default=THROTTLE_DAYS, help="days before a reminder may repeat")
+    sending.add_argument("--mode", choices=("owner", "static"), default="owner", help="remind owners or a fixed list")
+    for field in ("to", "cc", "bcc"):
+        sending.add_argument(f"--{field}", default="", help="comma-separated addresses, in static mode")
+    sending.add_argument("--sender", default=Sender().address)
+    sending.add_argument("--sender-name", default="")
+    sending.add_argument("--reply-to")
+
+    top = argparse.ArgumentParser(prog="plantbook", description="Warehouse and maintenance jobs on Spark.")
+    commands = top.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        parser = commands.add_parser(name, parents=[*parents, common], help=command.__doc__, description=command.__doc__)
+        parser.set_defaults(command=command)
+        return parser
+
+    add("daily", daily, writing, horizon, sending, rehearsing)
+    add("send", send, writing, horizon, sending, rehearsing)
+    add("due", due, reading, horizon)
+    add("history", history, reading).add_argument("task_ids", type=int, nargs="*")
+    marking = add("mark-done", mark_done, writing)
+    marking.add_argument("task_ids", type=int, nargs="+")
+    marking.add_argument("--operator", type=int, help="id of the operator who did them")
+    marking.add_argument("--notes")
+    marking.add_argument("--batch", help="a name under which a repeated command is applied only once")
+    strict = "publish only if no staging key is null or repeated"
+    add("refresh", refresh, writing, rehearsing).add_argument("--strict", action="store_true", help=strict)
+    add("set-up", set_up, writing)
+    copying = add("extract", copy_database)
+    copying.add_argument("database", type=Path, help="JSON file with the fields of sources.database.Database")
+    copying.add_argument("folder")
+    return top
