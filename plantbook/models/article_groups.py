@@ -24,7 +24,8 @@ def suggest_groups(staging: Tables, cutoff: datetime) -> DataFrame:
 
     Returns `article_code`, `actual_group` and `suggested_group`, which is null only with nothing to learn from.
     """
-    words = F.regexp_extract_all(F.coalesce(code_key("descrizion"), F.lit("")), F.lit(r"\p{L}+"), 0)
+    # Every description ends in the empty word, so there is a vocabulary even if none holds a letter.
+    words = F.regexp_extract_all(F.coalesce(code_key("descrizion"), F.lit("")), F.lit(r"\p{L}+|\z"), 0)
     is_settled = f"art_group_code IS NOT NULL AND coalesce(timestamp_src < {sql_literal(cutoff)}, true)"
     columns = named(
         article_code="codicearti", actual_group="art_group_code", words=F.array_distinct(words), is_settled=is_settled

@@ -30,6 +30,7 @@ class TextFormat:
             "header": True,
             "sep": self.delimiter,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "lineSep": "\n",
             "dateFormat": self.date_pattern,
             "timestampNTZFormat": self.time_pattern,

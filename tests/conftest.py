@@ -56,3 +56,9 @@ def empty_folder(tmp_path_factory):
 def setting(request, spark, strained, sample_folder, awkward_folder):
     """A session and a folder: the sample tables as they come, or the awkward ones in the strained session."""
     return (spark, sample_folder("sf0.001")) if request.param == "sample" else (strained, awkward_folder)
+
+
+@pytest.fixture(params=["large", "awkward"])
+def large_or_awkward(request, sample_folder, awkward_folder):
+    """A folder for estimates and models: large enough to judge their accuracy, or awkward."""
+    return sample_folder("sf0.1") if request.param == "large" else awkward_folder

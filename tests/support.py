@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from plantbook.functions.recurrence import RULE_KINDS
 from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, SCHEMAS
 
 NOW = datetime(2025, 12, 1, 8)
@@ -31,6 +34,14 @@ _DEFAULTS = {"active": 1, "title": "Task", "created_at": "2025-01-01 08:00", "up
 Rows = Sequence[Mapping]
 
 
+def rule(task_id: int, kind: str, every: int | None, **columns) -> dict:
+    return {"task_id": task_id, "kind": kind, RULE_KINDS[kind].column: every, **columns}
+
+
+def done(task_id: int, done_at: str, **columns) -> dict:
+    return {"task_id": task_id, "done_at": done_at, **columns}
+
+
 def arrow_table(name: str, rows: Rows) -> pyarrow.Table:
     """A source table from partial rows, whose values may be given as text. Ids count from 1 unless given."""
     assert all(set(row) <= set(SCHEMAS[name].types) for row in rows), f"unknown column for {name}"
@@ -85,9 +96,8 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in tuples] if len(columns) == 1 else tuples
 
 
-def assert_same_rows(actual: DataFrame, expected: pyarrow.Table, open_columns: Sequence[str] = ()) -> None:
+def assert_same_rows(result: pyarrow.Table, expected: pyarrow.Table, open_columns: Sequence[str] = ()) -> None:
     """Equal rows in any order, apart from the `open_columns`. Only floating-point values get a tolerance."""
-    result = actual.toArrow()
     assert sorted(result.column_names) == sorted([*expected.column_names, *open_columns]), result.column_names
     found, wanted = (
         sorted((tuple(row.values()) for row in records(table.select(expected.column_names))), key=_order)
@@ -98,6 +108,13 @@ def assert_same_rows(actual: DataFrame, expected: pyarrow.Table, open_columns: S
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text: the final one, if `rows` has been computed."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file below a folder with the time it was written."""
     return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
