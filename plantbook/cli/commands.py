@@ -1,13 +1,9 @@
-"""The command line: `python -m plantbook <command>`, or the same through spark-submit."""
+"""What each command does. One that can fail in part returns its exit status."""
 
 import argparse
+import inspect
 import json
-import logging
-from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime
-from pathlib import Path
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,25 +15,21 @@ from plantbook.plans.reminder_run import ReminderSettings, run_reminders
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
 from plantbook.reminders.outbox import Sender
 from plantbook.reminders.recipients import DistributionList
-from plantbook.session import build_session
-from plantbook.settings import HORIZON_DAYS, THROTTLE_DAYS
 from plantbook.sources.database import Database, extract
-from plantbook.sources.schemas import RULES, TASKS
+from plantbook.sources.delimited import TextFormat, load_export
+from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import TableStore
-from plantbook.sources.tables import SourceTables, Tables, small_table
+from plantbook.sources.tables import SourceTables, Tables, publish_view, small_table
+from plantbook.streaming.completions import follow_completion_windows, follow_due_times
+from plantbook.streaming.documents import follow_monthly_sales, match_documents
+from plantbook.streaming.feeds import read_feed
+from plantbook.streaming.movements import follow_balances, load_movements
+from plantbook.streaming.throttle_audit import follow_throttle
+from plantbook.warehouse.publishing import register_warehouse
 
 _PREVIEW_ROWS = 50
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status: 0, or the number of things that failed."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("plantbook").setLevel(logging.INFO)
-    options.as_of = options.as_of or datetime.now(options.zone).replace(tzinfo=None, microsecond=0)
-    return options.command(spark or build_session(), options) or 0
-
-
 def due(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the overdue and soon-due tasks."""
     _emit(schedule.due_list(_tables(spark, options), options.as_of, options.within), options, "position")
@@ -95,6 +87,62 @@ def copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(extract(spark, database, options.folder), options, "table_name")
 
 
+def load_text(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a delimited text export to a staging table of the store, quarantining what does not parse."""
+    text_format = TextFormat(options.delimiter, options.date_pattern)
+    loaded = load_export(TableStore(spark, options.target), options.folder, options.table, text_format)
+    print(json.dumps({"loaded_rows": loaded.count()}))
+
+
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the folder-level queries."""
+    accepted = inspect.signature(options.query).parameters
+    settings = {name: getattr(options, name) for name in ("as_of", "target") if name in accepted}
+    _emit(options.query(spark, options.source, **settings), options)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query over the source tables and everything published in the store, views included."""
+    tables = _tables(spark, options)
+    for name, rows in tables.items():
+        publish_view(rows, name)
+    register_warehouse(tables)
+    schedule.publish_next_due(tables)
+    _emit(spark.sql(options.statement), options)
+
+
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job on the files arriving in <feed>/<table>, keeping its table in <target>/<job>."""
+    tables, folder, every = SourceTables(spark, options.source), f"{options.target}/{options.job}", options.every
+    store = TableStore(spark, folder)
+
+    def feed(table: str) -> DataFrame:
+        return read_feed(spark, f"{options.feed}/{table}", table)
+
+    match options.job:
+        case "movements":
+            query = load_movements(feed("magmov"), tables, folder, every)
+        case "stock-balances":
+            query = follow_balances(feed("magmov"), tables, store, every)
+        case "documents":
+            query = match_documents(feed("docrig"), feed("doctes"), folder, every)
+        case "monthly-sales":
+            query = follow_monthly_sales(feed("docrig"), tables, store, every)
+        case "due-times":
+            query = follow_due_times(feed(EVENTS), tables, store, every)
+        case "completion-windows":
+            query = follow_completion_windows(feed(EVENTS), tables[TASKS], store, every)
+        case "throttle":
+            query = follow_throttle(feed(NOTIFICATION_LOG), store, every)
+    query.awaitTermination()
+
+
+def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a store that its current version no longer uses."""
+    for folder in TableStore(spark, options.target).superseded_folders():
+        print(folder)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     source = SourceTables(spark, options.source)
     return TableStore(spark, options.target, base=source) if options.target else source
@@ -110,48 +158,4 @@ def _emit(rows: DataFrame, options: argparse.Namespace, *order: str) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.orderBy(*order).show(_PREVIEW_ROWS, truncate=False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    common, reading, writing, rehearsing, horizon, sending = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    common.add_argument("--as-of", type=datetime.fromisoformat, help="local run time; by default now in --zone")
-    common.add_argument("--zone", type=ZoneInfo, default="Europe/Rome", help="the plant's time zone")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
-    for parser in (reading, writing):
-        parser.add_argument("--source", required=True, help="folder of Parquet exports")
-        parser.add_argument("--target", required=parser is writing, help="folder of the store that the jobs write")
-    rehearsing.add_argument("--dry-run", action="store_true", help="write nothing")
-    horizon.add_argument("--within", type=int, default=HORIZON_DAYS, help="days ahead that count as due")
-    sending.add_argument("--throttle", type=int, default=THROTTLE_DAYS, help="days before a reminder may repeat")
-    sending.add_argument("--mode", choices=("owner", "static"), default="owner", help="remind owners or a fixed list")
-    for field in ("to", "cc", "bcc"):
-        sending.add_argument(f"--{field}", default="", help="comma-separated addresses, in static mode")
-    sending.add_argument("--sender", default=Sender().address)
-    sending.add_argument("--sender-name", default="")
-    sending.add_argument("--reply-to")
-
-    top = argparse.ArgumentParser(prog="plantbook", description="Warehouse and maintenance jobs on Spark.")
-    commands = top.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        parser = commands.add_parser(name, parents=[*parents, common], help=command.__doc__, description=command.__doc__)
-        parser.set_defaults(command=command)
-        return parser
-
-    add("daily", daily, writing, horizon, sending, rehearsing)
-    add("send", send, writing, horizon, sending, rehearsing)
-    add("due", due, reading, horizon)
-    add("history", history, reading).add_argument("task_ids", type=int, nargs="*")
-    marking = add("mark-done", mark_done, writing)
-    marking.add_argument("task_ids", type=int, nargs="+")
-    marking.add_argument("--operator", type=int, help="id of the operator who did them")
-    marking.add_argument("--notes")
-    marking.add_argument("--batch", help="a name under which a repeated command is applied only once")
-    strict = "publish only if no staging key is null or repeated"
-    add("refresh", refresh, writing, rehearsing).add_argument("--strict", action="store_true", help=strict)
-    add("set-up", set_up, writing)
-    copying = add("extract", copy_database)
-    copying.add_argument("database", type=Path, help="JSON file with the fields of sources.database.Database")
-    copying.add_argument("folder")
-    return top
+        (rows.orderBy(*order) if order else rows).show(_PREVIEW_ROWS, truncate=False)

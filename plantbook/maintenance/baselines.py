@@ -43,7 +43,11 @@ def load_baselines(store: TableStore, anchors: DataFrame, as_of: datetime) -> Da
 
 
 def reanchor(
-    store: TableStore, task_ids: DataFrame, as_of: datetime, from_month: int = DEFAULT_MONTH, to_month: int = YEARLY_MONTH
+    store: TableStore,
+    task_ids: DataFrame,
+    as_of: datetime,
+    from_month: int = DEFAULT_MONTH,
+    to_month: int = YEARLY_MONTH,
 ) -> DataFrame:
     """Delete the tasks' completions in one month of next year and anchor them in another, in one publication.
 

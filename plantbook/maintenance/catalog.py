@@ -64,13 +64,13 @@ def _targets(tables: Tables, catalog: Catalog) -> DataFrame:
         return summarize(keyed(tasks, "title_key", "title"), ["title_key"], first=first).select("title_key", "first.*")
 
     incoming = lowest_id_per_title(catalog.tasks, *_TASK_DETAILS).drop("id")
-    stored = lowest_id_per_title(tables[TASKS], "department_id").toDF("title_key", "stored_task_id", "stored_department")
+    stored = lowest_id_per_title(tables[TASKS], "department_id").toDF("title_key", "stored_task_id", "kept_department")
     titles = with_department(incoming.join(stored, "title_key", "left"), catalog.departments)
     return with_new_ids(titles, ["title_key"], tables, TASKS).selectExpr(
         "title_key",
         "stored_task_id",
         "coalesce(stored_task_id, id) AS id",
-        "if(stored_task_id IS NULL, department_id, stored_department) AS department_id",
+        "if(stored_task_id IS NULL, department_id, kept_department) AS department_id",
         *_TASK_DETAILS,
     )
 

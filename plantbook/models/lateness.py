@@ -39,7 +39,8 @@ def late_risk(tables: Tables, cutoff: datetime, as_of: datetime) -> DataFrame:
     )
     # To one decimal, most cycles look like many others, and the fit iterates over weighted distinct rows.
     profile = f"array({', '.join(f'floor(10 * {feature}) / 10' for feature in _FEATURES)}) AS profile"
-    described = materialize(history.selectExpr("task_id", "started_at", "done_at", "days_late > 0 AS was_late", profile))
+    outcome = "days_late > 0 AS was_late"
+    described = materialize(history.selectExpr("task_id", "started_at", "done_at", outcome, profile))
     past = described.where(f"done_at < {sql_literal(cutoff)}")
     training = materialize(summarize(past, ["profile", "was_late"], weight="double(count(*))"))
     scored = described.where(f"started_at >= {sql_literal(cutoff)}")

@@ -26,7 +26,8 @@ def purchase_profiles(staging: Tables, as_of: datetime) -> DataFrame:
         invoice_count="count(DISTINCT document)",
         amount_eur="coalesce(sum(amount_eur), 0)",
     )
-    return profiles.join(spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key).select("customer_code", *_MEASURES)
+    known = profiles.join(spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key)
+    return known.select("customer_code", *_MEASURES)
 
 
 def with_segment(profiles: DataFrame, segments: int) -> DataFrame:

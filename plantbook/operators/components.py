@@ -36,7 +36,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace one end of every edge by its leader and turn the edge round, twice."""
+    """Replace one end of every edge by its leader and reverse the edge, twice."""
     for _ in range(2):
         edges = skew_join(edges, leaders, "node").selectExpr("other AS node", "leader AS other")
     return edges.where("node != other").distinct()

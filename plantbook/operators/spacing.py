@@ -29,7 +29,8 @@ def spaced_rows(rows: DataFrame, within: Sequence[str], time: str, gap: str) ->
 def _by_folding(rows: DataFrame, within: Sequence[str], time: str, gap: str) -> DataFrame:
     others = [column for column in rows.columns if column not in (*within, time)]
     series = summarize(rows, within, _series=f"sort_array(collect_list(struct({', '.join([time, *others])})))")
-    keep_if_clear = f"(kept, row) -> if(row.{time} > element_at(kept, -1).{time} + {gap}, array_append(kept, row), kept)"
+    is_clear = f"row.{time} > element_at(kept, -1).{time} + {gap}"
+    keep_if_clear = f"(kept, row) -> if({is_clear}, array_append(kept, row), kept)"
     return series.selectExpr(*within, f"inline(aggregate(_series, slice(_series, 1, 1), {keep_if_clear}))")
 
 

@@ -74,7 +74,10 @@ def send_static_reminders(
 
 
 def reminder_run_counters(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, distribution: DistributionList = SAMPLE_DISTRIBUTION
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = REPORTING_TIME,
+    distribution: DistributionList = SAMPLE_DISTRIBUTION,
 ) -> DataFrame:
     """Rehearse the reminder job in every mode, each against a scratch store, and report its four counters."""
     tables = SourceTables(spark, folder)

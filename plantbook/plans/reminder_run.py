@@ -9,7 +9,7 @@ import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.maintenance.records import as_records, with_new_ids
@@ -88,32 +88,18 @@ def run_reminders(
 
     Callers that have computed the run's `due_tasks` already can pass them as `due`.
     """
-    composed = store.note(settings.run_id)
-    if composed is None:
-        due = materialize(due_tasks(store, settings.as_of, settings.horizon_days)) if due is None else due
-        composed = {"rows_found": due.count()}
-        messages = _compose(store, due, settings)
-        if not dry_run:
-            with store.publish(settings.run_id) as publication:
-                queue(publication, messages)
-                publication.create(DELIVERIES, "run_id string, message_id string, delivered boolean")
-                publication.note(settings.run_id, composed)
-
-    if store.has_batch(settings.run_id):
-        queued = store.batch_rows(settings.run_id, OUTBOX)
-        pending = absent_from(queued, _delivered(store, settings), "message_id")
-    else:
-        queued = pending = messages.where("status = 'queued'")
-
     if dry_run:
-        attempted, sent, logged = pending.where("page = 1").count(), 0, store[NOTIFICATION_LOG].limit(0)
-    else:
-        attempted, sent = _deliver(store, pending, settings, transport)
-        logged = _log_deliveries(store, queued, settings)
+        due = due_tasks(store, settings.as_of, settings.horizon_days) if due is None else due
+        return ReminderRun(_rehearse(store, due, settings), store[NOTIFICATION_LOG].limit(0))
 
-    had_work = settings.distribution is not None and composed["rows_found"] > 0
-    unaddressed = had_work and attempted == 0 and queued.isEmpty()
-    return ReminderRun(Counters(composed["rows_found"], attempted, sent, attempted - sent + unaddressed), logged)
+    if not store.has_batch(settings.run_id):
+        due = materialize(due_tasks(store, settings.as_of, settings.horizon_days)) if due is None else due
+        _queue_messages(store, due, settings)
+    queued = store.batch_rows(settings.run_id, OUTBOX)
+    attempted, sent = _deliver(store, queued, settings, transport)
+    logged = _log_deliveries(store, queued, settings)
+    has_messages = attempted > 0 or not queued.isEmpty()
+    return ReminderRun(_counters(settings, store.note(settings.run_id), attempted, sent, has_messages), logged)
 
 
 def listed_tasks(store: TableStore, settings: ReminderSettings) -> DataFrame:
@@ -128,27 +114,45 @@ def listed_tasks(store: TableStore, settings: ReminderSettings) -> DataFrame:
     )
 
 
-def _compose(tables: Tables, due: DataFrame, settings: ReminderSettings) -> DataFrame:
-    if settings.distribution is None:
-        reminders = digests.owner_reminders(due, tables, settings.as_of, settings.throttle_days)
-        recipients = {"to": F.array("recipient_email")}
-    else:
-        reminders = due.withColumn("recipient_email", F.lit(""))
-        recipients = settings.distribution.columns()
+def _counters(settings: ReminderSettings, rows_found: int, attempted: int, sent: int, has_messages: bool) -> Counters:
+    empty_list = settings.distribution is not None and rows_found > 0 and not has_messages
+    return Counters(rows_found, attempted, sent, skipped=1 if empty_list else attempted - sent)
+
+
+def _addressed(tables: Tables, due: DataFrame, settings: ReminderSettings) -> tuple[DataFrame, dict[str, Column]]:
+    """The tasks to list, with one `recipient_email` per message, and how a message's address lists follow from it."""
+    if settings.distribution is not None:
+        return due.withColumn("recipient_email", F.lit("")), settings.distribution.columns()
+    reminders = digests.owner_reminders(due, tables, settings.as_of, settings.throttle_days)
+    return reminders, {"to": F.array("recipient_email")}
+
+
+def _rehearse(tables: Tables, due: DataFrame, settings: ReminderSettings) -> Counters:
+    reminders, lists = _addressed(tables, due, settings)
+    messages = envelopes(reminders.select("recipient_email").distinct().withColumns(lists), settings.sender)
+    attempted = messages.where("status = 'queued'").count()
+    return _counters(settings, due.count(), attempted, sent=0, has_messages=attempted > 0)
+
+
+def _queue_messages(store: TableStore, due: DataFrame, settings: ReminderSettings) -> None:
+    """Publish the run's messages, together with the number of due tasks they were made from."""
+    reminders, lists = _addressed(store, due, settings)
     pages = digests.render(digests.digest_pages(reminders, settings.page_size), settings.as_of, settings.horizon_days)
     message_id = f"'{settings.run_id}-' || left(sha2(recipient_email, 256), 32)"
-    content = named(message_id=message_id, html_body="html", task_ids="tasks.task_id", **recipients)
-    return envelopes(pages.select("page", "page_count", "subject", *content), settings.sender)
+    content = named(message_id=message_id, html_body="html", task_ids="tasks.task_id", **lists)
+    with store.publish(settings.run_id) as publication:
+        queue(publication, envelopes(pages.select("page", "page_count", "subject", *content), settings.sender))
+        publication.create(DELIVERIES, "run_id string, message_id string, delivered boolean")
+        publication.note(settings.run_id, due.count())
 
 
 def _delivered(store: TableStore, settings: ReminderSettings) -> DataFrame:
     return store[DELIVERIES].where(f"run_id = '{settings.run_id}' AND delivered")
 
 
-def _deliver(
-    store: TableStore, pending: DataFrame, settings: ReminderSettings, transport: Transport
-) -> tuple[int, int]:
-    """Hand the messages over and store the outcomes. Returns how many were tried and how many delivered."""
+def _deliver(store: TableStore, queued: DataFrame, settings: ReminderSettings, transport: Transport) -> tuple[int, int]:
+    """Hand over the messages not yet delivered, and store the outcomes. Returns how many were tried and went."""
+    pending = absent_from(queued, _delivered(store, settings), "message_id")
     outcomes = pending.where("page = 1").select("message_id").join(transport(pending), "message_id", "left")
     records = named(run_id=repr(settings.run_id), message_id="message_id", delivered="coalesce(delivered, false)")
     with store.publish() as publication:
@@ -160,9 +164,10 @@ def _log_deliveries(store: TableStore, queued: DataFrame, settings: ReminderSett
     """Log every delivered task and address that the throttle lets through, which excludes those logged already."""
     pairs = _task_address_pairs(skew_join(queued, _delivered(store, settings), "message_id", "left_semi"))
     new = unthrottled(pairs, store[NOTIFICATION_LOG], settings.as_of, settings.throttle_days)
-    rows = with_new_ids(new.withColumn("reason", F.lit(DUE_REASON)), ["task_id", "recipient_email"], store, NOTIFICATION_LOG)
+    numbered = with_new_ids(new, ["task_id", "recipient_email"], store, NOTIFICATION_LOG)
+    rows = as_records(numbered.withColumn("reason", F.lit(DUE_REASON)), NOTIFICATION_LOG, settings.as_of)
     with store.publish() as publication:
-        return publication.append(NOTIFICATION_LOG, as_records(rows, NOTIFICATION_LOG, settings.as_of))
+        return publication.append(NOTIFICATION_LOG, rows)
 
 
 def _task_address_pairs(messages: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return staging.duplicate_keys(SourceTables(spark, folder))
 
 
+def rejected_master_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The master rows that the dimensions leave out and why, as a work list for whoever keeps the masters."""
+    return staging.rejected_master_rows(SourceTables(spark, folder))
+
+
 def staging_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Codes that staging uses but no master row defines, with their use counts."""
     return staging.orphan_codes(SourceTables(spark, folder))

@@ -7,6 +7,7 @@ from plantbook.operators.integrity import failed_checks, repeated_keys
 from plantbook.operators.relational import absent_from, named, skew_join, summarize, union_all
 from plantbook.sources.schemas import DOCUMENT_KEY, MASTERS, STAGING, TRANSACTIONS
 from plantbook.sources.tables import Tables
+from plantbook.warehouse.dimensions import MASTER_DIMENSIONS, Dimension
 from plantbook.warehouse.documents import with_document
 
 # For each staging table, the columns that name a row of a master table, and that master.
@@ -22,8 +23,9 @@ FOREIGN_CODES = {
 _REQUIRED = {name: schema.key for name, schema in STAGING.items()} | {"magmov": ()}
 
 _LONGEST_KEY = max(len(schema.key) for schema in STAGING.values())
+_FULL_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# 2^14 registers give distinct counts a standard error below 1%.
+# A sketch keeps the 2^14 smallest hashes: exact up to that many values, and a standard error below 1% beyond.
 _SKETCH_BITS = 14
 
 
@@ -69,6 +71,22 @@ def key_violations(staging: Tables) -> DataFrame:
     return union_all([*map(of_master, MASTERS), lines])
 
 
+def rejected_master_rows(staging: Tables) -> DataFrame:
+    """The master rows that a rebuild would quarantine: each distinct one as JSON, with the reason and its copies."""
+
+    def of_master(dimension: Dimension) -> DataFrame:
+        schema = MASTERS[dimension.source]
+        return dimension.rejects(staging).selectExpr(
+            f"'{dimension.source}' AS source_table",
+            f"array({', '.join(schema.key)}) AS natural_key",
+            "reason",
+            f"to_json(struct({', '.join(schema.types)}), map('timestampNTZFormat', '{_FULL_TIME}')) AS record",
+        )
+
+    rejected = union_all(map(of_master, MASTER_DIMENSIONS))
+    return summarize(rejected, rejected.columns, copies="count(*)")
+
+
 def orphan_codes(staging: Tables) -> DataFrame:
     """Non-blank codes that staging uses but no master row defines, with the number of rows that use each."""
 
@@ -133,15 +151,16 @@ def invalid_values(staging: Tables) -> DataFrame:
 def column_profile(staging: Tables) -> DataFrame:
     """For every column of the three large tables: exact row and null counts, and estimated distinct values.
 
-    Each table is read once, and only sketches of a fixed size are shuffled.
+    Each table is read once, and only sketches of a fixed size are shuffled. An estimate depends on the set of
+    values alone, not on their order or their repeats.
     """
 
     def of_table(name: str) -> DataFrame:
         profiles = ", ".join(
             f"""named_struct(
                 'column_name', '{column}', 'total_rows', count(*), 'null_rows', count(*) - count({column}),
-                'approx_distinct', hll_sketch_estimate(
-                    hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})))"""
+                'approx_distinct', theta_sketch_estimate(
+                    theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})))"""
             for column in TRANSACTIONS[name].types
         )
         table = staging[name].selectExpr(f"array({profiles}) AS profiles")

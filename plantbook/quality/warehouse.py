@@ -9,7 +9,7 @@ from plantbook.sources.schemas import DOCUMENT_KEY
 from plantbook.sources.tables import Tables, small_table
 from plantbook.warehouse import documents, views
 from plantbook.warehouse.dimensions import CALENDAR, calendar
-from plantbook.warehouse.facts import FACTS, Fact
+from plantbook.warehouse.facts import FACTS, REJECTED, Fact
 
 STAGES = ("staging", "no_header", "matched", "fact", "outside_calendar", "by_customer", "by_group_class")
 
@@ -88,7 +88,8 @@ def _foreign_keys(fact: Fact) -> list[tuple[str, str, str]]:
 def _key_uses(fact: Fact, staging: Tables, dimensions: Tables) -> DataFrame:
     keys = _foreign_keys(fact)
     cells = ", ".join(f"'{key}', '{dimension}', bigint({key}), {source} IS NULL" for key, dimension, source in keys)
-    uses = fact.resolve(staging, dimensions).selectExpr(
+    rows = fact.resolve(staging, dimensions).where(f"NOT {REJECTED}")
+    uses = rows.selectExpr(
         f"'{fact.name}' AS fact_name", f"stack({len(keys)}, {cells}) AS (key_column, dimension, key, no_source)"
     )
     return summarize(uses, uses.columns, uses="count(*)")

@@ -22,7 +22,7 @@ from plantbook.warehouse.dimensions import ARTICLE, spellings
 # An article is in the first class for which the larger articles hold less than this percentage of sales.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
 
-# 2^12 registers give a standard error of 1.6%; small sets are counted exactly.
+# A sketch keeps the 2^12 smallest hashes: exact up to that many customers, and a standard error of 1.6% beyond.
 _SKETCH_BITS = 12
 
 
@@ -58,14 +58,14 @@ def customer_reach(staging: Tables) -> DataFrame:
         invoice_lines(staging).where("codicearti IS NOT NULL"),
         [ARTICLE.key, *named(year="smallint(year(datadoc))")],
         lines="count(*)",
-        sketch=f"hll_sketch_agg(nullif(customer_key, ''), {_SKETCH_BITS})",
+        sketch=f"theta_sketch_agg(nullif(customer_key, ''), {_SKETCH_BITS})",
     )
     known = yearly.join(spellings(staging, ARTICLE, "article_code"), ARTICLE.key)
     return summarize(
         known.withColumn("year_num", F.expr("explode(array(year, NULL))")),
         [ARTICLE.key, "article_code", "year_num"],
         line_count="sum(lines)",
-        approx_customers="hll_sketch_estimate(hll_union_agg(sketch))",
+        approx_customers="theta_sketch_estimate(theta_union_agg(sketch))",
     ).drop(ARTICLE.key)
 
 
@@ -98,7 +98,8 @@ def price_outliers(staging: Tables, factor: int, min_lines: int) -> DataFrame:
     """
     line_key = TRANSACTIONS["docrig"].key
     lines = documents.matched_lines(staging, INVOICES).withColumn("price_eur", in_euro("prezzoun"))
-    priced = materialize(lines.where("price_eur > 0 AND codicearti IS NOT NULL").select(*line_key, ARTICLE.key, "price_eur"))
+    lines = lines.where("price_eur > 0 AND codicearti IS NOT NULL")
+    priced = materialize(lines.select(*line_key, ARTICLE.key, "price_eur"))
     medians = distribution(priced, [ARTICLE.key], "price_eur", median_eur=50).where(f"value_count >= {min_lines}")
     known = medians.join(spellings(staging, ARTICLE, "article_code"), ARTICLE.key)
     side = f"""CASE WHEN price_eur > {factor} * CAST(median_eur AS decimal(36,14)) THEN 'high'

@@ -15,6 +15,11 @@ def sales_by_fiscal_class(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.by_fiscal_class(SourceTables(spark, folder))
 
 
+def sales_by_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoiced sales on every day of the calendar, quiet days included, for weekday and quarter comparisons."""
+    return revenue.by_calendar_day(SourceTables(spark, folder))
+
+
 def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Invoiced sales by year, article group and class, with subtotals and a grand total."""
     return revenue.subtotals(SourceTables(spark, folder))

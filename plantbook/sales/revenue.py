@@ -9,7 +9,14 @@ from plantbook.functions.dates import dated, year_month
 from plantbook.functions.document_types import DELIVERY_NOTES, INVOICES, ORDERS, is_type
 from plantbook.operators.relational import lookup, named, skew_join, summarize, union_all
 from plantbook.sources.tables import Tables
-from plantbook.warehouse.dimensions import ARTICLE, ARTICLE_HIERARCHY, classified_articles, from_staging, spellings
+from plantbook.warehouse.dimensions import (
+    ARTICLE,
+    ARTICLE_HIERARCHY,
+    calendar,
+    classified_articles,
+    from_staging,
+    spellings,
+)
 from plantbook.warehouse.documents import document_totals, matched_lines
 
 # The quantile sketch misses a rank by at most one part in this many.
@@ -38,6 +45,20 @@ def by_fiscal_class(staging: Tables) -> DataFrame:
     )
 
 
+def by_calendar_day(staging: Tables) -> DataFrame:
+    """Every day of the calendar, with all its attributes, and that day's invoices, lines and euro amount."""
+    days = summarize(
+        document_totals(staging, INVOICES).where(dated("datadoc")),
+        named(full_date="datadoc"),
+        invoice_count="count(DISTINCT document)",
+        line_count="sum(rows_count)",
+        amount_eur="sum(amount_eur)",
+    )
+    every_day = calendar(days.sparkSession)
+    measures = (f"coalesce({measure}, 0) AS {measure}" for measure in days.columns[1:])
+    return every_day.join(days, "full_date", "left").selectExpr(*every_day.columns, *measures)
+
+
 def subtotals(staging: Tables) -> DataFrame:
     """Invoiced sales by year, group and class, rolled up. `total_level` tells a total from an unknown code."""
     levels = ["year_num", "art_group_code", "art_class_code"]

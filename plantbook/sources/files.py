@@ -1,12 +1,12 @@
-"""Small text files on any file system that Spark can reach."""
+"""Folder listings and small text files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class TextFolder:
-    """A folder of write-once text files, through the session's Hadoop configuration."""
+class Folder:
+    """A folder's entries and its write-once text files, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
@@ -17,6 +17,12 @@ class TextFolder:
         """Whether the folder holds a file of that name."""
         return self._files.exists(self._path(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's files and subfolders; none if it does not exist."""
+        folder = self._path_class(self._folder)
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read(self, name: str) -> str:
         """The whole text of a file."""
         stream = self._files.open(self._path(name))

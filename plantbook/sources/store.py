@@ -7,6 +7,7 @@ readable, and a plan can safely read the table it is replacing. A store has one
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,10 +16,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plantbook.sources.files import TextFolder
+from plantbook.sources.files import Folder
 from plantbook.sources.scratch import scratch_folder
 from plantbook.sources.tables import Tables, small_table
 
+_LOAD_FOLDER = re.compile(r"load=(?P<load>v(?P<version>\d+)-\w+)")
+
 
 class ConcurrentPublication(RuntimeError):
     """Another writer published after this one opened the store."""
@@ -35,7 +38,7 @@ class TableStore(Tables):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = {} if base is None else base
-        self._manifests = TextFolder(spark, f"{self.root}/_versions")
+        self._manifests = Folder(spark, f"{self.root}/_versions")
         self.version = self._latest_version()
         self._manifest = {"tables": {}, "batches": {}, "notes": {}}
         if self.version:
@@ -71,9 +74,22 @@ class TableStore(Tables):
         return self._manifest["notes"].get(key, default)
 
     def load_folders(self, name: str) -> list[str]:
-        """The folders that hold a table now. Its other folders belong to older versions or to failed jobs."""
+        """The folders that hold a table now."""
         return [_load_folder(self, name, load) for load in self._manifest["tables"].get(name, {}).get("loads", [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The loads left by older versions and failed jobs, for a retention policy to remove.
+
+        Loads for a later version than this one may belong to a job that is still running, and are not listed.
+        """
+        superseded = []
+        for name, table in self._manifest["tables"].items():
+            current = {load.partition("/")[0] for load in table["loads"]}
+            for match in map(_LOAD_FOLDER.fullmatch, Folder(self.spark, f"{self.root}/{name}").names()):
+                if match and match["load"] not in current and int(match["version"]) <= self.version:
+                    superseded.append(_load_folder(self, name, match["load"]))
+        return superseded
+
     @contextmanager
     def publish(self, batch: str | None = None) -> Iterator["Publication"]:
         """Collect writes, and make them visible together if the block ends without an error."""
@@ -117,6 +133,19 @@ class Publication:
         self._tables[name] = _new_table(rows.schema, continues_base=False)
         return self._write(name, rows, partition_by)
 
+    def replace_sifted(self, name: str, rows: DataFrame, flag: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table by the rows whose boolean column `flag` is false, and return those where it is true.
+
+        One write puts the two kinds into separate folders, so costly rows are not computed twice.
+        """
+        load = self._new_load()
+        folder = _load_folder(self._store, name, load)
+        rows.write.partitionBy(flag, *partition_by).parquet(folder)
+        parts = [f"{load}/{part}" for part in Folder(self._store.spark, folder).names()]
+        kept, flagged = ([part for part in parts if part.endswith(side)] for side in ("=false", "=true"))
+        self._tables[name] = _new_table(rows.drop(flag).schema, continues_base=False) | {"loads": kept}
+        return _read_loads(self._store, name, self._tables[name]["schema"], flagged)
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as read back from storage."""
         if name not in self._tables:
@@ -131,8 +160,11 @@ class Publication:
         """Publish a small JSON value, such as a stream's position, together with the tables."""
         self._notes[key] = value
 
+    def _new_load(self) -> str:
+        return f"v{self._store.version + 1}-{uuid.uuid4().hex}"
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        load = f"v{self._store.version + 1}-{uuid.uuid4().hex}"
+        load = self._new_load()
         rows.write.partitionBy(*partition_by).parquet(_load_folder(self._store, name, load))
         self._tables[name]["loads"].append(load)
         self._batch_loads.setdefault(name, []).append(load)

@@ -17,7 +17,7 @@ POSITION = [ARTICLE.key, WAREHOUSE.key]
 
 
 def booked_movements(magmov: DataFrame, closing_day: date) -> DataFrame:
-    """The movements of an article from the start of the calendar through `closing_day`, with their `signed` quantity."""
+    """The article movements from the start of the calendar through `closing_day`, with their `signed` quantity."""
     booked = magmov.where(dated("datamov", last_day=closing_day)).where("codicearti IS NOT NULL")
     return movements(booked).withColumn("signed", F.expr(SIGNED_QUANTITY))
 
@@ -26,7 +26,7 @@ def in_known_positions(rows: DataFrame, staging: Tables) -> DataFrame:
     """The rows of known articles and warehouses, with the two keys replaced by the masters' spellings."""
     known = skew_join(rows, spellings(staging, WAREHOUSE, "warehouse_code"), WAREHOUSE.key)
     known = skew_join(known, spellings(staging, ARTICLE, "article_code"), ARTICLE.key)
-    return known.select("article_code", "warehouse_code", *(column for column in rows.columns if column not in POSITION))
+    return known.select("article_code", "warehouse_code", *rows.drop(*POSITION).columns)
 
 
 def monthly_flow(staging: Tables) -> DataFrame:

@@ -50,4 +50,5 @@ def moving_average_cost(staging: Tables, closing_day: date) -> DataFrame:
     average_cost = """aggregate(receipts, double(NULL), (cost, day) ->
         coalesce((day.held * cost + day.value) / (day.held + day.quantity), day.value / day.quantity))"""
     known = articles.where("size(receipts) > 0").join(spellings(staging, ARTICLE, "article_code"), ARTICLE.key)
-    return known.select("article_code", "balance", *named(receipt_days="bigint(size(receipts))", average_cost=average_cost))
+    results = named(receipt_days="bigint(size(receipts))", average_cost=average_cost)
+    return known.select("article_code", "balance", *results)

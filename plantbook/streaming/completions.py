@@ -9,6 +9,7 @@ from plantbook.sources.schemas import RULES, TASKS
 from plantbook.sources.scratch import materialize
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
+from plantbook.streaming.feeds import first_arrivals
 from plantbook.streaming.sinks import RollingTable
 
 DUE_TIMES = RollingTable(
@@ -55,5 +56,5 @@ def follow_completion_windows(
         starts = f"explode(transform(sequence(0, {days - 1}), back -> date_sub(day, back))) AS period_start"
         return COMPLETION_WINDOWS.current(per_day.selectExpr(starts, "*"))
 
-    distinct = events.select("task_id", "done_at").dropDuplicates().selectExpr("task_id", "date(done_at) AS day")
+    distinct = first_arrivals(events.select("task_id", "done_at")).selectExpr("task_id", "date(done_at) AS day")
     return COMPLETION_WINDOWS.follow(distinct, store, changes_of, every)

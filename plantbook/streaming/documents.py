@@ -22,7 +22,9 @@ MONTHLY_SALES = RollingTable(
 )
 
 
-def follow_monthly_sales(docrig: DataFrame, staging: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
+def follow_monthly_sales(
+    docrig: DataFrame, staging: Tables, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep `MONTHLY_SALES` current from a stream of lines, whose headers and customers are in `staging`.
 
     Each batch adds its own monthly view to the table. The job holds no state, so any month can change at any time.
@@ -45,10 +47,10 @@ def match_documents(
     `salts` parts of it, and its header is copied to each. `salts` cannot change once the job has run.
     """
     line_key = TRANSACTIONS["docrig"].key
-    salt = F.pmod(F.xxhash64(*docrig.columns), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(*docrig.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
     lines = with_document(docrig).select("document", *named(salt=salt), *line_key, "prezzotot")
     headers = with_document(doctes).selectExpr(
         "document", f"explode(sequence(0, {salts - 1})) AS salt", "datadoc", "codicecf", "eurocambio"
     )
-    pairs = lines.join(headers, ["document", "salt"])
-    return append_to_folder(pairs.select(*line_key, "datadoc", "codicecf", *named(amount_eur=in_euro("prezzotot"))), folder, every)
+    pairs = lines.join(headers, ["document", "salt"]).withColumn("amount_eur", in_euro("prezzotot"))
+    return append_to_folder(pairs.select(*line_key, "datadoc", "codicecf", "amount_eur"), folder, every)

@@ -1,10 +1,22 @@
-"""Where streams come from."""
+"""Where streams come from, and how their redeliveries are dropped."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantbook.operators.relational import summarize
 from plantbook.sources.schemas import SCHEMAS
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the declared schema of a source table."""
     return spark.readStream.schema(SCHEMAS[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. For sinks in update mode.
+
+    `dropDuplicates` would send every copy of a row to the same task. This aggregate merges copies before the
+    shuffle instead: a row is new as long as only one batch, known by its timestamp, has held it.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return summarize(stamped, stream.columns, _is_new="min(_batch) = max(_batch)").where("_is_new").drop("_is_new")

@@ -8,6 +8,7 @@ from plantbook.operators.relational import lookup, summarize
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
 from plantbook.stock.balances import POSITION, in_known_positions
+from plantbook.streaming.feeds import first_arrivals
 from plantbook.streaming.sinks import RollingTable, append_to_folder
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, REASON, WAREHOUSE, spellings
 from plantbook.warehouse.facts import movements
@@ -40,5 +41,5 @@ def follow_balances(magmov: DataFrame, staging: Tables, store: TableStore, every
     def changes_of(batch: DataFrame) -> DataFrame:
         return in_known_positions(summarize(batch, POSITION, movement_count="count(*)", balance="sum(signed)"), staging)
 
-    first_deliveries = movements(magmov.dropDuplicates()).selectExpr(*POSITION, f"{SIGNED_QUANTITY} AS signed")
+    first_deliveries = movements(first_arrivals(magmov)).selectExpr(*POSITION, f"{SIGNED_QUANTITY} AS signed")
     return STOCK_BALANCES.follow(first_deliveries, store, changes_of, every)

@@ -119,11 +119,15 @@ def spellings(staging: Tables, dimension: Dimension, name: str) -> DataFrame:
     return dimension.members(staging).selectExpr(dimension.key, f"{code} AS {name}")
 
 
-def classified_articles(dimensions: Tables) -> DataFrame:
-    """The article dimension plus the code and description of each article's group and class, null if unknown."""
-    articles = dimensions[ARTICLE.name]
+def with_group_and_class(rows: DataFrame, dimensions: Tables) -> DataFrame:
+    """Add the code and description of the group that `gruppo` names and the class `classe` does, null if unknown."""
     for level, code, prefix in ((ARTICLE_GROUP, "gruppo", "art_group"), (ARTICLE_CLASS, "classe", "art_class")):
         labels = {"_code": code_key("codice"), f"{prefix}_code": "codice", f"{prefix}_descr": "descrizion"}
         levels = dimensions[level.name].select(*named(**labels))
-        articles = lookup(articles.withColumn("_code", code_key(code)), levels, "_code").drop("_code")
-    return articles
+        rows = lookup(rows.withColumn("_code", code_key(code)), levels, "_code").drop("_code")
+    return rows
+
+
+def classified_articles(dimensions: Tables) -> DataFrame:
+    """The article dimension with each article's group and class."""
+    return with_group_and_class(dimensions[ARTICLE.name], dimensions)

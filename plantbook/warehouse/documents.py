@@ -10,7 +10,7 @@ from plantbook.functions.amounts import EURO_RATE, exact_product
 from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
 from plantbook.functions.document_types import is_type
-from plantbook.operators.relational import absent_from, skew_join, summarize
+from plantbook.operators.relational import skew_join, summarize
 from plantbook.sources.schemas import DOCUMENT_KEY
 from plantbook.sources.tables import Tables
 
@@ -34,9 +34,13 @@ def headers(doctes: DataFrame, types: DocumentTypes = None) -> DataFrame:
 
 
 def lines(docrig: DataFrame, types: DocumentTypes = None) -> DataFrame:
-    """Lines with the keys of their article and of the warehouse they leave from."""
-    keys = {"article_key": code_key("codicearti"), "warehouse_key": code_key("magpartenz")}
-    return with_document(docrig, types).drop("tipodoc_key").withColumns(keys)
+    """Lines that have a whole key, with the keys of their article and of the warehouse they leave from."""
+    return _with_line_keys(with_document(docrig, types).drop("tipodoc_key"))
+
+
+def all_lines(docrig: DataFrame) -> DataFrame:
+    """Like `lines`, but keeping those with a null in their key, whose `document` is null."""
+    return _with_line_keys(docrig.withColumn("document", code_key(*DOCUMENT_KEY)))
 
 
 def matched_lines(staging: Tables, types: DocumentTypes = None) -> DataFrame:
@@ -44,12 +48,6 @@ def matched_lines(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     return skew_join(lines(staging["docrig"], types), headers(staging["doctes"], types), "document")
 
 
-def lines_without_header(staging: Tables) -> DataFrame:
-    """The staging lines that `matched_lines` loses, those with a null in their key included."""
-    all_lines = staging["docrig"].withColumn("document", code_key(*DOCUMENT_KEY))
-    return absent_from(all_lines, with_document(staging["doctes"]), "document").drop("document")
-
-
 def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     """One row per header that has lines, with their `rows_count`, `qty_total` and `amount_eur`.
 
@@ -65,3 +63,7 @@ def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     )
     documents = skew_join(totals, headers(staging["doctes"], types), "document")
     return documents.withColumn("amount_eur", exact_product("line_total", EURO_RATE))
+
+
+def _with_line_keys(docrig: DataFrame) -> DataFrame:
+    return docrig.withColumns({"article_key": code_key("codicearti"), "warehouse_key": code_key("magpartenz")})

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.codes import code_key, keyed
@@ -18,12 +18,18 @@ from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, DOCUMENT_TYPE, REA
 # Stored facts are partitioned by this column: the month of their first date as yyyyMM, null outside the calendar.
 PERIOD = "period"
 
+# While a fact is built, this column marks the staging rows that it has to leave out: lines without a header.
+REJECTED = "rejected"
+
 MOVEMENT_ORDER = ("datamov", "mov_id", "codicearti", "magazzino", "quantita")
 
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A fact table: its keys with the staging column each comes from, and the columns it copies unchanged."""
+    """A fact table: its keys with the staging column each comes from, and the columns it copies unchanged.
+
+    `resolve` takes staging and the built dimensions, and returns the staging rows with their keys and `REJECTED`.
+    """
 
     name: str
     identity: tuple[str, ...]
@@ -38,16 +44,21 @@ class Fact:
         return [*self.identity, *self.dates, *(dimension.key for dimension in self.codes), *self.copied]
 
     def build(self, staging: Tables, dimensions: Tables) -> DataFrame:
-        """The fact, laid out for writing: evenly sized tasks of one month each, sorted by date.
+        """The fact's rows and its `REJECTED` ones, laid out for writing: even tasks of one month, sorted by date.
 
         `fact_id` is unique within one write, which costs nothing. `number_movements` is the gapless alternative.
         """
         main_date = next(iter(self.dates))
-        rows = self.resolve(staging, dimensions).selectExpr(*self.columns, f"int({main_date} div 100) AS {PERIOD}")
-        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, main_date, *self.columns)
+        rows = self.resolve(staging, dimensions).select(*self.columns, period(main_date).alias(PERIOD), REJECTED)
+        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(REJECTED, PERIOD, main_date, *self.columns)
         return ordered.selectExpr("monotonically_increasing_id() + 1 AS fact_id", "*")
 
 
+def period(date_key_column: str) -> Column:
+    """The month of a date key, as yyyyMM."""
+    return F.expr(f"int({date_key_column} div 100)")
+
+
 def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataFrame:
     """Turn key columns that hold folded codes into surrogate keys, null for unknown codes. No row is lost."""
     for dimension in wanted:
@@ -67,14 +78,16 @@ def movements(magmov: DataFrame) -> DataFrame:
 
 
 def _resolve_movements(staging: Tables, dimensions: Tables) -> DataFrame:
-    return with_surrogate_keys(movements(staging["magmov"]), dimensions, *_MOVEMENT_CODES)
+    resolved = with_surrogate_keys(movements(staging["magmov"]), dimensions, *_MOVEMENT_CODES)
+    return resolved.withColumn(REJECTED, F.lit(False))
 
 
 def _resolve_lines(staging: Tables, dimensions: Tables) -> DataFrame:
     # Customer and type are looked up on the headers, which are several times fewer than their lines.
     headers = with_surrogate_keys(documents.headers(staging["doctes"]), dimensions, CUSTOMER, DOCUMENT_TYPE)
-    lines = with_surrogate_keys(documents.lines(staging["docrig"]), dimensions, ARTICLE, WAREHOUSE)
-    return skew_join(lines, headers, "document")
+    marked = headers.withColumn("has_header", F.lit(True))
+    lines = skew_join(documents.all_lines(staging["docrig"]), marked, "document", "left")
+    return with_surrogate_keys(lines, dimensions, ARTICLE, WAREHOUSE).withColumn(REJECTED, F.isnull("has_header"))
 
 
 def _staging_columns(table: str, *left_out: str) -> tuple[str, ...]:

@@ -66,7 +66,7 @@ def merge_articles(store: TableStore, changes: DataFrame, batch: str) -> DataFra
 
     merged = store.batch_rows(batch, ARTICLE_MERGE_LOG).selectExpr(ARTICLE.key, "previous_key", "true AS in_batch")
     outcomes = {
-        "outcome": "CASE WHEN in_batch IS NULL THEN 'kept' WHEN previous_key IS NULL THEN 'inserted' ELSE 'updated' END",
+        "outcome": "if(in_batch, if(previous_key IS NULL, 'inserted', 'updated'), 'kept')",
         "previous_key": "if(in_batch, previous_key, article_key)",
     }
     articles = store[ARTICLE.name].join(merged, ARTICLE.key, "left")

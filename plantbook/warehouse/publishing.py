@@ -1,17 +1,17 @@
 """Writing warehouse tables to a store, and opening them for SQL users."""
 
-from collections.abc import Collection
+from collections import ChainMap
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plantbook.operators.concurrency import side_by_side
-from plantbook.sources.store import TableStore
+from plantbook.sources.schemas import TRANSACTIONS
+from plantbook.sources.store import Publication, TableStore
 from plantbook.sources.tables import Tables, publish_view
 from plantbook.warehouse.dimensions import CALENDAR, DIMENSIONS, MASTER_DIMENSIONS, Dimension, calendar
-from plantbook.warehouse.documents import lines_without_header
-from plantbook.warehouse.facts import DOCUMENT_LINES, FACTS, PERIOD, Fact
+from plantbook.warehouse.facts import DOCUMENT_LINES, FACTS, PERIOD, REJECTED, Fact
 from plantbook.warehouse.views import VIEWS, stored_view
 
 TABLES = (CALENDAR, *(table.name for table in (*DIMENSIONS, *FACTS)))
@@ -30,39 +30,23 @@ def rebuild(staging: Tables, store: TableStore, tables: Collection[str] = TABLES
     Keys never dangle. A fact is rebuilt together with its dimensions, from those as they were written, and a
     stored fact is rebuilt whenever one of its dimensions is.
     """
-    if unknown := set(tables) - set(TABLES):
-        raise ValueError(f"not warehouse tables: {sorted(unknown)}")
-    needed = {dimension for fact in FACTS if fact.name in tables for dimension in fact.codes}
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.name in tables or dimension in needed]
-    facts = [fact for fact in FACTS if fact.name in tables or (fact.name in store and set(fact.codes) & set(dimensions))]
-
+    dimensions, facts = _scope(tables, stored=store)
     with store.publish() as publication:
 
-        def write_dimension(dimension: Dimension) -> DataFrame:
-            return publication.replace(dimension.name, dimension.build(staging))
-
-        def write_fact(fact: Fact) -> DataFrame:
-            current = {key.name: written[key.name] if key in dimensions else store[key.name] for key in fact.codes}
-            return publication.replace(fact.name, fact.build(staging, current), partition_by=[PERIOD])
-
-        def write_quarantine(table: Dimension | Fact) -> DataFrame:
-            return publication.replace(QUARANTINES[table.name], _rejects(staging, table))
+        def write(name: str, build: Callable[[Tables], DataFrame]) -> DataFrame:
+            return publication.replace(name, build(staging))
 
-        first = {dimension.name: partial(write_dimension, dimension) for dimension in dimensions}
-        then = {fact.name: partial(write_fact, fact) for fact in facts}
-        # Nothing waits for these, so they run beside whichever step comes last.
-        independent = then if facts else first
+        builds = {dimension.name: dimension.build for dimension in dimensions}
+        builds |= {QUARANTINES[master.name]: master.rejects for master in MASTER_DIMENSIONS if master in dimensions}
         if CALENDAR in tables:
-            independent[CALENDAR] = partial(publication.replace, CALENDAR, calendar(store.spark))
-        for table in (*facts, *dimensions):
-            if table.name in QUARANTINES:
-                independent[QUARANTINES[table.name]] = partial(write_quarantine, table)
+            builds[CALENDAR] = lambda _: calendar(store.spark)
+        written = side_by_side(store.spark, {name: partial(write, name, build) for name, build in builds.items()})
 
-        written = side_by_side(store.spark, first)
-        side_by_side(store.spark, then)
+        current = ChainMap(written, store)
+        side_by_side(store.spark, {fact: partial(_write_fact, publication, fact, staging, current) for fact in facts})
 
 
-def register_warehouse(store: TableStore) -> Tables:
+def register_warehouse(store: Tables) -> Tables:
     """Name every published table, and every view that they support, for the session's SQL users."""
     objects = {name: store[name] for name in TABLES if name in store}
     for view, dimensions in VIEWS.items():
@@ -71,7 +55,18 @@ def register_warehouse(store: TableStore) -> Tables:
     return {name: publish_view(rows, name) for name, rows in objects.items()}
 
 
-def _rejects(staging: Tables, table: Dimension | Fact) -> DataFrame:
-    if table is DOCUMENT_LINES:
-        return lines_without_header(staging).withColumn("reason", F.lit("no_header"))
-    return table.rejects(staging)
+def _scope(tables: Collection[str], stored: Tables) -> tuple[list[Dimension], list[Fact]]:
+    """The dimensions and facts that have to be built to replace `tables`."""
+    if unknown := set(tables) - set(TABLES):
+        raise ValueError(f"not warehouse tables: {sorted(unknown)}")
+    needed = {dimension for fact in FACTS if fact.name in tables for dimension in fact.codes}
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.name in tables or dimension in needed]
+    outdated = [fact for fact in FACTS if fact.name in stored and set(fact.codes) & set(dimensions)]
+    return dimensions, [fact for fact in FACTS if fact.name in tables or fact in outdated]
+
+
+def _write_fact(publication: Publication, fact: Fact, staging: Tables, dimensions: Tables) -> None:
+    rejected = publication.replace_sifted(fact.name, fact.build(staging, dimensions), REJECTED, partition_by=[PERIOD])
+    if fact is DOCUMENT_LINES:
+        lines = rejected.selectExpr(*TRANSACTIONS["docrig"].types, "'no_header' AS reason")
+        publication.replace(QUARANTINES[fact.name], lines)

@@ -21,8 +21,9 @@ from plantbook.warehouse.dimensions import (
     Dimension,
     classified_articles,
     from_staging,
+    with_group_and_class,
 )
-from plantbook.warehouse.facts import DOCUMENT_LINES
+from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD, period
 
 BY_CUSTOMER = "vw_sales_by_month_customer"
 BY_GROUP_AND_CLASS = "vw_sales_by_month_group_class"
@@ -54,10 +55,8 @@ _DETAIL_ATTRIBUTES = {
         "article_code": "codicearti",
         "article_descr": "descrizion",
         "article_um": "unmisura",
-        "article_group_code": "gruppo",
-        "article_class_code": "classe",
-        "article_group_descr": "art_group_descr",
-        "article_class_descr": "art_class_descr",
+        "gruppo": "gruppo",
+        "classe": "classe",
     },
     WAREHOUSE: {"warehouse_code": "codice", "warehouse_descr": "descrizion"},
     DOCUMENT_TYPE: {
@@ -72,22 +71,19 @@ def stored_view(warehouse: Tables, name: str) -> DataFrame:
     """A view over the published fact and dimensions."""
     fact = warehouse[DOCUMENT_LINES.name]
     if name == LINE_DETAIL:
-        return _line_detail(_described(fact, warehouse, *_DETAIL_ATTRIBUTES))
-    measures = fact.select("*", *named(rows_count="1", qty_total="quantita", amount_eur=in_euro("prezzotot")))
-    return {BY_CUSTOMER: _by_customer, BY_GROUP_AND_CLASS: _by_group_and_class}[name](measures, warehouse)
+        return _line_detail(_described(fact, warehouse, CUSTOMER, DOCUMENT_TYPE), warehouse)
+    return {BY_CUSTOMER: _by_customer, BY_GROUP_AND_CLASS: _by_group_and_class}[name](_line_measures(fact), warehouse)
 
 
 def sales_by_month_customer(staging: Tables) -> DataFrame:
     """Lines, quantity and euro amount per month and customer. Unknown customers share one row a month."""
-    measures = documents.document_totals(staging).withColumn("period", _period())
+    measures = documents.document_totals(staging).withColumn(PERIOD, period("doc_date_key"))
     return _by_customer(measures, from_staging(staging, CUSTOMER))
 
 
 def sales_by_month_group_class(staging: Tables) -> DataFrame:
     """Lines, quantity and euro amount per month, article group and class. Unknown ones show as null."""
-    measures = documents.matched_lines(staging).select(
-        "article_key", *named(period=_period(), rows_count="1", qty_total="quantita", amount_eur=in_euro("prezzotot"))
-    )
+    measures = _line_measures(documents.matched_lines(staging).withColumn(PERIOD, period("doc_date_key")))
     return _by_group_and_class(measures, from_staging(staging, *ARTICLE_HIERARCHY))
 
 
@@ -95,12 +91,11 @@ def document_line_detail(staging: Tables) -> DataFrame:
     """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls."""
     dimensions = from_staging(staging, *VIEWS[LINE_DETAIL])
     headers = _described(documents.headers(staging["doctes"]), dimensions, CUSTOMER, DOCUMENT_TYPE)
-    lines = skew_join(documents.lines(staging["docrig"]), headers, "document")
-    return _line_detail(_described(lines, dimensions, ARTICLE, WAREHOUSE))
+    return _line_detail(skew_join(documents.lines(staging["docrig"]), headers, "document"), dimensions)
 
 
-def _period() -> Column:
-    return F.expr("int(doc_date_key div 100)")
+def _line_measures(lines: DataFrame) -> DataFrame:
+    return lines.select("*", *named(rows_count="1", qty_total="quantita", amount_eur=in_euro("prezzotot")))
 
 
 def _by_customer(measures: DataFrame, dimensions: Tables) -> DataFrame:
@@ -116,8 +111,8 @@ def _by_group_and_class(measures: DataFrame, dimensions: Tables) -> DataFrame:
 
 def _monthly_totals(measures: DataFrame, dimension: DataFrame, key: str, labels: list[str]) -> DataFrame:
     """Sum by month and key first, so that the dimension meets one row a month even from the busiest key."""
-    per_key = summarize(measures.where("period IS NOT NULL"), ["period", key], **SALES_TOTALS)
-    totals = summarize(lookup(per_key, dimension.select(key, *labels), key), ["period", *labels], **SALES_TOTALS)
+    per_key = summarize(measures.where(f"{PERIOD} IS NOT NULL"), [PERIOD, key], **SALES_TOTALS)
+    totals = summarize(lookup(per_key, dimension.select(key, *labels), key), [PERIOD, *labels], **SALES_TOTALS)
     month = named(
         year_num="smallint(period div 100)",
         month_num="tinyint(period % 100)",
@@ -128,15 +123,22 @@ def _monthly_totals(measures: DataFrame, dimension: DataFrame, key: str, labels:
 
 def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataFrame:
     for dimension in wanted:
-        table = classified_articles(dimensions) if dimension is ARTICLE else dimensions[dimension.name]
-        rows = lookup(rows, table.select(dimension.key, *named(**_DETAIL_ATTRIBUTES[dimension])), dimension.key)
+        attributes = dimensions[dimension.name].select(dimension.key, *named(**_DETAIL_ATTRIBUTES[dimension]))
+        rows = lookup(rows, attributes, dimension.key)
     return rows
 
 
-def _line_detail(described: DataFrame) -> DataFrame:
+def _line_detail(lines: DataFrame, dimensions: Tables) -> DataFrame:
+    """Finish lines that have their customer and type already.
+
+    Group and class are joined to the lines, not to the articles: Spark cannot tell the size of a joined table in
+    advance, and would shuffle every line even for a few articles.
+    """
+
     def day(key: str) -> Column:
         return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
 
+    described = with_group_and_class(_described(lines, dimensions, ARTICLE, WAREHOUSE), dimensions)
     return described.withColumns({"issued": day("doc_date_key"), "promised": day("deliv_date_key")}).select(
         *DOCUMENT_LINES.identity,
         *named(
@@ -147,7 +149,16 @@ def _line_detail(described: DataFrame) -> DataFrame:
             deliv_date="promised",
             deliv_year_month=year_month("promised"),
         ),
-        *(column for attributes in _DETAIL_ATTRIBUTES.values() for column in attributes),
+        *_DETAIL_ATTRIBUTES[CUSTOMER],
+        *("article_code", "article_descr", "article_um"),
+        *named(
+            article_group_code="gruppo",
+            article_class_code="classe",
+            article_group_descr="art_group_descr",
+            article_class_descr="art_class_descr",
+        ),
+        *_DETAIL_ATTRIBUTES[WAREHOUSE],
+        *_DETAIL_ATTRIBUTES[DOCUMENT_TYPE],
         *("quantita", "quantitare", "prezzoun", "prezzotot", "scontiv", "aliiva", "valuta", "cambio", "eurocambio"),
         *named(amount_eur=in_euro("prezzotot")),
     )

@@ -25,6 +25,7 @@ _ADDRESSES = [
     *("capo@example.com", "capo@example.com", "CAPO@example.com", "  rossi@example.com\t\r\n", " ", ""),
     *("a@example.com, ,A@example.com,à@example.com", "via@example.INVALID", "x@example.invalid,y@example.com", None),
 ]
+_DESCRIPTIONS = ["Vite inox", "DADO", "tubo è", ""]
 _TITLES = ["Ingrassare", "ingrassare ", "INGRASSARÉ", "<b> & 'x' \"y\"", "Zeta", "alfa", "～", "\U0001f527", ""]
 
 
@@ -45,7 +46,9 @@ class _Maker(random.Random):
         return self.choice(["", " ", "ZZZZZZZ", "zzzzzzz"]) if self.random() < 0.05 else self.respell(self.hot(codes))
 
     def day(self):
-        return self.choice(_EDGE_DAYS) if self.random() < 0.3 else date(2025, 11, 30) - timedelta(13 * self.randrange(60))
+        if self.random() < 0.3:
+            return self.choice(_EDGE_DAYS)
+        return date(2025, 11, 30) - timedelta(13 * self.randrange(60))
 
     def moment(self):
         if self.random() < 0.25:
@@ -77,7 +80,7 @@ class _Maker(random.Random):
 
         def master(codes, **columns):
             rows = [{"codice": code, **{name: make() for name, make in columns.items()}} for code in codes]
-            return self.spoiled([{"descrizion": self.choice(["Vite inox", "DADO", "tubo è", ""]), **row} for row in rows])
+            return self.spoiled([{"descrizion": self.choice(_DESCRIPTIONS), **row} for row in rows])
 
         def document(key):
             return dict(zip(("tipodoc", "esanno", "numerodoc"), map(self.respell, key)))
@@ -97,7 +100,7 @@ class _Maker(random.Random):
                 email=any_of(*_ADDRESSES),
                 dtultagg=self.day,
             )
-            + [{"codice": self.respell("STORIA"), "dtultagg": self.day(), "prov": self.choice("AB")} for _ in range(20)],
+            + [{"codice": self.respell("OLD"), "dtultagg": self.day(), "prov": self.choice("AB")} for _ in range(20)],
             "magart": master(
                 articles,
                 gruppo=lambda: self.use(groups),

@@ -73,7 +73,8 @@ def write_folder(folder: Path, tables: Mapping[str, Rows]) -> str:
             shared.append(table.append_column("source_table", pyarrow.array([name] * len(table), pyarrow.string())))
         else:
             pyarrow.parquet.write_table(table, folder / f"{name}.parquet")
-    pyarrow.parquet.write_table(pyarrow.concat_tables(shared, promote_options="default"), folder / f"{CODE_FILE}.parquet")
+    code_tables = pyarrow.concat_tables(shared, promote_options="default")
+    pyarrow.parquet.write_table(code_tables, folder / f"{CODE_FILE}.parquet")
     return str(folder)
 
 

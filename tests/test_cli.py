@@ -8,9 +8,10 @@ import pytest
 from plantbook.cli import main
 from plantbook.plans.daily import RUN_LOG
 from plantbook.reminders.outbox import OUTBOX
-from plantbook.sources.schemas import NOTIFICATION_LOG, RULES, TASKS
+from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import TableStore
-from tests.support import files_under, rule, values, write_folder
+from plantbook.streaming.completions import DUE_TIMES
+from tests.support import done, files_under, make_table, rule, values, write_folder
 
 
 @pytest.fixture
@@ -83,3 +84,30 @@ def test_the_rebuild_runs_when_the_reminders_fail_and_a_restart_repeats_nothing(
 def test_a_result_can_be_written_instead_of_shown(spark, run, tmp_path):
     assert run("set-up", "--output", str(tmp_path / "plan")) == (0, "")
     assert values(spark.read.parquet(str(tmp_path / "plan")), "title", "event_count") == [("Ingrassare", 1)]
+
+
+def test_reports_and_sql_take_the_run_time_and_see_the_store(run):
+    assert "2025-12-05 08:00:00" in run("report", "schedule_projection")[1]
+    assert "AUTO_SEED baseline 2026-01-01" in run("report", "load_baselines")[1]
+    assert "2026-01-08 08:00:00" in run("sql", "SELECT next_due_at FROM vw_maintenance_next_due")[1]
+
+
+def test_a_stream_catches_up_with_its_feed(spark, run, tmp_path, target):
+    make_table(spark, EVENTS, [done(1, "2025-11-30 10:00")]).write.parquet(str(tmp_path / "feed" / EVENTS))
+    assert run("follow", "due-times", "--feed", str(tmp_path / "feed"))[0] == 0
+    due_times = DUE_TIMES.read(TableStore(spark, target / "due-times"))
+    assert values(due_times, "string(next_due_at)") == ["2025-12-07 10:00:00"]
+
+
+def test_text_is_loaded_and_replaced_loads_are_listed(spark, tmp_path, target, capsys):
+    (tmp_path / "groups.csv").write_text("codice|descrizion|livello\nG1|Viti|1\n")
+    main(["load-text", "maggrp", str(tmp_path / "groups.csv"), "--delimiter", "|", "--target", str(target)], spark)
+    assert json.loads(capsys.readouterr().out) == {"loaded_rows": 1}
+
+    store = TableStore(spark, target)
+    first_load = store.load_folders("maggrp")
+    with store.publish() as publication:
+        publication.replace("maggrp", store["maggrp"])
+        assert TableStore(spark, target).superseded_folders() == []
+    main(["superseded", "--target", str(target)], spark)
+    assert capsys.readouterr().out.split() == first_load

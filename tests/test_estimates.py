@@ -10,7 +10,8 @@ from tests.support import records, run_sql
 
 
 def test_the_profile_counts_nulls_exactly_and_distinct_values_within_a_tenth(spark, large_or_awkward):
-    profile = {(row["source_table"], row["column_name"]): row for row in records(approx_staging_profile(spark, large_or_awkward))}
+    rows = records(approx_staging_profile(spark, large_or_awkward))
+    profile = {(row["source_table"], row["column_name"]): row for row in rows}
     assert len(profile) == 42
     for table in TRANSACTIONS:
         counts = f"SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {table}"

@@ -51,9 +51,10 @@ def test_a_projected_day_stays_clamped_and_the_winning_rule_can_change(spark):
     rules = [rule(1, "MONTHLY", 1), rule(2, "MONTHLY", 1), rule(2, "INTERVAL_DAYS", 30), rule(3, "WEEKLY", 0)]
     tables = make_tables(spark, **{TASKS: [{}] * 3, RULES: rules, EVENTS: [done(1, "2025-12-31")]})
     planned = projection.occurrences(tables, NOW, before=date(2026, 4, 1))
+    monthly = ["2026-01-31", "2026-02-28", "2026-03-28"]
+    mixed = ["2025-12-01", "2025-12-31", "2026-01-30", "2026-02-28", "2026-03-28"]
     assert values(planned, "task_id", "occurrence", "string(date(planned_at))") == [
-        *((1, n, day) for n, day in enumerate(["2026-01-31", "2026-02-28", "2026-03-28"], 1)),
-        *((2, n, day) for n, day in enumerate(["2025-12-01", "2025-12-31", "2026-01-30", "2026-02-28", "2026-03-28"], 1)),
+        (task, *occurrence) for task, days in ((1, monthly), (2, mixed)) for occurrence in enumerate(days, start=1)
     ]
 
 
@@ -90,7 +91,8 @@ def test_a_batch_of_completions_is_validated_and_appended_once(spark, tmp_path):
 @pytest.fixture
 def catalog(spark):
     tasks = [{"title": "Pulire"}, {"title": "Tarare", "area_label": "stampa"}, {"title": "TARARÉ ", "active": 0}]
-    rules = [rule(1, "WEEKLY", 1), rule(1, "WEEKLY", 2), rule(2, "YEARLY", 1), rule(3, "YEARLY", 1), rule(3, "MONTHLY", None)]
+    rules = [rule(1, "WEEKLY", 1), rule(1, "WEEKLY", 2), rule(2, "YEARLY", 1)]
+    rules += [rule(3, "YEARLY", 1), rule(3, "MONTHLY", None)]
     departments = [{"department_id": key, "department_name": "Stampa"} for key in (7, 4)]
     tables = make_tables(spark, **{TASKS: tasks, RULES: rules}, departments=departments)
     return Catalog(tables[TASKS], tables[RULES], tables["departments"])
@@ -123,7 +125,8 @@ def test_setting_up_again_changes_nothing_until_the_year_turns(spark, tmp_path,
     first = contents_after_set_up(NOW)
     assert {name: len(rows) for name, rows in first.items()} == {TASKS: 2, RULES: 3, EVENTS: 2, NOTIFICATION_LOG: 0}
     assert contents_after_set_up(NOW) == first
-    assert values(spark.table(schedule.NEXT_DUE_VIEW), "next_due_at") == [datetime(2026, 1, 8, 8), datetime(2027, 6, 1, 8)]
+    view = spark.table(schedule.NEXT_DUE_VIEW)
+    assert values(view, "next_due_at") == [datetime(2026, 1, 8, 8), datetime(2027, 6, 1, 8)]
     assert len(contents_after_set_up(datetime(2026, 1, 2))[EVENTS]) == 4
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantbook.models import article_groups, demand, lateness, queries, segments
+from plantbook.reports import folder_queries
 from plantbook.sources.schemas import EVENTS, RULES, TASKS
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
@@ -96,9 +97,6 @@ def test_suggestions_ignore_case_and_need_no_description(spark):
     assert values(article_groups.suggest_groups(wordless, NOW), "suggested_group") == ["G1"] * 3
 
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.late_completion_risk, queries.article_demand_forecast, queries.customer_segments, queries.suggest_article_groups],
-)
+@pytest.mark.parametrize("query", folder_queries(("models",)).values())
 def test_empty_tables_give_empty_results(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()

@@ -63,7 +63,8 @@ def test_owners_are_reminded_once_and_a_dead_address_stops_nobody_else(store):
     assert run_reminders(TableStore(store.spark, store.root, store.base), OWNERS).counters == Counters(5, 1, 0, 1)
 
     store = TableStore(store.spark, store.root, store.base)
-    assert values(store[OUTBOX], "to_header", "task_ids") == [("ada@example.com", [2, 1]), ("gone@example.INVALID", [4])]
+    messages = values(store[OUTBOX], "to_header", "task_ids")
+    assert messages == [("ada@example.com", [2, 1]), ("gone@example.INVALID", [4])]
     assert store[OUTBOX].where("contains(html_body, '<td>A&lt;</td>')").count() == 1
     assert values(store[NOTIFICATION_LOG], "task_id", "reason") == [(1, "due_time"), (2, "due_time"), (3, None)]
     assert len(set(values(store[NOTIFICATION_LOG], "id"))) == 3

@@ -85,7 +85,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 @pytest.mark.parametrize("delimiter", [";", "\t"])
 def test_any_text_survives_an_export_and_a_load(spark, tmp_path, delimiter):
     # Deliberately hostile text, made up for the test.
-    dice, pieces = random.Random(11), ['"', ";", "\t", "\n", "\r", "\r\n", " ", "\\", "\\N", "#", "è", "日", "null", "\0"]
+    dice = random.Random(11)
+    pieces = ['"', ";", "\t", "\n", "\r", "\r\n", " ", "\\", "\\N", "#", "è", "日", "null", "\0"]
     notes = [None, "", *pieces, *("".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(400)), "x" * 30_000]
     events = make_table(spark, EVENTS, [{"done_at": "2024-03-31 02:30:00.250000", "notes": note} for note in notes])
     write_export(events, str(tmp_path / "export"), TextFormat(delimiter))

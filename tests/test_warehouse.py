@@ -51,6 +51,12 @@ def test_every_key_of_a_fact_leads_to_the_right_code(published, fact):
     assert len(set(ids)) == len(ids) and ids[0] > 0
 
 
+def test_lines_without_a_header_are_quarantined_unchanged(published):
+    store, folder = published
+    rejected = store["rejected_docrig"].where("reason = 'no_header'").drop("reason")
+    assert_same_rows(rejected.toArrow(), run_sql(expected_sql("lines_without_header"), folder))
+
+
 @pytest.mark.parametrize("view", views.VIEWS)
 def test_sql_users_see_the_same_views_over_the_stored_warehouse(published, view):
     store, folder = published
