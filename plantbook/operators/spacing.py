@@ -21,6 +21,7 @@ def spaced_rows(rows: DataFrame, within: Sequence[str], time: str, gap: str) ->
     hot = summarize(rows, within, _size="count(*)").where(f"_size > {limit}").drop("_size")
     if hot.isEmpty():
         return _by_folding(rows, within, time, gap)
+    hot = scratch_table(hot, "spacing")
     hot_rows = scratch_table(skew_join(rows, hot, within, "left_semi"), "spacing")
     kept = hot_rows.join(_by_doubling(hot_rows.select(*within, time), within, time, gap), [*within, time], "left_semi")
     return _by_folding(skew_join(rows, hot, within, "left_anti"), within, time, gap).unionByName(kept)
