@@ -1,13 +1,17 @@
 """The nightly rebuild of the whole star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from plantbook.operators.relational import summarize, union_all
+from plantbook.operators.concurrency import side_by_side
 from plantbook.quality.staging import key_violations
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables, small_table
 from plantbook.warehouse.publishing import OBJECTS, QUARANTINES, rebuild, register_warehouse
 
+_REPORT_COLUMNS = "object_name string, row_count bigint, rejected_rows bigint"
+
 
 def refresh_warehouse(staging: Tables, store: TableStore, dry_run: bool = False) -> DataFrame:
     """Rebuild and publish the nine dimensions, two facts and three views, setting rows with bad keys aside.
@@ -15,19 +19,18 @@ def refresh_warehouse(staging: Tables, store: TableStore, dry_run: bool = False)
     A failure is raised and leaves the previous warehouse in place. Returns each object's `row_count`, read back
     from storage, and its `rejected_rows`. A dry run writes nothing and lists the objects with null counts.
     """
-    report_columns = "object_name string, row_count bigint, rejected_rows bigint"
-    listed = small_table(store.spark, [{"object_name": name} for name in OBJECTS], report_columns)
     if dry_run:
-        return listed
+        return small_table(store.spark, [{"object_name": name} for name in OBJECTS], _REPORT_COLUMNS)
     rebuild(staging, store)
     published = register_warehouse(store)
-    rows = [published[name].selectExpr(f"'{name}' AS object_name", "1L AS row_count") for name in OBJECTS]
-    rejects = [
-        store[quarantine].selectExpr(f"'{name}' AS object_name", "1L AS rejected_rows")
-        for name, quarantine in QUARANTINES.items()
-    ]
-    everything = union_all([listed, *rows, *rejects])
-    return summarize(everything, ["object_name"], row_count="count(row_count)", rejected_rows="count(rejected_rows)")
+
+    def measure(name: str) -> dict:
+        rejected = store[QUARANTINES[name]].count() if name in QUARANTINES else 0
+        return {"object_name": name, "row_count": published[name].count(), "rejected_rows": rejected}
+
+    # The views come last in the list and take longest, so they are started first.
+    sizes = side_by_side(store.spark, {name: partial(measure, name) for name in reversed(OBJECTS)})
+    return small_table(store.spark, [sizes[name] for name in OBJECTS], _REPORT_COLUMNS)
 
 
 def refresh_if_clean(staging: Tables, store: TableStore, dry_run: bool = False) -> DataFrame:
