@@ -28,7 +28,7 @@ def build_parser() -> ArgumentParser:
             add_group(parser)
         return parser
 
-    add("daily", commands.daily, _writing, _horizon, _sending, _dry_run)
+    add("daily", commands.daily, _writing, _horizon, _sending, _catalog, _dry_run)
     add("send", commands.send, _writing, _horizon, _sending, _dry_run)
     add("due", commands.due, _reading, _horizon)
     add("history", commands.history, _reading).add_argument("task_ids", type=int, nargs="*")
@@ -42,14 +42,14 @@ def build_parser() -> ArgumentParser:
     marking.add_argument("--notes")
     marking.add_argument("--batch", help="a name under which a repeated command is applied only once")
 
-    refreshing = add("refresh", commands.refresh, _writing, _dry_run)
+    refreshing = add("refresh", commands.refresh, _writing, _catalog, _dry_run)
     refreshing.add_argument("--strict", action="store_true", help="publish only if no key is null or repeated")
 
     copying = add("extract", commands.copy_database, _common)
     copying.add_argument("database", type=Path, help="JSON file with the fields of sources.database.Database")
     copying.add_argument("folder")
 
-    loading = add("load-text", commands.load_text, _common, _target)
+    loading = add("load-text", commands.load_text, _writing)
     loading.add_argument("table", choices=SCHEMAS, metavar="table")
     loading.add_argument("folder")
     loading.add_argument("--delimiter", default=TextFormat().delimiter)
@@ -88,6 +88,10 @@ def _writing(parser: ArgumentParser) -> None:
     _reading(parser, needs_target=True)
 
 
+def _catalog(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", metavar="DATABASE", help="also publish the warehouse as permanent views there")
+
+
 def _dry_run(parser: ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="write nothing")
 

@@ -25,7 +25,8 @@ from plantbook.streaming.documents import follow_monthly_sales, match_documents
 from plantbook.streaming.feeds import read_feed
 from plantbook.streaming.movements import follow_balances, load_movements
 from plantbook.streaming.throttle_audit import follow_throttle
-from plantbook.warehouse.publishing import register_warehouse
+from plantbook.warehouse.catalog import publish_in_catalog
+from plantbook.warehouse.publishing import TABLES, register_warehouse
 
 _PREVIEW_ROWS = 50
 
@@ -62,15 +63,19 @@ def send(spark: SparkSession, options: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the warehouse from staging."""
     job = refresh_if_clean if options.strict else refresh_warehouse
-    report = job(SourceTables(spark, options.source), TableStore(spark, options.target), options.dry_run)
-    _emit(report, options, report.columns[0])
-    return int(options.strict and not report.where("null_key_rows + repeated_key_rows > 0").isEmpty())
+    store = _tables(spark, options)
+    outcome = job(store, store, options.dry_run)
+    _emit(outcome, options, outcome.columns[0])
+    _update_catalog(store, options)
+    return int(options.strict and not outcome.where("null_key_rows + repeated_key_rows > 0").isEmpty())
 
 
 def daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Send the day's reminders, then rebuild the warehouse."""
-    run = run_daily(_tables(spark, options), _reminder_settings(options), dry_run=options.dry_run)
+    store = _tables(spark, options)
+    run = run_daily(store, _reminder_settings(options), dry_run=options.dry_run)
     _emit(run.report, options, "job", "metric")
+    _update_catalog(store, options)
     return len(run.failed_jobs)
 
 
@@ -90,15 +95,16 @@ def copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
 def load_text(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append a delimited text export to a staging table of the store, quarantining what does not parse."""
     text_format = TextFormat(options.delimiter, options.date_pattern)
-    loaded = load_export(TableStore(spark, options.target), options.folder, options.table, text_format)
+    loaded = load_export(_tables(spark, options), options.folder, options.table, text_format)
     print(json.dumps({"loaded_rows": loaded.count()}))
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the folder-level queries."""
+    """Run one of the folder-level queries. With --target, it also sees what earlier jobs added to the tables."""
     accepted = inspect.signature(options.query).parameters
     settings = {name: getattr(options, name) for name in ("as_of", "target") if name in accepted}
-    _emit(options.query(spark, options.source, **settings), options)
+    source = options.source if "target" in accepted else _tables(spark, options)
+    _emit(options.query(spark, source, **settings), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,6 +154,11 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return TableStore(spark, options.target, base=source) if options.target else source
 
 
+def _update_catalog(store: TableStore, options: argparse.Namespace) -> None:
+    if options.catalog and not options.dry_run and all(table in store for table in TABLES):
+        publish_in_catalog(store, options.catalog)
+
+
 def _reminder_settings(options: argparse.Namespace) -> ReminderSettings:
     distribution = DistributionList(options.to, options.cc, options.bcc) if options.mode == "static" else None
     sender = Sender(options.sender, options.sender_name, options.reply_to)

@@ -25,7 +25,8 @@ _UNACCENTED = "".join(_BASE_LETTERS.values())
 _SEPARATOR = "x"
 
 
-def _folded(column: str) -> str:
+def folded_sql(column: str) -> str:
+    """SQL for a code in upper case, without accents and trailing spaces. Plain ASCII skips the slow part."""
     plain = f"upper(rtrim({column}))"
     is_ascii = f"length({column}) = octet_length({column})"
     return f"if({is_ascii}, {plain}, translate({plain}, '{_ACCENTED}', '{_UNACCENTED}'))"
@@ -33,7 +34,7 @@ def _folded(column: str) -> str:
 
 def code_key(*columns: str) -> Column:
     """A string that is equal for two rows exactly when all their codes match; null if any code is null."""
-    return F.expr(f" || '{_SEPARATOR}' || ".join(map(_folded, columns)))
+    return F.expr(f" || '{_SEPARATOR}' || ".join(map(folded_sql, columns)))
 
 
 def all_present(*columns: str) -> Column:
@@ -52,5 +53,5 @@ def keyed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     The null test reaches the file scan, and the key is typed as never null, which spares inner joins from
     folding every code a second time to test it.
     """
-    key = F.expr(f"concat_ws('{_SEPARATOR}', {', '.join(map(_folded, columns))})")
+    key = F.expr(f"concat_ws('{_SEPARATOR}', {', '.join(map(folded_sql, columns))})")
     return rows.where(all_present(*columns)).withColumn(name, key)

@@ -13,74 +13,76 @@ from plantbook.functions.dates import add_months
 from plantbook.maintenance import baselines, completions, compliance, projection, purge, schedule
 from plantbook.settings import HORIZON_DAYS, REPORTING_TIME
 from plantbook.sources.store import open_store
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 
 
-def next_due(spark: SparkSession, folder: str) -> DataFrame:
+def next_due(spark: SparkSession, source: Source) -> DataFrame:
     """Each active task's next due time, from its rules and last completion, also published as a view."""
-    return schedule.publish_next_due(SourceTables(spark, folder))
+    return schedule.publish_next_due(open_tables(spark, source))
 
 
 def due_list(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Overdue and soon-due tasks with their department or area, numbered from the most urgent."""
-    return schedule.due_list(SourceTables(spark, folder), as_of, horizon_days)
+    return schedule.due_list(open_tables(spark, source), as_of, horizon_days)
 
 
-def completion_history(spark: SparkSession, folder: str, task_ids: Collection[int] | None = None) -> DataFrame:
+def completion_history(spark: SparkSession, source: Source, task_ids: Collection[int] | None = None) -> DataFrame:
     """The completions of every task, or of the chosen ones, numbered from the newest, with operator names."""
-    return completions.completion_history(SourceTables(spark, folder), task_ids)
+    return completions.completion_history(open_tables(spark, source), task_ids)
 
 
 def load_baselines(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Anchor every active task next January, or next June if it is yearly. Returns the appended completions."""
-    store = open_store(spark, target, SourceTables(spark, folder))
+    store = open_store(spark, target, open_tables(spark, source))
     return baselines.load_baselines(store, baselines.standard_anchors(store), as_of)
 
 
 def reanchor_tasks(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Move the yearly tasks from a baseline next January to one next June, and report the changes per task."""
-    store = open_store(spark, target, SourceTables(spark, folder))
+    store = open_store(spark, target, open_tables(spark, source))
     return baselines.reanchor(store, baselines.yearly_tasks(store), as_of)
 
 
-def cascade_delete_tasks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def cascade_delete_tasks(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Purge the inactive tasks with their rules, completions and log rows, and count what went."""
-    store = open_store(spark, target, SourceTables(spark, folder))
+    store = open_store(spark, target, open_tables(spark, source))
     return purge.delete_tasks(store, purge.inactive_tasks(store))
 
 
 def overdue_by_area(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Overdue and upcoming work per department or area, by how late it is."""
-    return compliance.overdue_by_area(SourceTables(spark, folder), as_of, horizon_days)
+    return compliance.overdue_by_area(open_tables(spark, source), as_of, horizon_days)
 
 
-def completion_compliance(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def completion_compliance(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """How many completions met their due date, per month and department."""
-    return compliance.monthly_compliance(compliance.cycles(SourceTables(spark, folder), as_of))
+    return compliance.monthly_compliance(compliance.cycles(open_tables(spark, source), as_of))
 
 
-def overdue_backlog_by_day(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def overdue_backlog_by_day(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """How many tasks were overdue at each day's run since 1 January, given the completions made by then."""
-    return compliance.daily_backlog(SourceTables(spark, folder), date(as_of.year, 1, 1), as_of)
+    return compliance.daily_backlog(open_tables(spark, source), date(as_of.year, 1, 1), as_of)
 
 
 def schedule_projection(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, months: int = 12
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, months: int = 12
 ) -> DataFrame:
     """Every task's planned occurrences in the months ahead."""
-    planned = projection.occurrences(SourceTables(spark, folder), as_of, add_months(as_of.date(), months))
+    planned = projection.occurrences(open_tables(spark, source), as_of, add_months(as_of.date(), months))
     return planned.select("task_id", "occurrence", "planned_at")
 
 
-def operator_workload(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, weeks: int = 13) -> DataFrame:
+def operator_workload(
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, weeks: int = 13
+) -> DataFrame:
     """Each operator's planned jobs and minutes in each of the weeks ahead."""
-    planned = projection.occurrences(SourceTables(spark, folder), as_of, as_of.date() + timedelta(weeks=weeks))
+    planned = projection.occurrences(open_tables(spark, source), as_of, as_of.date() + timedelta(weeks=weeks))
     return projection.weekly_workload(planned)

@@ -7,29 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from plantbook.functions.dates import month_start
 from plantbook.models import article_groups, demand, lateness, segments
 from plantbook.settings import REPORTING_TIME
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 
 
 def late_completion_risk(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, held_out_months: int = 6
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, held_out_months: int = 6
 ) -> DataFrame:
     """The risk of finishing late that the model gives each cycle of the last months, beside what happened."""
     cutoff = datetime.combine(month_start(as_of.date(), -held_out_months), time.min)
-    return lateness.late_risk(SourceTables(spark, folder), cutoff, as_of)
+    return lateness.late_risk(open_tables(spark, source), cutoff, as_of)
 
 
 def article_demand_forecast(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, months: int = 3
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, months: int = 3
 ) -> DataFrame:
     """Each article's forecast quantity for the last complete months, beside what was invoiced in them."""
-    return demand.demand_forecast(SourceTables(spark, folder), month_start(as_of.date(), -months), months)
+    return demand.demand_forecast(open_tables(spark, source), month_start(as_of.date(), -months), months)
 
 
-def customer_segments(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, count: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, count: int = 5
+) -> DataFrame:
     """Customers clustered by how recently, how often and how much they were invoiced."""
-    return segments.with_segment(segments.purchase_profiles(SourceTables(spark, folder), as_of), count)
+    return segments.with_segment(segments.purchase_profiles(open_tables(spark, source), as_of), count)
 
 
-def suggest_article_groups(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def suggest_article_groups(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """A group proposed from the description, for every article that has none or was changed this year."""
-    return article_groups.suggest_groups(SourceTables(spark, folder), datetime(as_of.year, 1, 1))
+    return article_groups.suggest_groups(open_tables(spark, source), datetime(as_of.year, 1, 1))

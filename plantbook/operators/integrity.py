@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.codes import all_present, code_key
-from plantbook.operators.relational import named, skew_join, summarize
+from plantbook.operators.relational import named, summarize
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur on several rows, with `row_count` and the number of distinct rows, `version_count`.
 
     Text in the key compares as codes and is shown in its least spelling. Keys holding a null are left out.
-    Repeats are rare, so hashes of the key are counted first and only the suspects are compared whole.
     """
     types = dict(rows.dtypes)
     folded = {f"_{column}": code_key(column) if types[column] == "string" else F.col(column) for column in key}
-    hashed = rows.where(all_present(*key)).withColumn("_suspect", F.xxhash64(*folded.values()))
-    suspects = hashed.groupBy("_suspect").count().where("count > 1").drop("count")
-    versions = summarize(skew_join(hashed, suspects, "_suspect", "left_semi"), rows.columns, _copies="count(*)")
+    versions = summarize(rows.where(all_present(*key)), rows.columns, _copies="count(*)")
     counted = summarize(
         versions,
         named(**folded),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from plantbook.operators.relational import summarize
 from plantbook.operators.running import Running, with_running
+from plantbook.sources.scratch import materialize
 
 
 def distribution(rows: DataFrame, within: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -14,12 +15,11 @@ def distribution(rows: DataFrame, within: Sequence[str], value: str, **percents:
     A percentile is the smallest value that at least that percentage of the values does not exceed. Equal values
     are counted before the shuffle, and a group with very many distinct ones is accumulated in slices.
     """
-    values = rows.where(f"{value} IS NOT NULL")
+    histogram = summarize(rows.where(f"{value} IS NOT NULL"), [*within, value], occurrences="count(*)")
     cumulative = with_running(
-        summarize(values, [*within, value], occurrences="count(*)"),
+        materialize(histogram),
         within,
         [value],
-        sized_by=values,
         reached=Running("sum", "occurrences"),
         total=Running("sum", "occurrences", rows="group"),
     )

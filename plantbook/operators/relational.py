@@ -36,7 +36,9 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     the key's hash as well gives the join a partitioning of its own, and its sort an integer to start with.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different widths hash differently, so both sides hash the key in the same type.
+    types = dict(rows.dtypes)
+    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
     joined = rows.withColumn(_KEY_HASH, key_hash).join(other.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 

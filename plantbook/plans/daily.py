@@ -45,7 +45,7 @@ def run_daily(
     def warehouse() -> dict[str, int]:
         if dry_run:
             return {}
-        rebuild(store.base, store)
+        rebuild(staging=store, store=store)
         published = register_warehouse(store)
         return {fact.name: published[fact.name].count() for fact in FACTS}
 

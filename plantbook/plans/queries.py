@@ -19,11 +19,11 @@ from plantbook.plans.reminder_run import ReminderSettings, listed_tasks, run_rem
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
 from plantbook.reminders.outbox import hold_all
 from plantbook.reminders.recipients import DistributionList
-from plantbook.settings import HORIZON_DAYS, REPORTING_TIME
+from plantbook.settings import HORIZON_DAYS, REPORTING_TIME, THROTTLE_DAYS
 from plantbook.sources.schemas import RULES, TASKS
 from plantbook.sources.scratch import materialize
 from plantbook.sources.store import open_store
-from plantbook.sources.tables import SourceTables, small_table
+from plantbook.sources.tables import Source, open_tables, small_table
 
 # A sample distribution list, with the blanks and repeats that hand-kept lists have.
 SAMPLE_DISTRIBUTION = DistributionList(
@@ -33,54 +33,64 @@ SAMPLE_DISTRIBUTION = DistributionList(
 )
 
 
-def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = None, dry_run: bool = False) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, source: Source, target: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Rebuild and publish the whole star schema, and report each object's rows and rejects."""
-    return refresh_warehouse(SourceTables(spark, folder), open_store(spark, target), dry_run)
+    return refresh_warehouse(open_tables(spark, source), open_store(spark, target), dry_run)
 
 
 def warehouse_refresh_strict(
-    spark: SparkSession, folder: str, target: str | None = None, dry_run: bool = False
+    spark: SparkSession, source: Source, target: str | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Rebuild the warehouse only if staging meets its key constraints, and report the violations."""
-    return refresh_if_clean(SourceTables(spark, folder), open_store(spark, target), dry_run)
+    return refresh_if_clean(open_tables(spark, source), open_store(spark, target), dry_run)
 
 
 def daily_run(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: datetime = REPORTING_TIME,
+    horizon_days: int = HORIZON_DAYS,
+    throttle_days: int = THROTTLE_DAYS,
+    distribution: DistributionList | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
-    """Remind the task owners, then rebuild the warehouse, and report both outcomes."""
-    return run_daily(open_store(spark, target, SourceTables(spark, folder)), ReminderSettings(as_of)).report
+    """Remind the task owners or a distribution list, then rebuild the warehouse, and report both outcomes."""
+    settings = ReminderSettings(as_of, horizon_days, throttle_days, distribution)
+    return run_daily(open_store(spark, target, open_tables(spark, source)), settings, dry_run=dry_run).report
 
 
 def send_owner_reminders(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Remind each owner of their due tasks. Returns every listed task with its outcome and new log entry."""
-    store, settings = open_store(spark, target, SourceTables(spark, folder)), ReminderSettings(as_of)
+    store, settings = open_store(spark, target, open_tables(spark, source)), ReminderSettings(as_of)
     logged = run_reminders(store, settings).logged
     return listed_tasks(store, settings).join(logged.select("task_id", "sent_at", "reason"), "task_id", "left")
 
 
 def send_static_reminders(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     target: str | None = None,
     as_of: datetime = REPORTING_TIME,
     distribution: DistributionList = SAMPLE_DISTRIBUTION,
 ) -> DataFrame:
     """Send all due tasks to a distribution list in one message. Returns the rows appended to the log."""
-    store = open_store(spark, target, SourceTables(spark, folder))
+    store = open_store(spark, target, open_tables(spark, source))
     return run_reminders(store, ReminderSettings(as_of, distribution=distribution)).logged
 
 
 def reminder_run_counters(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = REPORTING_TIME,
     distribution: DistributionList = SAMPLE_DISTRIBUTION,
 ) -> DataFrame:
     """Rehearse the reminder job in every mode, each against a scratch store, and report its four counters."""
-    tables = SourceTables(spark, folder)
+    tables = open_tables(spark, source)
     due = materialize(due_tasks(tables, as_of, HORIZON_DAYS))
 
     def rehearse(scenarios: list[str], recipients: DistributionList | None, **options) -> list[dict]:
@@ -104,13 +114,13 @@ def reminder_run_counters(
 
 
 def bootstrap_maintenance_plan(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = REPORTING_TIME, loads: int = 2
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = REPORTING_TIME, loads: int = 2
 ) -> DataFrame:
     """Set up a maintenance store with the folder's tasks and rules as its catalogue, and list the stored plan.
 
     By default the load runs twice, so that the listing also shows that repeating it adds nothing.
     """
-    tables, store = SourceTables(spark, folder), open_store(spark, target)
+    tables, store = open_tables(spark, source), open_store(spark, target)
     for _ in range(loads):
         set_up_maintenance(store, Catalog(tables[TASKS], tables[RULES], tables["departments"]), as_of)
     return plan_overview(store)

@@ -6,6 +6,7 @@ reminder twice. Sending never moves a due time.
 """
 
 import hashlib
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,6 +30,8 @@ DELIVERIES = "deliveries"
 # The reason that the notification log gives for a reminder of a due task.
 DUE_REASON = "due_time"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReminderSettings:
@@ -99,7 +102,9 @@ def run_reminders(
     attempted, sent = _deliver(store, queued, settings, transport)
     logged = _log_deliveries(store, queued, settings)
     has_messages = attempted > 0 or not queued.isEmpty()
-    return ReminderRun(_counters(settings, store.note(settings.run_id), attempted, sent, has_messages), logged)
+    counters = _counters(settings, store.note(settings.run_id), attempted, sent, has_messages)
+    logger.info("%s: %s", settings.run_id, counters)
+    return ReminderRun(counters, logged)
 
 
 def listed_tasks(store: TableStore, settings: ReminderSettings) -> DataFrame:

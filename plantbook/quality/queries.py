@@ -4,59 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.quality import maintenance, staging, warehouse
 from plantbook.sources.schemas import RULES
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 
 
-def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Natural keys that repeat in staging, telling exact copies from conflicting versions."""
-    return staging.duplicate_keys(SourceTables(spark, folder))
+    return staging.duplicate_keys(open_tables(spark, source))
 
 
-def rejected_master_rows(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_master_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The master rows that the dimensions leave out and why, as a work list for whoever keeps the masters."""
-    return staging.rejected_master_rows(SourceTables(spark, folder))
+    return staging.rejected_master_rows(open_tables(spark, source))
 
 
-def staging_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def staging_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Codes that staging uses but no master row defines, with their use counts."""
-    return staging.orphan_codes(SourceTables(spark, folder))
+    return staging.orphan_codes(open_tables(spark, source))
 
 
-def unmatched_documents(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Documents without a header, without lines, or with a repeated header."""
-    return staging.unmatched_documents(SourceTables(spark, folder))
+    return staging.unmatched_documents(open_tables(spark, source))
 
 
-def invalid_staging_values(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_staging_values(spark: SparkSession, source: Source) -> DataFrame:
     """Missing keys and over-long text, which a database with the declared columns would refuse."""
-    return staging.invalid_values(SourceTables(spark, folder))
+    return staging.invalid_values(open_tables(spark, source))
 
 
-def approx_staging_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Null counts and estimated distinct counts of every column of the three large staging tables."""
-    return staging.column_profile(SourceTables(spark, folder))
+    return staging.column_profile(open_tables(spark, source))
 
 
-def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def fact_key_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many fact rows each of the warehouse's eleven lookups resolves."""
-    return warehouse.fact_key_coverage(SourceTables(spark, folder))
+    return warehouse.fact_key_coverage(open_tables(spark, source))
 
 
-def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Line counts and totals from staging through the fact to both monthly views."""
-    return warehouse.sales_reconciliation(SourceTables(spark, folder))
+    return warehouse.sales_reconciliation(open_tables(spark, source))
 
 
-def maintenance_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def maintenance_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Maintenance rows that name a task, operator or department that does not exist."""
-    return maintenance.orphan_rows(SourceTables(spark, folder))
+    return maintenance.orphan_rows(open_tables(spark, source))
 
 
-def invalid_rules(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Recurrence rules that are malformed, would never advance a task, or repeat another."""
-    return maintenance.invalid_rules(SourceTables(spark, folder)[RULES])
+    return maintenance.invalid_rules(open_tables(spark, source)[RULES])
 
 
-def unreminded_tasks(spark: SparkSession, folder: str) -> DataFrame:
+def unreminded_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """Active tasks that lack a rule, an owner or an address, and so never cause a reminder."""
-    return maintenance.unreminded_tasks(SourceTables(spark, folder))
+    return maintenance.unreminded_tasks(open_tables(spark, source))

@@ -21,7 +21,8 @@ def response_times(tables: Tables, as_of: datetime) -> DataFrame:
     paired with more than the completion that answers it.
     """
     reminders = tables[NOTIFICATION_LOG].selectExpr("task_id", "sent_at AS moment", "id", "true AS is_reminder")
-    completions = tables[EVENTS].where(f"done_at <= {sql_literal(as_of)}")
+    first_reminder = tables[NOTIFICATION_LOG].select(F.min("sent_at")).scalar()
+    completions = tables[EVENTS].where(f"done_at <= {sql_literal(as_of)}").where(F.col("done_at") >= first_reminder)
     completions = completions.selectExpr("task_id", "done_at AS moment", "id", "false AS is_reminder")
     timeline = with_running(
         union_all([reminders, completions]),

@@ -8,70 +8,70 @@ from plantbook.maintenance.schedule import due_tasks
 from plantbook.reminders import digests, follow_up, recipients
 from plantbook.settings import HORIZON_DAYS, REPORTING_TIME, THROTTLE_DAYS
 from plantbook.sources.schemas import NOTIFICATION_LOG, TASKS
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 
 
-def task_recipients(spark: SparkSession, folder: str) -> DataFrame:
+def task_recipients(spark: SparkSession, source: Source) -> DataFrame:
     """The e-mail address of every task's responsible operator."""
-    tables = SourceTables(spark, folder)
+    tables = open_tables(spark, source)
     return recipients.task_recipients(tables[TASKS], tables["operators"])
 
 
-def clean_address_lists(spark: SparkSession, folder: str) -> DataFrame:
+def clean_address_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's comma-separated e-mail field as clean, ordered addresses without repeats."""
-    return recipients.listed_addresses(SourceTables(spark, folder)["anagrafe"].select("codice", "email"), "email")
+    return recipients.listed_addresses(open_tables(spark, source)["anagrafe"].select("codice", "email"), "email")
 
 
 def throttle_flags(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, throttle_days: int = THROTTLE_DAYS
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, throttle_days: int = THROTTLE_DAYS
 ) -> DataFrame:
     """For every task and owner address, whether a reminder went out too recently to send another."""
-    pairs = task_recipients(spark, folder).drop("operator_id")
-    counted = recipients.with_recent_count(pairs, SourceTables(spark, folder)[NOTIFICATION_LOG], as_of, throttle_days)
+    pairs = task_recipients(spark, source).drop("operator_id")
+    counted = recipients.with_recent_count(pairs, open_tables(spark, source)[NOTIFICATION_LOG], as_of, throttle_days)
     return counted.selectExpr("*", "int(recent_count > 0) AS recent")
 
 
 def recipient_digest_pages(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = REPORTING_TIME,
     horizon_days: int = HORIZON_DAYS,
     throttle_days: int = THROTTLE_DAYS,
 ) -> DataFrame:
     """Each address's due, unthrottled tasks in order, in pages of bounded size."""
-    tables = SourceTables(spark, folder)
+    tables = open_tables(spark, source)
     due = due_tasks(tables, as_of, horizon_days)
     return digests.digest_pages(digests.owner_reminders(due, tables, as_of, throttle_days))
 
 
 def recipient_digests(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = REPORTING_TIME,
     horizon_days: int = HORIZON_DAYS,
     throttle_days: int = THROTTLE_DAYS,
 ) -> DataFrame:
     """Each address's due, unthrottled tasks in order, in a single row."""
-    return digests.whole_digests(recipient_digest_pages(spark, folder, as_of, horizon_days, throttle_days))
+    return digests.whole_digests(recipient_digest_pages(spark, source, as_of, horizon_days, throttle_days))
 
 
 def render_digests(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = REPORTING_TIME,
     horizon_days: int = HORIZON_DAYS,
     throttle_days: int = THROTTLE_DAYS,
 ) -> DataFrame:
     """The subject and HTML that each address would receive."""
-    whole = recipient_digests(spark, folder, as_of, horizon_days, throttle_days)
+    whole = recipient_digests(spark, source, as_of, horizon_days, throttle_days)
     return digests.render(whole, as_of, horizon_days).select("recipient_email", "subject", "rows_html", "html")
 
 
-def reminder_response_times(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def reminder_response_times(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Every reminder with the completion that followed it, to see how fast reminders are acted on."""
-    return follow_up.response_times(SourceTables(spark, folder), as_of)
+    return follow_up.response_times(open_tables(spark, source), as_of)
 
 
-def ignored_reminders(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def ignored_reminders(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Overdue tasks reminded on three or more days without being done, for escalation."""
-    return follow_up.ignored_reminders(SourceTables(spark, folder), as_of)
+    return follow_up.ignored_reminders(open_tables(spark, source), as_of)

@@ -1,4 +1,4 @@
-"""An index of the folder-level queries: the functions of `(spark, folder)` in each package's `queries` module."""
+"""An index of the folder-level queries: the functions of `(spark, source)` in each package's `queries` module."""
 
 import inspect
 from collections.abc import Callable

@@ -34,7 +34,7 @@ def abc_classes(staging: Tables, first_day: date, last_day: date) -> DataFrame:
         "codicearti AS article_code", "coalesce(amount, 0) AS amount_eur", "classeabc AS stored_class"
     )
     ranked = with_running(
-        materialize(articles),
+        articles,
         [],
         [F.desc("amount_eur"), "article_code"],
         ahead=Running("sum", "greatest(amount_eur, 0)", rows="before"),

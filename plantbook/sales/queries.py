@@ -7,79 +7,79 @@ from pyspark.sql import DataFrame, SparkSession
 from plantbook.functions.dates import add_months, last_closed_day
 from plantbook.sales import articles, currencies, customers, orders, revenue
 from plantbook.settings import REPORTING_TIME
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 
 
-def sales_by_fiscal_class(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_fiscal_class(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly euro amounts of orders, delivery notes, invoices and the rest, side by side."""
-    return revenue.by_fiscal_class(SourceTables(spark, folder))
+    return revenue.by_fiscal_class(open_tables(spark, source))
 
 
-def sales_by_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_calendar_day(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced sales on every day of the calendar, quiet days included, for weekday and quarter comparisons."""
-    return revenue.by_calendar_day(SourceTables(spark, folder))
+    return revenue.by_calendar_day(open_tables(spark, source))
 
 
-def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced sales by year, article group and class, with subtotals and a grand total."""
-    return revenue.subtotals(SourceTables(spark, folder))
+    return revenue.subtotals(open_tables(spark, source))
 
 
-def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_line_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and upper percentiles of each month's invoice-line amounts."""
-    return revenue.line_amount_quantiles(SourceTables(spark, folder))
+    return revenue.line_amount_quantiles(open_tables(spark, source))
 
 
-def invoice_margin(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly gross margin per article, at the cost in force on each invoice's date."""
-    return revenue.margin_by_article(SourceTables(spark, folder))
+    return revenue.margin_by_article(open_tables(spark, source))
 
 
-def customer_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+def customer_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's invoiced sales by month, with year-to-date, trailing-year and prior-year figures."""
-    return customers.sales_trend(SourceTables(spark, folder))
+    return customers.sales_trend(open_tables(spark, source))
 
 
-def top_customers_by_province(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+def top_customers_by_province(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The largest customers by invoiced sales in each province and year."""
-    return customers.top_by_province(SourceTables(spark, folder), places)
+    return customers.top_by_province(open_tables(spark, source), places)
 
 
-def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def customer_duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customer codes that belong to one firm, linked directly or through others by VAT number or tax code."""
-    return customers.duplicate_clusters(SourceTables(spark, folder))
+    return customers.duplicate_clusters(open_tables(spark, source))
 
 
-def article_abc_classes(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def article_abc_classes(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The articles' ABC classes from the last twelve months of invoices, beside the class kept by hand."""
-    return articles.abc_classes(SourceTables(spark, folder), add_months(as_of.date(), -12), last_closed_day(as_of))
+    return articles.abc_classes(open_tables(spark, source), add_months(as_of.date(), -12), last_closed_day(as_of))
 
 
-def approx_customers_per_article(spark: SparkSession, folder: str) -> DataFrame:
+def approx_customers_per_article(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different customers bought each article, per year and over all years."""
-    return articles.customer_reach(SourceTables(spark, folder))
+    return articles.customer_reach(open_tables(spark, source))
 
 
-def articles_invoiced_together(spark: SparkSession, folder: str, min_invoices: int = 3) -> DataFrame:
+def articles_invoiced_together(spark: SparkSession, source: Source, min_invoices: int = 3) -> DataFrame:
     """Pairs of articles that keep appearing on the same invoices, with their lift."""
-    return articles.invoiced_together(SourceTables(spark, folder), min_invoices)
+    return articles.invoiced_together(open_tables(spark, source), min_invoices)
 
 
-def price_outliers(spark: SparkSession, folder: str, factor: int = 5, min_lines: int = 5) -> DataFrame:
+def price_outliers(spark: SparkSession, source: Source, factor: int = 5, min_lines: int = 5) -> DataFrame:
     """Invoice lines priced far from the article's usual price, such as typing slips or missing rates."""
-    return articles.price_outliers(SourceTables(spark, folder), factor, min_lines)
+    return articles.price_outliers(open_tables(spark, source), factor, min_lines)
 
 
-def open_order_backlog(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def open_order_backlog(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The quantity and value still open on orders, per type and customer, and how much of it is overdue."""
-    return orders.open_backlog(SourceTables(spark, folder), last_closed_day(as_of))
+    return orders.open_backlog(open_tables(spark, source), last_closed_day(as_of))
 
 
-def order_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+def order_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     """Promised lead times in working days, by month and order type."""
-    return orders.lead_times(SourceTables(spark, folder)["doctes"])
+    return orders.lead_times(open_tables(spark, source)["doctes"])
 
 
-def fill_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+def fill_exchange_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The latest known rate for each foreign-currency document that lacks one."""
-    return currencies.proposed_rates(SourceTables(spark, folder)["doctes"])
+    return currencies.proposed_rates(open_tables(spark, source)["doctes"])

@@ -13,6 +13,11 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_class(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def location(self) -> str:
+        """The folder's absolute path with its scheme, which means the same in any session."""
+        return self._files.makeQualified(self._path_class(self._folder)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file of that name."""
         return self._files.exists(self._path(name))

@@ -31,12 +31,13 @@ class TableStore(Tables):
     """The tables published under `root`, as of the version that was current when the store was opened.
 
     With `base`, the store continues those tables instead of starting empty. Appending to one of them stores only
-    the new rows, so a long history is never copied to add a day.
+    the new rows, so a long history is never copied to add a day. Once one is replaced, the store holds all of it
+    and no longer reads the base.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).location
         self.base = {} if base is None else base
         self._manifests = Folder(spark, f"{self.root}/_versions")
         self.version = self._latest_version()

@@ -13,6 +13,9 @@ from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, SCHEMAS
 # What the jobs read from: `SourceTables`, a `TableStore`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]
 
+# What a query is pointed at: the folder of an export, or tables that are open already.
+Source = str | Tables
+
 
 class SourceTables(Tables):
     """The tables of one export, each a file or folder `<folder>/<name>.parquet`, with their declared schemas."""
@@ -41,6 +44,11 @@ class SourceTables(Tables):
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{file}.parquet")
 
 
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables that `source` stands for."""
+    return source if isinstance(source, Mapping) else SourceTables(spark, source)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few rows, such as a job's counters, as a table whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

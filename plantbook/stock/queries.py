@@ -6,47 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.functions.dates import last_closed_day
 from plantbook.settings import REPORTING_TIME
-from plantbook.sources.tables import SourceTables
+from plantbook.sources.tables import Source, open_tables
 from plantbook.stock import balances, costing, lots
 
 
-def stock_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def stock_flow_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Stock movements summed by month, warehouse and reason."""
-    return balances.monthly_flow(SourceTables(spark, folder))
+    return balances.monthly_flow(open_tables(spark, source))
 
 
-def stock_ledger(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def stock_ledger(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The daily running balance of each article and warehouse, and since when it has been negative."""
-    return balances.daily_ledger(SourceTables(spark, folder), last_closed_day(as_of))
+    return balances.daily_ledger(open_tables(spark, source), last_closed_day(as_of))
 
 
-def stock_aging_fifo(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def stock_aging_fifo(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The stock on hand by age, first in first out, to find goods that have been lying for long."""
-    return balances.fifo_ages(SourceTables(spark, folder), last_closed_day(as_of))
+    return balances.fifo_ages(open_tables(spark, source), last_closed_day(as_of))
 
 
-def stock_availability(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def stock_availability(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Stock on hand, ordered, reserved and available per article and warehouse."""
-    return balances.availability(SourceTables(spark, folder), last_closed_day(as_of))
+    return balances.availability(open_tables(spark, source), last_closed_day(as_of))
 
 
-def stock_valuation(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def stock_valuation(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The closing stock of every article and warehouse, valued at the article's last cost."""
-    return costing.valuation(SourceTables(spark, folder), last_closed_day(as_of))
+    return costing.valuation(open_tables(spark, source), last_closed_day(as_of))
 
 
-def moving_average_cost(spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def moving_average_cost(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Each article's moving weighted average cost, carried through its whole history."""
-    return costing.moving_average_cost(SourceTables(spark, folder), last_closed_day(as_of))
+    return costing.moving_average_cost(open_tables(spark, source), last_closed_day(as_of))
 
 
 def expiring_lot_stock(
-    spark: SparkSession, folder: str, as_of: datetime = REPORTING_TIME, notice_days: int = 30
+    spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME, notice_days: int = 30
 ) -> DataFrame:
     """Lots still in stock that have expired or soon will."""
-    return lots.expiring_stock(SourceTables(spark, folder), as_of, notice_days)
+    return lots.expiring_stock(open_tables(spark, source), as_of, notice_days)
 
 
-def lot_recall_trace(spark: SparkSession, folder: str) -> DataFrame:
+def lot_recall_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Every lot traced to the customers it was delivered to, with the deliveries made after its expiry."""
-    return lots.recall_trace(SourceTables(spark, folder))
+    return lots.recall_trace(open_tables(spark, source))

@@ -107,6 +107,9 @@ MASTER_DIMENSIONS = (CUSTOMER, ARTICLE, WAREHOUSE, REASON, LOT, ARTICLE_GROUP, A
 DIMENSIONS = (*MASTER_DIMENSIONS, DOCUMENT_TYPE)
 ARTICLE_HIERARCHY = (ARTICLE, ARTICLE_GROUP, ARTICLE_CLASS)
 
+# The dimensions above articles, the article's column that names each, and the prefix of their columns in reports.
+ARTICLE_LEVELS = ((ARTICLE_GROUP, "gruppo", "art_group"), (ARTICLE_CLASS, "classe", "art_class"))
+
 
 def from_staging(staging: Tables, *dimensions: Dimension) -> Tables:
     """The dimensions by name, keyed by folded code, to stand in for stored ones."""
@@ -121,7 +124,7 @@ def spellings(staging: Tables, dimension: Dimension, name: str) -> DataFrame:
 
 def with_group_and_class(rows: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the code and description of the group that `gruppo` names and the class `classe` does, null if unknown."""
-    for level, code, prefix in ((ARTICLE_GROUP, "gruppo", "art_group"), (ARTICLE_CLASS, "classe", "art_class")):
+    for level, code, prefix in ARTICLE_LEVELS:
         labels = {"_code": code_key("codice"), f"{prefix}_code": "codice", f"{prefix}_descr": "descrizion"}
         levels = dimensions[level.name].select(*named(**labels))
         rows = lookup(rows.withColumn("_code", code_key(code)), levels, "_code").drop("_code")

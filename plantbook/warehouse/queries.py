@@ -7,90 +7,90 @@ it was stored.
 from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.sources.store import open_store
-from plantbook.sources.tables import SourceTables, publish_view
+from plantbook.sources.tables import Source, open_tables, publish_view
 from plantbook.warehouse import dimensions, facts, history, views
 from plantbook.warehouse.publishing import rebuild
 
 
-def dim_customer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of customers and suppliers, setting rows with null or conflicting codes aside."""
-    return _load(spark, folder, target, dimensions.CUSTOMER.name)
+    return _load(spark, source, target, dimensions.CUSTOMER.name)
 
 
-def dim_article(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_article(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the article dimension, with each article's group and class codes as they stand, known or not."""
-    return _load(spark, folder, target, dimensions.ARTICLE.name)
+    return _load(spark, source, target, dimensions.ARTICLE.name)
 
 
-def dim_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_warehouse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of warehouses."""
-    return _load(spark, folder, target, dimensions.WAREHOUSE.name)
+    return _load(spark, source, target, dimensions.WAREHOUSE.name)
 
 
-def dim_tipodoc(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_tipodoc(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the document types found in the headers, classed as order, invoice, delivery note or other."""
-    return _load(spark, folder, target, dimensions.DOCUMENT_TYPE.name)
+    return _load(spark, source, target, dimensions.DOCUMENT_TYPE.name)
 
 
-def dim_causale_mag(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_causale_mag(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of stock-movement reasons, with their flags and signs."""
-    return _load(spark, folder, target, dimensions.REASON.name)
+    return _load(spark, source, target, dimensions.REASON.name)
 
 
-def dim_lotto(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_lotto(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of lots, one per article and lot code, with their expiry dates."""
-    return _load(spark, folder, target, dimensions.LOT.name)
+    return _load(spark, source, target, dimensions.LOT.name)
 
 
-def dim_art_group(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_art_group(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of article groups."""
-    return _load(spark, folder, target, dimensions.ARTICLE_GROUP.name)
+    return _load(spark, source, target, dimensions.ARTICLE_GROUP.name)
 
 
-def dim_art_class(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dim_art_class(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dimension of article classes."""
-    return _load(spark, folder, target, dimensions.ARTICLE_CLASS.name)
+    return _load(spark, source, target, dimensions.ARTICLE_CLASS.name)
 
 
-def fact_docrig(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def fact_docrig(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the document-line fact, lines with their header's values and six keys, along with its dimensions."""
-    return _load(spark, folder, target, facts.DOCUMENT_LINES.name).drop(facts.PERIOD)
+    return _load(spark, source, target, facts.DOCUMENT_LINES.name).drop(facts.PERIOD)
 
 
-def fact_magmov(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def fact_magmov(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the stock-movement fact, every movement with five keys, along with its dimensions."""
-    return _load(spark, folder, target, facts.STOCK_MOVEMENTS.name).drop(facts.PERIOD)
+    return _load(spark, source, target, facts.STOCK_MOVEMENTS.name).drop(facts.PERIOD)
 
 
-def stable_fact_numbering(spark: SparkSession, folder: str) -> DataFrame:
+def stable_fact_numbering(spark: SparkSession, source: Source) -> DataFrame:
     """Number the stock movements from 1 without gaps, the same way in every rebuild."""
-    movements = SourceTables(spark, folder)["magmov"].select("datamov", "id", "codicearti", "magazzino", "quantita")
+    movements = open_tables(spark, source)["magmov"].select("datamov", "id", "codicearti", "magazzino", "quantita")
     return facts.number_movements(movements).select("fact_id", *facts.MOVEMENT_ORDER)
 
 
-def vw_sales_by_month_group_class(spark: SparkSession, folder: str) -> DataFrame:
+def vw_sales_by_month_group_class(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly lines, quantities and euro amounts by article group and class, also published as a view."""
-    return publish_view(views.sales_by_month_group_class(SourceTables(spark, folder)), views.BY_GROUP_AND_CLASS)
+    return publish_view(views.sales_by_month_group_class(open_tables(spark, source)), views.BY_GROUP_AND_CLASS)
 
 
-def vw_sales_by_month_customer(spark: SparkSession, folder: str) -> DataFrame:
+def vw_sales_by_month_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly lines, quantities and euro amounts by customer, also published as a view."""
-    return publish_view(views.sales_by_month_customer(SourceTables(spark, folder)), views.BY_CUSTOMER)
+    return publish_view(views.sales_by_month_customer(open_tables(spark, source)), views.BY_CUSTOMER)
 
 
-def vw_fact_docrig_detail(spark: SparkSession, folder: str) -> DataFrame:
+def vw_fact_docrig_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Every document line flattened with its dimensions' attributes, also published as a view."""
-    return publish_view(views.document_line_detail(SourceTables(spark, folder)), views.LINE_DETAIL)
+    return publish_view(views.document_line_detail(open_tables(spark, source)), views.LINE_DETAIL)
 
 
-def customer_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def customer_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the validity periods of each customer's name and place, so that reports can show it as it was."""
-    periods = history.customer_periods(SourceTables(spark, folder)["anagrafe"])
+    periods = history.customer_periods(open_tables(spark, source)["anagrafe"])
     with open_store(spark, target).publish() as publication:
         return publication.replace(history.CUSTOMER_HISTORY, periods)
 
 
-def _load(spark: SparkSession, folder: str, target: str | None, table: str) -> DataFrame:
+def _load(spark: SparkSession, source: Source, target: str | None, table: str) -> DataFrame:
     store = open_store(spark, target)
-    rebuild(SourceTables(spark, folder), store, [table])
+    rebuild(open_tables(spark, source), store, [table])
     return store[table]

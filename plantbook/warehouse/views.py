@@ -4,11 +4,9 @@ Each view works on a stored warehouse, where keys are integers, and straight on
 codes. The rows and the dimensions passed in only have to use the same kind.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from plantbook.functions.amounts import in_euro
-from plantbook.functions.dates import year_month
+from plantbook.functions.amounts import EURO_RATE
 from plantbook.operators.relational import lookup, named, skew_join, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
@@ -19,7 +17,6 @@ from plantbook.warehouse.dimensions import (
     DOCUMENT_TYPE,
     WAREHOUSE,
     Dimension,
-    classified_articles,
     from_staging,
     with_group_and_class,
 )
@@ -29,136 +26,133 @@ BY_CUSTOMER = "vw_sales_by_month_customer"
 BY_GROUP_AND_CLASS = "vw_sales_by_month_group_class"
 LINE_DETAIL = "vw_fact_docrig_detail"
 
-# The dimensions that each view reads beside the document-line fact.
+# The dimensions that each view reads beside the document-line fact. A monthly view sums by the first.
 VIEWS = {
     BY_GROUP_AND_CLASS: ARTICLE_HIERARCHY,
     BY_CUSTOMER: (CUSTOMER,),
     LINE_DETAIL: (CUSTOMER, DOCUMENT_TYPE, WAREHOUSE, *ARTICLE_HIERARCHY),
 }
 
-SALES_TOTALS = {
-    "rows_count": "sum(rows_count)",
-    "qty_total": "CAST(sum(qty_total) AS decimal(28,6))",
-    "amount_eur": "sum(amount_eur)",
-}
 
-# The columns that each dimension gives the detail view, and the dimension's own names for them.
-_DETAIL_ATTRIBUTES = {
+def _unchanged(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
+
+
+def _day(date_key: str) -> str:
+    return f"make_date(int({date_key} div 10000), int({date_key} div 100 % 100), {date_key} % 100)"
+
+
+def _month(key: str) -> str:
+    return f"left(string({key}), 4) || '-' || substr(string({key}), 5, 2)"
+
+
+# The columns that each dimension offers the views, and the dimension's own names for them.
+ATTRIBUTES = {
     CUSTOMER: {
         "customer_code": "codice",
         "customer_name": "descrizion",
-        "customer_piva": "partita_iva",
-        "customer_city": "localita",
-        "customer_prov": "provincia",
+        **_unchanged("partita_iva", "codice_fiscale", "localita", "provincia"),
     },
+    DOCUMENT_TYPE: {"tipodoc_code": "tipodoc", **_unchanged("tipo_fiscale", "direction")},
+    WAREHOUSE: {"warehouse_code": "codice", "warehouse_descr": "descrizion"},
     ARTICLE: {
         "article_code": "codicearti",
         "article_descr": "descrizion",
-        "article_um": "unmisura",
-        "gruppo": "gruppo",
-        "classe": "classe",
-    },
-    WAREHOUSE: {"warehouse_code": "codice", "warehouse_descr": "descrizion"},
-    DOCUMENT_TYPE: {
-        "tipodoc_code": "tipodoc",
-        "tipodoc_tipo_fiscale": "tipo_fiscale",
-        "tipodoc_direction": "direction",
+        **_unchanged("unmisura", "gruppo", "classe"),
     },
 }
 
+# The columns of the monthly views: the month, what they are grouped by, and their totals of each line's measures.
+MONTH_COLUMNS = {
+    "year_num": f"smallint({PERIOD} div 100)",
+    "month_num": f"tinyint({PERIOD} % 100)",
+    "doc_year_month": _month(PERIOD),
+}
+MONTHLY_LABELS = {
+    BY_GROUP_AND_CLASS: ("art_group_code", "art_group_descr", "art_class_code", "art_class_descr"),
+    BY_CUSTOMER: tuple(ATTRIBUTES[CUSTOMER]),
+}
+LINE_MEASURES = {"rows_count": "1", "qty_total": "quantita", "amount_eur": f"prezzotot * {EURO_RATE}"}
+SALES_TOTALS = {
+    "rows_count": "sum(rows_count)",
+    "qty_total": "CAST(sum(qty_total) AS decimal(28,6))",
+    "amount_eur": "sum(amount_eur)",
+}
+
+# The columns of the detail view, in order.
+DETAIL_COLUMNS = {
+    **_unchanged(*DOCUMENT_LINES.identity),
+    "doc_date": _day("doc_date_key"),
+    "doc_year": MONTH_COLUMNS["year_num"],
+    "doc_month": MONTH_COLUMNS["month_num"],
+    "doc_year_month": MONTH_COLUMNS["doc_year_month"],
+    "deliv_date": _day("deliv_date_key"),
+    "deliv_year_month": _month("deliv_date_key"),
+    **_unchanged("customer_code", "customer_name"),
+    "customer_piva": "partita_iva",
+    "customer_city": "localita",
+    "customer_prov": "provincia",
+    **_unchanged("article_code", "article_descr"),
+    "article_um": "unmisura",
+    "article_group_code": "gruppo",
+    "article_class_code": "classe",
+    "article_group_descr": "art_group_descr",
+    "article_class_descr": "art_class_descr",
+    **_unchanged("warehouse_code", "warehouse_descr", "tipodoc_code"),
+    "tipodoc_tipo_fiscale": "tipo_fiscale",
+    "tipodoc_direction": "direction",
+    **_unchanged("quantita", "quantitare", "prezzoun", "prezzotot", "scontiv", "aliiva"),
+    **_unchanged("valuta", "cambio", "eurocambio"),
+    "amount_eur": LINE_MEASURES["amount_eur"],
+}
+
 
 def stored_view(warehouse: Tables, name: str) -> DataFrame:
-    """A view over the published fact and dimensions."""
+    """A view over the published fact and dimensions. A filter on its year or month reads only those partitions."""
     fact = warehouse[DOCUMENT_LINES.name]
     if name == LINE_DETAIL:
-        return _line_detail(_described(fact, warehouse, CUSTOMER, DOCUMENT_TYPE), warehouse)
-    return {BY_CUSTOMER: _by_customer, BY_GROUP_AND_CLASS: _by_group_and_class}[name](_line_measures(fact), warehouse)
+        return _described(fact, warehouse, *ATTRIBUTES).select(*named(**DETAIL_COLUMNS))
+    return _monthly(name, fact.select("*", *named(**LINE_MEASURES)), warehouse)
 
 
 def sales_by_month_customer(staging: Tables) -> DataFrame:
     """Lines, quantity and euro amount per month and customer. Unknown customers share one row a month."""
-    measures = documents.document_totals(staging).withColumn(PERIOD, period("doc_date_key"))
-    return _by_customer(measures, from_staging(staging, CUSTOMER))
+    return _monthly(BY_CUSTOMER, _with_period(documents.document_totals(staging)), from_staging(staging, CUSTOMER))
 
 
 def sales_by_month_group_class(staging: Tables) -> DataFrame:
     """Lines, quantity and euro amount per month, article group and class. Unknown ones show as null."""
-    measures = _line_measures(documents.matched_lines(staging).withColumn(PERIOD, period("doc_date_key")))
-    return _by_group_and_class(measures, from_staging(staging, *ARTICLE_HIERARCHY))
+    measures = _with_period(documents.matched_lines(staging)).select("*", *named(**LINE_MEASURES))
+    return _monthly(BY_GROUP_AND_CLASS, measures, from_staging(staging, *ARTICLE_HIERARCHY))
 
 
 def document_line_detail(staging: Tables) -> DataFrame:
     """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls."""
     dimensions = from_staging(staging, *VIEWS[LINE_DETAIL])
-    headers = _described(documents.headers(staging["doctes"]), dimensions, CUSTOMER, DOCUMENT_TYPE)
-    return _line_detail(skew_join(documents.lines(staging["docrig"]), headers, "document"), dimensions)
-
-
-def _line_measures(lines: DataFrame) -> DataFrame:
-    return lines.select("*", *named(rows_count="1", qty_total="quantita", amount_eur=in_euro("prezzotot")))
-
-
-def _by_customer(measures: DataFrame, dimensions: Tables) -> DataFrame:
-    customers = dimensions[CUSTOMER.name].withColumnsRenamed({"codice": "customer_code", "descrizion": "customer_name"})
-    labels = ["customer_code", "customer_name", "partita_iva", "codice_fiscale", "localita", "provincia"]
-    return _monthly_totals(measures, customers, CUSTOMER.key, labels)
+    headers = _described(_with_period(documents.headers(staging["doctes"])), dimensions, CUSTOMER, DOCUMENT_TYPE)
+    lines = skew_join(documents.lines(staging["docrig"]), headers, "document")
+    return _described(lines, dimensions, WAREHOUSE, ARTICLE).select(*named(**DETAIL_COLUMNS))
 
 
-def _by_group_and_class(measures: DataFrame, dimensions: Tables) -> DataFrame:
-    labels = ["art_group_code", "art_group_descr", "art_class_code", "art_class_descr"]
-    return _monthly_totals(measures, classified_articles(dimensions), ARTICLE.key, labels)
-
-
-def _monthly_totals(measures: DataFrame, dimension: DataFrame, key: str, labels: list[str]) -> DataFrame:
-    """Sum by month and key first, so that the dimension meets one row a month even from the busiest key."""
-    per_key = summarize(measures.where(f"{PERIOD} IS NOT NULL"), [PERIOD, key], **SALES_TOTALS)
-    totals = summarize(lookup(per_key, dimension.select(key, *labels), key), [PERIOD, *labels], **SALES_TOTALS)
-    month = named(
-        year_num="smallint(period div 100)",
-        month_num="tinyint(period % 100)",
-        doc_year_month="left(string(period), 4) || '-' || right(string(period), 2)",
-    )
-    return totals.select(*month, *labels, *SALES_TOTALS)
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PERIOD, period("doc_date_key"))
 
 
 def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataFrame:
+    """Add the `ATTRIBUTES` of the wanted dimensions.
+
+    Group and class are joined to the rows, not to the articles: Spark cannot tell the size of a joined table in
+    advance, and would shuffle every row even for a few articles.
+    """
     for dimension in wanted:
-        attributes = dimensions[dimension.name].select(dimension.key, *named(**_DETAIL_ATTRIBUTES[dimension]))
+        attributes = dimensions[dimension.name].select(dimension.key, *named(**ATTRIBUTES[dimension]))
         rows = lookup(rows, attributes, dimension.key)
-    return rows
+    return with_group_and_class(rows, dimensions) if ARTICLE in wanted else rows
 
 
-def _line_detail(lines: DataFrame, dimensions: Tables) -> DataFrame:
-    """Finish lines that have their customer and type already.
-
-    Group and class are joined to the lines, not to the articles: Spark cannot tell the size of a joined table in
-    advance, and would shuffle every line even for a few articles.
-    """
-
-    def day(key: str) -> Column:
-        return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
-
-    described = with_group_and_class(_described(lines, dimensions, ARTICLE, WAREHOUSE), dimensions)
-    return described.withColumns({"issued": day("doc_date_key"), "promised": day("deliv_date_key")}).select(
-        *DOCUMENT_LINES.identity,
-        *named(
-            doc_date="issued",
-            doc_year="smallint(year(issued))",
-            doc_month="tinyint(month(issued))",
-            doc_year_month=year_month("issued"),
-            deliv_date="promised",
-            deliv_year_month=year_month("promised"),
-        ),
-        *_DETAIL_ATTRIBUTES[CUSTOMER],
-        *("article_code", "article_descr", "article_um"),
-        *named(
-            article_group_code="gruppo",
-            article_class_code="classe",
-            article_group_descr="art_group_descr",
-            article_class_descr="art_class_descr",
-        ),
-        *_DETAIL_ATTRIBUTES[WAREHOUSE],
-        *_DETAIL_ATTRIBUTES[DOCUMENT_TYPE],
-        *("quantita", "quantitare", "prezzoun", "prezzotot", "scontiv", "aliiva", "valuta", "cambio", "eurocambio"),
-        *named(amount_eur=in_euro("prezzotot")),
-    )
+def _monthly(view: str, measures: DataFrame, dimensions: Tables) -> DataFrame:
+    """Sum by month and key first, so that the dimension meets one row a month even from the busiest key."""
+    dimension, labels = VIEWS[view][0], MONTHLY_LABELS[view]
+    per_key = summarize(measures.where(f"{PERIOD} IS NOT NULL"), [PERIOD, dimension.key], **SALES_TOTALS)
+    totals = summarize(_described(per_key, dimensions, dimension), [PERIOD, *labels], **SALES_TOTALS)
+    return totals.select(*named(**MONTH_COLUMNS), *labels, *SALES_TOTALS)

@@ -68,8 +68,9 @@ def test_the_rebuild_runs_when_the_reminders_fail_and_a_restart_repeats_nothing(
     intact = rules.read_bytes()
     # A corrupted file, made up for the test.
     rules.write_text("not Parquet")
-    assert run("daily")[0] == 1
-    assert TableStore(spark, target)["fact_magmov"].count() == 1
+    assert run("daily", "--catalog", "nightly")[0] == 1
+    assert spark.table("nightly.fact_magmov").count() == 1
+    assert spark.table("nightly.vw_fact_docrig_detail").isEmpty()
 
     rules.write_bytes(intact)
     assert run("daily")[0] == run("send")[0] == 0
@@ -89,6 +90,7 @@ def test_a_result_can_be_written_instead_of_shown(spark, run, tmp_path):
 def test_reports_and_sql_take_the_run_time_and_see_the_store(run):
     assert "2025-12-05 08:00:00" in run("report", "schedule_projection")[1]
     assert "AUTO_SEED baseline 2026-01-01" in run("report", "load_baselines")[1]
+    assert "2026-01-08 08:00:00" in run("report", "next_due")[1]
     assert "2026-01-08 08:00:00" in run("sql", "SELECT next_due_at FROM vw_maintenance_next_due")[1]
 
 
@@ -99,10 +101,10 @@ def test_a_stream_catches_up_with_its_feed(spark, run, tmp_path, target):
     assert values(due_times, "string(next_due_at)") == ["2025-12-07 10:00:00"]
 
 
-def test_text_is_loaded_and_replaced_loads_are_listed(spark, tmp_path, target, capsys):
+def test_text_is_loaded_and_replaced_loads_are_listed(spark, run, tmp_path, target, capsys):
     (tmp_path / "groups.csv").write_text("codice|descrizion|livello\nG1|Viti|1\n")
-    main(["load-text", "maggrp", str(tmp_path / "groups.csv"), "--delimiter", "|", "--target", str(target)], spark)
-    assert json.loads(capsys.readouterr().out) == {"loaded_rows": 1}
+    _, printed = run("load-text", "maggrp", str(tmp_path / "groups.csv"), "--delimiter", "|")
+    assert json.loads(printed) == {"loaded_rows": 1}
 
     store = TableStore(spark, target)
     first_load = store.load_folders("maggrp")

@@ -44,6 +44,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     assert "skew=true" in physical_plan(totals)
 
 
+def test_keys_of_different_widths_still_match(spark):
+    wide, narrow = spark.range(3), spark.range(2).selectExpr("int(id) AS id")
+    assert skew_join(wide, narrow, "id").count() == skew_join(narrow, wide, "id").count() == 2
+
+
 def test_null_keys_are_always_absent(spark):
     rows = small_table(spark, [{"key": key} for key in (1, 1, 2, None)], "key int")
     assert values(absent_from(rows, rows.where("key IS DISTINCT FROM 1"), "key"), "key") == [1, 1, None]

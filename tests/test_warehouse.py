@@ -10,6 +10,7 @@ from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
 from plantbook.warehouse import incremental, queries, views
+from plantbook.warehouse.catalog import publish_in_catalog
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, calendar
 from plantbook.warehouse.facts import FACTS, PERIOD
 from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse
@@ -64,6 +65,21 @@ def test_sql_users_see_the_same_views_over_the_stored_warehouse(published, view)
     assert_same_rows(store.spark.sql(f"SELECT * FROM {view}").toArrow(), run_sql(expected_sql(view), folder))
 
 
+def test_other_sessions_see_the_same_views_in_the_catalog(published):
+    store, folder = published
+    publish_in_catalog(store, "reporting")
+    for view in views.VIEWS:
+        rows = store.spark.newSession().table(f"reporting.{view}")
+        assert rows.dtypes == views.stored_view(store, view).dtypes
+        assert_same_rows(rows.toArrow(), run_sql(expected_sql(view), folder))
+
+
+@pytest.mark.parametrize("view", views.VIEWS)
+def test_a_filter_on_the_month_of_a_view_prunes_the_fact(published, view):
+    plan = physical_plan(views.stored_view(published[0], view).where("doc_year_month = '2025-11'"))
+    assert [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "2025-11" in line]
+
+
 def test_the_calendar_has_every_day_of_21_years(spark):
     days = values(calendar(spark))
     assert len(days) == 7_670
