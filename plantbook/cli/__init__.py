@@ -2,18 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from plantbook.cli.arguments import build_parser
+from plantbook.cli.arguments import parse
 from plantbook.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 0, or the number of things that failed."""
-    options = build_parser().parse_args(arguments)
+    options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plantbook").setLevel(logging.INFO)
-    options.as_of = options.as_of or datetime.now(options.zone).replace(tzinfo=None, microsecond=0)
     return options.command(spark or build_session(), options) or 0

@@ -1,10 +1,10 @@
 """The commands' arguments."""
 
-from argparse import ArgumentParser
-from collections.abc import Callable
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from plantbook.cli import commands
 from plantbook.reminders.outbox import Sender
@@ -16,8 +16,18 @@ from plantbook.sources.schemas import SCHEMAS
 _STREAMS = ("movements", "stock-balances", "documents", "monthly-sales", "due-times", "completion-windows", "throttle")
 
 
-def build_parser() -> ArgumentParser:
-    """A parser whose result has the function to run as `command`."""
+def parse(arguments: Sequence[str] | None) -> Namespace:
+    """The options, with the function to run as `command` and the run time as a local wall-clock `as_of`."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "mode", None) == "owner" and (options.to or options.cc or options.bcc):
+        parser.error("--to, --cc and --bcc need --mode static")
+    moment = options.as_of or datetime.now(options.zone).replace(microsecond=0)
+    options.as_of = moment.astimezone(options.zone).replace(tzinfo=None) if moment.tzinfo else moment
+    return options
+
+
+def _parser() -> ArgumentParser:
     top = ArgumentParser(prog="plantbook", description="Warehouse and maintenance jobs on Spark.")
     subparsers = top.add_subparsers(required=True, metavar="command")
 
@@ -68,9 +78,16 @@ def build_parser() -> ArgumentParser:
     return top
 
 
+def _zone(name: str) -> ZoneInfo:
+    try:
+        return ZoneInfo(name)
+    except ZoneInfoNotFoundError as error:
+        raise ArgumentTypeError(f"unknown time zone {name!r}") from error
+
+
 def _common(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="local run time; by default now in --zone")
-    parser.add_argument("--zone", type=ZoneInfo, default="Europe/Rome", help="the plant's time zone")
+    parser.add_argument("--zone", type=_zone, default="Europe/Rome", help="the plant's time zone")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
 
 

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from plantbook.cli import main
+from plantbook.cli.arguments import parse
 from plantbook.plans.daily import RUN_LOG
 from plantbook.reminders.outbox import OUTBOX
 from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import TableStore
 from plantbook.streaming.completions import DUE_TIMES
-from tests.support import done, files_under, make_table, rule, values, write_folder
+from tests.support import NOW, done, files_under, make_table, rule, values, write_folder
 
 
 @pytest.fixture
@@ -56,6 +57,16 @@ def test_a_rejected_completion_and_a_refused_refresh_show_in_the_status(run):
     assert run("refresh", "--strict")[0] == 1
 
 
+@pytest.mark.parametrize("mistake", [("--zone", "Mars/Base"), ("--as-of", "yesterday"), ("--to", "a@example.com")])
+def test_mistaken_arguments_stop_the_command_before_it_starts(mistake):
+    with pytest.raises(SystemExit, match="2"):
+        parse(["send", "--source", "in", "--target", "out", *mistake])
+
+
+def test_a_run_time_with_an_offset_becomes_the_plants_time():
+    assert parse(["due", "--source", "in", "--as-of", "2025-12-01T07:00Z"]).as_of == NOW
+
+
 def test_dry_runs_leave_no_trace(run, target):
     status, printed = run("send", "--mode", "static", "--to", "a@example.com", "--dry-run")
     assert (status, json.loads(printed)) == (0, {"rows_found": 1, "distinct_recipients": 1, "sent": 0, "skipped": 1})
