@@ -74,7 +74,11 @@ def _parser() -> ArgumentParser:
     for name, query in folder_queries().items():
         reporting = reports.add_parser(name, help=query.__doc__.partition("\n")[0], description=query.__doc__)
         reporting.set_defaults(query=query)
-        _reading(reporting)
+        origin = reporting.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--source", help="folder of Parquet exports")
+        origin.add_argument("--warehouse", metavar="STORE", help="run a sales or stock report on a published warehouse")
+        _target(reporting, required=False)
+        _common(reporting)
     return top
 
 

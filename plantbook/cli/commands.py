@@ -26,7 +26,7 @@ from plantbook.streaming.feeds import read_feed
 from plantbook.streaming.movements import follow_balances, load_movements
 from plantbook.streaming.throttle_audit import follow_throttle
 from plantbook.warehouse.catalog import publish_in_catalog
-from plantbook.warehouse.publishing import TABLES, register_warehouse
+from plantbook.warehouse.publishing import TABLES, register_warehouse, report_tables
 
 _PREVIEW_ROWS = 50
 
@@ -103,7 +103,10 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the folder-level queries. With --target, it also sees what earlier jobs added to the tables."""
     accepted = inspect.signature(options.query).parameters
     settings = {name: getattr(options, name) for name in ("as_of", "target") if name in accepted}
-    source = options.source if "target" in accepted else _tables(spark, options)
+    if options.warehouse:
+        source = report_tables(TableStore(spark, options.warehouse))
+    else:
+        source = options.source if "target" in accepted else _tables(spark, options)
     _emit(options.query(spark, source, **settings), options)
 
 

@@ -34,6 +34,11 @@ def date_key(column: str) -> Column:
     return F.when(dated(column), F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})"))
 
 
+def day_sql(key: str) -> str:
+    """SQL for the date that a `date_key` stands for."""
+    return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
+
+
 def year_month(column: str) -> Column:
     """A date's month as yyyy-MM."""
     return F.expr(f"left(string({column}), 7)")

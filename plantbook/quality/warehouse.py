@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from plantbook.functions.amounts import in_euro
 from plantbook.functions.codes import code_key
 from plantbook.operators.relational import lookup, named, summarize, union_all
 from plantbook.sources.schemas import DOCUMENT_KEY
@@ -57,13 +56,8 @@ def sales_reconciliation(staging: Tables) -> DataFrame:
     staged = per_document.join(headed, "document", "left").selectExpr(
         "array('staging', if(has_header, 'matched', 'no_header')) AS stages", "rows_count", "qty_total"
     )
-    fact = summarize(
-        documents.matched_lines(staging).withColumn("amount", in_euro("prezzotot")),
-        named(is_dated="doc_date_key IS NOT NULL"),
-        rows_count="count(*)",
-        qty_total="sum(quantita)",
-        amount_eur="sum(amount)",
-    ).selectExpr("if(is_dated, array('fact'), array('fact', 'outside_calendar')) AS stages", *views.SALES_TOTALS)
+    by_dating = summarize(documents.matched_lines(staging), named(outside="doc_date_key IS NULL"), **views.SALES_TOTALS)
+    fact = by_dating.selectExpr("if(outside, array('fact', 'outside_calendar'), array('fact')) AS stages", "*")
     monthly = {"by_customer": views.sales_by_month_customer, "by_group_class": views.sales_by_month_group_class}
     in_views = [
         view(staging).selectExpr(f"array('{stage}') AS stages", *views.SALES_TOTALS) for stage, view in monthly.items()

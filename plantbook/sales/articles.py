@@ -71,9 +71,8 @@ def customer_reach(staging: Tables) -> DataFrame:
 
 def invoiced_together(staging: Tables, min_invoices: int) -> DataFrame:
     """Pairs of known articles on at least `min_invoices` common invoices, and how much likelier than chance that is."""
-    headed = documents.headers(staging["doctes"], INVOICES).select("document").distinct()
-    listed = documents.lines(staging["docrig"], INVOICES).select("document", ARTICLE.key).distinct()
-    known = skew_join(skew_join(listed, headed, "document"), spellings(staging, ARTICLE, "item"), ARTICLE.key)
+    listed = documents.document_articles(staging, INVOICES)
+    known = skew_join(listed, spellings(staging, ARTICLE, "item"), ARTICLE.key)
     contents = materialize(known.selectExpr("document AS basket", "item"))
 
     invoice_count = contents.select("basket").distinct().count()

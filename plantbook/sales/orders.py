@@ -10,7 +10,7 @@ from plantbook.functions.codes import code_key
 from plantbook.functions.dates import dated, working_days_between, year_month
 from plantbook.functions.document_types import ORDERS, is_type
 from plantbook.operators.quantiles import distribution
-from plantbook.operators.relational import lookup, named, skew_join, summarize
+from plantbook.operators.relational import lookup, named, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import CUSTOMER, spellings
@@ -18,23 +18,23 @@ from plantbook.warehouse.dimensions import CUSTOMER, spellings
 
 def open_backlog(staging: Tables, closing_day: date) -> DataFrame:
     """Open quantity and euro value per order type and customer, and what of it was promised by `closing_day`."""
-    per_order = summarize(
-        documents.with_document(staging["docrig"].where("quantitare > 0"), ORDERS),
-        ["document"],
+    open_lines = documents.matched_lines(staging, ORDERS).where("quantitare > 0")
+    per_code = summarize(
+        open_lines.withColumn("is_overdue", dated("dataconseg", last_day=closing_day)),
+        [*named(order_type="tipodoc_key"), CUSTOMER.key, "is_overdue"],
         lines="count(*)",
         quantity="sum(quantitare)",
-        value="double(sum(quantitare * coalesce(prezzoun, 0)))",
+        value=f"sum(double(quantitare * coalesce(prezzoun, 0)) * {EURO_RATE})",
+        first_promised="min(dataconseg)",
     )
-    orders = skew_join(per_order, documents.headers(staging["doctes"], ORDERS), "document")
-    named_orders = lookup(orders, spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key)
     return summarize(
-        named_orders.withColumn("is_overdue", dated("dataconseg", last_day=closing_day)),
-        [*named(order_type="tipodoc_key"), "customer_code"],
+        lookup(per_code, spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key),
+        ["order_type", "customer_code"],
         open_lines="sum(lines)",
         open_qty="CAST(sum(quantity) AS decimal(28,6))",
-        open_eur=f"sum(value * {EURO_RATE})",
+        open_eur="sum(value)",
         overdue_qty="CAST(sum(if(is_overdue, quantity, 0)) AS decimal(28,6))",
-        oldest_overdue="min(dataconseg) FILTER (WHERE is_overdue)",
+        oldest_overdue="min(first_promised) FILTER (WHERE is_overdue)",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantbook.functions.amounts import exact_product, in_euro
+from plantbook.functions.amounts import exact_product
 from plantbook.functions.codes import keyed
 from plantbook.functions.dates import dated, year_month
 from plantbook.functions.document_types import DELIVERY_NOTES, INVOICES, ORDERS, is_type
@@ -25,7 +25,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def invoice_lines(staging: Tables) -> DataFrame:
     """The lines of invoices dated within the calendar, with their header's columns and `amount_eur`."""
-    return matched_lines(staging, INVOICES).where(dated("datadoc")).withColumn("amount_eur", in_euro("prezzotot"))
+    return matched_lines(staging, INVOICES).where(dated("datadoc"))
 
 
 def by_fiscal_class(staging: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from plantbook.functions.codes import folded_sql
 from plantbook.sources.store import TableStore
 from plantbook.warehouse import views
 from plantbook.warehouse.dimensions import ARTICLE, ARTICLE_LEVELS, Dimension
+from plantbook.warehouse.documents import LINE_MEASURES
 from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD
 from plantbook.warehouse.publishing import TABLES
 
@@ -51,7 +52,7 @@ def _monthly_sql(relations: Mapping[str, str], view: str) -> str:
     dimension = views.VIEWS[view][0]
     totals, labels = _select_list(views.SALES_TOTALS), ", ".join(views.MONTHLY_LABELS[view])
     return f"""
-        WITH measures AS (SELECT *, {_select_list(views.LINE_MEASURES)} FROM {relations[DOCUMENT_LINES.name]}),
+        WITH measures AS (SELECT *, {_select_list(LINE_MEASURES)} FROM {relations[DOCUMENT_LINES.name]}),
         per_key AS (SELECT {PERIOD}, {dimension.key}, {totals} FROM measures WHERE {PERIOD} IS NOT NULL GROUP BY ALL)
         SELECT {_select_list(views.MONTH_COLUMNS)}, {labels}, {totals}
         FROM per_key {_lookup_sql(relations, dimension)}

@@ -10,12 +10,18 @@ from plantbook.functions.amounts import EURO_RATE, exact_product
 from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
 from plantbook.functions.document_types import is_type
-from plantbook.operators.relational import skew_join, summarize
+from plantbook.operators.relational import named, skew_join, summarize
 from plantbook.sources.schemas import DOCUMENT_KEY
 from plantbook.sources.tables import Tables
 
 DocumentTypes = tuple[str, ...] | None
 
+# A table of this name holds lines that have their header's columns already, and is used instead of joining again.
+JOINED_LINES = "joined_lines"
+
+# What one line adds to each sales total.
+LINE_MEASURES = {"rows_count": "1", "qty_total": "quantita", "amount_eur": f"prezzotot * {EURO_RATE}"}
+
 
 def with_document(rows: DataFrame, types: DocumentTypes = None) -> DataFrame:
     """Headers or lines that have a whole key, folded into the column `document`; optionally of some types only."""
@@ -25,12 +31,7 @@ def with_document(rows: DataFrame, types: DocumentTypes = None) -> DataFrame:
 
 def headers(doctes: DataFrame, types: DocumentTypes = None) -> DataFrame:
     """What a header gives its lines: dates, customer, currency and rates, and the keys derived from them."""
-    keys = {
-        "doc_date_key": date_key("datadoc"),
-        "deliv_date_key": date_key("dataconseg"),
-        "customer_key": code_key("codicecf"),
-    }
-    return with_document(doctes, types).drop(*DOCUMENT_KEY).withColumns(keys)
+    return _with_header_keys(with_document(doctes, types).drop(*DOCUMENT_KEY))
 
 
 def lines(docrig: DataFrame, types: DocumentTypes = None) -> DataFrame:
@@ -44,16 +45,30 @@ def all_lines(docrig: DataFrame) -> DataFrame:
 
 
 def matched_lines(staging: Tables, types: DocumentTypes = None) -> DataFrame:
-    """One row per line and matching header, with the columns of both."""
-    return skew_join(lines(staging["docrig"], types), headers(staging["doctes"], types), "document")
+    """One row per line and matching header, with the columns of both and the `LINE_MEASURES`."""
+    if JOINED_LINES in staging:
+        matched = _with_line_keys(_with_header_keys(with_document(staging[JOINED_LINES], types)))
+    else:
+        matched = skew_join(lines(staging["docrig"], types), headers(staging["doctes"], types), "document")
+    return matched.select("*", *named(**LINE_MEASURES))
+
+
+def document_articles(staging: Tables, types: DocumentTypes = None) -> DataFrame:
+    """The distinct `document` and `article_key` of lines that have a header. Repeats on neither side multiply."""
+    if JOINED_LINES in staging:
+        return matched_lines(staging, types).select("document", "article_key").distinct()
+    listed = lines(staging["docrig"], types).select("document", "article_key").distinct()
+    return skew_join(listed, headers(staging["doctes"], types).select("document").distinct(), "document")
 
 
 def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
-    """One row per header that has lines, with their `rows_count`, `qty_total` and `amount_eur`.
+    """Rows with a header's columns, whose `rows_count`, `qty_total` and `amount_eur` add up to those of its lines.
 
     Lines are summed before they meet their header, so only one row per document is shuffled, whatever its
     length. Use it for every report that does not look at articles.
     """
+    if JOINED_LINES in staging:
+        return matched_lines(staging, types)
     totals = summarize(
         with_document(staging["docrig"], types),
         ["document"],
@@ -65,5 +80,10 @@ def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     return documents.withColumn("amount_eur", exact_product("line_total", EURO_RATE))
 
 
-def _with_line_keys(docrig: DataFrame) -> DataFrame:
-    return docrig.withColumns({"article_key": code_key("codicearti"), "warehouse_key": code_key("magpartenz")})
+def _with_header_keys(rows: DataFrame) -> DataFrame:
+    dates = {"doc_date_key": date_key("datadoc"), "deliv_date_key": date_key("dataconseg")}
+    return rows.withColumns({**dates, "customer_key": code_key("codicecf")})
+
+
+def _with_line_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"article_key": code_key("codicearti"), "warehouse_key": code_key("magpartenz")})

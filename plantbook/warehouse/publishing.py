@@ -6,12 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from plantbook.functions.dates import day_sql
 from plantbook.operators.concurrency import side_by_side
-from plantbook.sources.schemas import TRANSACTIONS
+from plantbook.sources.schemas import MASTERS, TRANSACTIONS
 from plantbook.sources.store import Publication, TableStore
 from plantbook.sources.tables import Tables, publish_view
 from plantbook.warehouse.dimensions import CALENDAR, DIMENSIONS, MASTER_DIMENSIONS, Dimension, calendar
-from plantbook.warehouse.facts import DOCUMENT_LINES, FACTS, PERIOD, REJECTED, Fact
+from plantbook.warehouse.documents import JOINED_LINES
+from plantbook.warehouse.facts import DOCUMENT_LINES, FACTS, PERIOD, REJECTED, STOCK_MOVEMENTS, Fact
 from plantbook.warehouse.views import VIEWS, stored_view
 
 TABLES = (CALENDAR, *(table.name for table in (*DIMENSIONS, *FACTS)))
@@ -55,6 +57,25 @@ def register_warehouse(store: Tables) -> Tables:
     return {name: publish_view(rows, name) for name, rows in objects.items()}
 
 
+def report_tables(warehouse: Tables) -> Tables:
+    """The published warehouse as a source for the sales and stock reports, which give the same results on it.
+
+    The fact has every line with its header already, so reports run this way skip their largest join. Those on
+    headers alone still need staging, because the warehouse does not keep headers without lines.
+    """
+    masters = {
+        master.source: warehouse[master.name].drop(master.key).toDF(*MASTERS[master.source].types)
+        for master in MASTER_DIMENSIONS
+    }
+    lines, movements = (
+        warehouse[fact.name].selectExpr(
+            *fact.identity, *(f"{day_sql(key)} AS {day}" for key, day in fact.dates.items()), *fact.copied
+        )
+        for fact in (DOCUMENT_LINES, STOCK_MOVEMENTS)
+    )
+    return {**masters, JOINED_LINES: lines, "magmov": movements.withColumnRenamed("mov_id", "id")}
+
+
 def _scope(tables: Collection[str], stored: Tables) -> tuple[list[Dimension], list[Fact]]:
     """The dimensions and facts that have to be built to replace `tables`."""
     if unknown := set(tables) - set(TABLES):

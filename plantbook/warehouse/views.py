@@ -6,7 +6,7 @@ codes. The rows and the dimensions passed in only have to use the same kind.
 
 from pyspark.sql import DataFrame
 
-from plantbook.functions.amounts import EURO_RATE
+from plantbook.functions.dates import day_sql
 from plantbook.operators.relational import lookup, named, skew_join, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
@@ -20,6 +20,7 @@ from plantbook.warehouse.dimensions import (
     from_staging,
     with_group_and_class,
 )
+from plantbook.warehouse.documents import LINE_MEASURES
 from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD, period
 
 BY_CUSTOMER = "vw_sales_by_month_customer"
@@ -38,10 +39,6 @@ def _unchanged(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
-def _day(date_key: str) -> str:
-    return f"make_date(int({date_key} div 10000), int({date_key} div 100 % 100), {date_key} % 100)"
-
-
 def _month(key: str) -> str:
     return f"left(string({key}), 4) || '-' || substr(string({key}), 5, 2)"
 
@@ -62,7 +59,7 @@ ATTRIBUTES = {
     },
 }
 
-# The columns of the monthly views: the month, what they are grouped by, and their totals of each line's measures.
+# The columns of the monthly views: the month, what they are grouped by, and their totals.
 MONTH_COLUMNS = {
     "year_num": f"smallint({PERIOD} div 100)",
     "month_num": f"tinyint({PERIOD} % 100)",
@@ -72,7 +69,6 @@ MONTHLY_LABELS = {
     BY_GROUP_AND_CLASS: ("art_group_code", "art_group_descr", "art_class_code", "art_class_descr"),
     BY_CUSTOMER: tuple(ATTRIBUTES[CUSTOMER]),
 }
-LINE_MEASURES = {"rows_count": "1", "qty_total": "quantita", "amount_eur": f"prezzotot * {EURO_RATE}"}
 SALES_TOTALS = {
     "rows_count": "sum(rows_count)",
     "qty_total": "CAST(sum(qty_total) AS decimal(28,6))",
@@ -82,11 +78,11 @@ SALES_TOTALS = {
 # The columns of the detail view, in order.
 DETAIL_COLUMNS = {
     **_unchanged(*DOCUMENT_LINES.identity),
-    "doc_date": _day("doc_date_key"),
+    "doc_date": day_sql("doc_date_key"),
     "doc_year": MONTH_COLUMNS["year_num"],
     "doc_month": MONTH_COLUMNS["month_num"],
     "doc_year_month": MONTH_COLUMNS["doc_year_month"],
-    "deliv_date": _day("deliv_date_key"),
+    "deliv_date": day_sql("deliv_date_key"),
     "deliv_year_month": _month("deliv_date_key"),
     **_unchanged("customer_code", "customer_name"),
     "customer_piva": "partita_iva",
@@ -122,7 +118,7 @@ def sales_by_month_customer(staging: Tables) -> DataFrame:
 
 def sales_by_month_group_class(staging: Tables) -> DataFrame:
     """Lines, quantity and euro amount per month, article group and class. Unknown ones show as null."""
-    measures = _with_period(documents.matched_lines(staging)).select("*", *named(**LINE_MEASURES))
+    measures = _with_period(documents.matched_lines(staging))
     return _monthly(BY_GROUP_AND_CLASS, measures, from_staging(staging, *ARTICLE_HIERARCHY))
 
 

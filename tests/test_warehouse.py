@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
+from plantbook.reports import folder_queries
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
@@ -13,7 +14,7 @@ from plantbook.warehouse import incremental, queries, views
 from plantbook.warehouse.catalog import publish_in_catalog
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, calendar
 from plantbook.warehouse.facts import FACTS, PERIOD
-from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse
+from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse, report_tables
 from tests.support import assert_same_rows, files_under, make_table, make_tables, physical_plan, run_sql, values
 
 
@@ -21,6 +22,8 @@ def document(kind, number, **columns):
     return {"tipodoc": kind, "esanno": "2025", "numerodoc": number, **columns}
 
 
+HEADER_REPORTS = {"order_lead_times", "fill_exchange_rates"}
+
 CLEAN = {
     "anagrafe": [{"codice": "C1"}],
     "magart": [{"codice": "CAFE", "gruppo": "G99"}],
@@ -80,6 +83,21 @@ def test_a_filter_on_the_month_of_a_view_prunes_the_fact(published, view):
     assert [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "2025-11" in line]
 
 
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_folder, tmp_path_factory):
+    store = TableStore(spark, tmp_path_factory.mktemp("reports"))
+    rebuild(SourceTables(spark, awkward_folder), store)
+    return report_tables(store)
+
+
+@pytest.mark.parametrize("name", sorted(folder_queries(("sales", "stock")).keys() - HEADER_REPORTS))
+def test_a_report_on_the_warehouse_equals_the_one_on_staging(spark, awkward_folder, awkward_warehouse, name):
+    report = folder_queries()[name]
+    is_estimate = name.startswith("approx_")
+    expected = report(spark, awkward_folder).toArrow() if is_estimate else run_sql(expected_sql(name), awkward_folder)
+    assert_same_rows(report(spark, awkward_warehouse).toArrow(), expected)
+
+
 def test_the_calendar_has_every_day_of_21_years(spark):
     days = values(calendar(spark))
     assert len(days) == 7_670
