@@ -55,20 +55,21 @@ def reanchor(
     """
     if from_month == to_month:
         raise ValueError("tasks can only be moved to a different month")
-    moved = task_ids.select("task_id").distinct()
+    moved = materialize(task_ids.select("task_id").distinct())
     first_day = date(as_of.year + 1, from_month, 1)
     start, end = (sql_literal(datetime.combine(month_start(first_day, later), time.min)) for later in (0, 1))
     in_old_month = f"done_at >= {start} AND done_at < {end}"
 
     # Only that month's events are joined; the rest of the history is copied without a shuffle, or not at all.
     events = store[EVENTS]
-    deleted = skew_join(events.where(in_old_month), moved, "task_id", "left_semi")
+    old_month = events.where(in_old_month)
+    deleted = skew_join(old_month, moved, "task_id", "left_semi", salt_from=old_month)
     added = materialize(_missing_baselines(store, moved.withColumn("month", F.lit(to_month)), as_of))
     with store.publish() as publication:
         if deleted.isEmpty():
             publication.append(EVENTS, added)
         else:
-            spared = absent_from(events.where(in_old_month), moved, "task_id")
+            spared = absent_from(old_month, moved, "task_id", salt_from=old_month)
             publication.replace(EVENTS, union_all([events.where(f"NOT ({in_old_month})"), spared, added]))
 
     changes = [deleted.selectExpr("task_id", "true AS was_deleted"), added.selectExpr("task_id", "true AS was_added")]

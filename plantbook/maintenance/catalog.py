@@ -79,7 +79,7 @@ def _missing_rules(tables: Tables, catalog: Catalog, targets: DataFrame) -> Data
     same_rule = ["task_id", "kind", "every"]
 
     def in_force(rules: DataFrame) -> DataFrame:
-        return rules.where("active = 1").withColumn("every", own_interval()).select(*same_rule).dropna()
+        return rules.where("active = 1").withColumn("every", own_interval()).select(*same_rule).dropna().distinct()
 
     titles = keyed(catalog.tasks, "title_key", "title").selectExpr("id AS task_id", "title_key")
     by_title = skew_join(in_force(catalog.rules), titles, "task_id").drop("task_id").distinct()

@@ -40,7 +40,7 @@ def cycles(tables: Tables, as_of: datetime) -> DataFrame:
     chained = with_running(done, ["task_id"], ["done_at", "id"], previous=Running("max", "done_at", rows="before"))
     distinct = chained.where("NOT previous <=> done_at").drop("id")
     return (
-        skew_join(distinct, planned_tasks(tables[TASKS], tables[RULES]), "task_id")
+        skew_join(distinct, planned_tasks(tables[TASKS], tables[RULES]), "task_id", salt_from=done)
         .withColumn("started_at", F.expr("coalesce(previous, created_at)"))
         .withColumn("deadline", earliest_step("started_at"))
         .where("deadline IS NOT NULL")

@@ -27,7 +27,7 @@ def delete_tasks(store: TableStore, task_ids: DataFrame) -> DataFrame:
 
     def remaining(name: str) -> DataFrame:
         doomed = task_ids.select("task_id").toDF(links[name])
-        return absent_from(before[name], doomed, links[name]).select(*before[name].columns)
+        return absent_from(before[name], doomed, links[name], salt_from=before[name]).select(*before[name].columns)
 
     with store.publish() as publication:
         after = side_by_side(store.spark, {name: partial(publication.replace, name, remaining(name)) for name in links})

@@ -22,5 +22,6 @@ def known_rows(master: DataFrame, natural_key: Sequence[str], key_name: str) ->
 def rejected_rows(master: DataFrame, natural_key: Sequence[str]) -> DataFrame:
     """Every row that `known_rows` leaves out, copies included, with the reason: null_key or conflicting_key."""
     known = known_rows(master, natural_key, "_code").select("_code")
-    rejected = skew_join(master.withColumn("_code", code_key(*natural_key)), known, "_code", "left_anti")
+    coded = master.withColumn("_code", code_key(*natural_key))
+    rejected = skew_join(coded, known, "_code", "left_anti", salt_from=coded)
     return rejected.selectExpr(*master.columns, "if(_code IS NULL, 'null_key', 'conflicting_key') AS reason")

@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantbook.operators.hot_keys import fits_broadcast, hot_groups, key_hash, shuffle_partitions
+
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+# Salting copies a key's partners to every partition. Keys beyond these hold under 1% each, and Spark splits them.
+_MOST_SALTED_KEYS = 100
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -27,34 +33,50 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join for which a hot key, null included, never ends up in one task.
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", salt_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which a hot key of `rows`, null included, is spread over tasks.
 
     Spark broadcasts `other` if it measures small enough, and otherwise splits oversized shuffle partitions at
     run time. It gives up on splitting whenever a neighbouring aggregate or window shares the join's
     partitioning, which is the rule here: masters are grouped by the very code they are joined on. Joining on
     the key's hash as well gives the join a partitioning of its own, and its sort an integer to start with.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    # Equal numbers of different widths hash differently, so both sides hash the key in the same type.
-    types = dict(rows.dtypes)
-    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(other.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
-
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    Spark goes by compressed bytes, so it underrates a mass of near-identical rows. For rows that are not
+    aggregated yet, pass the scan they come from as `salt_from`: the keys that are hot there by count are salted.
+    """
+    keys = _as_list(on)
+    if salt_from is not None and not fits_broadcast(salt_from) and not fits_broadcast(other):
+        is_hot = hot_groups(salt_from, keys, most=_MOST_SALTED_KEYS)
+        if is_hot is not None:
+            # A row's salt is its input partition, which stays the same when a lost task is run again.
+            salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+            other = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append(_SALT)
+    hashed = key_hash(rows, keys)
+    joined = rows.withColumn(_KEY_HASH, hashed).join(other.withColumn(_KEY_HASH, hashed), [_KEY_HASH, *keys], how)
+    return joined.drop(_KEY_HASH, _SALT)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], salt_from: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`, which has one row per key. They are null where the key is null or absent."""
-    return skew_join(rows, table, on, "left")
+    return skew_join(rows, table, on, "left", salt_from)
 
 
-def absent_from(rows: DataFrame, existing: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def absent_from(
+    rows: DataFrame, existing: DataFrame, on: str | Sequence[str], salt_from: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key does not occur in `existing`, null keys included: what an insert-if-absent adds."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return skew_join(rows, existing.select(*keys).distinct(), keys, "left_anti")
+    return skew_join(rows, existing.select(*_as_list(on)).distinct(), on, "left_anti", salt_from)
 
 
 def conform(rows: DataFrame, types: Mapping[str, str], defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Exactly the columns of `types`, in order and cast. A missing one takes its SQL default, or else null."""
     values = {**(defaults or {}), **{name: name for name in rows.columns}}
     return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types.items()))
+
+
+def _as_list(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantbook.operators.hot_keys import hot_groups, shuffle_partitions
 from plantbook.operators.relational import named, summarize
 from plantbook.sources.scratch import materialize
 
-# Session setting: the number of rows above which a group is worth spreading over several tasks.
-HOT_GROUP_ROWS = "spark.plantbook.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 50_000
-
 _LAST_ROW = {"before": -1, "through": Window.currentRow, "group": Window.unboundedFollowing}
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -37,24 +34,6 @@ class Running:
         return F.expr(f"{self.function}({self.value})")
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The session's limit on the size of an ordinary group."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-
-
-def hot_groups(rows: DataFrame, within: Sequence[str]) -> Column | None:
-    """A filter for the rows of groups too large for one task, or None when there are none.
-
-    It names at most one group per shuffle partition: any group beyond those is no larger than an average task.
-    Groups are recognised by hash, and a collision merely treats a small group as hot.
-    """
-    spark = rows.sparkSession
-    group_hash = F.xxhash64(*within)
-    sizes = summarize(rows, named(group_hash=group_hash), size="count(*)").where(f"size > {hot_group_rows(spark)}")
-    largest = sizes.orderBy(F.desc("size")).take(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return group_hash.isin([group.group_hash for group in largest]) if largest else None
-
-
 def with_running(
     rows: DataFrame,
     within: Sequence[str],
@@ -70,7 +49,8 @@ def with_running(
     """
     if not within:
         return _in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], order_by, aggregates).drop("_all")
-    is_hot = hot_groups(rows if sized_by is None else sized_by, within)
+    # Beyond one group per shuffle partition, no group can be larger than an average task.
+    is_hot = hot_groups(rows if sized_by is None else sized_by, within, most=shuffle_partitions(rows.sparkSession))
     if is_hot is None:
         return _in_windows(rows, within, order_by, aggregates)
     ordinary = _in_windows(rows.where(~is_hot), within, order_by, aggregates)

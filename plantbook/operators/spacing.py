@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantbook.operators.hot_keys import hot_group_rows
 from plantbook.operators.relational import skew_join, summarize, union_all
-from plantbook.operators.running import Running, hot_group_rows, with_running
+from plantbook.operators.running import Running, with_running
 from plantbook.sources.scratch import scratch_table
 
 

@@ -25,7 +25,7 @@ def orphan_rows(tables: Tables) -> DataFrame:
     def orphans(child: str, column: str, parent: str) -> DataFrame:
         links = tables[child].where(f"{column} IS NOT NULL").selectExpr("id AS row_id", f"{column} AS missing_id")
         ids = tables[parent].select(*MAINTENANCE[parent].key).toDF("missing_id")
-        return absent_from(links, ids, "missing_id").selectExpr(
+        return absent_from(links, ids, "missing_id", salt_from=links).selectExpr(
             f"'{child}' AS child_table", f"'{column}' AS child_column", "row_id", "missing_id"
         )
 
@@ -49,7 +49,8 @@ def invalid_rules(rules: DataFrame) -> DataFrame:
 
     in_force = rules.where("active = 1 AND own IS NOT NULL")
     same_rule = ["task_id", "kind", "own"]
-    repeated = skew_join(in_force, summarize(in_force, same_rule, first_id="min(rule_id)"), same_rule)
+    firsts = summarize(in_force, same_rule, first_id="min(rule_id)")
+    repeated = skew_join(in_force, firsts, same_rule, salt_from=in_force)
     return malformed.unionByName(
         repeated.where("rule_id > first_id").selectExpr("rule_id", "task_id", "'repeated' AS problem")
     )

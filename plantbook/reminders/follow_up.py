@@ -40,7 +40,8 @@ def ignored_reminders(tables: Tables, as_of: datetime, min_days: int = 3) -> Dat
     """Overdue tasks that were reminded on at least `min_days` different days since they were last done."""
     now = sql_literal(as_of)
     overdue = due_times(tables).where(f"next_due_at < {now}").select("task_id", "next_due_at", "anchor")
-    still_open = skew_join(tables[NOTIFICATION_LOG].where(f"sent_at <= {now}"), overdue, "task_id")
+    sent = tables[NOTIFICATION_LOG].where(f"sent_at <= {now}")
+    still_open = skew_join(sent, overdue, "task_id", salt_from=sent)
     per_task = summarize(
         still_open.where("sent_at > anchor"),
         ["task_id", "next_due_at"],

@@ -103,6 +103,6 @@ def price_outliers(staging: Tables, factor: int, min_lines: int) -> DataFrame:
     known = medians.join(spellings(staging, ARTICLE, "article_code"), ARTICLE.key)
     side = f"""CASE WHEN price_eur > {factor} * CAST(median_eur AS decimal(36,14)) THEN 'high'
                     WHEN median_eur > {factor} * CAST(price_eur AS decimal(36,14)) THEN 'low' END"""
-    compared = skew_join(priced, known, ARTICLE.key)
+    compared = skew_join(priced, known, ARTICLE.key, salt_from=priced)
     flagged = compared.selectExpr(*line_key, "article_code", "price_eur", "median_eur", f"{side} AS side")
     return flagged.where("side IS NOT NULL")

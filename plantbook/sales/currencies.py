@@ -26,4 +26,5 @@ def proposed_rates(doctes: DataFrame) -> DataFrame:
         }
     )
     unrated = foreign.where("eurocambio IS NULL OR eurocambio = 0")
-    return lookup(unrated, rates, currency_day).select(*DOCUMENT_KEY, "datadoc", "currency", "rate_date", "filled_rate")
+    filled = lookup(unrated, rates, currency_day, salt_from=unrated)
+    return filled.select(*DOCUMENT_KEY, "datadoc", "currency", "rate_date", "filled_rate")

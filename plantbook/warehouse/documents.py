@@ -49,7 +49,8 @@ def matched_lines(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     if JOINED_LINES in staging:
         matched = _with_line_keys(_with_header_keys(with_document(staging[JOINED_LINES], types)))
     else:
-        matched = skew_join(lines(staging["docrig"], types), headers(staging["doctes"], types), "document")
+        wanted = lines(staging["docrig"], types)
+        matched = skew_join(wanted, headers(staging["doctes"], types), "document", salt_from=wanted)
     return matched.select("*", *named(**LINE_MEASURES))
 
 

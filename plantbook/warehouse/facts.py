@@ -59,12 +59,13 @@ def period(date_key_column: str) -> Column:
     return F.expr(f"int({date_key_column} div 100)")
 
 
-def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataFrame:
+def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: DataFrame) -> DataFrame:
     """Turn key columns that hold folded codes into surrogate keys, null for unknown codes. No row is lost."""
     for dimension in wanted:
         stored = dimensions[dimension.name].withColumnRenamed(dimension.key, "_surrogate")
         surrogates = keyed(stored, dimension.key, *dimension.natural_key).select(dimension.key, "_surrogate")
-        rows = lookup(rows, surrogates, dimension.key).withColumn(dimension.key, F.col("_surrogate")).drop("_surrogate")
+        found = lookup(rows, surrogates, dimension.key, salt_from)
+        rows = found.drop(dimension.key).withColumnRenamed("_surrogate", dimension.key)
     return rows
 
 
@@ -78,16 +79,18 @@ def movements(magmov: DataFrame) -> DataFrame:
 
 
 def _resolve_movements(staging: Tables, dimensions: Tables) -> DataFrame:
-    resolved = with_surrogate_keys(movements(staging["magmov"]), dimensions, *_MOVEMENT_CODES)
+    scanned = movements(staging["magmov"])
+    resolved = with_surrogate_keys(scanned, dimensions, *_MOVEMENT_CODES, salt_from=scanned)
     return resolved.withColumn(REJECTED, F.lit(False))
 
 
 def _resolve_lines(staging: Tables, dimensions: Tables) -> DataFrame:
+    headers, lines = documents.headers(staging["doctes"]), documents.all_lines(staging["docrig"])
     # Customer and type are looked up on the headers, which are several times fewer than their lines.
-    headers = with_surrogate_keys(documents.headers(staging["doctes"]), dimensions, CUSTOMER, DOCUMENT_TYPE)
-    marked = headers.withColumn("has_header", F.lit(True))
-    lines = skew_join(documents.all_lines(staging["docrig"]), marked, "document", "left")
-    return with_surrogate_keys(lines, dimensions, ARTICLE, WAREHOUSE).withColumn(REJECTED, F.isnull("has_header"))
+    resolved = with_surrogate_keys(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=headers)
+    joined = skew_join(lines, resolved.withColumn("has_header", F.lit(True)), "document", "left", salt_from=lines)
+    complete = with_surrogate_keys(joined, dimensions, ARTICLE, WAREHOUSE, salt_from=lines)
+    return complete.withColumn(REJECTED, F.isnull("has_header"))
 
 
 def _staging_columns(table: str, *left_out: str) -> tuple[str, ...]:

@@ -125,16 +125,19 @@ def sales_by_month_group_class(staging: Tables) -> DataFrame:
 def document_line_detail(staging: Tables) -> DataFrame:
     """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls."""
     dimensions = from_staging(staging, *VIEWS[LINE_DETAIL])
-    headers = _described(_with_period(documents.headers(staging["doctes"])), dimensions, CUSTOMER, DOCUMENT_TYPE)
-    lines = skew_join(documents.lines(staging["docrig"]), headers, "document")
-    return _described(lines, dimensions, WAREHOUSE, ARTICLE).select(*named(**DETAIL_COLUMNS))
+    headers, lines = _with_period(documents.headers(staging["doctes"])), documents.lines(staging["docrig"])
+    described = _described(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=headers)
+    joined = skew_join(lines, described, "document", salt_from=lines)
+    return _described(joined, dimensions, WAREHOUSE, ARTICLE, salt_from=lines).select(*named(**DETAIL_COLUMNS))
 
 
 def _with_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PERIOD, period("doc_date_key"))
 
 
-def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataFrame:
+def _described(
+    rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: DataFrame | None = None
+) -> DataFrame:
     """Add the `ATTRIBUTES` of the wanted dimensions.
 
     Group and class are joined to the rows, not to the articles: Spark cannot tell the size of a joined table in
@@ -142,7 +145,7 @@ def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension) -> DataF
     """
     for dimension in wanted:
         attributes = dimensions[dimension.name].select(dimension.key, *named(**ATTRIBUTES[dimension]))
-        rows = lookup(rows, attributes, dimension.key)
+        rows = lookup(rows, attributes, dimension.key, salt_from)
     return with_group_and_class(rows, dimensions) if ARTICLE in wanted else rows
 
 

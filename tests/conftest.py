@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from plantbook.operators.running import HOT_GROUP_ROWS
 from plantbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import strained_session, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats small tables as a cluster treats huge ones: no broadcasts, and hot groups are sliced."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    session.conf.set(HOT_GROUP_ROWS, "12")
-    return session
+    return strained_session(spark, partitions=3)
 
 
 @pytest.fixture(scope="session")

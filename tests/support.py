@@ -14,6 +14,7 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.functions.recurrence import RULE_KINDS
+from plantbook.operators.hot_keys import HOT_GROUP_ROWS
 from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, SCHEMAS
 
 NOW = datetime(2025, 12, 1, 8)
@@ -34,6 +35,16 @@ _DEFAULTS = {"active": 1, "title": "Task", "created_at": "2025-01-01 08:00", "up
 Rows = Sequence[Mapping]
 
 
+def strained_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session that treats small tables as a cluster treats huge ones: no broadcasts, and most groups are hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set(HOT_GROUP_ROWS, "12")
+    return session
+
+
 def rule(task_id: int, kind: str, every: int | None, **columns) -> dict:
     return {"task_id": task_id, "kind": kind, RULE_KINDS[kind].column: every, **columns}
 

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from plantbook.operators.components import connected_components
 from plantbook.operators.concurrency import side_by_side
 from plantbook.operators.cooccurrence import frequent_pairs
+from plantbook.operators.hot_keys import hot_groups
 from plantbook.operators.masters import known_rows, rejected_rows
 from plantbook.operators.numbering import assign_keys, next_free_key, number_rows
 from plantbook.operators.quantiles import distribution
 from plantbook.operators.relational import absent_from, conform, skew_join, summarize
-from plantbook.operators.running import Running, hot_groups, with_running
+from plantbook.operators.running import Running, with_running
 from plantbook.operators.spacing import spaced_rows
 from plantbook.sources.tables import small_table
-from tests.support import NOW, make_table, physical_plan, values
+from tests.support import NOW, make_table, physical_plan, strained_session, values
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,20 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_masses_of_copies_and_changes_no_result(spark, how):
+    session = strained_session(spark, partitions=16)
+    key = "CASE id % 4 WHEN 0 THEN id % 50 WHEN 1 THEN NULL ELSE 7 END AS key"
+    rows = session.range(4_000, numPartitions=16).selectExpr(key)
+    partners = session.range(40).selectExpr("int(id % 20) AS key", "id AS partner")
+    joined = skew_join(rows, partners, "key", how, salt_from=rows)
+    assert values(joined) == values(rows.join(partners, "key", how))
+
+    hot_key = None if how == "left_anti" else 7
+    per_task = Counter(task for key, task in values(joined, "key", "spark_partition_id()") if key == hot_key)
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_keys_of_different_widths_still_match(spark):
     wide, narrow = spark.range(3), spark.range(2).selectExpr("int(id) AS id")
     assert skew_join(wide, narrow, "id").count() == skew_join(narrow, wide, "id").count() == 2
@@ -63,8 +78,9 @@ def test_conform_orders_casts_and_fills(spark):
 def test_only_large_groups_are_hot(spark, strained, grouped):
     columns = "team string, turn int, score int"
     rows = small_table(strained, grouped, columns)
-    assert {"hot", None} <= set(values(rows.where(hot_groups(rows, ["team"])), "team")) < set(values(rows, "team"))
-    assert hot_groups(small_table(spark, grouped, columns), ["team"]) is None
+    assert set(values(rows.where(hot_groups(rows, ["team"], most=1)), "team")) == {"hot"}
+    assert {"hot", None} <= set(values(rows.where(hot_groups(rows, ["team"], 99)), "team")) < set(values(rows, "team"))
+    assert hot_groups(small_table(spark, grouped, columns), ["team"], most=99) is None
 
 
 @pytest.mark.parametrize("within", [["team"], []])
