@@ -26,6 +26,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, wi
     ordered = ranged.drop("_origin").sortWithinPartitions(*order_by)
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
 
+    # One count per partition is all that is collected.
     partition = f"int(shiftright(_place, {_ROW_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -4,6 +4,7 @@ One address can own any number of tasks, so a digest is made of pages of bounded
 concatenation of that of its pages.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -55,26 +56,30 @@ def digest_pages(reminders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def whole_digests(pages: DataFrame) -> DataFrame:
-    """Each address's pages bound into a single row, for previews. The reminder job keeps them apart."""
-    return summarize(
-        pages,
-        ["recipient_email"],
-        task_count="sum(size(tasks))",
-        tasks="flatten(sort_array(collect_list(struct(page, tasks))).tasks)",
-    )
-
-
-def render(digests: DataFrame, as_of: datetime, horizon_days: int) -> DataFrame:
-    """Add a `subject`, the escaped table rows as `rows_html`, and the body as `html`, to digests or their pages."""
+def render(pages: DataFrame, as_of: datetime, horizon_days: int) -> DataFrame:
+    """Add to each page the `subject`, its escaped table rows as `rows_html`, and its part of the body as `html`."""
     wording = {"as_of": as_of, "horizon_days": horizon_days}
-    opens, closes = ("page = 1", "page = page_count") if "page" in digests.columns else ("true", "true")
     rows = F.when(F.expr("size(tasks) > 0"), F.array_join(F.transform("tasks", _table_row), "")).otherwise(NO_TASKS_ROW)
-    start, end = F.when(F.expr(opens), BODY_START.format(**wording)), F.when(F.expr(closes), BODY_END)
-    rendered = digests.withColumns({"subject": F.lit(SUBJECT.format(**wording)), "rows_html": rows})
+    start = F.when(F.expr("page = 1"), BODY_START.format(**wording))
+    end = F.when(F.expr("page = page_count"), BODY_END)
+    rendered = pages.withColumns({"subject": F.lit(SUBJECT.format(**wording)), "rows_html": rows})
     return rendered.withColumn("html", F.concat_ws("", start, "rows_html", end))
 
 
+def bind_pages(pages: DataFrame, *columns: str, same_on_all: Sequence[str] = ()) -> DataFrame:
+    """One row per address, with its pages' text or array `columns` joined in order.
+
+    This is for previews. The row grows with the address's tasks, which is why the reminder job keeps pages apart.
+    """
+    types = dict(pages.dtypes)
+    in_order = f"sort_array(collect_list(struct(page, {', '.join(columns)})))"
+    joined = {
+        column: f"array_join({in_order}.{column}, '')" if types[column] == "string" else f"flatten({in_order}.{column})"
+        for column in columns
+    }
+    return summarize(pages, ["recipient_email", *same_on_all], **joined)
+
+
 def _table_row(task: Column) -> Column:
     cells = (task.task_id, task.title, clock_text(task.next_due_at), task.area)
     return F.concat(F.lit("<tr>"), *map(html_cell, cells), F.lit("</tr>"))

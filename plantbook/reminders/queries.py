@@ -52,7 +52,9 @@ def recipient_digests(
     throttle_days: int = THROTTLE_DAYS,
 ) -> DataFrame:
     """Each address's due, unthrottled tasks in order, in a single row."""
-    return digests.whole_digests(recipient_digest_pages(spark, source, as_of, horizon_days, throttle_days))
+    pages = recipient_digest_pages(spark, source, as_of, horizon_days, throttle_days)
+    whole = digests.bind_pages(pages, "tasks")
+    return whole.selectExpr("recipient_email", "bigint(size(tasks)) AS task_count", "tasks")
 
 
 def render_digests(
@@ -63,8 +65,8 @@ def render_digests(
     throttle_days: int = THROTTLE_DAYS,
 ) -> DataFrame:
     """The subject and HTML that each address would receive."""
-    whole = recipient_digests(spark, source, as_of, horizon_days, throttle_days)
-    return digests.render(whole, as_of, horizon_days).select("recipient_email", "subject", "rows_html", "html")
+    pages = recipient_digest_pages(spark, source, as_of, horizon_days, throttle_days)
+    return digests.bind_pages(digests.render(pages, as_of, horizon_days), "rows_html", "html", same_on_all=["subject"])
 
 
 def reminder_response_times(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """A session in a zone with summer time, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Rome",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,10 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -122,9 +120,7 @@ def assert_same_rows(result: pyarrow.Table, expected: pyarrow.Table, open_column
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text: the final one, if `rows` has been computed."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def files_under(folder: Path | str) -> dict[str, int]:

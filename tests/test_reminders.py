@@ -35,7 +35,7 @@ def store(spark, tmp_path):
 def test_an_empty_digest_has_a_placeholder_and_a_null_cell_a_dash(spark):
     columns = "tasks array<struct<task_id:bigint,title:string,next_due_at:timestamp_ntz,area:string>>"
     rows = small_table(spark, [{"tasks": []}, {"tasks": [{"task_id": 1, "next_due_at": NOW, "area": ""}]}], columns)
-    empty, single = records(digests.render(rows, NOW, 7))
+    empty, single = records(digests.render(rows.selectExpr("tasks", "1 AS page", "1 AS page_count"), NOW, 7))
     assert empty["rows_html"] == digests.NO_TASKS_ROW
     assert single["rows_html"] == "<tr><td>1</td><td>—</td><td>2025-12-01 08:00:00</td><td></td></tr>"
     assert single["rows_html"] in single["html"]
