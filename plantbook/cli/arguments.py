@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from plantbook.cli import commands
 from plantbook.reminders.outbox import Sender
-from plantbook.reports import folder_queries
+from plantbook.reports import folder_queries, warehouse_reports
 from plantbook.settings import HORIZON_DAYS, THROTTLE_DAYS
 from plantbook.sources.delimited import TextFormat
 from plantbook.sources.schemas import SCHEMAS
@@ -70,16 +70,21 @@ def _parser() -> ArgumentParser:
     following.add_argument("--feed", required=True, help="folder with a subfolder of arriving files per table")
     following.add_argument("--every", help='keep running at this interval, such as "1 minute"; else catch up and stop')
 
-    reports = add("report", commands.report).add_subparsers(required=True, metavar="name")
+    _add_reports(add("report", commands.report))
+    return top
+
+
+def _add_reports(parser: ArgumentParser) -> None:
+    reports, on_warehouse = parser.add_subparsers(required=True, metavar="name"), warehouse_reports()
     for name, query in folder_queries().items():
-        reporting = reports.add_parser(name, help=query.__doc__.partition("\n")[0], description=query.__doc__)
-        reporting.set_defaults(query=query)
-        origin = reporting.add_mutually_exclusive_group(required=True)
+        report = reports.add_parser(name, help=query.__doc__.partition("\n")[0], description=query.__doc__)
+        report.set_defaults(query=query, warehouse=None)
+        origin = report.add_mutually_exclusive_group(required=True)
         origin.add_argument("--source", help="folder of Parquet exports")
-        origin.add_argument("--warehouse", metavar="STORE", help="run a sales or stock report on a published warehouse")
-        _target(reporting, required=False)
-        _common(reporting)
-    return top
+        if name in on_warehouse:
+            origin.add_argument("--warehouse", metavar="STORE", help="read the published warehouse instead")
+        _target(report, required=False)
+        _common(report)
 
 
 def _zone(name: str) -> ZoneInfo:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 PACKAGES = ("plans", "warehouse", "quality", "maintenance", "reminders", "sales", "stock", "models")
 
+# These count headers without lines too, which the warehouse does not keep.
+_HEADER_REPORTS = ("order_lead_times", "fill_exchange_rates")
+
 
 def folder_queries(packages: tuple[str, ...] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The queries of the given packages, by name."""
@@ -18,3 +21,8 @@ def folder_queries(packages: tuple[str, ...] = PACKAGES) -> dict[str, Callable[.
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def warehouse_reports() -> list[str]:
+    """The names of the queries that also run on a published warehouse, through `report_tables`."""
+    return [name for name in folder_queries(("sales", "stock")) if name not in _HEADER_REPORTS]

@@ -60,8 +60,7 @@ def register_warehouse(store: Tables) -> Tables:
 def report_tables(warehouse: Tables) -> Tables:
     """The published warehouse as a source for the sales and stock reports, which give the same results on it.
 
-    The fact has every line with its header already, so reports run this way skip their largest join. Those on
-    headers alone still need staging, because the warehouse does not keep headers without lines.
+    The fact has every line with its header already, so reports run this way skip their largest join.
     """
     masters = {
         master.source: warehouse[master.name].drop(master.key).toDF(*MASTERS[master.source].types)

@@ -13,13 +13,14 @@ from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
 
 _EDGE_DAYS = (
     "1899-12-30 2014-12-31 2015-01-01 2024-02-29 2024-11-30 2024-12-01 2025-09-01 2025-09-02 2025-11-30 "
-    "2025-12-01 2025-12-31 2026-01-01 2035-12-31 2036-01-01"
+    "2025-12-01 2025-12-31 2026-01-01 2035-12-31 2036-01-01 0001-01-01 1582-10-10 9999-12-31"
 ).split()
 _EDGE_TIMES = (
     "2024-01-31T08:00 2024-02-29T08:00 2024-03-31T02:30 2025-01-01T00:00 2025-01-01T08:00 2025-03-23T02:30 "
     "2025-03-30T02:30 2025-06-01T00:00 2025-10-26T02:30 2025-10-31T23:59:59.500000 2025-11-01T00:00 "
     "2025-11-01T08:00 2025-11-17T08:00 2025-11-24T07:59:59 2025-11-24T08:00 2025-11-24T08:00:00.000001 "
-    "2025-12-01T00:00 2025-12-01T08:00 2025-12-01T08:00:01 2026-01-01T23:00 2026-01-31T08:00 2026-06-01T00:00"
+    "2025-12-01T00:00 2025-12-01T08:00 2025-12-01T08:00:01 2026-01-01T23:00 2026-01-31T08:00 2026-06-01T00:00 "
+    "1969-12-31T23:59:59.500000 9999-12-20T23:59:59"
 ).split()
 _ADDRESSES = [
     *("capo@example.com", "capo@example.com", "CAPO@example.com", "  rossi@example.com\t\r\n", " ", ""),

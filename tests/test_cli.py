@@ -93,6 +93,12 @@ def test_the_rebuild_runs_when_the_reminders_fail_and_a_restart_repeats_nothing(
     ]
 
 
+def test_a_report_runs_on_the_refreshed_warehouse_alone(spark, run, target, capsys):
+    assert run("refresh")[0] == 0
+    assert main(["report", "stock_flow_by_month", "--warehouse", str(target)], spark) == 0
+    assert "2025-01" in capsys.readouterr().out
+
+
 def test_a_result_can_be_written_instead_of_shown(spark, run, tmp_path):
     assert run("set-up", "--output", str(tmp_path / "plan")) == (0, "")
     assert values(spark.read.parquet(str(tmp_path / "plan")), "title", "event_count") == [("Ingrassare", 1)]

@@ -42,6 +42,19 @@ def test_an_empty_digest_has_a_placeholder_and_a_null_cell_a_dash(spark):
     assert empty["html"].count("<th>") == 4 and "7 giorni" in empty["html"] and "2025-12-01 08:00" in empty["html"]
 
 
+def test_a_hot_address_gets_full_pages_that_bind_in_due_order(strained):
+    reminders = strained.range(100).selectExpr(
+        "if(id < 95, 'busy@example.com', 'idle@example.com') AS recipient_email",
+        "id AS task_id",
+        "'' AS title",
+        "timestampadd(DAY, int(-id), TIMESTAMP_NTZ '2025-12-01') AS next_due_at",
+        "'' AS area",
+    )
+    pages = digests.digest_pages(reminders, page_size=8)
+    assert values(pages.where("page_count = 12"), "page", "size(tasks)") == [(n, 8) for n in range(1, 12)] + [(12, 7)]
+    assert values(digests.bind_pages(pages, "tasks"), "tasks.task_id") == [[*range(94, -1, -1)], [*range(99, 94, -1)]]
+
+
 def test_lists_are_cleaned_one_by_one_and_a_message_to_nobody_is_not_queued(spark, tmp_path):
     messages = [
         {"message_id": "1", "to": [" A@example.com", "b@example.com", "a@EXAMPLE.com"], "bcc": ["b@example.com"]},

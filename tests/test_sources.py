@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plantbook.sources.database import Database, extract, read_table
@@ -46,6 +47,15 @@ def test_a_store_continues_its_base_without_copying_it(spark, tmp_path):
     assert values(store.batch_rows("more", "numbers"), "id") == [3, 4]
 
 
+@pytest.mark.parametrize("flagged", [[], [1], [0, 1, 2]])
+def test_one_write_sifts_a_table_from_its_flagged_rows(spark, tmp_path, flagged):
+    rows = spark.range(3).select("id", F.col("id").isin(flagged).alias("bad"), F.expr("nullif(id, 2) AS part"))
+    with TableStore(spark, tmp_path).publish() as publication:
+        assert values(publication.replace_sifted("good", rows, "bad", partition_by=["part"]), "id") == flagged
+    store = TableStore(spark, tmp_path)
+    assert values(store["good"]) == [row for row in [(0, 0), (1, 1), (2, None)] if row[0] not in flagged]
+
+
 def test_repeated_batches_other_columns_and_second_writers_are_refused(spark, tmp_path):
     store, rival = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with store.publish("once") as publication:

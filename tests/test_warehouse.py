@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
-from plantbook.reports import folder_queries
+from plantbook.reports import folder_queries, warehouse_reports
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
@@ -22,8 +22,6 @@ def document(kind, number, **columns):
     return {"tipodoc": kind, "esanno": "2025", "numerodoc": number, **columns}
 
 
-HEADER_REPORTS = {"order_lead_times", "fill_exchange_rates"}
-
 CLEAN = {
     "anagrafe": [{"codice": "C1"}],
     "magart": [{"codice": "CAFE", "gruppo": "G99"}],
@@ -90,7 +88,7 @@ def awkward_warehouse(spark, awkward_folder, tmp_path_factory):
     return report_tables(store)
 
 
-@pytest.mark.parametrize("name", sorted(folder_queries(("sales", "stock")).keys() - HEADER_REPORTS))
+@pytest.mark.parametrize("name", warehouse_reports())
 def test_a_report_on_the_warehouse_equals_the_one_on_staging(spark, awkward_folder, awkward_warehouse, name):
     report = folder_queries()[name]
     is_estimate = name.startswith("approx_")
