@@ -38,13 +38,20 @@ def _table_sql(store: TableStore, name: str) -> str:
 
 
 def _lookup_sql(relations: Mapping[str, str], dimension: Dimension) -> str:
-    """The join that adds a dimension's columns, and for articles also those of their group and class."""
-    table = f"SELECT {dimension.key}, {_select_list(views.ATTRIBUTES[dimension])} FROM {relations[dimension.name]}"
-    joins = [f"LEFT JOIN ({table}) USING ({dimension.key})"]
+    """The join that adds a dimension's columns, and for articles also those of their group and class.
+
+    Grouping by the key, which is unique already, lets Spark drop a join whose columns a query does not use.
+    """
+
+    def by_key(table: Dimension, key: str, columns: Mapping[str, str]) -> str:
+        values = _select_list({name: f"min({column})" for name, column in columns.items()})
+        return f"(SELECT {key} AS {table.key}, {values} FROM {relations[table.name]} GROUP BY 1)"
+
+    joins = [f"LEFT JOIN {by_key(dimension, dimension.key, views.ATTRIBUTES[dimension])} USING ({dimension.key})"]
     if dimension is ARTICLE:
         for level, code, prefix in ARTICLE_LEVELS:
-            table = f"SELECT codice AS {prefix}_code, descrizion AS {prefix}_descr FROM {relations[level.name]}"
-            joins.append(f"LEFT JOIN ({table}) ON {folded_sql(code)} = {folded_sql(f'{prefix}_code')}")
+            labels = {f"{prefix}_code": "codice", f"{prefix}_descr": "descrizion"}
+            joins.append(f"LEFT JOIN {by_key(level, folded_sql('codice'), labels)} ON {level.key} = {folded_sql(code)}")
     return " ".join(joins)
 
 

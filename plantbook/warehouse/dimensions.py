@@ -125,8 +125,8 @@ def spellings(staging: Tables, dimension: Dimension, name: str) -> DataFrame:
 def with_group_and_class(rows: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the code and description of the group that `gruppo` names and the class `classe` does, null if unknown."""
     for level, code, prefix in ARTICLE_LEVELS:
-        labels = {"_code": code_key("codice"), f"{prefix}_code": "codice", f"{prefix}_descr": "descrizion"}
-        levels = dimensions[level.name].select(*named(**labels))
+        labels = {f"{prefix}_code": "min(codice)", f"{prefix}_descr": "min(descrizion)"}
+        levels = summarize(dimensions[level.name], named(_code=code_key("codice")), **labels)
         rows = lookup(rows.withColumn("_code", code_key(code)), levels, "_code").drop("_code")
     return rows
 

@@ -4,6 +4,8 @@ Each view works on a stored warehouse, where keys are integers, and straight on
 codes. The rows and the dimensions passed in only have to use the same kind.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from plantbook.functions.dates import day_sql
@@ -107,7 +109,9 @@ def stored_view(warehouse: Tables, name: str) -> DataFrame:
     """A view over the published fact and dimensions. A filter on its year or month reads only those partitions."""
     fact = warehouse[DOCUMENT_LINES.name]
     if name == LINE_DETAIL:
-        return _described(fact, warehouse, *ATTRIBUTES).select(*named(**DETAIL_COLUMNS))
+        # The keys are unique already. Showing Spark so lets it drop every join whose columns a query does not use.
+        unique = {table.name: warehouse[table.name].dropDuplicates([table.key]) for table in ATTRIBUTES}
+        return _described(fact, ChainMap(unique, warehouse), *ATTRIBUTES).select(*named(**DETAIL_COLUMNS))
     return _monthly(name, fact.select("*", *named(**LINE_MEASURES)), warehouse)
 
 

@@ -81,6 +81,14 @@ def test_a_filter_on_the_month_of_a_view_prunes_the_fact(published, view):
     assert [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "2025-11" in line]
 
 
+def test_a_query_on_the_detail_view_joins_only_the_dimensions_it_uses(published):
+    store, _ = published
+    publish_in_catalog(store, "reporting")
+    for view in (views.stored_view(store, views.LINE_DETAIL), store.spark.table(f"reporting.{views.LINE_DETAIL}")):
+        files = view.groupBy("customer_prov").sum("amount_eur").inputFiles()
+        assert {file.partition("/load=")[0].rpartition("/")[2] for file in files} == {"fact_docrig", "dim_customer"}
+
+
 @pytest.fixture(scope="module")
 def awkward_warehouse(spark, awkward_folder, tmp_path_factory):
     store = TableStore(spark, tmp_path_factory.mktemp("reports"))
