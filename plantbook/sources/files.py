@@ -1,4 +1,4 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings and small files on any file system that Spark can reach."""
 
 import uuid
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder's entries and its write-once text files, through the session's Hadoop configuration."""
+    """A folder's entries and its write-once files, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
@@ -36,12 +36,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Add a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
         draft = self._path(f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
