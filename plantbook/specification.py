@@ -12,9 +12,14 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _FOLD = re.compile(r"\bfold\(([\w.]+)\)")
 
 
+def specified(*more_roots: Path) -> dict[str, Path]:
+    """The file of every statement in the library and under `more_roots`, by name."""
+    return {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+
+
 def expected_sql(name: str, *more_roots: Path) -> str:
     """The self-contained statement called `name`, looked up in the library and under `more_roots`."""
-    files = {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+    files = specified(*more_roots)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:
