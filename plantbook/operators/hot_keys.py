@@ -1,17 +1,27 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantbook.sources.tables import small_table
+
 # Session setting: the number of rows above which a group is worth spreading over several tasks.
 HOT_GROUP_ROWS = "spark.plantbook.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 
+# The column that says into how many shares a row's key should be cut: 1 unless it is hot.
+SHARES = "_shares"
+
 # Sizes are estimated from a sample that holds about this many rows of a group at the limit.
 _SAMPLED_AT_LIMIT = 200
 
+# A share is no smaller than this part of an average task, so that a few may land in the same task without harm.
+_SHARES_PER_TASK = 4
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The session's limit on the size of an ordinary group."""
@@ -35,14 +45,38 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], most: int) -> Column | None:
-    """A filter for the rows of the `most` largest groups above the limit, or None when there are none.
+class HotKeys:
+    """The hot values of several keys of a table. One pass over a sample finds them all, when first asked.
 
-    It only decides which way rows travel. A group that the sample or the hash misjudges is still processed whole.
+    They only decide which way rows travel. A group that the sample or the hash misjudges is still processed whole.
     """
-    limit = hot_group_rows(rows.sparkSession)
-    fraction = min(_SAMPLED_AT_LIMIT / limit, 1.0)
-    group = key_hash(rows, keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("hash")).count()
-    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(most)
-    return group.isin([size.hash for size in largest]) if largest else None
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self.rows = rows
+        self._keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
+
+    def exist(self, key: Sequence[str]) -> bool:
+        """Whether any value of the key is hot."""
+        return bool(self._shares[tuple(key)])
+
+    def with_shares(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add `SHARES`, in proportion to the size of each row's key, to any table that has the key's columns."""
+        # A hot value holds more than a share, so there are at most a few per shuffle partition to broadcast.
+        hot = small_table(rows.sparkSession, self._shares[tuple(key)], f"_hot bigint, {SHARES} int")
+        marked = rows.join(F.broadcast(hot), key_hash(self.rows, key) == F.col("_hot"), "left")
+        return marked.withColumn(SHARES, F.coalesce(SHARES, F.lit(1))).drop("_hot")
+
+    @cached_property
+    def _shares(self) -> dict[tuple[str, ...], list[dict]]:
+        spark = self.rows.sparkSession
+        limit, most = hot_group_rows(spark), _SHARES_PER_TASK * shuffle_partitions(spark)
+        fraction = min(_SAMPLED_AT_LIMIT / limit, 1.0)
+        sample = self.rows.select(*dict.fromkeys(sum(self._keys, ()))).sample(fraction, seed=0)
+        # A last, constant key counts the whole sample.
+        hashes = F.array(*(key_hash(self.rows, key) for key in self._keys), F.lit(0))
+        sizes = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
+        largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(most * len(self._keys) + 1)
+
+        share = max([limit * fraction, *(size / most for *_, size in largest[:1])])
+        hot = [(place, {"_hot": value, SHARES: ceil(size / share)}) for place, value, size in largest if size > share]
+        return {key: [row for place, row in hot if place == own] for own, key in enumerate(self._keys)}

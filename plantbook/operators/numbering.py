@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantbook.operators.relational import union_all
 from plantbook.operators.running import Running, with_running
 from plantbook.sources.scratch import materialize
+from plantbook.sources.tables import small_table
 
 _KEY_LANES = 65_536
 
@@ -22,16 +23,19 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, wi
         return with_running(rows, within, order_by, **{name: Running("sum", "1")})
 
     # The input partition breaks ties, so that even a mass of equal rows is spread, the same way on every retry.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
-    ordered = ranged.drop("_origin").sortWithinPartitions(*order_by)
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
-
-    # One count per partition is all that is collected.
-    partition = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_number = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
-    return placed.withColumn(name, F.expr(f"{first_number} + (_place & {2**_ROW_BITS - 1})")).drop("_place")
+    # Random bytes keep such a mass from compressing to nothing, in which case Spark would merge its parts again.
+    spread = rows.withColumns({"_origin": F.spark_partition_id(), "_ballast": F.rand(0)})
+    ordered = spread.repartitionByRange(*order_by, "_origin").sortWithinPartitions(*order_by, "_ballast")
+    placed = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
+
+    # One count per partition is all that is collected and broadcast.
+    partition = F.shiftright("_place", _ROW_BITS)
+    sizes = sorted(placed.groupBy(partition).count().collect())
+    firsts = accumulate((size for _, size in sizes), initial=1)
+    starts = [{"_partition": index, "_first": first} for (index, _), first in zip(sizes, firsts)]
+    starts = F.broadcast(small_table(rows.sparkSession, starts, "_partition bigint, _first bigint"))
+    number = F.expr(f"_first + (_place & {2**_ROW_BITS - 1})")
+    return placed.join(starts, partition == starts["_partition"]).select(*rows.columns, number.alias(name))
 
 
 def assign_keys(rows: DataFrame, unique_by: Sequence[str], name: str, start: int = 1) -> DataFrame:

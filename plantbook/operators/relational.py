@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.operators.hot_keys import fits_broadcast, hot_groups, key_hash, shuffle_partitions
+from plantbook.operators.hot_keys import SHARES, HotKeys, fits_broadcast, key_hash
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
-# Salting copies a key's partners to every partition. Keys beyond these hold under 1% each, and Spark splits them.
-_MOST_SALTED_KEYS = 100
+# Where a join learns which of its keys are hot: a table to sample, or a sample that several joins share.
+SaltSource = DataFrame | HotKeys | None
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -34,7 +34,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", salt_from: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", salt_from: SaltSource = None
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a hot key of `rows`, null included, is spread over tasks.
 
@@ -44,29 +44,28 @@ def skew_join(
     the key's hash as well gives the join a partitioning of its own, and its sort an integer to start with.
 
     Spark goes by compressed bytes, so it underrates a mass of near-identical rows. For rows that are not
-    aggregated yet, pass the scan they come from as `salt_from`: the keys that are hot there by count are salted.
+    aggregated yet, pass the scan they come from as `salt_from`: the keys that are hot there by count get salts
+    in proportion to their size.
     """
     keys = _as_list(on)
-    if salt_from is not None and not fits_broadcast(salt_from) and not fits_broadcast(other):
-        is_hot = hot_groups(salt_from, keys, most=_MOST_SALTED_KEYS)
-        if is_hot is not None:
-            # A row's salt is its input partition, which stays the same when a lost task is run again.
-            salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-            other = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-            keys.append(_SALT)
+    hot = HotKeys(salt_from, keys) if isinstance(salt_from, DataFrame) else salt_from
+    if hot and not fits_broadcast(hot.rows) and not fits_broadcast(other) and hot.exist(keys):
+        # A row's salt is its input partition, which stays the same when a lost task is run again.
+        rows = hot.with_shares(rows, keys).withColumn(_SALT, F.expr(f"spark_partition_id() % {SHARES}")).drop(SHARES)
+        other = hot.with_shares(other, keys).withColumn(_SALT, F.expr(f"explode(sequence(0, {SHARES} - 1))"))
+        keys.append(_SALT)
     hashed = key_hash(rows, keys)
     joined = rows.withColumn(_KEY_HASH, hashed).join(other.withColumn(_KEY_HASH, hashed), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH, _SALT)
+    return joined.drop(_KEY_HASH, _SALT, SHARES)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], salt_from: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], salt_from: SaltSource = None) -> DataFrame:
     """Add the columns of `table`, which has one row per key. They are null where the key is null or absent."""
     return skew_join(rows, table, on, "left", salt_from)
 
 
 def absent_from(
-    rows: DataFrame, existing: DataFrame, on: str | Sequence[str], salt_from: DataFrame | None = None
+    rows: DataFrame, existing: DataFrame, on: str | Sequence[str], salt_from: SaltSource = None
 ) -> DataFrame:
     """The rows whose key does not occur in `existing`, null keys included: what an insert-if-absent adds."""
     return skew_join(rows, existing.select(*_as_list(on)).distinct(), on, "left_anti", salt_from)

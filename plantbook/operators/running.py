@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantbook.operators.hot_keys import hot_groups, shuffle_partitions
+from plantbook.operators.hot_keys import SHARES, HotKeys
 from plantbook.operators.relational import named, summarize
 from plantbook.sources.scratch import materialize
 
@@ -49,12 +49,12 @@ def with_running(
     """
     if not within:
         return _in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], order_by, aggregates).drop("_all")
-    # Beyond one group per shuffle partition, no group can be larger than an average task.
-    is_hot = hot_groups(rows if sized_by is None else sized_by, within, most=shuffle_partitions(rows.sparkSession))
-    if is_hot is None:
+    hot = HotKeys(rows if sized_by is None else sized_by, within)
+    if not hot.exist(within):
         return _in_windows(rows, within, order_by, aggregates)
-    ordinary = _in_windows(rows.where(~is_hot), within, order_by, aggregates)
-    return ordinary.unionByName(_in_slices(rows.where(is_hot), within, order_by, aggregates))
+    marked = hot.with_shares(rows, within)
+    ordinary = _in_windows(marked.where(f"{SHARES} = 1").drop(SHARES), within, order_by, aggregates)
+    return ordinary.unionByName(_in_slices(marked.where(f"{SHARES} > 1").drop(SHARES), within, order_by, aggregates))
 
 
 def _in_windows(
@@ -83,6 +83,6 @@ def _in_slices(
     partial = {name: run for name, run in aggregates.items() if run.rows != "group"}
     corrected = {name: f"_carried_{name}" for name in aggregates}
     corrected |= {name: _COMBINE[run.function].format(name, corrected[name]) for name, run in partial.items()}
-    # `carried` has one row per slice and hot group: at most twice the number of shuffle partitions.
+    # `carried` has one row per slice and hot group: a small multiple of the number of shuffle partitions.
     joined = _in_windows(sliced, place, order_by, partial).join(F.broadcast(carried), place)
     return joined.select(*rows.columns, *named(**corrected))

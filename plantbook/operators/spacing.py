@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.operators.hot_keys import hot_group_rows
+from plantbook.operators.hot_keys import HotKeys, hot_group_rows
 from plantbook.operators.relational import skew_join, summarize, union_all
 from plantbook.operators.running import Running, with_running
 from plantbook.sources.scratch import scratch_table
@@ -22,10 +22,10 @@ def spaced_rows(rows: DataFrame, within: Sequence[str], time: str, gap: str) ->
     hot = summarize(rows, within, _size="count(*)").where(f"_size > {limit}").drop("_size")
     if hot.isEmpty():
         return _by_folding(rows, within, time, gap)
-    hot = scratch_table(hot, "spacing")
-    hot_rows = scratch_table(skew_join(rows, hot, within, "left_semi"), "spacing")
+    hot, salts = scratch_table(hot, "spacing"), HotKeys(rows, within)
+    hot_rows = scratch_table(skew_join(rows, hot, within, "left_semi", salts), "spacing")
     kept = hot_rows.join(_by_doubling(hot_rows.select(*within, time), within, time, gap), [*within, time], "left_semi")
-    return _by_folding(skew_join(rows, hot, within, "left_anti"), within, time, gap).unionByName(kept)
+    return _by_folding(skew_join(rows, hot, within, "left_anti", salts), within, time, gap).unionByName(kept)
 
 
 def _by_folding(rows: DataFrame, within: Sequence[str], time: str, gap: str) -> DataFrame:
@@ -54,5 +54,5 @@ def _by_doubling(times: DataFrame, within: Sequence[str], time: str, gap: str) -
             return reached
         reached = reached.unionByName(further)
         halfway = jumps.selectExpr(*within, f"{time} AS _start", f"_next AS {time}")
-        doubled = skew_join(halfway, jumps, node).selectExpr(*within, f"_start AS {time}", "_next")
-        jumps = scratch_table(doubled, "spacing")
+        doubled = skew_join(halfway, jumps, node, salt_from=halfway)
+        jumps = scratch_table(doubled.selectExpr(*within, f"_start AS {time}", "_next"), "spacing")

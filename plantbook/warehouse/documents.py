@@ -10,6 +10,7 @@ from plantbook.functions.amounts import EURO_RATE, exact_product
 from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
 from plantbook.functions.document_types import is_type
+from plantbook.operators.hot_keys import HotKeys, fits_broadcast
 from plantbook.operators.relational import named, skew_join, summarize
 from plantbook.sources.schemas import DOCUMENT_KEY
 from plantbook.sources.tables import Tables
@@ -44,6 +45,12 @@ def all_lines(docrig: DataFrame) -> DataFrame:
     return _with_line_keys(docrig.withColumn("document", code_key(*DOCUMENT_KEY)))
 
 
+def hot_keys(header_rows: DataFrame, line_rows: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """All the keys on which headers, and lines, are joined, so that each table is sampled at most once."""
+    of_lines = HotKeys(line_rows, "document", "article_key", "warehouse_key")
+    return HotKeys(header_rows, "customer_key", "tipodoc_key"), of_lines
+
+
 def matched_lines(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     """One row per line and matching header, with the columns of both and the `LINE_MEASURES`."""
     if JOINED_LINES in staging:
@@ -70,14 +77,18 @@ def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     """
     if JOINED_LINES in staging:
         return matched_lines(staging, types)
-    totals = summarize(
-        with_document(staging["docrig"], types),
-        ["document"],
-        rows_count="count(*)",
-        qty_total="sum(quantita)",
-        line_total="sum(prezzotot)",
-    )
-    documents = skew_join(totals, headers(staging["doctes"], types), "document")
+    return totals_with_headers(with_document(staging["docrig"], types), headers(staging["doctes"], types))
+
+
+def totals_with_headers(line_rows: DataFrame, header_rows: DataFrame) -> DataFrame:
+    """`document_totals` for lines and headers that have their `document` already."""
+    sums = {"rows_count": "count(*)", "qty_total": "sum(quantita)", "line_total": "sum(prezzotot)"}
+    totals, hot = summarize(line_rows, ["document"], **sums), HotKeys(header_rows, "document")
+    # A plain join reuses the shuffle of the sums. Only a header with masses of copies is worth a second one.
+    if fits_broadcast(header_rows) or not hot.exist(["document"]):
+        documents = totals.join(header_rows, "document")
+    else:
+        documents = skew_join(header_rows, totals, "document", salt_from=hot)
     return documents.withColumn("amount_eur", exact_product("line_total", EURO_RATE))
 
 

@@ -9,7 +9,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame
 
 from plantbook.functions.dates import day_sql
-from plantbook.operators.relational import lookup, named, skew_join, summarize
+from plantbook.operators.relational import SaltSource, lookup, named, skew_join, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import (
@@ -130,18 +130,17 @@ def document_line_detail(staging: Tables) -> DataFrame:
     """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls."""
     dimensions = from_staging(staging, *VIEWS[LINE_DETAIL])
     headers, lines = _with_period(documents.headers(staging["doctes"])), documents.lines(staging["docrig"])
-    described = _described(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=headers)
-    joined = skew_join(lines, described, "document", salt_from=lines)
-    return _described(joined, dimensions, WAREHOUSE, ARTICLE, salt_from=lines).select(*named(**DETAIL_COLUMNS))
+    hot_headers, hot_lines = documents.hot_keys(headers, lines)
+    described = _described(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=hot_headers)
+    joined = skew_join(lines, described, "document", salt_from=hot_lines)
+    return _described(joined, dimensions, WAREHOUSE, ARTICLE, salt_from=hot_lines).select(*named(**DETAIL_COLUMNS))
 
 
 def _with_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PERIOD, period("doc_date_key"))
 
 
-def _described(
-    rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: DataFrame | None = None
-) -> DataFrame:
+def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: SaltSource = None) -> DataFrame:
     """Add the `ATTRIBUTES` of the wanted dimensions.
 
     Group and class are joined to the rows, not to the articles: Spark cannot tell the size of a joined table in

@@ -7,7 +7,7 @@ import pytest
 
 from plantbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import strained_session, write_folder
+from tests.support import make_table, make_tables, strained_session, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,13 @@ def strained(spark):
     return strained_session(spark, partitions=3)
 
 
+@pytest.fixture(scope="session")
+def on(spark):
+    """A function that runs a query on a few rows, given by table."""
+    empty = make_tables(spark)
+    return lambda query, **rows: query(spark, empty | {name: make_table(spark, name, rows[name]) for name in rows})
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """A function from a scale, such as "sf0.01", to the folder of sample tables of that size."""

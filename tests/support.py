@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with their SQL specification."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -12,7 +13,7 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.functions.recurrence import RULE_KINDS
-from plantbook.operators.hot_keys import HOT_GROUP_ROWS
+from plantbook.operators.hot_keys import HOT_GROUP_ROWS, shuffle_partitions
 from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, SCHEMAS
 
 NOW = datetime(2025, 12, 1, 8)
@@ -25,6 +26,7 @@ _TYPES = {
     "bigint": (pyarrow.int64(), int),
     "decimal(18,6)": (pyarrow.decimal128(18, 6), Decimal),
     "decimal(18,8)": (pyarrow.decimal128(18, 8), Decimal),
+    "boolean": (pyarrow.bool_(), "True".__eq__),
     "date": (pyarrow.date32(), date.fromisoformat),
     "timestamp_ntz": (pyarrow.timestamp("us"), datetime.fromisoformat),
 }
@@ -51,6 +53,20 @@ def done(task_id: int, done_at: str, **columns) -> dict:
     return {"task_id": task_id, "done_at": done_at, **columns}
 
 
+def documents(*described: tuple[str, str | None, Mapping, Rows]) -> dict[str, Rows]:
+    """The tables doctes and docrig for documents given as type, date, other header columns and lines."""
+    keys = [{"tipodoc": kind, "esanno": "2025", "numerodoc": number} for number, (kind, *_) in enumerate(described)]
+    return {
+        "doctes": [{**key, "datadoc": day, **header} for key, (_, day, header, _) in zip(keys, described)],
+        "docrig": [{**key, **line} for key, (*_, lines) in zip(keys, described) for line in lines],
+    }
+
+
+def codes(*known: str, **columns) -> Rows:
+    """Master rows with these codes."""
+    return [{"codice": code, **columns} for code in known]
+
+
 def arrow_table(name: str, rows: Rows) -> pyarrow.Table:
     """A source table from partial rows, whose values may be given as text. Ids count from 1 unless given."""
     assert all(set(row) <= set(SCHEMAS[name].types) for row in rows), f"unknown column for {name}"
@@ -123,6 +139,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def partition_filters(rows: DataFrame) -> str:
+    """The conditions by which the plan's scans skip folders."""
+    return " ".join(line for line in physical_plan(rows).splitlines() if line.startswith("PartitionFilters"))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """How many times the mean of the session's shuffle partitions the fullest partition of `rows` holds."""
+    sizes = Counter(values(rows, "spark_partition_id()"))
+    return max(sizes.values()) * shuffle_partitions(rows.sparkSession) / sizes.total()
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file below a folder with the time it was written."""
     return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}

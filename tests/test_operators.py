@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from plantbook.operators.components import connected_components
 from plantbook.operators.concurrency import side_by_side
 from plantbook.operators.cooccurrence import frequent_pairs
-from plantbook.operators.hot_keys import hot_groups
+from plantbook.operators.hot_keys import SHARES, HotKeys
 from plantbook.operators.masters import known_rows, rejected_rows
 from plantbook.operators.numbering import assign_keys, next_free_key, number_rows
 from plantbook.operators.quantiles import distribution
@@ -19,7 +20,7 @@ from plantbook.operators.relational import absent_from, conform, skew_join, summ
 from plantbook.operators.running import Running, with_running
 from plantbook.operators.spacing import spaced_rows
 from plantbook.sources.tables import small_table
-from tests.support import NOW, make_table, physical_plan, strained_session, values
+from tests.support import NOW, largest_task_share, make_table, physical_plan, strained_session, values
 
 
 @pytest.fixture(scope="module")
@@ -75,12 +76,26 @@ def test_conform_orders_casts_and_fills(spark):
     assert values(shaped) == [(1, "0", None)]
 
 
-def test_only_large_groups_are_hot(spark, strained, grouped):
+def test_only_large_groups_are_hot_and_get_shares_by_their_size(spark, strained, grouped):
     columns = "team string, turn int, score int"
     rows = small_table(strained, grouped, columns)
-    assert set(values(rows.where(hot_groups(rows, ["team"], most=1)), "team")) == {"hot"}
-    assert {"hot", None} <= set(values(rows.where(hot_groups(rows, ["team"], 99)), "team")) < set(values(rows, "team"))
-    assert hot_groups(small_table(spark, grouped, columns), ["team"], most=99) is None
+    hot = HotKeys(rows, "team", "turn")
+    share = len(grouped) / 12
+    wanted = {team: ceil(size / share) for team, size in Counter(row["team"] for row in grouped).items()}
+    assert dict(values(hot.with_shares(rows, ["team"]), "team", SHARES)) == wanted
+    assert wanted["hot"] > wanted[None] > min(wanted.values()) == 1
+    assert not hot.exist(["turn"])
+    assert not HotKeys(small_table(spark, grouped, columns), "team").exist(["team"])
+
+
+def test_with_a_third_of_the_rows_on_one_key_no_task_gets_much_more_than_the_mean(spark):
+    session = strained_session(spark, partitions=30)
+    rows = session.range(60_000, numPartitions=60).selectExpr("id", "if(id % 3 = 0, -1, id % 150) AS key")
+    joined = skew_join(rows, session.range(-1, 150).toDF("key"), "key", salt_from=rows)
+    assert largest_task_share(rows.repartition("key")) > 10
+    assert largest_task_share(joined) < 3
+    assert largest_task_share(number_rows(rows.select("key"), ["key"], "position")) < 2
+    assert largest_task_share(with_running(rows, ["key"], ["id"], position=Running("sum", "1"))) < 3
 
 
 @pytest.mark.parametrize("within", [["team"], []])
