@@ -60,17 +60,12 @@ def reanchor(
     start, end = (sql_literal(datetime.combine(month_start(first_day, later), time.min)) for later in (0, 1))
     in_old_month = f"done_at >= {start} AND done_at < {end}"
 
-    # Only that month's events are joined; the rest of the history is copied without a shuffle, or not at all.
-    events = store[EVENTS]
-    old_month = events.where(in_old_month)
+    old_month = store[EVENTS].where(in_old_month)
     deleted = skew_join(old_month, moved, "task_id", "left_semi", salt_from=old_month)
-    added = materialize(_missing_baselines(store, moved.withColumn("month", F.lit(to_month)), as_of))
+    baselines = _missing_baselines(store, moved.withColumn("month", F.lit(to_month)), as_of)
     with store.publish() as publication:
-        if deleted.isEmpty():
-            publication.append(EVENTS, added)
-        else:
-            spared = absent_from(old_month, moved, "task_id", salt_from=old_month)
-            publication.replace(EVENTS, union_all([events.where(f"NOT ({in_old_month})"), spared, added]))
+        publication.delete(EVENTS, deleted.select("id"))
+        added = publication.append(EVENTS, baselines)
 
     changes = [deleted.selectExpr("task_id", "true AS was_deleted"), added.selectExpr("task_id", "true AS was_added")]
     per_task = summarize(
@@ -84,16 +79,16 @@ def reanchor(
     return per_task.join(moved, "task_id", "left_semi")
 
 
-def _missing_baselines(tables: Tables, anchors: DataFrame, as_of: datetime) -> DataFrame:
+def _missing_baselines(store: TableStore, anchors: DataFrame, as_of: datetime) -> DataFrame:
     requested = conform(anchors, {"task_id": "bigint", "month": "int", "fixed_date": "date"})
     day = f"coalesce(fixed_date, make_date({as_of.year + 1}, coalesce(month, {DEFAULT_MONTH}), 1))"
     days = requested.select("task_id", *named(day=day))
 
     # Baselines mostly lie ahead, so a bound on the scan skips nearly all of the history.
     earliest = datetime.combine(days.agg(F.min("day")).first()[0] or date.max, time.min)
-    taken = tables[EVENTS].where(f"done_at >= {sql_literal(earliest)}").selectExpr("task_id", "date(done_at) AS day")
+    taken = store[EVENTS].where(f"done_at >= {sql_literal(earliest)}").selectExpr("task_id", "date(done_at) AS day")
     missing = absent_from(days.distinct(), taken, ["task_id", "day"])
-    baselines = with_new_ids(missing, ["task_id", "day"], tables, EVENTS).selectExpr(
+    baselines = with_new_ids(missing, ["task_id", "day"], store, EVENTS).selectExpr(
         "id",
         "task_id",
         f"make_timestamp_ntz(year(day), month(day), day(day), {BASELINE_HOUR}, 0, 0) AS done_at",

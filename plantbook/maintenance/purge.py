@@ -1,13 +1,11 @@
 """Deleting tasks together with everything that belongs to them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from plantbook.maintenance.records import TASK_CHILDREN
-from plantbook.operators.concurrency import side_by_side
-from plantbook.operators.relational import absent_from, summarize, union_all
+from plantbook.operators.relational import summarize, union_all
 from plantbook.sources.schemas import TASKS
+from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables, small_table
 
@@ -20,22 +18,20 @@ def inactive_tasks(tables: Tables) -> DataFrame:
 def delete_tasks(store: TableStore, task_ids: DataFrame) -> DataFrame:
     """Delete the tasks with their rules, completions and log rows. All four tables change together or not at all.
 
-    Returns per table `rows_before`, `rows_deleted` and `rows_after`, the last as read back from storage.
+    They stay gone in later exports, and so do their later rows. Returns per table `rows_before`, `rows_deleted` and
+    `rows_after`, the last as read back from the store.
     """
     links = {TASKS: "id", **dict.fromkeys(TASK_CHILDREN, "task_id")}
     before = {name: store[name] for name in links}
-
-    def remaining(name: str) -> DataFrame:
-        doomed = task_ids.select("task_id").toDF(links[name])
-        return absent_from(before[name], doomed, links[name], salt_from=before[name]).select(*before[name].columns)
-
+    doomed = scratch_table(task_ids.select("task_id").distinct(), "purge")
     with store.publish() as publication:
-        after = side_by_side(store.spark, {name: partial(publication.replace, name, remaining(name)) for name in links})
+        for name, column in links.items():
+            publication.delete(name, doomed.toDF(column))
 
     rows = [
         small_table(store.spark, [{"table_name": name} for name in links], "table_name string"),
         *(before[name].selectExpr(f"'{name}' AS table_name", "true AS was_there") for name in links),
-        *(after[name].selectExpr(f"'{name}' AS table_name", "true AS is_there") for name in links),
+        *(store[name].selectExpr(f"'{name}' AS table_name", "true AS is_there") for name in links),
     ]
     return summarize(
         union_all(rows),

@@ -10,11 +10,16 @@ from plantbook.operators.numbering import assign_keys, next_free_key
 from plantbook.operators.relational import conform
 from plantbook.sources.schemas import EVENTS, MAINTENANCE, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import TableStore
-from plantbook.sources.tables import Tables
 
 # The tables whose rows belong to a task, through their column `task_id`.
 TASK_CHILDREN = (RULES, EVENTS, NOTIFICATION_LOG)
 
+# Rows added in a store are numbered from here: beyond the reach of the source's counters, yet exact as a double.
+FIRST_OWN_ID = 2**52
+
+# A store keeps the notification log in a folder per week, the length of the usual throttle.
+LAYOUTS = {NOTIFICATION_LOG: {"sent_week": "trunc(date(sent_at), 'WEEK')"}}
+
 
 def create_tables(store: TableStore) -> None:
     """Create the task, rule, event and log tables that the store lacks."""
@@ -22,19 +27,26 @@ def create_tables(store: TableStore) -> None:
     if missing:
         with store.publish() as publication:
             for name in missing:
-                publication.create(name, MAINTENANCE[name].ddl)
+                publication.create(name, MAINTENANCE[name].ddl, LAYOUTS.get(name))
+
+
+def with_new_ids(rows: DataFrame, unique_by: Sequence[str], store: TableStore, table: str) -> DataFrame:
+    """Add an `id` that `table` has never used. A new task never gets an id that an orphaned row still points to.
+
+    Only ids from `FIRST_OWN_ID` on are looked at, so Parquet's statistics skip all exported history.
+    """
+    columns = {table: "id"} | {child: "task_id" for child in TASK_CHILDREN if table == TASKS and child in store}
+    used = [own_rows(store.keys_ever_held(name, column).toDF("id")) for name, column in columns.items()]
+    return assign_keys(rows, unique_by, "id", start=max(next_free_key(*used), FIRST_OWN_ID))
 
 
-def with_new_ids(rows: DataFrame, unique_by: Sequence[str], tables: Tables, table: str) -> DataFrame:
-    """Add an `id` that `table` does not use. A new task never gets an id that an orphaned row still points to."""
-    used = [tables[table].select("id")]
-    if table == TASKS:
-        used += [tables[child].select("task_id") for child in TASK_CHILDREN if child in tables]
-    return assign_keys(rows, unique_by, "id", start=next_free_key(*used))
+def own_rows(rows: DataFrame) -> DataFrame:
+    """The rows of a maintenance table that were added in a store, and not exported."""
+    return rows.where(f"id >= {FIRST_OWN_ID}")
 
 
 def as_records(rows: DataFrame, table: str, as_of: datetime) -> DataFrame:
     """`rows` in the shape of `table`. Missing times are `as_of`, `active` is 1, and anything else is null."""
     now = sql_literal(as_of)
-    defaults = {"active": "1", "created_at": now, "updated_at": now, "done_at": now, "sent_at": now}
+    defaults = {"active": "1", "created_at": now, "updated_at": now, "done_at": now}
     return conform(rows, MAINTENANCE[table].types, defaults)

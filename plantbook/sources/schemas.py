@@ -126,7 +126,25 @@ MAINTENANCE = {
     "departments": TableSchema("department_id bigint, department_name string", key=("department_id",)),
 }
 
-SCHEMAS = STAGING | MAINTENANCE
+MAIL_MESSAGES = "mail_messages"
+MAIL_TASKS = "mail_message_tasks"
+MAIL_OUTCOMES = "mail_outcomes"
+
+# Column names, types and widths of what a mail relay records. An export need not have these.
+MAIL = {
+    MAIL_MESSAGES: TableSchema(
+        "message_id bigint, recipient_email varchar(190), queued_at timestamp_ntz, subject varchar(255)",
+        key=("message_id",),
+    ),
+    MAIL_TASKS: TableSchema("message_id bigint, task_id bigint", key=("message_id", "task_id")),
+    MAIL_OUTCOMES: TableSchema(
+        "message_id bigint, reported_at timestamp_ntz, delivered boolean, reply string",
+        key=("message_id", "reported_at"),
+    ),
+}
+
+DATABASE_TABLES = STAGING | MAINTENANCE
+SCHEMAS = DATABASE_TABLES | MAIL
 
 # The small tables that are exported together in one file, told apart by its column `source_table`.
 CODE_FILE = "code_tables"

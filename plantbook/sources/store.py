@@ -9,19 +9,26 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plantbook.operators.relational import absent_from, named
 from plantbook.sources.files import Folder
 from plantbook.sources.scratch import scratch_folder
 from plantbook.sources.tables import Tables, small_table
 
 _LOAD_FOLDER = re.compile(r"load=(?P<load>v(?P<version>\d+)-\w+)")
 
+# How Spark writes null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Extra columns, as SQL, that sort a table's rows into folders. They are no part of the table.
+Layout = Mapping[str, str] | None
+
 
 class ConcurrentPublication(RuntimeError):
     """Another writer published after this one opened the store."""
@@ -31,8 +38,8 @@ class TableStore(Tables):
     """The tables published under `root`, as of the version that was current when the store was opened.
 
     With `base`, the store continues those tables instead of starting empty. Appending to one of them stores only
-    the new rows, so a long history is never copied to add a day. Once one is replaced, the store holds all of it
-    and no longer reads the base.
+    the new rows, and deleting from one only the deleted keys, so a long history is never copied and a later base
+    shows through. Once a table is replaced, the store holds all of it and no longer reads the base.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
@@ -41,16 +48,12 @@ class TableStore(Tables):
         self.base = {} if base is None else base
         self._manifests = Folder(spark, f"{self.root}/_versions")
         self.version = self._latest_version()
-        self._manifest = {"tables": {}, "batches": {}, "notes": {}}
+        self._manifest = {"tables": {}, "batches": {}, "notes": {}, "deleted_by": {}, "views": {}}
         if self.version:
-            self._manifest = json.loads(self._manifests.read(_manifest_name(self.version)))
+            self._manifest |= json.loads(self._manifests.read(_manifest_name(self.version)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._manifest["tables"].get(name)
-        if table is None:
-            return self.base[name]
-        stored = _read_loads(self, name, table["schema"], table["loads"])
-        return self.base[name].unionByName(stored) if table["continues_base"] and name in self.base else stored
+        return self.read(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self._manifest["tables"] or name in self.base
@@ -61,6 +64,38 @@ class TableStore(Tables):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def read(self, name: str, folders: Column | None = None) -> DataFrame:
+        """A table. `folders`, a condition on the columns of its layout, skips stored rows that are not needed."""
+        rows = self._with_deleted(name, folders)
+        for key in self._manifest["deleted_by"].get(name, []):
+            rows = absent_from(rows, self[_deleted(name, key)], key, salt_from=rows).select(*rows.columns)
+        return rows
+
+    def keys_ever_held(self, name: str, key: str) -> DataFrame:
+        """The values of a table's column, together with those that were deleted by it and must not be used again."""
+        held = self._with_deleted(name).select(key)
+        return held.union(self.get(_deleted(name, key), held.limit(0)))
+
+    def holds_whole(self, name: str) -> bool:
+        """Whether all of a table is in the store's own folders."""
+        return name in self._manifest["tables"] and not self._manifest["tables"][name]["continues_base"]
+
+    def as_sql(self, name: str) -> str:
+        """A query for a table that the store holds whole, as it is now. It names folders, so any session can run it."""
+        table = self._manifest["tables"][name]
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
+
+        def select(fixed: Mapping[str, str]) -> str:
+            columns = (f"CAST({fixed.get(column, column)} AS {kind}) AS {column}" for column, kind in types.items())
+            return f"SELECT {', '.join(columns)}"
+
+        folders = zip(table["loads"], self.load_folders(name))
+        parts = [f"{select(_folder_values(load))} FROM parquet.`{folder}`" for load, folder in folders]
+        query = " UNION ALL ".join(parts) or f"{select(dict.fromkeys(types, 'NULL'))} WHERE false"
+        for key in self._manifest["deleted_by"].get(name, []):
+            query = f"{select({})} FROM ({query}) ANTI JOIN ({self.as_sql(_deleted(name, key))}) USING ({key})"
+        return query
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of that name was published. Jobs ask this to apply a restarted batch only once."""
         return batch in self._manifest["batches"]
@@ -103,6 +138,17 @@ class TableStore(Tables):
         except FileExistsError as error:
             raise ConcurrentPublication(f"{self.root} has moved on from version {self.version}") from error
         self._manifest, self.version = manifest, self.version + 1
+        for view, definition in manifest["views"].items():
+            tables = ", ".join(f"{name} AS ({self.as_sql(name)})" for name in definition["tables"])
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS WITH {tables} {definition['query']}")
+
+    def _with_deleted(self, name: str, folders: Column | None = None) -> DataFrame:
+        table = self._manifest["tables"].get(name)
+        if table is None:
+            return self.base[name]
+        stored = _read_loads(self, name, table["schema"], table["loads"], folders if table.get("layout") else None)
+        return self.base[name].unionByName(stored) if table["continues_base"] and name in self.base else stored
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""
@@ -121,42 +167,58 @@ class Publication:
     def __init__(self, store: TableStore, manifest: dict, batch: str | None):
         self._store = store
         self._tables = manifest["tables"]
-        self._notes = manifest["notes"]
+        self._notes, self._deleted_by, self._views = manifest["notes"], manifest["deleted_by"], manifest["views"]
         self._batch_loads = {} if batch is None else manifest["batches"].setdefault(batch, {})
 
-    def create(self, name: str, columns: str) -> None:
+    def create(self, name: str, columns: str, layout: Layout = None) -> None:
         """Declare an empty table, unless one of that name exists."""
         if name not in self._store:
-            self._tables.setdefault(name, _new_table(StructType.fromDDL(columns), continues_base=False))
+            self._tables.setdefault(name, _new_table(StructType.fromDDL(columns), layout))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = None) -> DataFrame:
         """Make `rows` the table's whole content. Returns them as read back from storage."""
-        self._tables[name] = _new_table(rows.schema, continues_base=False)
-        return self._write(name, rows, partition_by)
+        self._tables[name] = _new_table(rows.schema, layout)
+        return self._write(name, rows)
 
-    def replace_sifted(self, name: str, rows: DataFrame, flag: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace_sifted(
+        self, name: str, rows: DataFrame, flag: str, partition_by: Sequence[str] = (), keep: Collection[int | None] = ()
+    ) -> DataFrame:
         """Replace a table by the rows whose boolean column `flag` is false, and return those where it is true.
 
-        One write puts the two kinds into separate folders, so costly rows are not computed twice.
+        One write puts the two kinds into separate folders, so costly rows are not computed twice. The stored
+        partitions whose value is in `keep` stay as they are.
         """
         load = self._new_load()
-        folder = _load_folder(self._store, name, load)
-        rows.write.partitionBy(flag, *partition_by).parquet(folder)
-        parts = [f"{load}/{part}" for part in Folder(self._store.spark, folder).names()]
-        kept, flagged = ([part for part in parts if part.endswith(side)] for side in ("=false", "=true"))
-        self._tables[name] = _new_table(rows.drop(flag).schema, continues_base=False) | {"loads": kept}
+        rows.write.partitionBy(flag, *partition_by).parquet(_load_folder(self._store, name, load))
+        parts = self._subfolders(name, load)
+        sifted, flagged = ([part for part in parts if part.endswith(side)] for side in ("=false", "=true"))
+        kept = self._partitions(name, partition_by[0], keep) if keep else []
+        self._tables[name] = _new_table(rows.drop(flag).schema) | {"loads": kept + sifted}
         return _read_loads(self._store, name, self._tables[name]["schema"], flagged)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be. Returns the added rows as read back from storage."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout = None) -> DataFrame:
+        """Add rows to a table, creating it with `layout` if need be. Returns them as read back from storage."""
         if name not in self._tables:
             in_base = name in self._store.base
-            self._tables[name] = _new_table((self._store.base[name] if in_base else rows).schema, in_base)
+            self._tables[name] = _new_table((self._store.base[name] if in_base else rows).schema, layout, in_base)
         schema = StructType.fromJson(self._tables[name]["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return self._write(name, rows, partition_by)
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete for good the rows that have one of the `keys`, a table of one column: those of later exports too."""
+        (key,) = keys.columns
+        self.append(_deleted(name, key), keys)
+        self._deleted_by[name] = sorted({key, *self._deleted_by.get(name, [])})
+
+    def keep_view(self, view: str, query: str, tables: Sequence[str]) -> None:
+        """Make a query over some tables the permanent view `database.name`. Every later publication repoints it."""
+        if partial := [name for name in tables if not self._store.holds_whole(name)]:
+            raise ValueError(f"{self._store.root} does not hold all of {partial}")
+        self._store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+        self._views[view] = {"query": query, "tables": list(tables)}
+
     def note(self, key: str, value: Any) -> None:
         """Publish a small JSON value, such as a stream's position, together with the tables."""
         self._notes[key] = value
@@ -164,8 +226,21 @@ class Publication:
     def _new_load(self) -> str:
         return f"v{self._store.version + 1}-{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    def _subfolders(self, name: str, load: str) -> list[str]:
+        return [f"{load}/{part}" for part in Folder(self._store.spark, _load_folder(self._store, name, load)).names()]
+
+    def _partitions(self, name: str, column: str, values: Collection[int | None]) -> list[str]:
+        """The table's stored folders for those values of its partition column."""
+        endings = tuple(f"/{column}={_NULL_PARTITION if value is None else value}" for value in values)
+        folders = []
+        for load in self._tables[name]["loads"]:
+            folders += [load] if f"/{column}=" in load else self._subfolders(name, load)
+        return [folder for folder in folders if folder.endswith(endings)]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         load = self._new_load()
+        if layout := self._tables[name].get("layout"):
+            rows, partition_by = rows.select("*", *named(**layout)).hint("rebalance", *layout), list(layout)
         rows.write.partitionBy(*partition_by).parquet(_load_folder(self._store, name, load))
         self._tables[name]["loads"].append(load)
         self._batch_loads.setdefault(name, []).append(load)
@@ -181,17 +256,31 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _new_table(schema: StructType, continues_base: bool) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "loads": [], "continues_base": continues_base}
+def _deleted(name: str, key: str) -> str:
+    return f"deleted_{name}_by_{key}"
+
+
+def _new_table(schema: StructType, layout: Layout = None, continues_base: bool = False) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "loads": [], "layout": layout, "continues_base": continues_base}
 
 
 def _load_folder(store: TableStore, name: str, load: str) -> str:
     return f"{store.root}/{name}/load={load}"
 
 
-def _read_loads(store: TableStore, name: str, stored_schema: dict, loads: Sequence[str]) -> DataFrame:
+def _folder_values(load: str) -> dict[str, str]:
+    """As SQL, the values that a load's path gives its partition columns."""
+    pairs = (part.split("=") for part in load.split("/")[1:])
+    return {column: "NULL" if value == _NULL_PARTITION else repr(value) for column, value in pairs}
+
+
+def _read_loads(
+    store: TableStore, name: str, stored_schema: dict, loads: Sequence[str], folders: Column | None = None
+) -> DataFrame:
     schema = StructType.fromJson(stored_schema)
     if not loads:
         return small_table(store.spark, [], schema)
     reader = store.spark.read.schema(schema).option("basePath", f"{store.root}/{name}")
-    return reader.parquet(*(_load_folder(store, name, load) for load in loads)).selectExpr(*schema.names)
+    rows = reader.parquet(*(_load_folder(store, name, load) for load in loads))
+    # Loads without rows have no folders, and so none of the columns that folders stand for.
+    return (rows.where(folders) if folders is not None and "load" in rows.columns else rows).selectExpr(*schema.names)

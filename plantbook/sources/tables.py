@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, SCHEMAS
+from plantbook.sources.files import Folder
+from plantbook.sources.schemas import CODE_FILE, CODE_TABLES, MAIL, SCHEMAS
 
 # What the jobs read from: `SourceTables`, a `TableStore`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]
@@ -32,13 +33,13 @@ class SourceTables(Tables):
         return shared.where(f"source_table = '{name}'").drop("source_table")
 
     def __contains__(self, name: object) -> bool:
-        return name in SCHEMAS
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet") if name in MAIL else name in SCHEMAS
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return (name for name in SCHEMAS if name in self)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return sum(1 for _ in self)
 
     def _read(self, file: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{file}.parquet")

@@ -16,8 +16,12 @@ from plantbook.warehouse.publishing import TABLES
 
 
 def publish_in_catalog(store: TableStore, database: str) -> None:
-    """Create or repoint the eleven tables and three views in `database`. Call it after every rebuild."""
-    relations = {name: f"({_table_sql(store, name)})" for name in TABLES}
+    """Create or repoint the eleven tables and three views in `database`. Call it after every rebuild.
+
+    A catalog changes one view at a time. If this stops midway, each view is still whole, but a query that joins two
+    of them may mix rebuilds until it is called again.
+    """
+    relations = {name: f"({store.as_sql(name)})" for name in TABLES}
     definitions = relations | {name: _monthly_sql(relations, name) for name in views.MONTHLY_LABELS}
     definitions[views.LINE_DETAIL] = _detail_sql(relations)
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -29,14 +33,6 @@ def _select_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{value} AS {name}" for name, value in columns.items())
 
 
-def _table_sql(store: TableStore, name: str) -> str:
-    types = dict(store[name].dtypes)
-    if not store.load_folders(name):
-        return f"SELECT {_select_list({column: f'CAST(NULL AS {kind})' for column, kind in types.items()})} WHERE false"
-    columns = _select_list({column: f"CAST({column} AS {kind})" for column, kind in types.items()})
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in store.load_folders(name))
-
-
 def _lookup_sql(relations: Mapping[str, str], dimension: Dimension) -> str:
     """The join that adds a dimension's columns, and for articles also those of their group and class.
 
