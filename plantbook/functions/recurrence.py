@@ -32,8 +32,8 @@ def own_interval() -> Column:
     return F.expr(f"CASE kind {cases} END")
 
 
-def step_length(unit: str) -> Column:
-    """A rule's step in `unit`, DAY or MONTH; null if it steps in the other unit or has no usable interval."""
+def step_length(unit: str) -> str:
+    """SQL for a rule's step in `unit`, DAY or MONTH; null if it steps in the other unit or has no usable interval."""
     longest = _LONGEST_STEP[unit]
     cases = " ".join(
         f"WHEN kind = '{name}' AND abs(bigint({kind.column})) <= {longest // kind.length} "
@@ -41,7 +41,7 @@ def step_length(unit: str) -> Column:
         for name, kind in RULE_KINDS.items()
         if kind.unit == unit
     )
-    return F.expr(f"CASE {cases} END")
+    return f"CASE {cases} END"
 
 
 def earliest_step(anchor: str) -> Column:

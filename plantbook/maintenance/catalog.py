@@ -50,13 +50,20 @@ def load_catalog(store: TableStore, catalog: Catalog, as_of: datetime) -> DataFr
     )
 
 
+def with_stored_ids(rows: DataFrame, catalog: Catalog, tables: Tables) -> DataFrame:
+    """Rows about a loaded catalogue's tasks, with each `task_id` replaced by that of the stored task of its title."""
+    titles = keyed(catalog.tasks, "title_key", "title").selectExpr("id AS task_id", "title_key")
+    stored = summarize(keyed(tables[TASKS], "title_key", "title"), ["title_key"], task_id="min(id)")
+    return skew_join(skew_join(rows, titles, "task_id").drop("task_id"), stored, "title_key").drop("title_key")
+
+
 def with_department(tasks: DataFrame, departments: DataFrame) -> DataFrame:
     """Add the lowest `department_id` whose name equals the task's area label in upper case; null if none does."""
     ids = summarize(departments, named(_area="upper(department_name)"), department_id="min(department_id)")
     return lookup(tasks.withColumn("_area", F.upper("area_label")), ids, "_area").drop("_area")
 
 
-def _targets(tables: Tables, catalog: Catalog) -> DataFrame:
+def _targets(tables: TableStore, catalog: Catalog) -> DataFrame:
     """Per incoming title, the task that takes its rules: `id` is that of the stored one, or a new one."""
 
     def lowest_id_per_title(tasks: DataFrame, *columns: str) -> DataFrame:
@@ -75,7 +82,7 @@ def _targets(tables: Tables, catalog: Catalog) -> DataFrame:
     )
 
 
-def _missing_rules(tables: Tables, catalog: Catalog, targets: DataFrame) -> DataFrame:
+def _missing_rules(tables: TableStore, catalog: Catalog, targets: DataFrame) -> DataFrame:
     same_rule = ["task_id", "kind", "every"]
 
     def in_force(rules: DataFrame) -> DataFrame:

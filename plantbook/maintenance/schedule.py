@@ -10,6 +10,7 @@ from plantbook.functions.recurrence import earliest_step, step_length
 from plantbook.operators.numbering import number_rows
 from plantbook.operators.relational import lookup, named, summarize
 from plantbook.sources.schemas import EVENTS, RULES, TASKS
+from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables, publish_view
 
 NEXT_DUE_VIEW = "vw_maintenance_next_due"
@@ -56,6 +57,26 @@ def publish_next_due(tables: Tables) -> DataFrame:
     return publish_view(due_times(tables).select("task_id", "title", "next_due_at"), NEXT_DUE_VIEW)
 
 
+def serve_next_due(store: TableStore, database: str) -> str:
+    """Publish the next-due view in a catalog database for all sessions, and return its name.
+
+    The store must hold its tables whole, as after `intake.take_in`. The view then follows each of its changes.
+    """
+    anchor = "coalesce(last_done_at, task.created_at)"
+    due = f"coalesce({', '.join(f'timestampadd({unit}, {step_length(unit)}, {anchor})' for unit in ('DAY', 'MONTH'))})"
+    query = f"""
+        SELECT task.id AS task_id, task.title, min(if(year({due}) BETWEEN 1 AND 9999, {due}, NULL)) AS next_due_at
+        FROM {TASKS} task
+        LEFT JOIN (SELECT task_id, max(done_at) AS last_done_at FROM {EVENTS} GROUP BY task_id) done
+               ON done.task_id = task.id
+        JOIN (SELECT DISTINCT * EXCEPT (id, created_at) FROM {RULES} WHERE active = 1) rule ON rule.task_id = task.id
+        WHERE task.active = 1
+        GROUP BY task.id, task.title"""
+    with store.publish() as publication:
+        publication.keep_view(f"{database}.{NEXT_DUE_VIEW}", query, (TASKS, RULES, EVENTS))
+    return f"{database}.{NEXT_DUE_VIEW}"
+
+
 def with_area(tasks: DataFrame, departments: DataFrame) -> DataFrame:
     """Add `department_name`, the least if there are several, and `area`: that, else the label, else ''."""
     names = summarize(departments, ["department_id"], department_name="min(department_name)")

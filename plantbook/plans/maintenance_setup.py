@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from plantbook.maintenance.baselines import load_baselines, standard_anchors
-from plantbook.maintenance.catalog import Catalog, load_catalog
+from plantbook.maintenance.catalog import Catalog, load_catalog, with_stored_ids
 from plantbook.maintenance.records import create_tables
 from plantbook.maintenance.schedule import due_times, publish_next_due
 from plantbook.operators.relational import summarize
@@ -14,14 +14,19 @@ from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
 
 
-def set_up_maintenance(store: TableStore, catalog: Catalog, as_of: datetime) -> None:
+def set_up_maintenance(store: TableStore, catalog: Catalog, as_of: datetime, dates: DataFrame | None = None) -> None:
     """Create the tables, load tasks, rules and baselines, and publish the next-due view.
 
+    `dates` gives some of the catalogue's tasks, by `task_id`, a `fixed_date` for their baseline; the earliest counts.
     Every step adds only what is absent, so a second or restarted run with the same `as_of` changes nothing.
     """
     create_tables(store)
     load_catalog(store, catalog, as_of)
-    load_baselines(store, standard_anchors(store), as_of)
+    anchors = standard_anchors(store)
+    if dates is not None:
+        fixed = summarize(with_stored_ids(dates, catalog, store), ["task_id"], fixed_date="min(fixed_date)")
+        anchors = anchors.join(fixed, "task_id", "left")
+    load_baselines(store, anchors, as_of)
     publish_next_due(store)
 
 

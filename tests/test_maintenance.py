@@ -1,11 +1,13 @@
 """Due times, and the loads that change the maintenance tables."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from plantbook.maintenance import baselines, completions, projection, purge, schedule
+from plantbook.maintenance import baselines, completions, intake, projection, purge, schedule
 from plantbook.maintenance.catalog import Catalog, load_catalog
+from plantbook.maintenance.records import as_records, with_new_ids
 from plantbook.plans.maintenance_setup import set_up_maintenance
 from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import Publication, TableStore
@@ -166,18 +168,81 @@ def test_a_purge_changes_all_four_tables_or_none(spark, tmp_path, monkeypatch):
         NOTIFICATION_LOG: [{"task_id": 2}],
     }
     store = TableStore(spark, tmp_path, make_tables(spark, **tables))
-    replace = Publication.replace
+    delete = Publication.delete
 
-    def fail_on_events(publication, name, rows):
+    def fail_on_events(publication, name, keys):
         if name == EVENTS:
             raise OSError("disk full")
-        return replace(publication, name, rows)
+        return delete(publication, name, keys)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Publication, "replace", fail_on_events)
+        patch.setattr(Publication, "delete", fail_on_events)
         purge.delete_tasks(store, purge.inactive_tasks(store))
     assert store[TASKS].count() == 2
 
     assert values(purge.delete_tasks(store, purge.inactive_tasks(store)), "rows_deleted") == [1] * 4
     assert values(store[EVENTS], "task_id") == [1, 3]
     assert values(purge.delete_tasks(store, purge.inactive_tasks(store)), "rows_deleted") == [0] * 4
+
+
+@pytest.mark.parametrize("deleted", [[], [2]])
+@pytest.mark.parametrize("job", [purge.delete_tasks, partial(baselines.reanchor, as_of=NOW)], ids=["purge", "reanchor"])
+def test_a_later_export_shows_through_a_deletion_and_deleted_rows_stay_gone(spark, tmp_path, job, deleted):
+    first = {TASKS: [{}, {}], EVENTS: [done(2, "2026-01-01")]}
+    task_ids = small_table(spark, [{"task_id": task} for task in deleted], "task_id bigint")
+    job(TableStore(spark, tmp_path, make_tables(spark, **first)), task_ids)
+
+    later = {TASKS: [{}, {}, {}], EVENTS: [*first[EVENTS], done(1, "2025-11-30")]}
+    later[RULES] = [rule(1, "MONTHLY", 1), rule(3, "MONTHLY", 1)]
+    store = TableStore(spark, tmp_path, make_tables(spark, **later))
+    assert values(schedule.due_tasks(store, NOW, 7), "task_id") == [3]
+    assert values(store[EVENTS].where("id <= 2"), "id") == ([2] if deleted else [1, 2])
+
+
+@pytest.mark.parametrize("table", [TASKS, RULES, EVENTS, NOTIFICATION_LOG])
+def test_added_ids_meet_neither_those_of_a_grown_export_nor_deleted_ones(spark, tmp_path, table):
+    def store_over(count):
+        return TableStore(spark, tmp_path, {table: as_records(spark.range(1, count + 1), table, NOW)})
+
+    def add_two(store):
+        rows = as_records(with_new_ids(spark.range(2).toDF("line"), ["line"], store, table), table, NOW)
+        with store.publish() as publication:
+            return publication.append(table, rows)
+
+    dropped = add_two(store_over(3))
+    with store_over(3).publish() as publication:
+        publication.delete(table, dropped.select("id"))
+    add_two(store_over(3))
+    assert values(store_over(100_003)[table], "count(*)", "count(DISTINCT id)") == [(100_005, 100_005)]
+
+
+def test_a_catalogue_can_fix_the_baseline_date_of_a_task(spark, tmp_path, catalog):
+    store = TableStore(spark, tmp_path)
+    dates = small_table(spark, [{"task_id": 3, "fixed_date": date(2025, 10, 30)}], "task_id bigint, fixed_date date")
+    set_up_maintenance(store, catalog, NOW, dates)
+    anchors = values(schedule.due_times(store), "title", "string(anchor)")
+    assert anchors == [("Pulire", "2026-01-01 08:00:00"), ("Tarare", "2025-10-30 08:00:00")]
+
+
+def test_the_permanent_view_follows_every_change_of_a_store_that_takes_in_exports(spark, tmp_path):
+    def export(tasks, events):
+        rules = [rule(task, "WEEKLY", 1) for task in (1, 2, 3)]
+        return make_tables(spark, **{TASKS: tasks, RULES: rules, EVENTS: events})
+
+    def served():
+        return dict(values(spark.newSession().table(view), "task_id", "string(date(next_due_at))"))
+
+    with pytest.raises(ValueError, match="does not hold all"):
+        schedule.serve_next_due(TableStore(spark, tmp_path, export([], [])), "plant")
+    intake.take_in(TableStore(spark, tmp_path), export([{}, {}, {"active": 0}], []))
+    view = schedule.serve_next_due(TableStore(spark, tmp_path), "plant")
+    assert served() == {1: "2025-01-08", 2: "2025-01-08"}
+
+    purge.delete_tasks(TableStore(spark, tmp_path), spark.range(2, 3).toDF("task_id"))
+    baselines.load_baselines(TableStore(spark, tmp_path), spark.range(1, 2).toDF("task_id"), NOW)
+    assert served() == {1: "2026-01-08"}
+    for _ in range(2):
+        store = TableStore(spark, tmp_path)
+        intake.take_in(store, export([{}, {}, {}], [done(2, "2025-11-01"), done(3, "2025-11-02")]))
+        assert served() == {1: "2026-01-08", 3: "2025-11-09"}
+        assert values(store[EVENTS], "task_id") == [1, 3]
