@@ -17,6 +17,9 @@ from plantbook.warehouse.publishing import rebuild, register_warehouse
 RUN_LOG = "run_log"
 _RUN_LOG_COLUMNS = "run_id string, attempt bigint, job string, event string, detail string, elapsed_seconds double"
 
+# The store's note with the settings of a daily run that has not ended well.
+_UNFINISHED = "unfinished daily run"
+
 _METRICS = {"reminders": [field.name for field in fields(Counters)], "warehouse": [fact.name for fact in FACTS]}
 
 logger = logging.getLogger(__name__)
@@ -31,16 +34,23 @@ class DailyRun:
 
 
 def run_daily(
-    store: TableStore, settings: ReminderSettings, transport: Transport = accept_routable, dry_run: bool = False
+    store: TableStore,
+    settings: ReminderSettings,
+    transport: Transport = accept_routable,
+    dry_run: bool = False,
+    outcomes: DataFrame | None = None,
 ) -> DailyRun:
     """Run both jobs on the tables that `store` continues. One job's failure is recorded and does not stop the other.
 
     Start, end and each outcome are appended to the run log as they happen. An undelivered message is no failure.
-    A dry run writes nothing, not even that log.
+    A dry run writes nothing, not even that log. The restart of a run that stopped or failed keeps its run time, so
+    reminders that went out before the rebuild broke off do not go out again.
     """
+    if (note := store.note(_UNFINISHED)) and settings.restarts(earlier := ReminderSettings.from_note(note)):
+        settings = earlier
 
     def reminders() -> dict[str, int]:
-        return asdict(run_reminders(store, settings, transport, dry_run).counters)
+        return asdict(run_reminders(store, settings, transport, dry_run, outcomes=outcomes).counters)
 
     def warehouse() -> dict[str, int]:
         if dry_run:
@@ -49,7 +59,7 @@ def run_daily(
         published = register_warehouse(store)
         return {fact.name: published[fact.name].count() for fact in FACTS}
 
-    record = _run_log(store, settings.run_id, dry_run)
+    record = _run_log(store, settings, dry_run)
     record("run", "started", "")
     results: dict[str, dict[str, int]] = {}
     for name, job in {"reminders": reminders, "warehouse": warehouse}.items():
@@ -61,7 +71,7 @@ def run_daily(
         else:
             record(name, "succeeded", str(results[name]))
     failed = tuple(name for name in _METRICS if name not in results)
-    record("run", "ended", f"{len(failed)} failed")
+    record("run", "ended", f"{len(failed)} failed", is_finished=not failed)
 
     metrics = [(job, name, results.get(job, {}).get(name)) for job, names in _METRICS.items() for name in names]
     rows = [
@@ -71,16 +81,17 @@ def run_daily(
     return DailyRun(small_table(store.spark, rows, "job string, metric string, metric_value bigint"), failed)
 
 
-def _run_log(store: TableStore, run_id: str, dry_run: bool) -> Callable[[str, str, str], None]:
+def _run_log(store: TableStore, settings: ReminderSettings, dry_run: bool) -> Callable[..., None]:
     """A function that records an event. The store's version at the start tells the attempts of a run apart."""
-    attempt = {"run_id": run_id, "attempt": store.version}
+    attempt = {"run_id": settings.run_id, "attempt": store.version}
     started = time.monotonic()
 
-    def record(job: str, event: str, detail: str) -> None:
-        logger.info("%s: %s %s %s", run_id, job, event, detail)
+    def record(job: str, event: str, detail: str, is_finished: bool = False) -> None:
+        logger.info("%s: %s %s %s", settings.run_id, job, event, detail)
         if not dry_run:
             entry = {"job": job, "event": event, "detail": detail, "elapsed_seconds": time.monotonic() - started}
             with store.publish() as publication:
                 publication.append(RUN_LOG, small_table(store.spark, [attempt | entry], _RUN_LOG_COLUMNS))
+                publication.note(_UNFINISHED, None if is_finished else settings.as_note())
 
     return record

@@ -66,9 +66,9 @@ def send_owner_reminders(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Remind each owner of their due tasks. Returns every listed task with its outcome and new log entry."""
-    store, settings = open_store(spark, target, open_tables(spark, source)), ReminderSettings(as_of)
-    logged = run_reminders(store, settings).logged
-    return listed_tasks(store, settings).join(logged.select("task_id", "sent_at", "reason"), "task_id", "left")
+    store = open_store(spark, target, open_tables(spark, source))
+    run = run_reminders(store, ReminderSettings(as_of))
+    return listed_tasks(store, run.settings).join(run.logged.select("task_id", "sent_at", "reason"), "task_id", "left")
 
 
 def send_static_reminders(

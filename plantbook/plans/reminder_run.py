@@ -2,22 +2,35 @@
 
 Each of the three writing steps is published by itself and does only what is still missing. A run that is
 restarted, or repeated, therefore queues no message twice, delivers only those not delivered yet, and logs no
-reminder twice. Sending never moves a due time.
+reminder twice. The store remembers a run that has not ended, so a restart need not be given the same run time.
+Sending never moves a due time.
 """
 
 import hashlib
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.maintenance.records import as_records, with_new_ids
+from plantbook.functions.dates import sql_literal
+from plantbook.maintenance.records import with_new_ids
 from plantbook.maintenance.schedule import due_tasks
 from plantbook.operators.relational import absent_from, lookup, named, skew_join
 from plantbook.reminders import digests
-from plantbook.reminders.outbox import OUTBOX, Sender, Transport, accept_routable, envelopes, queue
+from plantbook.reminders.deliveries import Mail, log_delivered
+from plantbook.reminders.log import log_reminders
+from plantbook.reminders.outbox import (
+    OUTBOX,
+    OUTBOX_PAGES,
+    Sender,
+    Transport,
+    accept_routable,
+    as_reported,
+    envelopes,
+    queue,
+)
 from plantbook.reminders.recipients import DistributionList, unthrottled
 from plantbook.settings import HORIZON_DAYS, THROTTLE_DAYS
 from plantbook.sources.schemas import NOTIFICATION_LOG
@@ -27,8 +40,12 @@ from plantbook.sources.tables import Tables
 
 DELIVERIES = "deliveries"
 
-# The reason that the notification log gives for a reminder of a due task.
-DUE_REASON = "due_time"
+# The store's notes on a run that has not ended: its settings, and the deliveries that no attempt has reported.
+_UNFINISHED = "unfinished reminder run"
+_UNREPORTED = "unreported deliveries"
+
+# A start within this time of an unfinished run is its restart. A later one is the next day's run.
+_RESTART_WINDOW = timedelta(hours=20)
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +74,21 @@ class ReminderSettings:
         """The name under which the run's messages are stored."""
         return f"{self.as_of:%Y%m%dT%H%M%S}-{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
 
+    def as_note(self) -> dict:
+        """The settings in a form that a store can keep."""
+        return asdict(self) | {"as_of": self.as_of.isoformat()}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "ReminderSettings":
+        """The reverse of `as_note`."""
+        distribution = note["distribution"] and DistributionList(**note["distribution"])
+        typed = {"as_of": datetime.fromisoformat(note["as_of"]), "sender": Sender(**note["sender"])}
+        return cls(**note | typed | {"distribution": distribution})
+
+    def restarts(self, earlier: "ReminderSettings") -> bool:
+        """Whether these settings differ from those of an unfinished run only by a somewhat later time."""
+        return replace(self, as_of=earlier.as_of) == earlier and abs(self.as_of - earlier.as_of) < _RESTART_WINDOW
+
 
 @dataclass(frozen=True)
 class Counters:
@@ -74,8 +106,9 @@ class Counters:
 
 @dataclass(frozen=True)
 class ReminderRun:
-    """The outcome of a run: its counters, and the rows it appended to the notification log."""
+    """The outcome of a run: its settings, which a restart takes over, its counters, and its new log rows."""
 
+    settings: ReminderSettings
     counters: Counters
     logged: DataFrame
 
@@ -86,32 +119,50 @@ def run_reminders(
     transport: Transport = accept_routable,
     dry_run: bool = False,
     due: DataFrame | None = None,
+    outcomes: DataFrame | None = None,
 ) -> ReminderRun:
     """Run the job on the maintenance tables of `store`. A dry run writes nothing and skips every message.
 
-    Callers that have computed the run's `due_tasks` already can pass them as `due`.
+    An unfinished run is finished first. If this one restarts it, that is all; otherwise its deliveries are counted
+    with this run's. Callers that have computed the run's `due_tasks` already can pass them as `due`.
+
+    `outcomes`, the relay's table of `message_id`, `reported_at` and `delivered`, takes the place of the transport:
+    what it confirms of earlier runs is logged first, and nothing else ever is. The tasks of a message that failed,
+    or is still pending, are therefore listed again by the next run.
     """
     if dry_run:
         due = due_tasks(store, settings.as_of, settings.horizon_days) if due is None else due
-        return ReminderRun(_rehearse(store, due, settings), store[NOTIFICATION_LOG].limit(0))
+        return ReminderRun(settings, _rehearse(store, due, settings), store[NOTIFICATION_LOG].limit(0))
+    if outcomes is not None:
+        transport = as_reported(outcomes)
+        if OUTBOX in store:
+            logger.info("earlier messages: %s", log_delivered(store, Mail.from_outbox(store, outcomes)).counts)
+
+    if note := store.note(_UNFINISHED):
+        unfinished = ReminderSettings.from_note(note)
+        if settings.restarts(unfinished):
+            settings = unfinished
+        else:
+            _deliver(store, unfinished, transport)
+            _log_deliveries(store, unfinished, reported=False)
 
     if not store.has_batch(settings.run_id):
         due = materialize(due_tasks(store, settings.as_of, settings.horizon_days)) if due is None else due
         _queue_messages(store, due, settings)
-    queued = store.batch_rows(settings.run_id, OUTBOX)
-    attempted, sent = _deliver(store, queued, settings, transport)
-    logged = _log_deliveries(store, queued, settings)
-    has_messages = attempted > 0 or not queued.isEmpty()
-    counters = _counters(settings, store.note(settings.run_id), attempted, sent, has_messages)
+    failed = _deliver(store, settings, transport)
+    sent = store.note(_UNREPORTED)
+    logged = _log_deliveries(store, settings, reported=True)
+    has_messages = sent + failed > 0 or not store.batch_rows(settings.run_id, OUTBOX).isEmpty()
+    counters = _counters(settings, store.note(settings.run_id), sent + failed, sent, has_messages)
     logger.info("%s: %s", settings.run_id, counters)
-    return ReminderRun(counters, logged)
+    return ReminderRun(settings, counters, logged)
 
 
 def listed_tasks(store: TableStore, settings: ReminderSettings) -> DataFrame:
     """For a stored run, one row per task and To address: its `position` in the message and `delivered`."""
     delivered = _delivered(store, settings).select("message_id", "delivered")
     messages = lookup(store.batch_rows(settings.run_id, OUTBOX), delivered, "message_id")
-    return _task_address_pairs(messages).selectExpr(
+    return _task_address_pairs(store, settings, messages).selectExpr(
         "task_id",
         "recipient_email",
         f"(page - 1) * {settings.page_size} + place + 1 AS position",
@@ -144,37 +195,47 @@ def _queue_messages(store: TableStore, due: DataFrame, settings: ReminderSetting
     reminders, lists = _addressed(store, due, settings)
     pages = digests.render(digests.digest_pages(reminders, settings.page_size), settings.as_of, settings.horizon_days)
     message_id = f"'{settings.run_id}-' || left(sha2(recipient_email, 256), 32)"
-    content = named(message_id=message_id, html_body="html", task_ids="tasks.task_id", **lists)
+    queued_at = sql_literal(settings.as_of)
+    content = named(message_id=message_id, queued_at=queued_at, html_body="html", task_ids="tasks.task_id", **lists)
     with store.publish(settings.run_id) as publication:
         queue(publication, envelopes(pages.select("page", "page_count", "subject", *content), settings.sender))
         publication.create(DELIVERIES, "run_id string, message_id string, delivered boolean")
         publication.note(settings.run_id, due.count())
+        publication.note(_UNFINISHED, settings.as_note())
 
 
 def _delivered(store: TableStore, settings: ReminderSettings) -> DataFrame:
     return store[DELIVERIES].where(f"run_id = '{settings.run_id}' AND delivered")
 
 
-def _deliver(store: TableStore, queued: DataFrame, settings: ReminderSettings, transport: Transport) -> tuple[int, int]:
-    """Hand over the messages not yet delivered, and store the outcomes. Returns how many were tried and went."""
-    pending = absent_from(queued, _delivered(store, settings), "message_id")
-    outcomes = pending.where("page = 1").select("message_id").join(transport(pending), "message_id", "left")
+def _deliver(store: TableStore, settings: ReminderSettings, transport: Transport) -> int:
+    """Hand over the messages not yet delivered, and store the outcomes. Returns how many did not go."""
+    pending = absent_from(store.batch_rows(settings.run_id, OUTBOX), _delivered(store, settings), "message_id")
+    pages = skew_join(store.batch_rows(settings.run_id, OUTBOX_PAGES), pending, "message_id", "left_semi")
+    outcomes = pending.select("message_id").join(transport(pending, pages), "message_id", "left")
     records = named(run_id=repr(settings.run_id), message_id="message_id", delivered="coalesce(delivered, false)")
     with store.publish() as publication:
-        stored = publication.append(DELIVERIES, outcomes.select(*records))
-    return tuple(stored.selectExpr("count(*)", "count_if(delivered)").first())
+        stored = publication.append(DELIVERIES, outcomes.select(*records), partition_by=["run_id"])
+        sent, failed = stored.selectExpr("count_if(delivered)", "count_if(NOT delivered)").first()
+        publication.note(_UNREPORTED, store.note(_UNREPORTED, 0) + sent)
+        publication.note(_UNFINISHED, settings.as_note())
+    return failed
 
 
-def _log_deliveries(store: TableStore, queued: DataFrame, settings: ReminderSettings) -> DataFrame:
-    """Log every delivered task and address that the throttle lets through, which excludes those logged already."""
-    pairs = _task_address_pairs(skew_join(queued, _delivered(store, settings), "message_id", "left_semi"))
-    new = unthrottled(pairs, store[NOTIFICATION_LOG], settings.as_of, settings.throttle_days)
+def _log_deliveries(store: TableStore, settings: ReminderSettings, reported: bool) -> DataFrame:
+    """End a run: log every delivered task and address that the throttle lets through, so none logged already."""
+    queued = store.batch_rows(settings.run_id, OUTBOX)
+    delivered = skew_join(queued, _delivered(store, settings), "message_id", "left_semi")
+    new = unthrottled(_task_address_pairs(store, settings, delivered), store, settings.as_of, settings.throttle_days)
     numbered = with_new_ids(new, ["task_id", "recipient_email"], store, NOTIFICATION_LOG)
-    rows = as_records(numbered.withColumn("reason", F.lit(DUE_REASON)), NOTIFICATION_LOG, settings.as_of)
     with store.publish() as publication:
-        return publication.append(NOTIFICATION_LOG, rows)
+        publication.note(_UNFINISHED, None)
+        if reported:
+            publication.note(_UNREPORTED, 0)
+        return log_reminders(publication, numbered.withColumnRenamed("queued_at", "sent_at"))
 
 
-def _task_address_pairs(messages: DataFrame) -> DataFrame:
-    addressed = messages.select("*", F.explode("to").alias("recipient_email"))
+def _task_address_pairs(store: TableStore, settings: ReminderSettings, messages: DataFrame) -> DataFrame:
+    pages = skew_join(store.batch_rows(settings.run_id, OUTBOX_PAGES), messages, "message_id")
+    addressed = pages.select("*", F.explode("to").alias("recipient_email"))
     return addressed.select("*", F.posexplode("task_ids").alias("place", "task_id")).drop("to", "task_ids")

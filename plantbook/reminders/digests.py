@@ -4,7 +4,6 @@ One address can own any number of tasks, so a digest is made of pages of bounded
 concatenation of that of its pages.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,6 @@ from plantbook.maintenance.schedule import due_order
 from plantbook.operators.relational import named, summarize
 from plantbook.operators.running import Running, with_running
 from plantbook.reminders.recipients import unthrottled, with_owner_address
-from plantbook.sources.schemas import NOTIFICATION_LOG
 from plantbook.sources.scratch import materialize
 from plantbook.sources.tables import Tables
 
@@ -35,7 +33,7 @@ NO_TASKS_ROW = '<tr><td colspan="4">Nessun intervento in scadenza</td></tr>'
 
 def owner_reminders(due: DataFrame, tables: Tables, as_of: datetime, throttle_days: int) -> DataFrame:
     """The due tasks that their owner can and may be reminded of, with the `recipient_email`."""
-    return unthrottled(with_owner_address(due, tables["operators"]), tables[NOTIFICATION_LOG], as_of, throttle_days)
+    return unthrottled(with_owner_address(due, tables["operators"]), tables, as_of, throttle_days)
 
 
 def digest_pages(reminders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -58,26 +56,33 @@ def digest_pages(reminders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def render(pages: DataFrame, as_of: datetime, horizon_days: int) -> DataFrame:
     """Add to each page the `subject`, its escaped table rows as `rows_html`, and its part of the body as `html`."""
-    wording = {"as_of": as_of, "horizon_days": horizon_days}
-    rows = F.when(F.expr("size(tasks) > 0"), F.array_join(F.transform("tasks", _table_row), "")).otherwise(NO_TASKS_ROW)
-    start = F.when(F.expr("page = 1"), BODY_START.format(**wording))
-    end = F.when(F.expr("page = page_count"), BODY_END)
-    rendered = pages.withColumns({"subject": F.lit(SUBJECT.format(**wording)), "rows_html": rows})
-    return rendered.withColumn("html", F.concat_ws("", start, "rows_html", end))
+    return _framed(_with_rows(pages), as_of, horizon_days, F.expr("page = 1"), F.expr("page = page_count"))
+
 
+def render_whole(pages: DataFrame, as_of: datetime, horizon_days: int) -> DataFrame:
+    """Like `render`, but with one row per address, as `bind_pages` makes it."""
+    return _framed(bind_pages(_with_rows(pages), "rows_html"), as_of, horizon_days, F.lit(True), F.lit(True))
 
-def bind_pages(pages: DataFrame, *columns: str, same_on_all: Sequence[str] = ()) -> DataFrame:
-    """One row per address, with its pages' text or array `columns` joined in order.
+
+def bind_pages(pages: DataFrame, column: str) -> DataFrame:
+    """One row per address, with a text or array column of its pages joined in order.
 
     This is for previews. The row grows with the address's tasks, which is why the reminder job keeps pages apart.
     """
-    types = dict(pages.dtypes)
-    in_order = f"sort_array(collect_list(struct(page, {', '.join(columns)})))"
-    joined = {
-        column: f"array_join({in_order}.{column}, '')" if types[column] == "string" else f"flatten({in_order}.{column})"
-        for column in columns
-    }
-    return summarize(pages, ["recipient_email", *same_on_all], **joined)
+    in_order = f"sort_array(collect_list(struct(page, {column}))).{column}"
+    joined = f"array_join({in_order}, '')" if dict(pages.dtypes)[column] == "string" else f"flatten({in_order})"
+    return summarize(pages, ["recipient_email"], **{column: joined})
+
+
+def _with_rows(pages: DataFrame) -> DataFrame:
+    rows = F.when(F.expr("size(tasks) > 0"), F.array_join(F.transform("tasks", _table_row), "")).otherwise(NO_TASKS_ROW)
+    return pages.withColumn("rows_html", rows)
+
+
+def _framed(pages: DataFrame, as_of: datetime, horizon_days: int, is_first: Column, is_last: Column) -> DataFrame:
+    wording = {"as_of": as_of, "horizon_days": horizon_days}
+    html = F.concat_ws("", F.when(is_first, BODY_START.format(**wording)), "rows_html", F.when(is_last, BODY_END))
+    return pages.withColumns({"subject": F.lit(SUBJECT.format(**wording)), "html": html})
 
 
 def _table_row(task: Column) -> Column:

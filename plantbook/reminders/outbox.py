@@ -1,7 +1,7 @@
 """The outbox: finished messages, stored for a mail relay to pick up.
 
-A message is one row, or, when its body is very long, `page_count` rows whose `html_body` values concatenate in
-`page` order. Its `message_id` never changes, so a relay can recognise one that it is offered twice.
+A message is one row of `outbox`, whatever its size. Its HTML is that of its `page_count` rows in `outbox_pages`, joined
+in `page` order. Its `message_id` never changes, so a relay can recognise one that it is offered twice.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.text import clean_addresses
-from plantbook.operators.relational import conform
+from plantbook.operators.relational import conform, named, summarize
+from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import Publication
 
 OUTBOX = "outbox"
 OUTBOX_COLUMNS = {
     "message_id": "string",
-    "page": "int",
+    "queued_at": "timestamp_ntz",
     "page_count": "int",
     "from_header": "string",
     "reply_to": "string",
@@ -28,9 +29,9 @@ OUTBOX_COLUMNS = {
     "recipient_count": "int",
     "subject": "string",
     "text_body": "string",
-    "html_body": "string",
-    "task_ids": "array<bigint>",
 }
+OUTBOX_PAGES = "outbox_pages"
+PAGE_COLUMNS = {"message_id": "string", "page": "int", "html_body": "string", "task_ids": "array<bigint>"}
 
 # What a message says when it is given no text or no HTML.
 DEFAULT_BODIES = {
@@ -38,8 +39,8 @@ DEFAULT_BODIES = {
     "html_body": "<html><body>(vuoto)</body></html>",
 }
 
-# Takes outbox rows and returns one row per message: its `message_id` and whether it was `delivered`.
-Transport = Callable[[DataFrame], DataFrame]
+# Takes messages and their pages, and returns a row per message: its `message_id` and whether it was `delivered`.
+Transport = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -83,20 +84,32 @@ def envelopes(messages: DataFrame, sender: Sender) -> DataFrame:
 
 
 def queue(publication: Publication, addressed: DataFrame) -> DataFrame:
-    """Append the `envelopes` that are not rejected to the outbox. Each needs a `message_id`."""
-    rows = conform(addressed.where("status = 'queued'"), OUTBOX_COLUMNS, {"page": "1", "page_count": "1"})
-    return publication.append(OUTBOX, rows)
+    """Append the `envelopes` that are not rejected to the outbox, and return its new rows.
+
+    Each needs a `message_id`. A long message comes as several, which differ only in `page`, body and `task_ids`.
+    """
+    single_page = {"page": "1", "page_count": "1"}
+    pages = conform(addressed.where("status = 'queued'"), OUTBOX_COLUMNS | PAGE_COLUMNS, single_page)
+    pages = scratch_table(pages, "outbox")
+    publication.append(OUTBOX_PAGES, pages.select(*PAGE_COLUMNS))
+    return publication.append(OUTBOX, pages.where("page = 1").select(*OUTBOX_COLUMNS))
 
 
-def accept_routable(messages: DataFrame) -> DataFrame:
+def accept_routable(messages: DataFrame, pages: DataFrame) -> DataFrame:
     """The default transport: a message left in the outbox counts as delivered unless it cannot possibly arrive.
 
     That is so when all its addresses end in `.invalid`, the domain reserved for dead mailboxes.
     """
     routable = "exists(envelope, address -> NOT endswith(lower(address), '.invalid'))"
-    return messages.where("page = 1").selectExpr("message_id", f"{routable} AS delivered")
+    return messages.selectExpr("message_id", f"{routable} AS delivered")
 
 
-def hold_all(messages: DataFrame) -> DataFrame:
+def hold_all(messages: DataFrame, pages: DataFrame) -> DataFrame:
     """A transport for when the relay is down: nothing is delivered, and a repeat of the run tries again."""
-    return messages.where("page = 1").selectExpr("message_id", "false AS delivered")
+    return messages.selectExpr("message_id", "false AS delivered")
+
+
+def as_reported(outcomes: DataFrame) -> Transport:
+    """A transport that believes only the relay's table of outcomes: `message_id`, `reported_at` and `delivered`."""
+    verdicts = summarize(outcomes, named(message_id="string(message_id)"), delivered="max(delivered)")
+    return lambda messages, pages: verdicts

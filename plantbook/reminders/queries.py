@@ -1,15 +1,19 @@
 """Reminder previews and reports on a folder of Parquet exports. The job that sends is in `plans`."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantbook.maintenance.schedule import due_tasks
-from plantbook.reminders import digests, follow_up, recipients
+from plantbook.reminders import deliveries, digests, follow_up, recipients
 from plantbook.settings import HORIZON_DAYS, REPORTING_TIME, THROTTLE_DAYS
-from plantbook.sources.schemas import NOTIFICATION_LOG, TASKS
+from plantbook.sources.schemas import TASKS
+from plantbook.sources.store import open_store
 from plantbook.sources.tables import Source, open_tables
 
+logger = logging.getLogger(__name__)
+
 
 def task_recipients(spark: SparkSession, source: Source) -> DataFrame:
     """The e-mail address of every task's responsible operator."""
@@ -27,7 +31,7 @@ def throttle_flags(
 ) -> DataFrame:
     """For every task and owner address, whether a reminder went out too recently to send another."""
     pairs = task_recipients(spark, source).drop("operator_id")
-    counted = recipients.with_recent_count(pairs, open_tables(spark, source)[NOTIFICATION_LOG], as_of, throttle_days)
+    counted = recipients.with_recent_count(pairs, open_tables(spark, source), as_of, throttle_days)
     return counted.selectExpr("*", "int(recent_count > 0) AS recent")
 
 
@@ -66,7 +70,28 @@ def render_digests(
 ) -> DataFrame:
     """The subject and HTML that each address would receive."""
     pages = recipient_digest_pages(spark, source, as_of, horizon_days, throttle_days)
-    return digests.bind_pages(digests.render(pages, as_of, horizon_days), "rows_html", "html", same_on_all=["subject"])
+    return digests.render_whole(pages, as_of, horizon_days).select("recipient_email", "subject", "rows_html", "html")
+
+
+def log_delivered_messages(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Log the reminders that the mail relay's outcomes show as delivered. Returns the appended rows."""
+    store = open_store(spark, target, open_tables(spark, source))
+    logged = deliveries.log_delivered(store, deliveries.Mail.exported(store))
+    logger.info("messages: %s", logged.counts)
+    return logged.rows
+
+
+def delivery_retries(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: datetime = REPORTING_TIME,
+    horizon_days: int = HORIZON_DAYS,
+    throttle_days: int = THROTTLE_DAYS,
+) -> DataFrame:
+    """Which undelivered messages of earlier runs are still worth sending, and which addresses keep failing."""
+    store = open_store(spark, target, open_tables(spark, source))
+    return deliveries.plan_retries(store, deliveries.Mail.exported(store), as_of, horizon_days, throttle_days)
 
 
 def reminder_response_times(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:

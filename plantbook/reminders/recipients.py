@@ -1,7 +1,7 @@
 """Who is reminded of a task, and who has been too recently."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from plantbook.functions.dates import within_lookback
 from plantbook.functions.text import address_key, clean_addresses, split_addresses, strip
 from plantbook.operators.relational import named, skew_join, summarize
+from plantbook.reminders.log import logged_since
+from plantbook.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,16 @@ def listed_addresses(rows: DataFrame, list_column: str) -> DataFrame:
     return listed.withColumn("position", F.expr("position + 1"))
 
 
-def with_recent_count(pairs: DataFrame, log: DataFrame, as_of: datetime, throttle_days: int) -> DataFrame:
+def with_recent_count(pairs: DataFrame, tables: Tables, as_of: datetime, throttle_days: int) -> DataFrame:
     """Add to each `task_id` and `recipient_email` how often it was logged within the throttle, for any reason."""
     mailbox = address_key("recipient_email")
+    log = logged_since(tables, as_of.date() - timedelta(throttle_days))
     recent = log.where(within_lookback("sent_at", as_of, throttle_days))
     counts = summarize(recent, ["task_id", *named(mailbox=mailbox)], logged="count(*)")
     counted = pairs.withColumn("mailbox", mailbox).join(counts, ["task_id", "mailbox"], "left")
     return counted.selectExpr(*pairs.columns, "coalesce(logged, 0) AS recent_count")
 
 
-def unthrottled(pairs: DataFrame, log: DataFrame, as_of: datetime, throttle_days: int) -> DataFrame:
+def unthrottled(pairs: DataFrame, tables: Tables, as_of: datetime, throttle_days: int) -> DataFrame:
     """The pairs of task and address that may be reminded again."""
-    return with_recent_count(pairs, log, as_of, throttle_days).where("recent_count = 0").drop("recent_count")
+    return with_recent_count(pairs, tables, as_of, throttle_days).where("recent_count = 0").drop("recent_count")

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from plantbook.functions.recurrence import RULE_KINDS
-from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
+from plantbook.sources.schemas import EVENTS, MAIL_MESSAGES, MAIL_OUTCOMES, MAIL_TASKS, NOTIFICATION_LOG, RULES, TASKS
 
 _EDGE_DAYS = (
     "1899-12-30 2014-12-31 2015-01-01 2024-02-29 2024-11-30 2024-12-01 2025-09-01 2025-09-02 2025-11-30 "
@@ -32,7 +32,8 @@ _TITLES = ["Ingrassare", "ingrassare ", "INGRASSARÉ", "<b> & 'x' \"y\"", "Zeta"
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    return maker.staging() | maker.maintenance()
+    tables = maker.staging() | maker.maintenance()
+    return tables | maker.mail(len(tables[TASKS]))
 
 
 class _Maker(random.Random):
@@ -215,3 +216,22 @@ class _Maker(random.Random):
                 for _ in range(600)
             ],
         }
+
+    def mail(self, task_count):
+        messages, tasks = list(range(1, 91)), list(range(1, task_count + 3))
+        addresses = ["capo@example.com", "CAPO@example.com  ", "rossi@example.com", "via@example.invalid"]
+        return {
+            MAIL_MESSAGES: [
+                {"message_id": key, "recipient_email": self.hot(addresses), "queued_at": self.moment(), "subject": "S"}
+                for key in messages[:-3]
+            ],
+            MAIL_TASKS: [{"message_id": self.hot(messages), "task_id": self.hot(tasks)} for _ in range(400)],
+            MAIL_OUTCOMES: [
+                {
+                    "message_id": self.hot(messages),
+                    "reported_at": self.moment(),
+                    "delivered": self.choice([True, False, False, False, False, None]),
+                }
+                for _ in range(200)
+            ],
+        }

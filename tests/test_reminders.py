@@ -5,15 +5,16 @@ from datetime import timedelta
 
 import pytest
 
-from plantbook.plans import reminder_run
+from plantbook.plans import daily, reminder_run
 from plantbook.plans.reminder_run import Counters, ReminderSettings, listed_tasks, run_reminders
-from plantbook.reminders import digests
-from plantbook.reminders.outbox import DEFAULT_BODIES, OUTBOX, Sender, envelopes, hold_all, queue
+from plantbook.reminders import deliveries, digests
+from plantbook.reminders.log import logged_since
+from plantbook.reminders.outbox import DEFAULT_BODIES, OUTBOX, OUTBOX_PAGES, Sender, envelopes, hold_all, queue
 from plantbook.reminders.recipients import DistributionList
-from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, RULES, TASKS
+from plantbook.sources.schemas import EVENTS, MAIL_MESSAGES, MAIL_OUTCOMES, MAIL_TASKS, NOTIFICATION_LOG, RULES, TASKS
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import small_table
-from tests.support import NOW, files_under, make_tables, records, rule, values
+from tests.support import NOW, files_under, make_tables, partition_filters, records, rule, values
 
 OWNERS = ReminderSettings(NOW)
 LISTED = ReminderSettings(NOW, distribution=DistributionList("Ada@example.com, ada@example.com", "cc@example.com"))
@@ -32,6 +33,20 @@ def store(spark, tmp_path):
     return TableStore(spark, tmp_path, make_tables(spark, **tables))
 
 
+def reopened(store):
+    return TableStore(store.spark, store.root, store.base)
+
+
+def with_pages(store):
+    return store[OUTBOX].join(store[OUTBOX_PAGES], "message_id")
+
+
+def stop_at(step, store, settings, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(reminder_run, step, None)
+        run_reminders(store, settings)
+
+
 def test_an_empty_digest_has_a_placeholder_and_a_null_cell_a_dash(spark):
     columns = "tasks array<struct<task_id:bigint,title:string,next_due_at:timestamp_ntz,area:string>>"
     rows = small_table(spark, [{"tasks": []}, {"tasks": [{"task_id": 1, "next_due_at": NOW, "area": ""}]}], columns)
@@ -65,7 +80,8 @@ def test_lists_are_cleaned_one_by_one_and_a_message_to_nobody_is_not_queued(spar
     assert values(addressed, "status", "recipient_count") == [("queued", 3), ("rejected", 0)]
 
     with TableStore(spark, tmp_path).publish() as publication:
-        (queued,) = records(queue(publication, addressed))
+        queue(publication, addressed)
+    (queued,) = records(with_pages(TableStore(spark, tmp_path)))
     assert (queued["from_header"], queued["reply_to"]) == ("Officina <mail@example.com>", "capo@example.com")
     assert (queued["to_header"], queued["cc_header"]) == ("A@example.com, b@example.com", None)
     assert DEFAULT_BODIES.items() <= queued.items()
@@ -73,12 +89,12 @@ def test_lists_are_cleaned_one_by_one_and_a_message_to_nobody_is_not_queued(spar
 
 def test_owners_are_reminded_once_and_a_dead_address_stops_nobody_else(store):
     assert run_reminders(store, OWNERS).counters == Counters(5, 2, 1, 1)
-    assert run_reminders(TableStore(store.spark, store.root, store.base), OWNERS).counters == Counters(5, 1, 0, 1)
+    assert run_reminders(reopened(store), OWNERS).counters == Counters(5, 1, 0, 1)
 
-    store = TableStore(store.spark, store.root, store.base)
-    messages = values(store[OUTBOX], "to_header", "task_ids")
+    store = reopened(store)
+    messages = values(with_pages(store), "to_header", "task_ids")
     assert messages == [("ada@example.com", [2, 1]), ("gone@example.INVALID", [4])]
-    assert store[OUTBOX].where("contains(html_body, '<td>A&lt;</td>')").count() == 1
+    assert store[OUTBOX_PAGES].where("contains(html_body, '<td>A&lt;</td>')").count() == 1
     assert values(store[NOTIFICATION_LOG], "task_id", "reason") == [(1, "due_time"), (2, "due_time"), (3, None)]
     assert len(set(values(store[NOTIFICATION_LOG], "id"))) == 3
     assert store[EVENTS].isEmpty()
@@ -87,18 +103,93 @@ def test_owners_are_reminded_once_and_a_dead_address_stops_nobody_else(store):
     assert values(a_second_later.logged, "task_id") == [3]
 
 
-@pytest.mark.parametrize("step", ["_deliver", "_log_deliveries"])
-def test_a_run_that_stopped_is_completed_without_repeats(store, monkeypatch, step):
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(reminder_run, step, None)
-        run_reminders(store, OWNERS)
-
-    restarted = TableStore(store.spark, store.root, store.base)
-    assert values(run_reminders(restarted, OWNERS).logged, "task_id") == [1, 2]
-    assert restarted[OUTBOX].count() == 2
+@pytest.mark.parametrize("step", ["_queue_messages", "_deliver", "_log_deliveries"])
+@pytest.mark.parametrize(
+    ("settings", "delay", "counters", "logged"),
+    [
+        (OWNERS, 0, Counters(5, 2, 1, 1), [1, 2]),
+        (OWNERS, 60, Counters(5, 2, 1, 1), [1, 2]),
+        (LISTED, 60, Counters(5, 1, 1, 0), [1, 2, 4, 5]),
+    ],
+    ids=["owners", "owners later", "list later"],
+)
+def test_a_run_that_stopped_is_completed_without_repeats(store, monkeypatch, step, settings, delay, counters, logged):
+    stop_at(step, store, replace(settings, as_of=NOW - timedelta(seconds=delay)), monkeypatch)
+    restarted = reopened(store)
+    run = run_reminders(restarted, settings)
+    assert (run.counters, values(run.logged, "task_id")) == (counters, logged)
+    assert restarted[OUTBOX].count() == counters.distinct_recipients
+    assert restarted[NOTIFICATION_LOG].count() == 1 + len(logged)
     assert restarted[reminder_run.DELIVERIES].where("delivered").count() == 1
 
 
+def test_the_next_day_s_run_finishes_and_counts_one_that_stopped(store, monkeypatch):
+    stop_at("_log_deliveries", store, OWNERS, monkeypatch)
+    run = run_reminders(store, replace(OWNERS, as_of=NOW + timedelta(days=1)))
+    assert run.counters == Counters(5, 3, 2, 1)
+    assert values(logged_since(store, NOW.date()), "task_id", "day(sent_at)") == [(1, 1), (2, 1), (3, 2)]
+    assert "sent_week" in partition_filters(logged_since(store, NOW.date()))
+
+
+def test_a_daily_run_restarted_after_its_rebuild_failed_does_not_mail_the_list_again(store, monkeypatch):
+    monkeypatch.setattr(daily, "rebuild", None)
+    for delay in (0, 60):
+        run = daily.run_daily(reopened(store), replace(LISTED, as_of=NOW + timedelta(seconds=delay)))
+        assert run.failed_jobs == ("warehouse",)
+    assert reopened(store)[OUTBOX].count() == 1
+
+
+def test_with_a_table_of_outcomes_only_confirmed_messages_are_logged_and_failed_ones_are_retried(spark, store):
+    def outcomes(**delivered_by_name):
+        messages = records(store.batch_rows(OWNERS.run_id, OUTBOX)) if delivered_by_name else []
+        verdicts = [(own["message_id"], delivered_by_name[own["to_header"].partition("@")[0]]) for own in messages]
+        rows = [{"message_id": key, "reported_at": NOW, "delivered": delivered} for key, delivered in verdicts]
+        return small_table(spark, rows, "message_id string, reported_at timestamp_ntz, delivered boolean")
+
+    assert run_reminders(store, OWNERS, outcomes=outcomes()).counters == Counters(5, 2, 0, 2)
+    tomorrow = replace(OWNERS, as_of=NOW + timedelta(days=1))
+    run_reminders(store, tomorrow, outcomes=outcomes(ada=False, gone=True))
+    assert values(logged_since(store, NOW.date()), "task_id", "sent_at") == [(4, NOW)]
+    assert values(listed_tasks(store, tomorrow), "task_id") == [1, 2, 3]
+
+
+def mail(spark, messages, outcomes):
+    """Messages to Ada as {id: tasks}, an hour apart and long ago, and outcomes as (id, delivered)."""
+    sent = {key: NOW - timedelta(days=30, hours=-key) for key in [*messages, 99]}
+    to_ada = {"recipient_email": "Ada@example.com "}
+    tables = {
+        MAIL_MESSAGES: [{"message_id": key, "queued_at": sent[key], **to_ada} for key in messages],
+        MAIL_TASKS: [{"message_id": key, "task_id": task} for key, tasks in messages.items() for task in tasks],
+        MAIL_OUTCOMES: [{"message_id": key, "reported_at": sent[key], "delivered": went} for key, went in outcomes],
+    }
+    return deliveries.Mail.exported(make_tables(spark, **tables))
+
+
+def test_outcomes_are_logged_once_late_ones_by_the_next_run_and_strays_are_set_aside(spark, store):
+    messages = {1: [1, 1, 77], 2: [1], 3: [1, 2], 4: [5]}
+    reports = [(1, False), (1, True), (2, True), (4, False), (99, True)]
+    first = deliveries.log_delivered(store, mail(spark, messages, reports))
+    assert first.counts == {"delivered": 2, "failed": 1, "pending": 1}
+    assert values(first.rows, "message_id", "task_id") == [(1, 1), (2, 1)]
+
+    second = deliveries.log_delivered(store, mail(spark, messages, [*reports, (3, True)]))
+    assert values(second.rows, "message_id", "task_id") == [(3, 2)]
+    assert len(set(values(store[NOTIFICATION_LOG], "id"))) == 4
+    assert values(store[deliveries.UNMATCHED_OUTCOMES], "message_id") == ["99"]
+
+
+def test_only_the_latest_message_of_an_open_task_is_retried_until_the_address_keeps_failing(spark, store):
+    messages, failures = {1: [1, 2, 3, 4], 2: [1, 3], 3: [2], 4: []}, [(1, False), (2, False)]
+    verdicts = deliveries.plan_retries(store, mail(spark, messages, failures), NOW, 7, 7)
+    assert values(verdicts, "message_id", "verdict") == [(1, "obsolete"), (2, "retry"), (3, "wait"), (4, "obsolete")]
+    assert values(store[deliveries.RETRIES], "message_id", "task_id") == [(2, 1)]
+
+    verdicts = deliveries.plan_retries(store, mail(spark, messages, [*failures, (4, False)]), NOW, 7, 7)
+    assert values(verdicts.where("message_id = 2"), "verdict") == ["fix_address"]
+    assert values(store[deliveries.FAILING_ADDRESSES]) == [("ada@example.com", 3)]
+    assert store[deliveries.RETRIES].isEmpty() and store[NOTIFICATION_LOG].count() == 1
+
+
 def test_a_list_gets_every_due_task_but_only_unthrottled_to_addresses_are_logged(store):
     failed = run_reminders(store, LISTED, transport=hold_all)
     assert failed.counters == Counters(5, 1, 0, 1) and failed.logged.isEmpty()
@@ -107,19 +198,21 @@ def test_a_list_gets_every_due_task_but_only_unthrottled_to_addresses_are_logged
     assert retried.counters == Counters(5, 1, 1, 0)
     assert values(retried.logged, "task_id", "recipient_email") == [(task, "Ada@example.com") for task in (1, 2, 4, 5)]
     assert run_reminders(store, LISTED).logged.isEmpty()
-    assert values(store[OUTBOX], "envelope", "task_ids") == [(["Ada@example.com", "cc@example.com"], [2, 1, 4, 5, 3])]
+    messages = values(with_pages(store), "envelope", "task_ids")
+    assert messages == [(["Ada@example.com", "cc@example.com"], [2, 1, 4, 5, 3])]
 
 
-def test_a_long_message_is_stored_in_pages_that_join_into_one_body(store):
+def test_a_long_message_is_one_row_with_pages_that_join_into_one_body(store):
     paged = replace(LISTED, page_size=2)
     assert run_reminders(store, paged).counters == Counters(5, 1, 1, 0)
-    pages = values(store[OUTBOX], "page", "page_count", "message_id", "html_body")
+    assert store[OUTBOX].count() == 1
+    pages = values(with_pages(store), "page", "page_count", "message_id", "html_body")
     assert [page[:2] for page in pages] == [(1, 3), (2, 3), (3, 3)]
     assert len({page[2] for page in pages}) == 1
     assert values(listed_tasks(store, paged), "position", "task_id") == list(enumerate([2, 1, 4, 5, 3], start=1))
 
     run_reminders(store, LISTED)
-    assert values(store.batch_rows(LISTED.run_id, OUTBOX), "html_body") == ["".join(page[3] for page in pages)]
+    assert values(store.batch_rows(LISTED.run_id, OUTBOX_PAGES), "html_body") == ["".join(page[3] for page in pages)]
 
 
 def test_dry_runs_write_nothing(store):
