@@ -1,19 +1,24 @@
 """Delimited text exports of the source tables.
 
-Files have a header line. Values are quoted as in RFC 4180, so they may hold delimiters, quotes and line breaks;
-null is an empty field and the empty string is `""`. Numbers use a decimal point. Because a record can span
-lines, each file is read by one task: export a large table as many files.
+Files have a header line, and records end in LF or CRLF. Values are quoted as in RFC 4180, so they may hold
+delimiters, quotes and line breaks; null is an empty field and the empty string is `""`. Numbers use a decimal point.
+Because a record can span lines, each file is read by one task: export a large table as many files.
 """
 
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantbook.operators.concurrency import side_by_side
+from plantbook.operators.relational import union_all
+from plantbook.sources.files import first_bytes, literal_path
 from plantbook.sources.schemas import SCHEMAS
+from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import TableStore
+from plantbook.sources.tables import small_table
+
+_LONGEST_HEADER = 4_096
 
 
 @dataclass(frozen=True)
@@ -44,26 +49,42 @@ def write_export(rows: DataFrame, folder: str, text_format: TextFormat = TextFor
     rows.write.options(**text_format.options()).csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str, table: str, text_format: TextFormat = TextFormat()) -> DataFrame:
-    """An export with the table's declared types, plus `raw_text`: null, or the record if it did not parse."""
+def read_export(
+    spark: SparkSession, files: str | list[str], table: str, text_format: TextFormat, line_end: str
+) -> DataFrame:
+    """An export with the table's declared types, its `file`, and `raw_text`: null, or a record that did not parse."""
     # Spark reads `""` as null too, unless null has a marker of its own. This one cannot occur in any file.
     options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "raw_text"}
-    reader = spark.read.schema(f"{SCHEMAS[table].ddl}, raw_text string")
-    return reader.options(**text_format.options(), **options, enforceSchema=False).csv(folder)
+    options |= text_format.options() | {"lineSep": line_end, "enforceSchema": False}
+    records = spark.read.schema(f"{SCHEMAS[table].ddl}, raw_text string").options(**options).csv(files)
+    return records.selectExpr("*", "_metadata.file_path AS file")
 
 
 def load_export(store: TableStore, folder: str, table: str, text_format: TextFormat = TextFormat()) -> DataFrame:
-    """Append an export to the staging table of that name, once per folder, and return the rows it added.
+    """Append an export's new files to the staging table of that name, and return the rows that this call added.
 
+    Each file is loaded once, so files may be added to a folder; one that has changed its size since is refused.
     Records that do not parse go whole to `unparsed_<table>`, with their text and their file.
     """
-    batch = f"{table} from {folder.rstrip('/')}"
-    if not store.has_batch(batch):
-        records = read_export(store.spark, folder, table, text_format)
-        outputs = {
-            table: records.where("raw_text IS NULL").drop("raw_text"),
-            f"unparsed_{table}": records.selectExpr("*", "_metadata.file_path AS file").where("raw_text IS NOT NULL"),
-        }
-        with store.publish(batch) as publication:
-            side_by_side(store.spark, {name: partial(publication.append, name, rows) for name, rows in outputs.items()})
-    return store.batch_rows(batch, table)
+    spark, ledger = store.spark, f"loaded_files_of_{table}"
+    listed = spark.read.format("binaryFile").load(folder).select("path", "length")
+    known = store.get(ledger, listed.limit(0)).withColumnRenamed("length", "loaded_length")
+    new = listed.join(known, "path", "left").where("NOT length <=> loaded_length").collect()
+    if changed := [file.path for file in new if file.loaded_length is not None]:
+        raise ValueError(f"loaded before with other contents: {changed}")
+    if not new:
+        return small_table(spark, [], SCHEMAS[table].ddl)
+
+    # Spark's own detection of line ends would also change those within quoted values, so the header's is used.
+    by_line_end = defaultdict(list)
+    for file in new:
+        is_crlf = first_bytes(spark, file.path, _LONGEST_HEADER).partition(b"\n")[0].endswith(b"\r")
+        by_line_end["\r\n" if is_crlf else "\n"].append(literal_path(file.path))
+
+    # The text is parsed once. Both tables are then copies of Parquet, and the quarantine skips clean row groups.
+    parsed = (read_export(spark, files, table, text_format, line_end) for line_end, files in by_line_end.items())
+    records = scratch_table(union_all(parsed), "parsed")
+    with store.publish() as publication:
+        publication.append(ledger, small_table(spark, [file.asDict() for file in new], listed.schema))
+        publication.append(f"unparsed_{table}", records.where("raw_text IS NOT NULL"))
+        return publication.append(table, records.where("raw_text IS NULL").drop("raw_text", "file"))

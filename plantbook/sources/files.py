@@ -1,10 +1,28 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of a file, after the decompression that its name calls for."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    path = hadoop.fs.Path(file)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        return bytes((stream if codec is None else codec.createInputStream(stream)).readNBytes(count))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder's entries and its write-once files, through the session's Hadoop configuration."""
 

@@ -1,5 +1,8 @@
 """The store, the scratch folder, text exports and the database extract."""
 
+import csv
+import gzip
+import io
 import random
 from datetime import date
 from pathlib import Path
@@ -10,13 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plantbook.sources.database import Database, extract, read_table
+from plantbook.sources.database import Database, IncompleteExtract, extract, read_table
 from plantbook.sources.delimited import TextFormat, load_export, write_export
-from plantbook.sources.schemas import EVENTS
+from plantbook.sources.schemas import EVENTS, SCHEMAS
 from plantbook.sources.scratch import materialize, scratch_folder, shared_folder
 from plantbook.sources.store import ConcurrentPublication, TableStore
 from plantbook.sources.tables import SourceTables
-from tests.support import files_under, make_table, run_sql, values
+from tests.support import files_under, make_table, run_sql, values, write_folder
 
 
 def test_tables_appear_together_or_not_at_all(spark, tmp_path):
@@ -92,18 +95,32 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize("delimiter", [";", "\t"])
-def test_any_text_survives_an_export_and_a_load(spark, tmp_path, delimiter):
+@pytest.fixture(scope="module")
+def notes():
     # Deliberately hostile text, made up for the test.
     dice = random.Random(11)
     pieces = ['"', ";", "\t", "\n", "\r", "\r\n", " ", "\\", "\\N", "#", "è", "日", "null", "\0"]
-    notes = [None, "", *pieces, *("".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(400)), "x" * 30_000]
+    return [None, "", *pieces, *("".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(400)), "x" * 30_000]
+
+
+@pytest.mark.parametrize("delimiter", [";", "\t"])
+def test_any_text_survives_an_export_and_a_load(spark, tmp_path, notes, delimiter):
     events = make_table(spark, EVENTS, [{"done_at": "2024-03-31 02:30:00.250000", "notes": note} for note in notes])
     write_export(events, str(tmp_path / "export"), TextFormat(delimiter))
     loaded = load_export(TableStore(spark, tmp_path / "store"), str(tmp_path / "export"), EVENTS, TextFormat(delimiter))
     assert values(loaded) == values(events)
 
 
+@pytest.mark.parametrize(("name", "pack"), [("events.csv", bytes), ("events.csv.gz", gzip.compress)])
+def test_line_breaks_within_values_survive_in_a_file_with_crlf(spark, tmp_path, notes, name, pack):
+    text = io.StringIO(newline="")
+    rows = [SCHEMAS[EVENTS].types, *([place, None, None, None, note] for place, note in enumerate(notes))]
+    csv.writer(text, delimiter=";", quoting=csv.QUOTE_STRINGS, lineterminator="\r\n").writerows(rows)
+    (tmp_path / name).write_bytes(pack(text.getvalue().encode()))
+    loaded = load_export(TableStore(spark, tmp_path / "store"), str(tmp_path / name), EVENTS)
+    assert values(loaded, "id", "notes") == list(enumerate(notes))
+
+
 def test_records_that_do_not_parse_are_quarantined_and_a_second_load_adds_nothing(spark, tmp_path):
     # Corrupted records, made up for the test: an impossible date, and too few and too many fields.
     broken = ["A;L2;;00/00/0000;;", "A;L3", "A;L4;;;;;extra"]
@@ -120,13 +137,35 @@ def test_records_that_do_not_parse_are_quarantined_and_a_second_load_adds_nothin
     assert {Path(file).name for file in values(store["unparsed_lotti"], "file")} == {"lots.csv"}
 
 
+def test_a_file_added_to_a_loaded_folder_is_loaded_once_and_a_changed_one_is_refused(spark, tmp_path):
+    def load():
+        return values(load_export(TableStore(spark, tmp_path / "store"), str(export), "maggrp"), "codice", "livello")
+
+    export = tmp_path / "export"
+    export.mkdir()
+    (export / "first.csv").write_bytes(b"codice;descrizion;livello\nG1;Viti;1\n")
+    assert load() == [("G1", 1)]
+    (export / "second [1].csv").write_bytes(b"codice;descrizion;livello\r\nG2;Dadi;2\r\nG3;;\r\n")
+    assert load() == [("G2", 2), ("G3", None)]
+    assert load() == []
+    assert TableStore(spark, tmp_path / "store")["maggrp"].count() == 3
+
+    (export / "first.csv").write_bytes(b"codice;descrizion;livello\nG1;Viti;1\nG4;;\n")
+    with pytest.raises(ValueError, match="first.csv"):
+        load()
+
+
 @pytest.fixture
 def database_over_files(awkward_folder, monkeypatch):
-    """Answers the extract's SQL from the awkward files instead of over JDBC, and notes the size of every range."""
+    return answer_from(awkward_folder, monkeypatch)
+
+
+def answer_from(folder, monkeypatch):
+    """Answer the extract's SQL from a folder's files instead of over JDBC, and note the size of every range."""
     ranges = {}
 
     def read(database, spark, relation, predicates=("true",), **numeric_ranges):
-        parts = [run_sql(f"SELECT * FROM {relation} WHERE {predicate}", awkward_folder) for predicate in predicates]
+        parts = [run_sql(f"SELECT * FROM {relation} WHERE {predicate}", folder) for predicate in predicates]
         ranges[relation] = numeric_ranges or [len(part) for part in parts]
         return spark.createDataFrame(pyarrow.concat_tables(parts), from_arrow_schema(parts[0].schema, True))
 
@@ -143,11 +182,30 @@ def test_an_extract_reads_every_row_once_in_several_ranges(spark, awkward_folder
     source, copy = SourceTables(spark, awkward_folder), SourceTables(spark, tmp_path / "copy")
     for name in names:
         assert values(copy[name]) == values(source[name])
-    assert values(report) == sorted((name, source[name].count(), source[name].count()) for name in names)
+    for name, *counts in values(report):
+        rows = values(source[name])
+        cells = [cell for row in rows for cell in row if cell is not None]
+        text_bytes = sum(len(cell.encode()) for cell in cells if isinstance(cell, str))
+        assert counts == [len(rows), len(rows), len(set(rows)), len(cells), text_bytes]
+    assert values(report, "table_name") == sorted(names)
     assert sum(size > 0 for size in database_over_files["docrig"]) > 4
     assert database_over_files["magmov"]["numPartitions"] == database.connections_per_table
 
 
+@pytest.mark.parametrize("spelling", ["{:010d}", "2025/O'K\\ {}"])
+def test_padded_and_punctuated_keys_spread_evenly_over_the_connections(spark, tmp_path, monkeypatch, spelling):
+    folder = write_folder(tmp_path, {"doctes": [{"numerodoc": spelling.format(number)} for number in range(4_000)]})
+    ranges = answer_from(folder, monkeypatch)
+    assert read_table(spark, Database("jdbc:example"), "doctes").count() == 4_000
+    assert ranges["doctes"] == [500] * 8 + [0]
+
+
+def test_an_extract_that_misses_rows_is_raised(spark, database_over_files, tmp_path, monkeypatch):
+    monkeypatch.setattr("plantbook.sources.database._text_ranges", lambda *_: ["codice < 'D'"])
+    with pytest.raises(IncompleteExtract, match="anagrafe"):
+        extract(spark, Database("jdbc:example"), str(tmp_path / "copy"), ["anagrafe"])
+
+
 def test_one_connection_reads_the_table_whole(spark, database_over_files):
     read_table(spark, Database("jdbc:example", connections_per_table=1), "doctes")
     assert list(map(len, database_over_files.values())) == [1]
@@ -158,3 +216,4 @@ def test_connection_properties_stay_out_of_logs_and_names_are_quoted_per_databas
     database = Database("jdbc:mysql://db.example.com/erp", {"password": "not-a-secret"})
     assert "not-a-secret" not in repr(database)
     assert database.column("magmov", "id") == "`id`"
+    assert database.literal("a\\'") == "'a\\\\'''"
