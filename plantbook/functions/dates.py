@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # First and last day of the warehouse calendar. Dates outside it are placeholders or typing slips.
@@ -24,6 +24,13 @@ def dated(column: str, first_day: date = CALENDAR_START, last_day: date = CALEND
     return F.expr(f"{column} BETWEEN {sql_literal(first_day)} AND {sql_literal(last_day)}")
 
 
+def rows_dated(rows: DataFrame, column: str, first_day: date, last_day: date) -> DataFrame:
+    """The rows that are `dated` in the range. Of a stored fact, whose folders go by `period`, only those months."""
+    if "period" in rows.columns:
+        rows = rows.where(f"period BETWEEN {first_day:%Y%m} AND {last_day:%Y%m}")
+    return rows.where(dated(column, first_day, last_day))
+
+
 def calendar_date(column: str) -> Column:
     """The date, or null outside the calendar."""
     return F.when(dated(column), F.col(column))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantbook.functions.amounts import SIGNED_QUANTITY
-from plantbook.functions.dates import dated, sql_literal, year_month
+from plantbook.functions.dates import CALENDAR_START, dated, rows_dated, sql_literal, year_month
 from plantbook.operators.relational import lookup, named, skew_join, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse.dimensions import ARTICLE, REASON, WAREHOUSE, spellings
@@ -18,7 +18,7 @@ POSITION = [ARTICLE.key, WAREHOUSE.key]
 
 def booked_movements(magmov: DataFrame, closing_day: date) -> DataFrame:
     """The article movements from the start of the calendar through `closing_day`, with their `signed` quantity."""
-    booked = magmov.where(dated("datamov", last_day=closing_day)).where("codicearti IS NOT NULL")
+    booked = rows_dated(magmov, "datamov", CALENDAR_START, closing_day).where("codicearti IS NOT NULL")
     return movements(booked).withColumn("signed", F.expr(SIGNED_QUANTITY))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
+from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.numbering import number_rows
 from plantbook.operators.relational import lookup, skew_join
 from plantbook.sources.schemas import TRANSACTIONS
@@ -43,15 +44,19 @@ class Fact:
         """The fact's columns after `fact_id`, in order."""
         return [*self.identity, *self.dates, *(dimension.key for dimension in self.codes), *self.copied]
 
-    def build(self, staging: Tables, dimensions: Tables) -> DataFrame:
-        """The fact's rows and its `REJECTED` ones, laid out for writing: even tasks of one month, sorted by date.
+    def rows(self, staging: Tables, dimensions: Tables) -> DataFrame:
+        """The fact's rows and its `REJECTED` ones, with their `PERIOD` but no id yet."""
+        main_date = next(iter(self.dates))
+        return self.resolve(staging, dimensions).select(*self.columns, period(main_date).alias(PERIOD), REJECTED)
+
+    def laid_out(self, rows: DataFrame, first_id: int = 1) -> DataFrame:
+        """Such rows ready for writing: in even tasks of one month, sorted by date, with ids from `first_id`.
 
-        `fact_id` is unique within one write, which costs nothing. `number_movements` is the gapless alternative.
+        `fact_id` is only unique, which costs nothing. `number_movements` is the gapless alternative.
         """
-        main_date = next(iter(self.dates))
-        rows = self.resolve(staging, dimensions).select(*self.columns, period(main_date).alias(PERIOD), REJECTED)
-        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(REJECTED, PERIOD, main_date, *self.columns)
-        return ordered.selectExpr("monotonically_increasing_id() + 1 AS fact_id", "*")
+        order = [REJECTED, PERIOD, next(iter(self.dates)), *self.columns]
+        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(*order)
+        return ordered.selectExpr(f"monotonically_increasing_id() + {first_id} AS fact_id", "*")
 
 
 def period(date_key_column: str) -> Column:
@@ -59,7 +64,7 @@ def period(date_key_column: str) -> Column:
     return F.expr(f"int({date_key_column} div 100)")
 
 
-def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: DataFrame) -> DataFrame:
+def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: HotKeys) -> DataFrame:
     """Turn key columns that hold folded codes into surrogate keys, null for unknown codes. No row is lost."""
     for dimension in wanted:
         stored = dimensions[dimension.name].withColumnRenamed(dimension.key, "_surrogate")
@@ -80,16 +85,18 @@ def movements(magmov: DataFrame) -> DataFrame:
 
 def _resolve_movements(staging: Tables, dimensions: Tables) -> DataFrame:
     scanned = movements(staging["magmov"])
-    resolved = with_surrogate_keys(scanned, dimensions, *_MOVEMENT_CODES, salt_from=scanned)
+    hot = HotKeys(scanned, *(dimension.key for dimension in _MOVEMENT_CODES))
+    resolved = with_surrogate_keys(scanned, dimensions, *_MOVEMENT_CODES, salt_from=hot)
     return resolved.withColumn(REJECTED, F.lit(False))
 
 
 def _resolve_lines(staging: Tables, dimensions: Tables) -> DataFrame:
     headers, lines = documents.headers(staging["doctes"]), documents.all_lines(staging["docrig"])
+    hot_headers, hot_lines = documents.hot_keys(headers, lines)
     # Customer and type are looked up on the headers, which are several times fewer than their lines.
-    resolved = with_surrogate_keys(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=headers)
-    joined = skew_join(lines, resolved.withColumn("has_header", F.lit(True)), "document", "left", salt_from=lines)
-    complete = with_surrogate_keys(joined, dimensions, ARTICLE, WAREHOUSE, salt_from=lines)
+    resolved = with_surrogate_keys(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=hot_headers)
+    joined = skew_join(lines, resolved.withColumn("has_header", F.lit(True)), "document", "left", salt_from=hot_lines)
+    complete = with_surrogate_keys(joined, dimensions, ARTICLE, WAREHOUSE, salt_from=hot_lines)
     return complete.withColumn(REJECTED, F.isnull("has_header"))
 
 

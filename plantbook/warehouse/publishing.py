@@ -44,8 +44,18 @@ def rebuild(staging: Tables, store: TableStore, tables: Collection[str] = TABLES
             builds[CALENDAR] = lambda _: calendar(store.spark)
         written = side_by_side(store.spark, {name: partial(write, name, build) for name, build in builds.items()})
 
-        current = ChainMap(written, store)
-        side_by_side(store.spark, {fact: partial(_write_fact, publication, fact, staging, current) for fact in facts})
+        def build_fact(fact: Fact) -> None:
+            write_fact(publication, fact, fact.laid_out(fact.rows(staging, ChainMap(written, store))))
+
+        side_by_side(store.spark, {fact: partial(build_fact, fact) for fact in facts})
+
+
+def write_fact(publication: Publication, fact: Fact, rows: DataFrame, keep: Collection[int | None] = ()) -> None:
+    """Replace a fact, apart from the months to `keep`, and its quarantine by rows that are `laid_out`."""
+    rejected = publication.replace_sifted(fact.name, rows, REJECTED, [PERIOD], keep)
+    if fact is DOCUMENT_LINES:
+        lines = rejected.selectExpr(*TRANSACTIONS["docrig"].types, "'no_header' AS reason")
+        publication.replace(QUARANTINES[fact.name], lines)
 
 
 def register_warehouse(store: Tables) -> Tables:
@@ -60,7 +70,8 @@ def register_warehouse(store: Tables) -> Tables:
 def report_tables(warehouse: Tables) -> Tables:
     """The published warehouse as a source for the sales and stock reports, which give the same results on it.
 
-    The fact has every line with its header already, so reports run this way skip their largest join.
+    The fact has every line with its header already, so reports run this way skip their largest join. Those
+    that cover a period read only its months.
     """
     masters = {
         master.source: warehouse[master.name].drop(master.key).toDF(*MASTERS[master.source].types)
@@ -68,7 +79,7 @@ def report_tables(warehouse: Tables) -> Tables:
     }
     lines, movements = (
         warehouse[fact.name].selectExpr(
-            *fact.identity, *(f"{day_sql(key)} AS {day}" for key, day in fact.dates.items()), *fact.copied
+            *fact.identity, *(f"{day_sql(key)} AS {day}" for key, day in fact.dates.items()), *fact.copied, PERIOD
         )
         for fact in (DOCUMENT_LINES, STOCK_MOVEMENTS)
     )
@@ -83,10 +94,3 @@ def _scope(tables: Collection[str], stored: Tables) -> tuple[list[Dimension], li
     dimensions = [dimension for dimension in DIMENSIONS if dimension.name in tables or dimension in needed]
     outdated = [fact for fact in FACTS if fact.name in stored and set(fact.codes) & set(dimensions)]
     return dimensions, [fact for fact in FACTS if fact.name in tables or fact in outdated]
-
-
-def _write_fact(publication: Publication, fact: Fact, staging: Tables, dimensions: Tables) -> None:
-    rejected = publication.replace_sifted(fact.name, fact.build(staging, dimensions), REJECTED, partition_by=[PERIOD])
-    if fact is DOCUMENT_LINES:
-        lines = rejected.selectExpr(*TRANSACTIONS["docrig"].types, "'no_header' AS reason")
-        publication.replace(QUARANTINES[fact.name], lines)

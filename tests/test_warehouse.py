@@ -5,17 +5,30 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from plantbook.functions.dates import rows_dated
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
 from plantbook.reports import folder_queries, warehouse_reports
+from plantbook.sales.revenue import invoice_lines
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
 from plantbook.warehouse import incremental, queries, views
 from plantbook.warehouse.catalog import publish_in_catalog
+from plantbook.warehouse.changes import refresh_documents
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, calendar
+from plantbook.warehouse.documents import document_totals
 from plantbook.warehouse.facts import FACTS, PERIOD
 from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse, report_tables
-from tests.support import assert_same_rows, files_under, make_table, make_tables, physical_plan, run_sql, values
+from tests.support import (
+    assert_same_rows,
+    files_under,
+    make_table,
+    make_tables,
+    partition_filters,
+    physical_plan,
+    run_sql,
+    values,
+)
 
 
 def document(kind, number, **columns):
@@ -104,6 +117,47 @@ def test_a_report_on_the_warehouse_equals_the_one_on_staging(spark, awkward_fold
     assert_same_rows(report(spark, awkward_warehouse).toArrow(), expected)
 
 
+def test_a_report_on_twelve_months_reads_only_those_of_the_warehouse(spark, awkward_warehouse):
+    sold = rows_dated(invoice_lines(awkward_warehouse), "datadoc", date(2024, 12, 1), date(2025, 11, 30))
+    assert ">= 202412" in partition_filters(sold) and "<= 202511" in partition_filters(sold)
+
+
+def test_document_totals_are_shuffled_once(strained, sample_folder):
+    totals = document_totals(SourceTables(strained, sample_folder("sf0.001")))
+    assert physical_plan(totals).count("hashpartitioning(") == 2
+
+
+def test_changed_documents_rewrite_only_their_months_and_equal_a_rebuild(spark, tmp_path):
+    def export(lines, articles):
+        days = {"jan": "2025-01-09", "feb": "2025-02-09", "mar": "2025-03-09", "apr": "2025-04-09", "undated": None}
+        doctes = [document("FA", number, datadoc=day) for number, day in days.items()]
+        docrig = [document("FA", number, codicearti=code, quantitare=left) for number, code, left in lines]
+        magart = [{"codice": code} for code in articles]
+        return make_tables(spark, doctes=doctes, docrig=docrig, magart=magart, magmov=[{"codicearti": "GONE"}])
+
+    same = [("jan", "A", 1), ("undated", "A", None), ("mar", "NEW", 3), ("feb", "A", 2)]
+    store = TableStore(spark, tmp_path)
+    rebuild(export([*same, ("feb", "A", 2), ("apr", "GONE", 4)], ["A", "GONE"]), store)
+    newer, old_files = export([*same, ("feb", "A", 5), ("headless", "A", 0)], ["A", "NEW"]), files_under(tmp_path)
+
+    assert values(refresh_documents(newer, store)) == [
+        ("2025-01", 1, 0, 0, 1, 1),
+        ("2025-02", 2, 1, 1, 2, 7),
+        ("2025-03", 1, 0, 0, 1, 3),
+        ("2025-04", 1, 1, 0, 0, None),
+        (None, 1, 0, 0, 1, None),
+    ]
+    assert not [file for file in files_under(tmp_path).keys() - old_files.keys() if "period=202501" in file]
+    fact = values(store["fact_docrig"])
+    assert len({row[0] for row in fact}) == 5 and store["rejected_docrig"].count() == 1
+    assert values(store[ARTICLE.name], "codicearti") == ["A", "GONE", "NEW"]
+
+    assert values(refresh_documents(newer, store), "sum(rows_deleted + rows_inserted)") == [0]
+    assert values(store["fact_docrig"]) == fact
+    publish_in_catalog(store, "updated")
+    assert values(spark.table(f"updated.{views.LINE_DETAIL}")) == values(views.document_line_detail(newer))
+
+
 def test_the_calendar_has_every_day_of_21_years(spark):
     days = values(calendar(spark))
     assert len(days) == 7_670
