@@ -24,3 +24,24 @@ def exact_product(total: str, factor: str) -> Column:
     whole = f"CAST(floor({total}) * {factor} AS decimal(37,14))"
     fraction = f"CAST({total} - floor({total}) AS decimal(9,8)) * {factor}"
     return F.expr(f"{whole} + {fraction}")
+
+
+def value_in_cents(quantity: str, cost: str) -> Column:
+    """A decimal(38,6) quantity times a positive decimal(18,6) cost as a decimal(38,2), halves rounded away from zero.
+
+    The product is put together from whole and fractional parts, so it is exact wherever the result fits. Cutting
+    the smallest part to six places cannot carry it across half a cent.
+    """
+    units, rest = f"floor(abs({quantity}))", f"(abs({quantity}) % 1)"
+    small_parts = f"{units} * ({cost} % 1) + floor({rest} * {cost}, 6)"
+    size = f"CAST({units} * floor({cost}) AS decimal(38,2)) + CAST({small_parts} AS decimal(38,2))"
+    return F.expr(f"if({quantity} < 0, 0 - ({size}), {size})")
+
+
+def below_percent(part: str, total: str, percent: int) -> str:
+    """SQL for whether `part` is less than `percent` of `total`: exact for any two decimal(38,14) values.
+
+    Multiplying those would cost decimal places, so their whole and fractional parts are compared apart.
+    """
+    wholes = f"100 * floor({part}) - {percent} * floor({total})"
+    return f"{wholes} < ceil({percent} * pmod({total}, 1) - 100 * pmod({part}, 1))"

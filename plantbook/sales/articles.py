@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.functions.amounts import in_euro
-from plantbook.functions.dates import dated
+from plantbook.functions.amounts import below_percent, in_euro
+from plantbook.functions.dates import rows_dated
 from plantbook.functions.document_types import INVOICES
 from plantbook.operators.cooccurrence import frequent_pairs
 from plantbook.operators.quantiles import distribution
@@ -28,7 +28,7 @@ _SKETCH_BITS = 12
 
 def abc_classes(staging: Tables, first_day: date, last_day: date) -> DataFrame:
     """Every known article's invoiced amount in the period, the class it earns, and the class kept by hand."""
-    sold = invoice_lines(staging).where(dated("datadoc", first_day, last_day))
+    sold = rows_dated(invoice_lines(staging), "datadoc", first_day, last_day)
     amounts = summarize(sold, [ARTICLE.key], amount="sum(amount_eur)")
     articles = ARTICLE.members(staging).join(amounts, ARTICLE.key, "left").selectExpr(
         "codicearti AS article_code", "coalesce(amount, 0) AS amount_eur", "classeabc AS stored_class"
@@ -40,10 +40,8 @@ def abc_classes(staging: Tables, first_day: date, last_day: date) -> DataFrame:
         ahead=Running("sum", "greatest(amount_eur, 0)", rows="before"),
         total=Running("sum", "greatest(amount_eur, 0)", rows="group"),
     )
-    # Narrowing the sums leaves room to multiply them without losing a decimal place.
-    ahead, total = "CAST(coalesce(ahead, 0) AS decimal(34,14))", "CAST(total AS decimal(34,14))"
     cases = " ".join(
-        f"WHEN amount_eur > 0 AND 100 * {ahead} < {percentage} * {total} THEN '{name}'"
+        f"WHEN amount_eur > 0 AND {below_percent('coalesce(ahead, 0)', 'total', percentage)} THEN '{name}'"
         for name, percentage in ABC_PERCENTAGES.items()
     )
     return ranked.selectExpr("article_code", "amount_eur", f"CASE {cases} ELSE 'C' END AS abc_class", "stored_class")

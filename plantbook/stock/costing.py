@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantbook.functions.amounts import exact_product
+from plantbook.functions.amounts import value_in_cents
 from plantbook.operators.relational import named, summarize
 from plantbook.sources.tables import Tables
 from plantbook.stock.balances import POSITION, booked_movements, in_known_positions
@@ -22,8 +22,7 @@ def valuation(staging: Tables, closing_day: date) -> DataFrame:
     )
     last_cost = F.max("latest").over(Window.partitionBy("article_code")).getField("ultcosto")
     costed = in_known_positions(positions, staging).withColumn("last_cost", last_cost).drop("latest")
-    value = exact_product("balance", "last_cost").cast("decimal(38,2)")
-    return costed.where("balance != 0").withColumn("stock_value", value)
+    return costed.where("balance != 0").withColumn("stock_value", value_in_cents("balance", "last_cost"))
 
 
 def moving_average_cost(staging: Tables, closing_day: date) -> DataFrame:
