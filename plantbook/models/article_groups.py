@@ -1,42 +1,65 @@
-"""Proposing a group for an article from the words of its description."""
+"""Proposing a group for an article from the words of its description, by naive Bayes.
+
+The model is a table with a row per word, and articles are scored by a join with it, so no word is too rare to count.
+"""
 
 from datetime import datetime
+from math import log
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.codes import code_key
 from plantbook.functions.dates import sql_literal
-from plantbook.operators.relational import named
-from plantbook.sources.scratch import materialize
+from plantbook.operators.relational import lookup, named, summarize
+from plantbook.sources.scratch import scratch_table
 from plantbook.sources.tables import Tables
 from plantbook.warehouse.dimensions import ARTICLE_HIERARCHY, classified_articles, from_staging
 
-# The model holds a weight for each group and each of this many most frequent words.
-_VOCABULARY = 65_536
+# Every group is taken to have seen every word this much more often than it has.
+_SMOOTHING = 0.2
+
+# Log-likelihoods are whole numbers of these parts, so that their sums do not depend on the order of adding.
+_PARTS = 1_000_000
 
 
 def suggest_groups(staging: Tables, cutoff: datetime) -> DataFrame:
-    """Fit naive Bayes on the articles with a known group and no change since `cutoff`; suggest for all the others.
+    """Learn from the articles with a known group and no change since `cutoff`, and suggest for all the others.
 
     Returns `article_code`, `actual_group` and `suggested_group`, which is null only with nothing to learn from.
     """
-    # Every description ends in the empty word, so there is a vocabulary even if none holds a letter.
+    # Every description ends in the empty word, so each article has one even if it holds no letter.
     words = F.regexp_extract_all(F.coalesce(code_key("descrizion"), F.lit("")), F.lit(r"\p{L}+|\z"), 0)
     is_settled = f"art_group_code IS NOT NULL AND coalesce(timestamp_src < {sql_literal(cutoff)}, true)"
-    columns = named(
-        article_code="codicearti", actual_group="art_group_code", words=F.array_distinct(words), is_settled=is_settled
+    columns = named(article_code="codicearti", actual_group="art_group_code", is_settled=is_settled)
+    articles = classified_articles(from_staging(staging, *ARTICLE_HIERARCHY))
+    uses = scratch_table(articles.select(*columns, F.explode(F.array_distinct(words)).alias("word")), "words")
+    counts = scratch_table(summarize(uses.where("is_settled"), ["word", "actual_group"], uses="count(*)"), "words")
+
+    gain = f"bigint({_PARTS} * log1p(uses / {_SMOOTHING}D))"
+    model = summarize(counts, ["word"], gains=f"map_from_entries(collect_list(struct(actual_group, {gain})))")
+    asked = uses.where("NOT is_settled")
+    evidence = summarize(
+        lookup(asked, model, "word", salt_from=asked), ["article_code", "actual_group"], known="collect_list(gains)"
+    )
+    return evidence.select("article_code", "actual_group", _likeliest(counts, model.count()).alias("suggested_group"))
+
+
+def _likeliest(counts: DataFrame, vocabulary: int) -> Column:
+    """The best group for an article's `known` words, each a map from the groups that have seen it to their gain."""
+    # One row per group of the code table is collected.
+    totals = summarize(counts, ["actual_group"], articles="sum(uses) FILTER (WHERE word = '')", words="sum(uses)")
+    if not (groups := totals.collect()):
+        return F.lit(None).cast("string")
+    baselines = F.arrays_zip(
+        F.lit([group.actual_group for group in groups]).alias("code"),
+        F.lit([round(_PARTS * log(group.articles)) for group in groups]).alias("prior"),
+        F.lit([round(-_PARTS * log(group.words / _SMOOTHING + vocabulary)) for group in groups]).alias("unseen"),
     )
-    articles = materialize(classified_articles(from_staging(staging, *ARTICLE_HIERARCHY)).select(*columns))
-    settled, others = articles.where("is_settled"), articles.where("NOT is_settled")
-    if settled.isEmpty():
-        return others.selectExpr("article_code", "actual_group", "string(NULL) AS suggested_group")
-
-    groups = StringIndexer(inputCol="actual_group", outputCol="label").fit(settled)
-    stages = [CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY), NaiveBayes(smoothing=0.2)]
-    model = Pipeline(stages=stages).fit(groups.transform(settled))
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_group", labels=groups.labels)
-    return naming.transform(model.transform(others)).select("article_code", "actual_group", "suggested_group")
+
+    def scored(group: Column) -> Column:
+        if_all_unseen = group["prior"] + F.size("known").cast("long") * group["unseen"]
+        total = F.aggregate("known", if_all_unseen, lambda score, gains: score + F.nvl(gains[group["code"]], F.lit(0)))
+        return F.struct(total.alias("score"), group["code"].alias("code"))
+
+    return F.array_max(F.transform(baselines, scored))["code"]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from plantbook.functions.dates import sql_literal
 from plantbook.maintenance.compliance import cycles
-from plantbook.operators.relational import summarize
 from plantbook.operators.running import Running, with_running
 from plantbook.sources.schemas import EVENTS
 from plantbook.sources.scratch import materialize
@@ -37,20 +36,18 @@ def late_risk(tables: Tables, cutoff: datetime, as_of: datetime) -> DataFrame:
         earlier_late=Running("sum", "int(days_late > 0)", rows="before"),
         earlier_delay=Running("sum", "asinh(days_late)", rows="before"),
     )
-    # To one decimal, most cycles look like many others, and the fit iterates over weighted distinct rows.
-    profile = f"array({', '.join(f'floor(10 * {feature}) / 10' for feature in _FEATURES)}) AS profile"
+    profile = f"array({', '.join(_FEATURES)}) AS profile"
     outcome = "days_late > 0 AS was_late"
     described = materialize(history.selectExpr("task_id", "started_at", "done_at", outcome, profile))
-    past = described.where(f"done_at < {sql_literal(cutoff)}")
-    training = materialize(summarize(past, ["profile", "was_late"], weight="double(count(*))"))
+    training = described.where(f"done_at < {sql_literal(cutoff)}")
     scored = described.where(f"started_at >= {sql_literal(cutoff)}")
 
-    seen = dict(training.groupBy("was_late").sum("weight").collect())
+    seen = dict(training.groupBy("was_late").count().collect())
     if len(seen) < 2:
         base_rate = (seen.get(True, 0) + 1) / (sum(seen.values()) + 2)
         return scored.select("task_id", "done_at", "was_late", F.lit(base_rate).alias("risk"))
 
     inputs = {"features": array_to_vector("profile"), "label": F.expr("double(was_late)")}
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(training.withColumns(inputs))
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training.withColumns(inputs))
     risk = vector_to_array("probability")[1].alias("risk")
     return model.transform(scored.withColumns(inputs)).select("task_id", "done_at", "was_late", risk)

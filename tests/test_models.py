@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantbook.models import article_groups, demand, lateness, queries, segments
+from plantbook.operators.relational import conform
 from plantbook.reports import folder_queries
-from plantbook.sources.schemas import EVENTS, RULES, TASKS
+from plantbook.sources.schemas import EVENTS, RULES, SCHEMAS, TASKS
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
 from tests.support import NOW, assert_same_rows, done, make_tables, rule, run_sql, values
@@ -97,6 +98,15 @@ def test_suggestions_ignore_case_and_need_no_description(spark):
     assert values(article_groups.suggest_groups(wordless, NOW), "suggested_group") == ["G1"] * 3
 
 
+def test_no_word_is_too_rare_to_tell_the_group(spark):
+    word = "translate(string(id % 100000), '0123456789', 'abcdefghij')"
+    changed = "if(id < 100000, NULL, TIMESTAMP_NTZ '2030-01-01')"
+    columns = ["id AS codice", f"{word} AS descrizion", "'G' || id % 4 AS gruppo", f"{changed} AS timestamp_row"]
+    staging = make_tables(spark, maggrp=[{"codice": f"G{number}"} for number in range(4)])
+    staging["magart"] = conform(spark.range(200_000).selectExpr(*columns), SCHEMAS["magart"].types)
+    assert values(article_groups.suggest_groups(staging, NOW), "count_if(suggested_group = actual_group)") == [100_000]
+
+
 @pytest.mark.parametrize("query", folder_queries(("models",)).values())
 def test_empty_tables_give_empty_results(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()
