@@ -2,5 +2,6 @@
 
 Rows may be entered months late, so no job sets a watermark or drops anything for lateness. Batch boundaries,
 arrival order and restarts do not affect the final tables. Each job takes `every`, a trigger interval such as
-"1 minute"; without it, the job catches up with what has arrived and stops.
+"1 minute"; without it, the job catches up with what has arrived and stops. Static tables are read once, when a job
+starts, and a batch reads only what lies near its own keys; restart a job to give it newer ones.
 """

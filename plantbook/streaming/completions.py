@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from plantbook.maintenance.schedule import last_completions, planned_tasks, with_due_time
 from plantbook.operators.relational import summarize
 from plantbook.sources.schemas import RULES, TASKS
-from plantbook.sources.scratch import materialize
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
 from plantbook.streaming.feeds import first_arrivals
+from plantbook.streaming.lookups import StaticLookup
 from plantbook.streaming.sinks import RollingTable
 
 DUE_TIMES = RollingTable(
@@ -29,14 +29,16 @@ COMPLETION_WINDOWS = RollingTable(
 def follow_due_times(events: DataFrame, tables: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep `DUE_TIMES` current for the tasks planned in `tables`. An older completion never moves a task back."""
     planned = planned_tasks(tables[TASKS], tables[RULES]).select("task_id", "created_at", "day_steps", "month_steps")
-    planned = materialize(planned)
+    by_task = StaticLookup(planned, "task_id")
 
     def due_from(anchored: DataFrame) -> DataFrame:
         return with_due_time(anchored).select("task_id", "last_done_at", "next_due_at")
 
+    def changes_of(batch: DataFrame) -> DataFrame:
+        return due_from(batch.join(by_task.near(batch), "task_id"))
+
     never_done = due_from(planned.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS last_done_at"))
-    latest = last_completions(events)
-    return DUE_TIMES.follow(latest, store, lambda batch: due_from(batch.join(planned, "task_id")), every, never_done)
+    return DUE_TIMES.follow(last_completions(events), store, changes_of, every, never_done)
 
 
 def follow_completion_windows(
@@ -47,9 +49,10 @@ def follow_completion_windows(
     Periods are made of wall-clock dates, after summing per day, so no time zone applies and no event is copied.
     """
     estimates = tasks.selectExpr("id AS task_id", "department_id", "coalesce(estimated_minutes, 0) AS estimate")
+    by_task = StaticLookup(estimates, "task_id")
 
     def changes_of(batch: DataFrame) -> DataFrame:
-        per_task = summarize(batch, ["task_id", "day"], times="count(*)").join(estimates, "task_id")
+        per_task = summarize(batch, ["task_id", "day"], times="count(*)").join(by_task.near(batch), "task_id")
         per_day = summarize(
             per_task, ["day", "department_id"], completion_count="sum(times)", total_minutes="sum(times * estimate)"
         )

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantbook.functions.amounts import in_euro
-from plantbook.operators.relational import named
+from plantbook.functions.dates import dated, year_month
+from plantbook.operators.relational import lookup
 from plantbook.sources.schemas import TRANSACTIONS
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
+from plantbook.streaming.lookups import StaticLookup
 from plantbook.streaming.sinks import RollingTable, append_to_folder
 from plantbook.warehouse import views
-from plantbook.warehouse.documents import with_document
+from plantbook.warehouse.dimensions import CUSTOMER, spellings
+from plantbook.warehouse.documents import headers, totals_with_headers, with_document
 
 MONTHLY_SALES = RollingTable(
     "live_monthly_sales",
@@ -27,30 +30,32 @@ def follow_monthly_sales(
 ) -> StreamingQuery:
     """Keep `MONTHLY_SALES` current from a stream of lines, whose headers and customers are in `staging`.
 
-    Each batch adds its own monthly view to the table. The job holds no state, so any month can change at any time.
+    Headers are joined to their customers once, at the start. Each batch then reads those near its own documents and
+    adds its totals to the table. The job holds no state, so any month can change at any time.
     """
+    dated_headers = headers(staging["doctes"].where(dated("datadoc")))
+    described = lookup(dated_headers, spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key, dated_headers)
+    month = year_month("datadoc").alias("doc_year_month")
+    known = StaticLookup(described.select("document", month, "customer_code", "eurocambio"), "document")
 
     def sales_of(batch: DataFrame) -> DataFrame:
-        tables = {"docrig": batch, "doctes": staging["doctes"], "anagrafe": staging["anagrafe"]}
-        return views.sales_by_month_customer(tables).select(*MONTHLY_SALES.key, *MONTHLY_SALES.merge)
+        return MONTHLY_SALES.current(totals_with_headers(batch, known.near(batch)))
 
-    measured = docrig.select(*TRANSACTIONS["doctes"].key, "quantita", "prezzotot")
+    measured = with_document(docrig).select("document", "quantita", "prezzotot")
     return MONTHLY_SALES.follow(measured, store, sales_of, every)
 
 
-def match_documents(
-    docrig: DataFrame, doctes: DataFrame, folder: str, every: str | None = None, salts: int = 4
-) -> StreamingQuery:
+def match_documents(docrig: DataFrame, doctes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each pair of a streamed line and a streamed header to `folder`, whichever comes first.
 
-    Both sides stay in the state store, since a partner may come at any time. A document's lines are spread over
-    `salts` parts of it, and its header is copied to each. `salts` cannot change once the job has run.
+    Both sides stay in the state store, since a partner may come at any time. Lines are kept there by document and by
+    the task and batch they arrived in, and a header is copied only to those of its document. An ordinary document
+    thus has one place, and a huge one as many as it has arrived in.
     """
-    line_key = TRANSACTIONS["docrig"].key
-    salt = F.pmod(F.xxhash64(*docrig.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
-    lines = with_document(docrig).select("document", *named(salt=salt), *line_key, "prezzotot")
-    headers = with_document(doctes).selectExpr(
-        "document", f"explode(sequence(0, {salts - 1})) AS salt", "datadoc", "codicecf", "eurocambio"
-    )
-    pairs = lines.join(headers, ["document", "salt"]).withColumn("amount_eur", in_euro("prezzotot"))
+    line_key, place = TRANSACTIONS["docrig"].key, ["document", "arrival"]
+    arrival = F.xxhash64(F.current_timestamp(), F.spark_partition_id())
+    lines = with_document(docrig).withColumn("arrival", arrival).select(*place, *line_key, "prezzotot")
+    header_rows = with_document(doctes).select("document", "datadoc", "codicecf", "eurocambio")
+    routed = lines.select(*place).dropDuplicates().join(header_rows, "document")
+    pairs = lines.join(routed, place).withColumn("amount_eur", in_euro("prezzotot"))
     return append_to_folder(pairs.select(*line_key, "datadoc", "codicecf", "amount_eur"), folder, every)

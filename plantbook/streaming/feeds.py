@@ -1,6 +1,6 @@
 """Where streams come from, and how their redeliveries are dropped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantbook.operators.relational import summarize
@@ -12,6 +12,12 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 of all of a row's values, nulls included: 32 bytes that can stand for the row in a stream's state."""
+    values = ", ".join(f"string({column})" for column in rows.columns)
+    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. For sinks in update mode.
 

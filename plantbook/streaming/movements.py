@@ -1,18 +1,23 @@
 """Streams of stock movements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plantbook.functions.amounts import SIGNED_QUANTITY
+from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.relational import lookup, summarize
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
-from plantbook.stock.balances import POSITION, in_known_positions
-from plantbook.streaming.feeds import first_arrivals
-from plantbook.streaming.sinks import RollingTable, append_to_folder
-from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, REASON, WAREHOUSE, spellings
+from plantbook.stock.balances import POSITION
+from plantbook.streaming.feeds import first_arrivals, row_digest
+from plantbook.streaming.lookups import StaticLookup
+from plantbook.streaming.sinks import RollingTable, append_to_store
+from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, REASON, WAREHOUSE, Dimension, spellings
 from plantbook.warehouse.facts import movements
 
+MOVEMENT_FACT = "live_fact_magmov"
 STOCK_BALANCES = RollingTable(
     "live_stock_balances",
     "article_code string, warehouse_code string, movement_count bigint, balance decimal(38,6)",
@@ -23,23 +28,45 @@ STOCK_BALANCES = RollingTable(
 _CODE_COLUMNS = {CUSTOMER: "customer_code", ARTICLE: "article_code", WAREHOUSE: "warehouse_code", REASON: "reason_code"}
 
 
-def load_movements(magmov: DataFrame, staging: Tables, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append every streamed movement to the fact in `folder`, with the masters' spelling of its four codes.
+def load_movements(magmov: DataFrame, staging: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Append every streamed movement to `MOVEMENT_FACT`, with the masters' spelling of its four codes.
 
     It carries codes instead of surrogate keys, because a rebuild of the warehouse may renumber those.
     """
-    rows = movements(magmov)
-    for dimension, column in _CODE_COLUMNS.items():
-        rows = lookup(rows, spellings(staging, dimension, column), dimension.key)
-    fact = rows.select("mov_id", "mov_date_key", *_CODE_COLUMNS.values(), "quantita", "valore")
-    return append_to_folder(fact, folder, every)
+    with_codes = _code_resolver(staging, *_CODE_COLUMNS)
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return with_codes(batch).select("mov_id", "mov_date_key", *_CODE_COLUMNS.values(), "quantita", "valore")
+
+    keys = [dimension.key for dimension in _CODE_COLUMNS]
+    needed = movements(magmov).select("mov_id", "mov_date_key", *keys, "quantita", "valore")
+    return append_to_store(needed, store, MOVEMENT_FACT, rows_of, every)
 
 
 def follow_balances(magmov: DataFrame, staging: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep `STOCK_BALANCES` current. A row equal in all columns to any earlier one is a redelivery and is dropped."""
+    with_codes = _code_resolver(staging, ARTICLE, WAREHOUSE)
 
     def changes_of(batch: DataFrame) -> DataFrame:
-        return in_known_positions(summarize(batch, POSITION, movement_count="count(*)", balance="sum(signed)"), staging)
+        totals = with_codes(summarize(batch, POSITION, movement_count="count(*)", balance="sum(signed)"))
+        return totals.drop(*POSITION).dropna(subset=STOCK_BALANCES.key)
 
-    first_deliveries = movements(first_arrivals(magmov)).selectExpr(*POSITION, f"{SIGNED_QUANTITY} AS signed")
+    marked = movements(magmov.withColumn("digest", row_digest(magmov)))
+    first_deliveries = first_arrivals(marked.selectExpr("digest", *POSITION, f"{SIGNED_QUANTITY} AS signed"))
     return STOCK_BALANCES.follow(first_deliveries, store, changes_of, every)
+
+
+def _code_resolver(staging: Tables, *dimensions: Dimension) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the masters' spellings to a batch, null for unknown codes. The masters are read only now."""
+    masters = {
+        dimension.key: StaticLookup(spellings(staging, dimension, _CODE_COLUMNS[dimension]), dimension.key)
+        for dimension in dimensions
+    }
+
+    def with_codes(batch: DataFrame) -> DataFrame:
+        rows, hot = batch, HotKeys(batch, *masters)
+        for key, master in masters.items():
+            rows = lookup(rows, master.near(batch), key, salt_from=hot)
+        return rows
+
+    return with_codes

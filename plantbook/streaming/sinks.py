@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantbook.operators.relational import summarize
-from plantbook.sources.store import TableStore
+from plantbook.sources.store import Layout, Publication, TableStore
 
 # After this many loads, a rolling table is rewritten as one.
 _COMPACT_AFTER = 32
@@ -18,6 +18,17 @@ def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> Strea
     return _writer(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
 
 
+def append_to_store(
+    stream: DataFrame, store: TableStore, name: str, rows_of: Callable[[DataFrame], DataFrame], every: str | None
+) -> StreamingQuery:
+    """Append `rows_of` each batch to a table of the store."""
+
+    def write(publication: Publication, batch: DataFrame) -> None:
+        publication.append(name, rows_of(batch))
+
+    return _publish_batches(stream, store, name, write, every)
+
+
 @dataclass(frozen=True)
 class RollingTable:
     """A keyed table that a stream updates by appending changes, so a batch costs what it changes and no more.
@@ -30,6 +41,7 @@ class RollingTable:
     columns: str
     key: tuple[str, ...]
     merge: Mapping[str, str]
+    layout: Layout = None
 
     def current(self, changes: DataFrame) -> DataFrame:
         """One row per key of `changes`."""
@@ -48,30 +60,40 @@ class RollingTable:
         initial: DataFrame | None = None,
     ) -> StreamingQuery:
         """Start applying `changes_of` each batch. A new table begins with the `initial` rows, or empty."""
-        progress = f"last batch of {self.name}"
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            # Spark commits a batch's state only if it is computed in full, even one that turns out to be a replay.
-            batch.persist().count()
-            try:
-                if batch_id > store.note(progress, -1):
-                    changes = changes_of(batch)
-                    with store.publish() as publication:
-                        if len(store.load_folders(self.name)) < _COMPACT_AFTER:
-                            publication.append(self.name, changes)
-                        else:
-                            publication.replace(self.name, self.current(store[self.name].unionByName(changes)))
-                        publication.note(progress, batch_id)
-            finally:
-                batch.unpersist()
+
+        def write(publication: Publication, batch: DataFrame) -> None:
+            changes = changes_of(batch)
+            if len(store.load_folders(self.name)) < _COMPACT_AFTER:
+                publication.append(self.name, changes)
+            else:
+                publication.replace(self.name, self.current(store[self.name].unionByName(changes)), self.layout)
 
         if self.name not in store:
             with store.publish() as publication:
-                publication.create(self.name, self.columns)
+                publication.create(self.name, self.columns, self.layout)
                 if initial is not None:
                     publication.append(self.name, initial)
-        writer = _writer(stream, f"{store.root}/_checkpoints/{self.name}", every)
-        return writer.outputMode("update").foreachBatch(apply).start()
+        return _publish_batches(stream, store, self.name, write, every)
+
+
+def _publish_batches(
+    stream: DataFrame, store: TableStore, name: str, write: Callable[[Publication, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """Publish what `write` makes of each batch together with the batch's number, which exposes a replay."""
+    progress = f"last batch of {name}"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only if it is computed in full, even one that turns out to be a replay.
+        batch.persist().count()
+        try:
+            if batch_id > store.note(progress, -1):
+                with store.publish() as publication:
+                    write(publication, batch)
+                    publication.note(progress, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(stream, f"{store.root}/_checkpoints/{name}", every).outputMode("update").foreachBatch(apply).start()
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

@@ -15,11 +15,21 @@ from plantbook.streaming.sinks import RollingTable
 _PAIR = ["task_id", "mailbox"]
 _SEND = ["log_id", *_PAIR, "sent_at"]
 
+# Verdicts are stored by bucket of pairs and by month, so that a late row reopens only its own bucket's history.
+_BUCKETS = 16
+_BUCKET = f"int(pmod(xxhash64(task_id, mailbox), {_BUCKETS}))"
+
+
+def _month(moment: str) -> str:
+    return f"year({moment}) * 100 + month({moment})"
+
+
 VERDICTS = RollingTable(
     "throttle_verdicts",
     "log_id bigint, task_id bigint, mailbox string, sent_at timestamp_ntz, blocked_by bigint, revision bigint",
     key=tuple(_SEND),
     merge={"blocked_by": "max_by(blocked_by, revision)", "revision": "max(revision)"},
+    layout={"bucket": _BUCKET, "month": _month("sent_at")},
 )
 
 
@@ -42,11 +52,19 @@ def with_verdict(sent: DataFrame, throttle_days: int) -> DataFrame:
         return f"floor(unix_date(date({moment})) / {throttle_days + 1})"
 
     waits = allowed.selectExpr("*", f"explode(array({slot('allowed_at')}, {slot('allowed_at')} + 1)) AS slot")
-    covered = skew_join(sent.withColumn("slot", F.expr(slot("sent_at"))), waits, [*_PAIR, "slot"])
+    slotted = sent.withColumn("slot", F.expr(slot("sent_at")))
+    covered = skew_join(slotted, waits, [*_PAIR, "slot"], salt_from=slotted)
     judged = covered.where(f"sent_at BETWEEN allowed_at AND allowed_at + {gap}")
     return judged.selectExpr(*sent.columns, "nullif(allowed_id, log_id) AS blocked_by")
 
 
+def stored_within_reach(store: TableStore, touched: DataFrame) -> DataFrame:
+    """The stored verdicts in the buckets of the `touched` pairs, each from the month of its earliest `reach` on."""
+    first_months = dict(summarize(touched, named(bucket=_BUCKET), month=f"min({_month('reach')})").collect())
+    by_bucket = ", ".join(f"int({first_months.get(bucket, 'NULL')})" for bucket in range(_BUCKETS))
+    return store.read(VERDICTS.name, F.expr(f"month >= array({by_bucket})[bucket]"))
+
+
 def follow_throttle(
     log: DataFrame, store: TableStore, every: str | None = None, throttle_days: int = THROTTLE_DAYS
 ) -> StreamingQuery:
@@ -58,9 +76,8 @@ def follow_throttle(
 
     def changes_of(batch: DataFrame) -> DataFrame:
         touched = summarize(batch, _PAIR, since="min(sent_at)", reach=f"min(sent_at) - INTERVAL {throttle_days} DAYS")
-        earliest = touched.agg(F.min("reach").cast("string")).first()[0]
-        recent = store[VERDICTS.name].where(F.col("sent_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        nearby = skew_join(recent, touched, _PAIR).where("sent_at >= reach")
+        recent = stored_within_reach(store, touched)
+        nearby = skew_join(recent, touched, _PAIR, salt_from=recent).where("sent_at >= reach")
         standing = summarize(nearby, [*_SEND, "since"], stored="true", stored_verdict=VERDICTS.merge["blocked_by"])
         reopened = standing.where("sent_at >= since OR stored_verdict IS NULL").drop("since")
         judged = with_verdict(materialize(union_all([reopened, batch])), throttle_days)

@@ -6,13 +6,15 @@ from datetime import timedelta
 import pyarrow.parquet
 import pytest
 
+from plantbook.operators.hot_keys import HOT_GROUP_ROWS
 from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, TASKS
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
 from plantbook.streaming import completions, documents, movements, sinks, throttle_audit
 from plantbook.streaming.feeds import read_feed
-from tests.support import NOW, arrow_table, assert_same_rows, run_sql, values
+from plantbook.streaming.lookups import StaticLookup
+from tests.support import NOW, arrow_table, assert_same_rows, partition_filters, run_sql, strained_session, values
 
 
 class Feeds:
@@ -51,14 +53,14 @@ class Feeds:
 
 @pytest.fixture
 def feeds(spark, awkward_folder, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session = strained_session(spark, partitions=2)
+    session.conf.set(HOT_GROUP_ROWS, "60")
     return Feeds(session, awkward_folder, tmp_path)
 
 
 def test_movement_fact(feeds):
-    feeds.run(lambda: movements.load_movements(feeds.stream("magmov"), feeds.tables, feeds.output))
-    feeds.check(feeds.spark.read.parquet(feeds.output), "stream_fact_magmov")
+    feeds.run(lambda: movements.load_movements(feeds.stream("magmov"), feeds.tables, feeds.store()))
+    feeds.check(feeds.store()[movements.MOVEMENT_FACT], "stream_fact_magmov")
 
 
 def test_stock_balances(feeds):
@@ -93,6 +95,14 @@ def test_throttle_verdicts(feeds):
     feeds.check(throttle_audit.verdicts(feeds.store()), "stream_reminder_throttle")
 
 
+def test_a_small_batch_reads_only_the_static_rows_near_its_keys(strained):
+    table = StaticLookup(strained.range(240).selectExpr("format_string('%04d', id) AS key"), "key")
+    near = table.near(strained.range(1).selectExpr("explode(array('0005', '0007', '0200', '!', NULL)) AS key"))
+    assert values(near, "key") == ["0005", "0006", "0007", "0200"]
+    assert "_part" in partition_filters(near)
+    assert table.near(strained.range(0).selectExpr("string(id) AS key")).isEmpty()
+
+
 def test_a_late_send_overturns_the_verdicts_after_it(feeds):
     def arrive(days_by_id):
         # The address is made up for the test.
@@ -107,3 +117,6 @@ def test_a_late_send_overturns_the_verdicts_after_it(feeds):
     folder.mkdir()
     assert arrive({1: 1, 2: 8, 3: 9}) == {1: None, 2: 1, 3: None}
     assert arrive({4: 0}) == {1: 4, 2: None, 3: 2, 4: None}
+
+    touched = throttle_audit.VERDICTS.read(feeds.store()).withColumnRenamed("sent_at", "reach")
+    assert "bucket" in partition_filters(throttle_audit.stored_within_reach(feeds.store(), touched))
