@@ -14,6 +14,7 @@ from plantbook.sources.delimited import TextFormat
 from plantbook.sources.schemas import SCHEMAS
 
 _STREAMS = ("movements", "stock-balances", "documents", "monthly-sales", "due-times", "completion-windows", "throttle")
+_OUTCOMES_HELP = "the mail relay's Parquet table of message_id, reported_at and delivered"
 
 
 def parse(arguments: Sequence[str] | None) -> Namespace:
@@ -42,7 +43,12 @@ def _parser() -> ArgumentParser:
     add("send", commands.send, _writing, _horizon, _sending, _dry_run)
     add("due", commands.due, _reading, _horizon)
     add("history", commands.history, _reading).add_argument("task_ids", type=int, nargs="*")
-    add("set-up", commands.set_up, _writing)
+    add("set-up", commands.set_up, _writing, _baseline_dates, _due_view)
+    add("take-in", commands.take_in, _writing, _baseline_dates, _due_view)
+    add("refresh-documents", commands.refresh_documents, _writing, _catalog).set_defaults(dry_run=False)
+    add("write-back", commands.write_back, _database, _target, _common)
+    add("extract", commands.copy_database, _database, _common).add_argument("folder")
+    add("log-outcomes", commands.log_outcomes, _writing).add_argument("outcomes", help=_OUTCOMES_HELP)
     add("sql", commands.sql, _reading).add_argument("statement")
     add("superseded", commands.superseded, _common, _target)
 
@@ -55,10 +61,6 @@ def _parser() -> ArgumentParser:
     refreshing = add("refresh", commands.refresh, _writing, _catalog, _dry_run)
     refreshing.add_argument("--strict", action="store_true", help="publish only if no key is null or repeated")
 
-    copying = add("extract", commands.copy_database, _common)
-    copying.add_argument("database", type=Path, help="JSON file with the fields of sources.database.Database")
-    copying.add_argument("folder")
-
     loading = add("load-text", commands.load_text, _writing)
     loading.add_argument("table", choices=SCHEMAS, metavar="table")
     loading.add_argument("folder")
@@ -97,7 +99,8 @@ def _zone(name: str) -> ZoneInfo:
 def _common(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="local run time; by default now in --zone")
     parser.add_argument("--zone", type=_zone, default="Europe/Rome", help="the plant's time zone")
-    parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of listing it")
+    parser.add_argument("--preview", type=int, metavar="ROWS", help="list only the first rows, and count them all")
 
 
 def _target(parser: ArgumentParser, required: bool = True) -> None:
@@ -118,6 +121,18 @@ def _catalog(parser: ArgumentParser) -> None:
     parser.add_argument("--catalog", metavar="DATABASE", help="also publish the warehouse as permanent views there")
 
 
+def _due_view(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", metavar="DATABASE", help="serve the due times there, as a permanent view")
+
+
+def _baseline_dates(parser: ArgumentParser) -> None:
+    parser.add_argument("--baseline-dates", help="Parquet table of task_id and the fixed_date of that task's baseline")
+
+
+def _database(parser: ArgumentParser) -> None:
+    parser.add_argument("database", type=Path, help="JSON file with the fields of sources.database.Database")
+
+
 def _dry_run(parser: ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="write nothing")
 
@@ -134,3 +149,4 @@ def _sending(parser: ArgumentParser) -> None:
     parser.add_argument("--sender", default=Sender().address)
     parser.add_argument("--sender-name", default="")
     parser.add_argument("--reply-to")
+    parser.add_argument("--outcomes", help=f"{_OUTCOMES_HELP}; only what it confirms is logged")

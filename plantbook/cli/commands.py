@@ -1,18 +1,23 @@
 """What each command does. One that can fail in part returns its exit status."""
 
 import argparse
+import csv
 import inspect
 import json
+import sys
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantbook.maintenance import completions, schedule
+from plantbook.maintenance import baselines, completions, intake, schedule
 from plantbook.maintenance.catalog import Catalog
+from plantbook.maintenance.records import own_rows
+from plantbook.maintenance.write_back import append_to_database
 from plantbook.plans.daily import run_daily
 from plantbook.plans.maintenance_setup import plan_overview, set_up_maintenance
 from plantbook.plans.reminder_run import ReminderSettings, run_reminders
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
+from plantbook.reminders.deliveries import Mail, log_delivered
 from plantbook.reminders.outbox import Sender
 from plantbook.reminders.recipients import DistributionList
 from plantbook.sources.database import Database, extract
@@ -25,11 +30,10 @@ from plantbook.streaming.documents import follow_monthly_sales, match_documents
 from plantbook.streaming.feeds import read_feed
 from plantbook.streaming.movements import follow_balances, load_movements
 from plantbook.streaming.throttle_audit import follow_throttle
+from plantbook.warehouse import changes
 from plantbook.warehouse.catalog import publish_in_catalog
 from plantbook.warehouse.publishing import TABLES, register_warehouse, report_tables
 
-_PREVIEW_ROWS = 50
-
 
 def due(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the overdue and soon-due tasks."""
@@ -56,10 +60,17 @@ def mark_done(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def send(spark: SparkSession, options: argparse.Namespace) -> None:
     """Queue the reminders of due tasks and log those delivered."""
-    run = run_reminders(_tables(spark, options), _reminder_settings(options), dry_run=options.dry_run)
+    store, outcomes = _tables(spark, options), _optional_table(spark, options.outcomes)
+    run = run_reminders(store, _reminder_settings(options), dry_run=options.dry_run, outcomes=outcomes)
     print(json.dumps(asdict(run.counters)))
 
 
+def log_outcomes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log the reminders in the outbox that the mail relay reports as delivered."""
+    store = _tables(spark, options)
+    print(json.dumps(log_delivered(store, Mail.from_outbox(store, spark.read.parquet(options.outcomes))).counts))
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the warehouse from staging."""
     job = refresh_if_clean if options.strict else refresh_warehouse
@@ -70,10 +81,17 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(options.strict and not outcome.where("null_key_rows + repeated_key_rows > 0").isEmpty())
 
 
+def refresh_documents(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update the stored document lines from staging, rewriting only the months that changed."""
+    store = _tables(spark, options)
+    _emit(changes.refresh_documents(store, store), options, "year_month")
+    _update_catalog(store, options)
+
+
 def daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Send the day's reminders, then rebuild the warehouse."""
-    store = _tables(spark, options)
-    run = run_daily(store, _reminder_settings(options), dry_run=options.dry_run)
+    store, outcomes = _tables(spark, options), _optional_table(spark, options.outcomes)
+    run = run_daily(store, _reminder_settings(options), dry_run=options.dry_run, outcomes=outcomes)
     _emit(run.report, options, "job", "metric")
     _update_catalog(store, options)
     return len(run.failed_jobs)
@@ -81,19 +99,39 @@ def daily(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a catalogue of tasks and rules into a store, with baseline completions."""
-    catalog, store = SourceTables(spark, options.source), TableStore(spark, options.target)
-    set_up_maintenance(store, Catalog(catalog[TASKS], catalog[RULES], catalog["departments"]), options.as_of)
+    source, store = SourceTables(spark, options.source), TableStore(spark, options.target)
+    catalog = Catalog(source[TASKS], source[RULES], source["departments"])
+    set_up_maintenance(store, catalog, options.as_of, _optional_table(spark, options.baseline_dates))
+    if options.catalog:
+        schedule.serve_next_due(store, options.catalog)
     _emit(plan_overview(store), options, "title")
 
 
+def take_in(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy an export's maintenance tables into the store, which keeps its own additions and deletions."""
+    store = _tables(spark, options)
+    intake.take_in(store, store.base)
+    if options.baseline_dates:
+        baselines.load_baselines(store, spark.read.parquet(options.baseline_dates), options.as_of)
+    if options.catalog:
+        schedule.serve_next_due(store, options.catalog)
+    _emit(intake.holdings(store, schedule.due_times(store)), options, "task_id")
+
+
 def copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the source tables from a database into a new export folder."""
-    database = Database(**json.loads(options.database.read_text(encoding="utf-8")))
-    _emit(extract(spark, database, options.folder), options, "table_name")
+    _emit(extract(spark, _database(options), options.folder), options, "table_name")
+
+
+def write_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the completions and log rows that were added in the store to the source database."""
+    store = TableStore(spark, options.target)
+    batch = {name: own_rows(store[name]) for name in (EVENTS, NOTIFICATION_LOG) if name in store}
+    print(json.dumps(append_to_database(_database(options), batch, store).appended if batch else {}))
 
 
 def load_text(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append a delimited text export to a staging table of the store, quarantining what does not parse."""
+    """Append the new files of a text export to a staging table of the store, quarantining what does not parse."""
     text_format = TextFormat(options.delimiter, options.date_pattern)
     loaded = load_export(_tables(spark, options), options.folder, options.table, text_format)
     print(json.dumps({"loaded_rows": loaded.count()}))
@@ -130,7 +168,7 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
     match options.job:
         case "movements":
-            query = load_movements(feed("magmov"), tables, folder, every)
+            query = load_movements(feed("magmov"), tables, store, every)
         case "stock-balances":
             query = follow_balances(feed("magmov"), tables, store, every)
         case "documents":
@@ -157,6 +195,14 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return TableStore(spark, options.target, base=source) if options.target else source
 
 
+def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
+def _database(options: argparse.Namespace) -> Database:
+    return Database(**json.loads(options.database.read_text(encoding="utf-8")))
+
+
 def _update_catalog(store: TableStore, options: argparse.Namespace) -> None:
     if options.catalog and not options.dry_run and all(table in store for table in TABLES):
         publish_in_catalog(store, options.catalog)
@@ -169,7 +215,16 @@ def _reminder_settings(options: argparse.Namespace) -> ReminderSettings:
 
 
 def _emit(rows: DataFrame, options: argparse.Namespace, *order: str) -> None:
+    """Write the rows to --output, or else list them as tab-separated lines, followed by their number."""
     if options.output:
         rows.write.parquet(options.output)
-    else:
-        (rows.orderBy(*order) if order else rows).show(_PREVIEW_ROWS, truncate=False)
+        return
+    places = [f"column_{place}" for place in range(len(rows.columns))]
+    texts = (rows.orderBy(*order) if order else rows).toDF(*places).selectExpr(*map("string({})".format, places))
+    listing = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    listing.writerow(rows.columns)
+    listed = 0
+    for row in texts.toLocalIterator() if options.preview is None else texts.take(options.preview):
+        listing.writerow(row)
+        listed += 1
+    print(f"{listed} rows" if options.preview is None else f"{listed} of {rows.count()} rows")

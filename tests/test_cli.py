@@ -130,3 +130,33 @@ def test_text_is_loaded_and_replaced_loads_are_listed(spark, run, tmp_path, targ
         assert TableStore(spark, target).superseded_folders() == []
     main(["superseded", "--target", str(target)], spark)
     assert capsys.readouterr().out.split() == first_load
+
+
+def test_listings_are_whole_unless_a_preview_is_asked_for(spark, tmp_path, capsys):
+    source = write_folder(tmp_path / "long", {EVENTS: [done(1, "2025-01-01")] * 70})
+    main(["history", "--source", source], spark)
+    lines = capsys.readouterr().out.splitlines()
+    assert (len(lines), lines[-1]) == (72, "70 rows") and lines[1].startswith("70\t1\t2025-01-01 00:00:00")
+    main(["history", "--source", source, "--preview", "3"], spark)
+    assert capsys.readouterr().out.splitlines()[4:] == ["3 of 70 rows"]
+
+
+def test_the_relay_s_outcomes_decide_what_is_logged(spark, run, tmp_path, target):
+    def write_outcomes(messages, name):
+        reports = messages.selectExpr("message_id", "TIMESTAMP_NTZ '2025-12-02' AS reported_at", "true AS delivered")
+        reports.write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    nothing_yet = write_outcomes(spark.range(0).toDF("message_id"), "none")
+    assert json.loads(run("send", "--outcomes", nothing_yet)[1])["sent"] == 0
+    assert TableStore(spark, target)[NOTIFICATION_LOG].isEmpty()
+    _, printed = run("log-outcomes", write_outcomes(TableStore(spark, target)[OUTBOX], "all"))
+    assert json.loads(printed) == {"delivered": 1, "failed": 0, "pending": 0}
+    assert TableStore(spark, target)[NOTIFICATION_LOG].count() == 1
+
+
+def test_an_export_is_taken_in_with_baseline_dates_and_served_as_a_view(spark, run, tmp_path):
+    spark.sql("SELECT 1L AS task_id, DATE '2025-11-29' AS fixed_date").write.parquet(str(tmp_path / "dates"))
+    assert "2025-12-06 08:00:00" in run("take-in", "--baseline-dates", str(tmp_path / "dates"), "--catalog", "shop")[1]
+    run("mark-done", "1")
+    assert values(spark.table("shop.vw_maintenance_next_due"), "string(next_due_at)") == ["2025-12-08 08:00:00"]
