@@ -6,21 +6,22 @@ from plantbook.operators.relational import lookup, skew_join, summarize
 from plantbook.sources.scratch import scratch_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, about: int | None = None) -> DataFrame:
     """Every `node` of a two-column table of links between different nodes, with one node of its `component`.
 
     In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant
     share of the nodes whatever the graph's shape, so even long chains take a logarithmic number of passes, each
-    on less data than the last. No node's neighbours are ever gathered in one place.
+    on less data than the last. No node's neighbours are ever gathered in one place. Knowing `about` how many links
+    there are saves writing many small files.
     """
     both_ways = links.toDF("node", "other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    edges = scratch_table(both_ways.where("node != other"), "components")
+    edges = scratch_table(both_ways.where("node != other"), "components", about)
     labels = edges.limit(0).toDF("node", "component")
 
     merges = []
-    while not edges.isEmpty():
+    while count := edges.count():
         merges.append(_leaders(edges, seed=len(merges)))
-        edges = scratch_table(_contract(edges, merges[-1]), "components")
+        edges = scratch_table(_contract(edges, merges[-1]), "components", count)
 
     for leaders in reversed(merges):
         followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")

@@ -5,6 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantbook.operators.hot_keys import shuffle_partitions
+
+_ROWS_PER_FILE = 50_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -30,8 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet: later steps see the true size and read only the columns they need."""
+def scratch_table(rows: DataFrame, purpose: str, about: int | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: later steps see the true size and read only the columns they need.
+
+    Given `about` how many rows there are, a small table is written as a few files, not as one per shuffle partition.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
+    if about is not None and (files := about // _ROWS_PER_FILE + 1) < shuffle_partitions(rows.sparkSession):
+        rows = rows.repartition(files)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
