@@ -68,7 +68,8 @@ def group_fingerprints(
     No task searches more than `largest_cell` fingerprints at once, and no link is lost for that.
     """
     rows = scratch_table(fingerprints.select("doc_id", "fingerprint"), "fingerprints")
-    distinct = scratch_table(summarize(rows, ["fingerprint"], first_id="min(doc_id)"), "fingerprints")
+    distinct = scratch_table(summarize(rows, ["fingerprint"], first_id="min(doc_id)"), "fingerprints", rows.count())
+    count = distinct.count()
 
     def spanning_links(cell: pa.Table) -> Result:
         index = GrayIndex(cell["fingerprint"].to_numpy().view(np.uint64))
@@ -76,9 +77,9 @@ def group_fingerprints(
         roots = codes[index.groups(max_distance)]
         return {"fingerprint": codes[codes != roots], "root": roots[codes != roots]}
 
-    cells = _cells(distinct.select("fingerprint"), max_distance + 1, largest_cell)
+    cells = _cells(distinct.select("fingerprint"), count, max_distance + 1, largest_cell)
     links = map_groups(cells, _CELL, spanning_links, "fingerprint bigint, root bigint")
-    members = scratch_table(connected_components(links).toDF("fingerprint", "root"), "fingerprints")
+    members = scratch_table(connected_components(links, count).toDF("fingerprint", "root"), "fingerprints", count)
     leaders = summarize(members.join(distinct, "fingerprint"), ["root"], leader_id="min(first_id)")
     led = lookup(distinct, lookup(members, leaders, "root", salt_from=members), "fingerprint")
     labels = led.selectExpr("fingerprint", "coalesce(leader_id, first_id) AS component_id")
@@ -107,14 +108,13 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _cells(distinct: DataFrame, copies: int, largest_cell: int) -> DataFrame:
+def _cells(distinct: DataFrame, count: int, copies: int, largest_cell: int) -> DataFrame:
     """Deal fingerprints into cells: those that show the same `pattern` under the same `mask`.
 
     Two fingerprints that differ in fewer than `copies` bits agree on at least one of `copies` disjoint sets of bits.
     That holds again for the bits a cell leaves free, so a crowded cell is dealt out anew, by all of those bits. Its
     members differ in free bits only, so at the usual settings five such passes leave no crowd, however dense.
     """
-    count = distinct.count()
     width = min(max(ceil(log2(max(count, 1) / _USUAL_CELL)), _FEWEST_CELL_BITS), _BITS // copies)
     dealt, free_bits, settled = _dealt(distinct.withColumn("mask", F.lit(0)), [0], width, copies), _BITS - width, []
     while min(count, 2**free_bits) > largest_cell and free_bits >= copies:
