@@ -13,16 +13,18 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantbook.llm.arrays import run_lengths, run_starts
 from plantbook.llm.bm25 import BAR, Bm25Index
-from plantbook.llm.tasks import Result, map_batches, valid_text
+from plantbook.llm.tasks import Result, map_batches, valid_text, where_text
 from plantbook.operators.relational import union_all
 from plantbook.operators.running import Running, with_running
 from plantbook.sources.scratch import scratch_table
@@ -33,6 +35,8 @@ _LEAKS = (
     "longest_run int"
 )
 
+_SHARD_BYTES = 8 << 20
+
 _TERM_WORDS = 3
 _TERM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,7 +79,7 @@ def as_questions(items: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), shard_bytes: int = 8 << 20
+    documents: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), shard_bytes: int = _SHARD_BYTES
 ) -> DataFrame:
     """One row for each row of `documents` and each of the `items` (item_id, question, answer) that it leaks.
 
@@ -85,24 +89,31 @@ def find_leaks(
 
     A shard of the index holds `shard_bytes` of items and at most one item more. The documents are read once per shard.
     """
-    spark = documents.sparkSession
-    distinct = items.select(F.col("item_id").cast("long"), valid_text("question"), valid_text("answer")).distinct()
-    before = Running("sum", "bigint(octet_length(question) + octet_length(answer) + 8)", "before")
-    placed = with_running(distinct, [], distinct.columns, before=before)
-    placed = scratch_table(placed.withColumn("shard", F.expr(f"coalesce(before, 0) DIV {shard_bytes}")), "items")
     texts = documents.select("doc_id", valid_text("text"))
 
-    def scan(shard: int) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_Benchmark(placed.where(f"shard = {shard}").collect(), criteria))
-
+    def scan(shard: Broadcast) -> DataFrame:
         def check(batch: pa.RecordBatch) -> Result:
             rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            return [{"doc_id": doc_id, **leak} for doc_id, text in rows for leak in shared.value.leaks_in(text)]
+            return [{"doc_id": doc_id, **leak} for doc_id, text in rows for leak in shard.value.leaks_in(text)]
 
         return map_batches(texts, check, _LEAKS, "text")
 
-    shards = [row.shard for row in placed.select("shard").distinct().collect()]
-    return union_all([small_table(spark, [], _LEAKS), *map(scan, shards)])
+    nothing = small_table(documents.sparkSession, [], _LEAKS)
+    return union_all([nothing, *map(scan, _shards(items, criteria, shard_bytes))])
+
+
+def drop_leaks(
+    documents: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), shard_bytes: int = _SHARD_BYTES
+) -> DataFrame:
+    """The rows of `documents`, with all their columns, for which `find_leaks` has none."""
+
+    def without_leaks(rows: DataFrame, shard: Broadcast) -> DataFrame:
+        def are_clean(texts: list[str]) -> list[bool]:
+            return [not any(shard.value.leaks_in(text)) for text in texts]
+
+        return where_text(rows, valid_text("text"), are_clean)
+
+    return reduce(without_leaks, _shards(items, criteria, shard_bytes), documents)
 
 
 def words(text: str) -> list[str]:
@@ -110,6 +121,19 @@ def words(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
+def _shards(items: DataFrame, criteria: Criteria, shard_bytes: int) -> Iterator[Broadcast]:
+    """Cut the items into shards by their running size, and index and broadcast one after the other."""
+    distinct = items.select(F.col("item_id").cast("long"), valid_text("question"), valid_text("answer")).distinct()
+    size = "bigint(octet_length(question) + octet_length(answer) + 8)"
+    shards = [distinct]
+    if distinct.selectExpr(f"coalesce(sum({size}), 0)").first()[0] > shard_bytes:
+        placed = with_running(distinct, [], distinct.columns, before=Running("sum", size, "before"))
+        placed = scratch_table(placed.withColumn("shard", F.expr(f"coalesce(before, 0) DIV {shard_bytes}")), "items")
+        shards = [placed.where(f"shard = {number}") for (number,) in placed.select("shard").distinct().collect()]
+    for shard in shards:
+        yield items.sparkSession.sparkContext.broadcast(_Benchmark(shard.collect(), criteria))
+
+
 class _Benchmark:
     """One shard of items: their words as numbers from 1, and the index of their terms."""
 

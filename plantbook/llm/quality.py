@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.llm.tasks import Result, map_batches, utf8
+from plantbook.llm.tasks import Result, map_batches, utf8, where_text
 from plantbook.operators.relational import summarize
 from plantbook.sources.tables import small_table
 
@@ -92,6 +92,13 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 
 
+def keep_accepted(
+    documents: DataFrame, classifier: CompressionClassifier, accept_from: float = ACCEPT_FROM
+) -> DataFrame:
+    """The rows of `documents`, with all their columns, that `score_quality` predicts to be good."""
+    return where_text(documents, utf8("text"), lambda texts: classifier.scores(texts) >= accept_from)
+
+
 def isotonic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of the rising curve that best fits the share of good examples, by pooling adjacent violators."""
     distinct, place = np.unique(margins, return_inverse=True)

@@ -9,7 +9,6 @@ file, so null ids, repeated rows and equal texts need no special care, and a mas
 """
 
 import json
-import re
 import uuid
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from plantbook.llm.tasks import utf8
 from plantbook.llm.transfers import Transfer, capacities, plan_transfers
 from plantbook.operators.relational import summarize
-from plantbook.sources.files import Folder
+from plantbook.sources.files import Folder, literal_path
 from plantbook.sources.scratch import scratch_table
 from plantbook.sources.tables import small_table
 
@@ -91,7 +90,7 @@ def adopt(spark: SparkSession, table: str) -> Shards:
     """Take a plain Parquet table as a sharded corpus in which each file, in order of names, is a shard."""
     rows = spark.read.parquet(table)
     files = [ShardFile(shard, *file) for shard, file in enumerate(_measure_files(rows))]
-    if files and spark.read.parquet(_literal(unquote(files[0].path))).columns != rows.columns:
+    if files and spark.read.parquet(literal_path(unquote(files[0].path))).columns != rows.columns:
         raise ValueError(f"{table} keeps columns in the names of its folders, but shards are self-contained files")
     return Shards(rows.schema, files)
 
@@ -151,12 +150,7 @@ def _read_files(spark: SparkSession, schema: StructType, uris: Sequence[str]) ->
     if not uris:
         located = StructType.fromDDL("path string, position bigint, size bigint").add("row", schema)
         return small_table(spark, [], located)
-    return _located(spark.read.schema(schema).parquet(*(_literal(unquote(uri)) for uri in uris)))
-
-
-def _literal(path: str) -> str:
-    """A path in which Spark's reader sees no wildcards."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return _located(spark.read.schema(schema).parquet(*(literal_path(unquote(uri)) for uri in uris)))
 
 
 def _measure_files(rows: DataFrame) -> list[tuple[str, int, int]]:
@@ -230,5 +224,5 @@ def _rewrite(spark: SparkSession, schema: StructType, blocks: Sequence[_Block],
     folder = f"{target}/files-{uuid.uuid4().hex}"
     ordered = routed.sortWithinPartitions("new", "path", "position").select("row.*", F.col("new").alias(label))
     ordered.write.partitionBy(label).parquet(folder)
-    written = _measure_files(spark.read.schema(ordered.schema).parquet(_literal(folder)))
+    written = _measure_files(spark.read.schema(ordered.schema).parquet(literal_path(folder)))
     return [ShardFile(int(file.path.rpartition(f"/{label}=")[2].partition("/")[0]), *file) for file in written]

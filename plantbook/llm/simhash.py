@@ -32,6 +32,9 @@ _CELL = ["mask", "pattern"]
 _USUAL_CELL = 2_048
 _FEWEST_CELL_BITS = 4
 
+# Up to this many ids of duplicates are broadcast, so that dropping them does not shuffle the texts.
+_BROADCAST_IDS = 1_000_000
+
 # A long text is read in stretches that end at white space, so that its words are never all in memory.
 _STRETCH = re.compile(rb"(?s).{1,262144}\S*")
 
@@ -97,6 +100,27 @@ def near_duplicate_groups(
     return group_fingerprints(fingerprint_documents(documents, shingle_words), max_distance)
 
 
+def keep_one_of_each(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The document with the smallest doc_id of each of the `near_duplicate_groups`, with all its columns.
+
+    Rows without a doc_id go. Rows that share one count as a single document, for which the least text stands.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, max_distance)
+    ids = summarize(groups, ["doc_id"], copies="count(*)", leads="any(doc_id = component_id)")
+    ids = scratch_table(ids.where("NOT leads OR leads AND copies > 1"), "duplicates", documents.count())
+    identified, listed = documents.where("doc_id IS NOT NULL"), ids.select("doc_id")
+    if listed.count() <= _BROADCAST_IDS:
+        listed = F.broadcast(listed)
+    kept = identified.join(listed, "doc_id", "left_anti")
+    if not (repeated := ids.where("leads")).isEmpty():
+        rows = identified.join(repeated, "doc_id", "left_semi")
+        firsts = summarize(rows, ["doc_id"], row="min_by(struct(*), coalesce(text, ''))")
+        kept = kept.unionByName(firsts.select("row.*"))
+    return kept.select(*documents.columns)
+
+
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     words: list[bytes] = []
     has_shingles = False

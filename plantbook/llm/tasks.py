@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -74,6 +75,18 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
+def where_text(rows: DataFrame, text: Column, keep: Callable[[list], Sequence[bool]]) -> DataFrame:
+    """The rows for which `keep`, given a bounded list of their texts, says so. Only the texts leave the JVM."""
+    ship_library(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        verdicts = (keep(texts[part].to_pylist()) for part in slices_of(_sizes(texts), BATCH_BYTES))
+        return pa.array(chain.from_iterable(verdicts), pa.bool_())
+
+    return rows.where(is_kept(text))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Result], schema: StructType | str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from plantbook.llm import queries
 from plantbook.llm.bm25 import Bm25Index
-from plantbook.llm.decontamination import as_questions, find_leaks, words
+from plantbook.llm.decontamination import as_questions, drop_leaks, find_leaks, words
 from tests.llm.support import documents, prose, table
 from tests.support import values
 
@@ -64,6 +64,8 @@ def test_retrieval_loses_no_leak_however_the_index_is_sharded(strained):
     for shard_bytes in (1 << 20, 2_000):
         found = find_leaks(documents(strained, rows), items(strained, tests), shard_bytes=shard_bytes)
         assert values(found, "doc_id", "item_id") == wanted
+        clean = drop_leaks(documents(strained, rows), items(strained, tests), shard_bytes=shard_bytes)
+        assert values(clean, "doc_id") == sorted(dict(rows).keys() - dict(wanted).keys())
 
 
 def test_each_kind_of_leak_is_told_apart(spark):

@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder, survivors):
         assert docs.dtypes == columns and docs.where("n_chars != length(text)").isEmpty()
         docs = scratch_table(stage(spark, docs, folder), name)
         kept.append(values(docs, "doc_id"))
-    assert kept == [[1, 5, 6, 7, 8], [1, 7, 8], [1, 7, 8], [1, 7], [1, 7]]
+    assert kept == [[1, 5, 6, 7, 8, None], [1, 7, 8], [1, 7, 8], [1, 7], [1, 7]]
     assert values(docs, "doc_id", "text") == [(1, first), (7, f"{second}§")]
 
 
@@ -51,4 +51,4 @@ def test_a_stage_takes_no_rows_and_odd_rows(spark, folder, survivors, name, stag
     assert stage(spark, documents(spark, []), folder).count() == 0
     text = max(survivors.values(), key=len)
     kept = values(stage(spark, documents(spark, [(1, None), (2, text), (2, text)]), folder), "doc_id")
-    assert kept == ([2, 2] if name == "quality_classifier" else [1, 2, 2])
+    assert kept == {"quality_classifier": [2, 2], "simhash_near_dedup": [1, 2]}.get(name, [1, 2, 2])
