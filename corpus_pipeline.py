@@ -1,33 +1,32 @@
 """From raw documents to training tokens: filter by quality, remove duplicates and benchmark leaks, then tokenize.
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds the labels and the
-benchmark. All but the last return the columns they were given, whatever those are, and no rows for no rows. Stages
-that drop documents do so by doc_id: rows that share an id stay or go together, and a row without one goes, as nothing
-could be recorded about it.
+benchmark. All but the last return the columns they were given, whatever those are, and no rows for no rows. Repeated
+rows are each judged by themselves, except by the stage for near duplicates.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantbook.llm import bpe, queries
-from plantbook.llm.decontamination import find_leaks
-from plantbook.llm.quality import score_quality
+from plantbook.llm.decontamination import drop_leaks
+from plantbook.llm.quality import keep_accepted
 from plantbook.llm.repeats import remove_repeats
-from plantbook.llm.simhash import near_duplicate_groups
+from plantbook.llm.simhash import keep_one_of_each
+from plantbook.session import build_session
 from plantbook.sources.scratch import scratch_table
 
-# Up to this many ids are broadcast, so that dropping them does not shuffle the texts.
-BROADCAST_IDS = 1_000_000
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects, null and empty texts among them."""
-    return _without(docs, score_quality(docs, queries.quality_classifier(spark, sf_dir)).where("predicted = 0"))
+    return keep_accepted(docs, queries.quality_classifier(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each SimHash group."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest doc_id of each SimHash group, once. Rows without a doc_id go."""
+    return keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, queries.benchmark_items(spark, sf_dir)))
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    return drop_leaks(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +62,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = scratch_table(rejected.select("doc_id"), "rejected")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokenized documents")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
