@@ -26,6 +26,9 @@ Result = Mapping[str, Any] | list[Mapping[str, Any]]
 
 BATCH_BYTES = 2 << 20
 
+# Left alone, Spark sends thousands of whole documents at once, and holds several copies of them outside its heap.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parent.parent
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -40,8 +43,13 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session has its own bound, and send them the library.
+
+    The code is sent once per application, so that it need not be installed on the executors.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
         return
     packed = io.BytesIO()
@@ -77,7 +85,7 @@ def map_batches(
 
 def where_text(rows: DataFrame, text: Column, keep: Callable[[list], Sequence[bool]]) -> DataFrame:
     """The rows for which `keep`, given a bounded list of their texts, says so. Only the texts leave the JVM."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_kept(texts: pa.Array) -> pa.Array:
@@ -116,7 +124,7 @@ def map_paired_groups(
 
 
 def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.Schema]:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from plantbook.llm import warc_records as layout
 from plantbook.llm.arrays import bounds_of, run_lengths, run_starts
-from plantbook.llm.tasks import Result, map_batches, ship_library, utf8, valid_text
+from plantbook.llm.tasks import Result, map_batches, prepare_workers, utf8, valid_text
 from plantbook.operators.relational import lookup, skew_join, summarize
 from plantbook.sources.files import Folder
 from plantbook.sources.scratch import scratch_table
@@ -76,7 +76,7 @@ def write_archives(
             stem = f"pages-{TaskContext.get().partitionId():05d}-{number:03d}"
             yield pa.record_batch({"path": [_write_archive(location, stem, chain([first], records), archive_bytes)]})
 
-    ship_library(spark)
+    prepare_workers(spark)
     payloads = pages.select(F.col("page_id").cast("long"), valid_text("url"), utf8("html"))
     return scratch_table(_with_originals(payloads, revisit_from).mapInArrow(write, "path string"), "archives")
 
