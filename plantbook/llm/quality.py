@@ -4,13 +4,13 @@ A text resembles the examples whose zstandard dictionary compresses it best. Its
 of bad texts minus its size under one of good texts, per byte of text; isotonic regression turns that into the
 probability that the text is good.
 
-The labelled sample is dealt into folds, each with its own pair of dictionaries. The median over the pairs ignores
-one that happens to hold a text verbatim, and every example is calibrated on pairs that have not seen it.
+The labelled sample is dealt into folds, and each fold is calibrated on a pair of dictionaries built from the others.
+A text's margin is the median over all pairs, which ignores one that happens to hold the text verbatim.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantbook.llm.arrays import bounds_of
 from plantbook.llm.tasks import Result, map_batches, utf8, where_text
 from plantbook.operators.relational import summarize
 from plantbook.sources.tables import small_table
@@ -25,19 +26,22 @@ from plantbook.sources.tables import small_table
 ACCEPT_FROM = 0.7
 
 _FOLDS = 5
-_DICTIONARY_BYTES = 8_192
-_LEVEL = 1
+_LEVEL = 3
+
+# Good text is told by its vocabulary and bad text by a few patterns. With more room, those would bring along the
+# ordinary words around them.
+_DICTIONARY_BYTES = {True: 32_768, False: 8_192}
 
 # Texts are compressed in short pieces. In a longer one the compressor learns from the text, not from the dictionary.
-_PIECE_BYTES = 512
+_PIECE_BYTES = 256
 
 # A few words say little, so every text is measured as if it also held this many bytes of a typical one.
-_TYPICAL_BYTES = 96
+_TYPICAL_BYTES = 32
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """A (bad, good) pair of dictionaries per fold, and the calibration curve. It stays under about 100 kB."""
+    """A (bad, good) pair of dictionaries per fold, and the calibration curve. It stays under about 250 kB."""
 
     dictionaries: Sequence[tuple[bytes, bytes]]
     typical_margin: float
@@ -65,14 +69,16 @@ def fit_classifier(
         return CompressionClassifier([(b"", b"")], 0.0, (np.zeros(1), np.ones(1)))
 
     fold = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS
+    telling = _without_common_lines(texts, good)
 
-    def dictionary(members: np.ndarray) -> bytes:
-        return _train_dictionary([texts[member] for member in np.flatnonzero(members)])
+    def dictionary(is_good: bool, left_out: int) -> bytes:
+        members = (good == is_good) & (fold != left_out)
+        return _train_dictionary(list(compress(telling, members)), _DICTIONARY_BYTES[is_good])
 
-    pairs = [(dictionary(~good & (fold == own)), dictionary(good & (fold == own))) for own in range(_FOLDS)]
-    by_pair = _savings(texts, pairs)
-    by_pair[np.arange(len(texts)), fold] = np.nan
-    savings, lengths = np.nanmedian(by_pair, axis=1), _lengths(texts)
+    pairs = [(dictionary(False, own), dictionary(True, own)) for own in range(_FOLDS)]
+    savings, lengths = np.zeros(len(texts)), _lengths(texts)
+    for own, pair in enumerate(pairs):
+        savings[fold == own] = _savings(list(compress(texts, fold == own)), [pair]).ravel()
     typical = float(np.median(savings / lengths))
     return CompressionClassifier(pairs, typical, isotonic_curve(_margins(savings, lengths, typical), good))
 
@@ -100,17 +106,19 @@ def keep_accepted(
 
 
 def isotonic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points of the rising curve that best fits the share of good examples, by pooling adjacent violators."""
-    distinct, place = np.unique(margins, return_inverse=True)
-    counts = np.bincount(place)
+    """Corners of the rising steps that best fit the share of good examples, found by pooling adjacent violators."""
+    place = np.unique(margins, return_inverse=True)[1]
     pools: list[np.ndarray] = []
-    for pool in np.column_stack([counts, np.bincount(place, good), distinct * counts]):
+    for pool in np.column_stack([np.bincount(place), np.bincount(place[good], minlength=place.max() + 1)]):
         while pools and pools[-1][1] / pools[-1][0] >= pool[1] / pool[0]:
             pool = pool + pools.pop()
         pools.append(pool)
-    examples, good_examples, margin_sums = np.transpose(pools)
-    # Half an example of each class keeps a small pool from claiming certainty.
-    return margin_sums / examples, np.maximum.accumulate((good_examples + 0.5) / (examples + 1))
+    examples, good_examples = np.transpose(pools)
+    bounds = bounds_of(examples)
+    # No sample can show that something never happens.
+    doubt = 0.5 / (len(margins) + 1)
+    shares = np.clip(good_examples / examples, doubt, 1 - doubt)
+    return np.sort(margins)[np.column_stack([bounds[:-1], bounds[1:] - 1]).ravel()], np.repeat(shares, 2)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, rows: int, total_bytes: int) -> tuple[list[bytes], np.ndarray]:
@@ -128,6 +136,13 @@ def _sample(documents: DataFrame, labels: DataFrame, rows: int, total_bytes: int
     return [bytes(by_draw[row.draw]) for row in drawn], np.array([row.good for row in drawn], bool)
 
 
+def _without_common_lines(texts: Sequence[bytes], good: np.ndarray) -> list[bytes]:
+    """The texts less the lines that occur in both classes: boilerplate, which would pass for a sign of either."""
+    lines = [text.split(b"\n") for text in texts]
+    common = set().union(*compress(lines, good)) & set().union(*compress(lines, ~good))
+    return [b"\n".join(line for line in own if line not in common) for own in lines]
+
+
 def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
 
@@ -136,13 +151,13 @@ def _lengths(texts: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def _train_dictionary(texts: Sequence[bytes]) -> bytes:
+def _train_dictionary(texts: Sequence[bytes], size: int) -> bytes:
     pieces = [piece for text in texts for piece in _pieces(text)]
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=64, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=64, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of pieces, and those can serve as a dictionary as they are.
-        return b"".join(pieces)[-_DICTIONARY_BYTES:]
+        return b"".join(pieces)[-size:]
 
 
 def _savings(texts: Sequence[bytes], pairs: Sequence[tuple[bytes, bytes]]) -> np.ndarray:
@@ -151,8 +166,8 @@ def _savings(texts: Sequence[bytes], pairs: Sequence[tuple[bytes, bytes]]) -> np
 
     def sizes(dictionary: bytes) -> np.ndarray:
         loaded = zstandard.ZstdCompressionDict(dictionary)
-        compress = zstandard.ZstdCompressor(_LEVEL, loaded, write_dict_id=False, write_content_size=False).compress
-        return np.array([sum(map(len, map(compress, own))) for own in pieces], float)
+        pack = zstandard.ZstdCompressor(_LEVEL, loaded, write_dict_id=False, write_content_size=False).compress
+        return np.array([sum(map(len, map(pack, own))) for own in pieces], float)
 
     return np.column_stack([sizes(bad) - sizes(good) for bad, good in pairs])
 

@@ -41,7 +41,8 @@ def test_held_out_labels_change_no_score(spark, sample_folder, tmp_path):
     folder = sample_folder("sf0.001")
     queries.read_table(spark, folder, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = f"if({queries.HELD_OUT}, 1 - quality, quality) AS quality"
-    queries.read_table(spark, folder, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, folder, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert values(queries.quality_scores(spark, str(tmp_path))) == values(queries.quality_scores(spark, folder))
 
 
@@ -70,5 +71,5 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
 
 def test_calibration_pools_examples_that_are_out_of_order():
     margins, rates = isotonic_curve(np.array([1.0, 2, 3, 4, 5, 5]), np.array([0, 1, 0, 1, 1, 1], bool))
-    assert margins == pytest.approx([1, 2.5, 14 / 3])
-    assert rates == pytest.approx([0.25, 0.5, 0.875])
+    assert margins == pytest.approx([1, 1, 2, 3, 4, 5])
+    assert rates == pytest.approx([1 / 14, 1 / 14, 0.5, 0.5, 13 / 14, 13 / 14])
