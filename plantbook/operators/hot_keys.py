@@ -55,19 +55,28 @@ class HotKeys:
         self.rows = rows
         self._keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
 
+    def shares(self, key: Sequence[str]) -> dict[int, int]:
+        """The number of shares for each hot value of the key, by its `key_hash`."""
+        return self._shares[tuple(key)]
+
     def exist(self, key: Sequence[str]) -> bool:
         """Whether any value of the key is hot."""
-        return bool(self._shares[tuple(key)])
+        return bool(self.shares(key))
+
+    def strain(self, other: DataFrame, key: Sequence[str]) -> bool:
+        """Whether a join with `other` would shuffle a hot value. Nothing is sampled if a side can be broadcast."""
+        return not fits_broadcast(self.rows) and not fits_broadcast(other) and self.exist(key)
 
     def with_shares(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `SHARES`, in proportion to the size of each row's key, to any table that has the key's columns."""
         # A hot value holds more than a share, so there are at most a few per shuffle partition to broadcast.
-        hot = small_table(rows.sparkSession, self._shares[tuple(key)], f"_hot bigint, {SHARES} int")
+        listed = [{"_hot": value, SHARES: shares} for value, shares in self.shares(key).items()]
+        hot = small_table(rows.sparkSession, listed, f"_hot bigint, {SHARES} int")
         marked = rows.join(F.broadcast(hot), key_hash(self.rows, key) == F.col("_hot"), "left")
         return marked.withColumn(SHARES, F.coalesce(SHARES, F.lit(1))).drop("_hot")
 
     @cached_property
-    def _shares(self) -> dict[tuple[str, ...], list[dict]]:
+    def _shares(self) -> dict[tuple[str, ...], dict[int, int]]:
         spark = self.rows.sparkSession
         limit, most = hot_group_rows(spark), _SHARES_PER_TASK * shuffle_partitions(spark)
         fraction = min(_SAMPLED_AT_LIMIT / limit, 1.0)
@@ -78,5 +87,7 @@ class HotKeys:
         largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(most * len(self._keys) + 1)
 
         share = max([limit * fraction, *(size / most for *_, size in largest[:1])])
-        hot = [(place, {"_hot": value, SHARES: ceil(size / share)}) for place, value, size in largest if size > share]
-        return {key: [row for place, row in hot if place == own] for own, key in enumerate(self._keys)}
+        return {
+            key: {value: ceil(size / share) for place, value, size in largest if place == own and size > share}
+            for own, key in enumerate(self._keys)
+        }

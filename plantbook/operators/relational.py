@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.operators.hot_keys import SHARES, HotKeys, fits_broadcast, key_hash
+from plantbook.operators.hot_keys import SHARES, HotKeys, key_hash
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -49,7 +49,7 @@ def skew_join(
     """
     keys = _as_list(on)
     hot = HotKeys(salt_from, keys) if isinstance(salt_from, DataFrame) else salt_from
-    if hot and not fits_broadcast(hot.rows) and not fits_broadcast(other) and hot.exist(keys):
+    if hot and hot.strain(other, keys):
         # A row's salt is its input partition, which stays the same when a lost task is run again.
         rows = hot.with_shares(rows, keys).withColumn(_SALT, F.expr(f"spark_partition_id() % {SHARES}")).drop(SHARES)
         other = hot.with_shares(other, keys).withColumn(_SALT, F.expr(f"explode(sequence(0, {SHARES} - 1))"))

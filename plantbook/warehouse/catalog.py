@@ -23,7 +23,7 @@ def publish_in_catalog(store: TableStore, database: str) -> None:
     """
     relations = {name: f"({store.as_sql(name)})" for name in TABLES}
     definitions = relations | {name: _monthly_sql(relations, name) for name in views.MONTHLY_LABELS}
-    definitions[views.LINE_DETAIL] = _detail_sql(relations)
+    definitions[views.LINE_DETAIL] = _detail_sql(store, relations)
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, definition in definitions.items():
         store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
@@ -33,17 +33,30 @@ def _select_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{value} AS {name}" for name, value in columns.items())
 
 
-def _lookup_sql(relations: Mapping[str, str], dimension: Dimension) -> str:
+def _least(columns: Mapping[str, str]) -> str:
+    return _select_list({name: f"min({column})" for name, column in columns.items()})
+
+
+def _lookup_sql(relations: Mapping[str, str], dimension: Dimension, shares: Mapping[int, int] | None = None) -> str:
     """The join that adds a dimension's columns, and for articles also those of their group and class.
 
-    Grouping by the key, which is unique already, lets Spark drop a join whose columns a query does not use.
+    Grouping by the key, which is unique already, lets Spark drop a join whose columns a query does not use. With
+    `shares`, the hot keys that they name are salted.
     """
 
     def by_key(table: Dimension, key: str, columns: Mapping[str, str]) -> str:
-        values = _select_list({name: f"min({column})" for name, column in columns.items()})
-        return f"(SELECT {key} AS {table.key}, {values} FROM {relations[table.name]} GROUP BY 1)"
-
-    joins = [f"LEFT JOIN {by_key(dimension, dimension.key, views.ATTRIBUTES[dimension])} USING ({dimension.key})"]
+        return f"(SELECT {key} AS {table.key}, {_least(columns)} FROM {relations[table.name]} GROUP BY 1)"
+
+    key, attributes = dimension.key, views.ATTRIBUTES[dimension]
+    joins = [f"LEFT JOIN {by_key(dimension, key, attributes)} USING ({key})"]
+    if shares:
+        listed = ", ".join(f"({value}L, {count})" for value, count in shares.items())
+        marked = f"LEFT JOIN (VALUES {listed}) hot_{key}(hash, shares) ON hot_{key}.hash = xxhash64({key})"
+        count = f"coalesce(hot_{key}.shares, 1)"
+        copies = f"SELECT *, explode(sequence(0L, {count} - 1)) AS salt FROM {relations[dimension.name]} {marked}"
+        salted = f"(SELECT {key} AS member, salt, {_least(attributes)} FROM ({copies}) GROUP BY 1, 2) of_{key}"
+        is_partner = f"of_{key}.member = {key} AND of_{key}.salt = pmod(xxhash64(fact_id), {count})"
+        joins = [marked, f"LEFT JOIN {salted} ON {is_partner}"]
     if dimension is ARTICLE:
         for level, code, prefix in ARTICLE_LEVELS:
             labels = {f"{prefix}_code": "codice", f"{prefix}_descr": "descrizion"}
@@ -62,6 +75,9 @@ def _monthly_sql(relations: Mapping[str, str], view: str) -> str:
         GROUP BY {PERIOD}, {labels}"""
 
 
-def _detail_sql(relations: Mapping[str, str]) -> str:
-    lookups = " ".join(_lookup_sql(relations, dimension) for dimension in views.ATTRIBUTES)
+def _detail_sql(store: TableStore, relations: Mapping[str, str]) -> str:
+    hot = views.hot_fact_keys(store)
+    strained = [dimension for dimension in views.ATTRIBUTES if hot.strain(store[dimension.name], [dimension.key])]
+    shares = {dimension: hot.shares([dimension.key]) for dimension in strained}
+    lookups = " ".join(_lookup_sql(relations, dimension, shares.get(dimension)) for dimension in views.ATTRIBUTES)
     return f"SELECT {_select_list(views.DETAIL_COLUMNS)} FROM {relations[DOCUMENT_LINES.name]} {lookups}"

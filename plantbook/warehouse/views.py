@@ -4,11 +4,11 @@ Each view works on a stored warehouse, where keys are integers, and straight on
 codes. The rows and the dimensions passed in only have to use the same kind.
 """
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantbook.functions.dates import day_sql
+from plantbook.operators.hot_keys import SHARES, HotKeys
 from plantbook.operators.relational import SaltSource, lookup, named, skew_join, summarize
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
@@ -108,11 +108,25 @@ DETAIL_COLUMNS = {
 def stored_view(warehouse: Tables, name: str) -> DataFrame:
     """A view over the published fact and dimensions. A filter on its year or month reads only those partitions."""
     fact = warehouse[DOCUMENT_LINES.name]
-    if name == LINE_DETAIL:
+    if name != LINE_DETAIL:
+        return _monthly(name, fact.select("*", *named(**LINE_MEASURES)), warehouse)
+
+    hot = hot_fact_keys(warehouse)
+    for dimension in ATTRIBUTES:
+        attributes, keys = _attributes(warehouse, dimension), [dimension.key]
+        if hot.strain(attributes, keys):
+            # A salt made from the row's id, unlike that of `skew_join`, lets a query's filters through to the scan.
+            fact = hot.with_shares(fact, keys).withColumn("salt", F.expr(f"pmod(xxhash64(fact_id), {SHARES})"))
+            copies = F.expr(f"explode(sequence(0L, {SHARES} - 1))")
+            attributes, keys = hot.with_shares(attributes, keys).withColumn("salt", copies), [*keys, "salt"]
         # The keys are unique already. Showing Spark so lets it drop every join whose columns a query does not use.
-        unique = {table.name: warehouse[table.name].dropDuplicates([table.key]) for table in ATTRIBUTES}
-        return _described(fact, ChainMap(unique, warehouse), *ATTRIBUTES).select(*named(**DETAIL_COLUMNS))
-    return _monthly(name, fact.select("*", *named(**LINE_MEASURES)), warehouse)
+        fact = lookup(fact, attributes.dropDuplicates(keys), keys).drop("salt", SHARES)
+    return with_group_and_class(fact, warehouse).select(*named(**DETAIL_COLUMNS))
+
+
+def hot_fact_keys(warehouse: Tables) -> HotKeys:
+    """The keys on which the detail view joins the stored fact."""
+    return HotKeys(warehouse[DOCUMENT_LINES.name], *(dimension.key for dimension in ATTRIBUTES))
 
 
 def sales_by_month_customer(staging: Tables) -> DataFrame:
@@ -140,6 +154,10 @@ def _with_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PERIOD, period("doc_date_key"))
 
 
+def _attributes(dimensions: Tables, dimension: Dimension) -> DataFrame:
+    return dimensions[dimension.name].select(dimension.key, *named(**ATTRIBUTES[dimension]))
+
+
 def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: SaltSource = None) -> DataFrame:
     """Add the `ATTRIBUTES` of the wanted dimensions.
 
@@ -147,8 +165,7 @@ def _described(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_fro
     advance, and would shuffle every row even for a few articles.
     """
     for dimension in wanted:
-        attributes = dimensions[dimension.name].select(dimension.key, *named(**ATTRIBUTES[dimension]))
-        rows = lookup(rows, attributes, dimension.key, salt_from)
+        rows = lookup(rows, _attributes(dimensions, dimension), dimension.key, salt_from)
     return with_group_and_class(rows, dimensions) if ARTICLE in wanted else rows
 
 

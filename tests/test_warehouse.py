@@ -22,11 +22,13 @@ from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse,
 from tests.support import (
     assert_same_rows,
     files_under,
+    largest_task_share,
     make_table,
     make_tables,
     partition_filters,
     physical_plan,
     run_sql,
+    strained_session,
     values,
 )
 
@@ -102,6 +104,16 @@ def test_a_query_on_the_detail_view_joins_only_the_dimensions_it_uses(published)
         assert {file.partition("/load=")[0].rpartition("/")[2] for file in files} == {"fact_docrig", "dim_customer"}
 
 
+def test_the_published_detail_view_spreads_an_article_with_a_third_of_the_lines(spark, tmp_path):
+    session = strained_session(spark, partitions=30)
+    lines = [document("FA", "1", codicearti=line % 3 and line % 150) for line in range(6_000)]
+    store = TableStore(session, tmp_path)
+    rebuild(make_tables(spark, **CLEAN | {"docrig": lines, "magart": [{"codice": code} for code in range(150)]}), store)
+    publish_in_catalog(store, "skewed")
+    for view in (views.stored_view(store, views.LINE_DETAIL), session.table(f"skewed.{views.LINE_DETAIL}")):
+        assert largest_task_share(view.where("article_code IS DISTINCT FROM ''")) < 3
+
+
 @pytest.fixture(scope="module")
 def awkward_warehouse(spark, awkward_folder, tmp_path_factory):
     store = TableStore(spark, tmp_path_factory.mktemp("reports"))
