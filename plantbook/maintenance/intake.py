@@ -12,6 +12,9 @@ from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import Publication, TableStore
 from plantbook.sources.tables import Tables
 
+_TABLES = (TASKS, *TASK_CHILDREN)
+_TAKES_IN = "takes in exports"
+
 
 def take_in(store: TableStore, export: Tables) -> None:
     """Store an export's tasks, rules, completions and log rows, all four or none; repeating it changes no content.
@@ -29,7 +32,14 @@ def take_in(store: TableStore, export: Tables) -> None:
         publication.replace(name, rows, LAYOUTS.get(name))
 
     with store.publish() as publication:
-        side_by_side(store.spark, {name: partial(merge, publication, name) for name in (TASKS, *TASK_CHILDREN)})
+        side_by_side(store.spark, {name: partial(merge, publication, name) for name in _TABLES})
+        publication.note(_TAKES_IN, True)
+
+
+def catch_up(store: TableStore) -> None:
+    """Take in the export that a store was opened on, if it holds copies of exports instead of reading them in place."""
+    if store.note(_TAKES_IN) and all(name in store.base for name in _TABLES):
+        take_in(store, store.base)
 
 
 def holdings(tables: Tables, due_times: DataFrame) -> DataFrame:

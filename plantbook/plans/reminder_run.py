@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.dates import sql_literal
+from plantbook.maintenance.intake import catch_up
 from plantbook.maintenance.records import with_new_ids
 from plantbook.maintenance.schedule import due_tasks
 from plantbook.operators.relational import absent_from, lookup, named, skew_join
@@ -133,6 +134,7 @@ def run_reminders(
     if dry_run:
         due = due_tasks(store, settings.as_of, settings.horizon_days) if due is None else due
         return ReminderRun(settings, _rehearse(store, due, settings), store[NOTIFICATION_LOG].limit(0))
+    catch_up(store)
     if outcomes is not None:
         transport = as_reported(outcomes)
         if OUTBOX in store:

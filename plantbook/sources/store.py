@@ -216,7 +216,8 @@ class Publication:
         """Make a query over some tables the permanent view `database.name`. Every later publication repoints it."""
         if partial := [name for name in tables if not self._store.holds_whole(name)]:
             raise ValueError(f"{self._store.root} does not hold all of {partial}")
-        self._store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+        if not re.fullmatch(r"\w+\.\w+", view):
+            raise ValueError(f"{view!r} is not the name of a view in a database")
         self._views[view] = {"query": query, "tables": list(tables)}
 
     def note(self, key: str, value: Any) -> None:

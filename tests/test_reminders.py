@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from plantbook.maintenance.intake import take_in
 from plantbook.plans import daily, reminder_run
 from plantbook.plans.reminder_run import Counters, ReminderSettings, listed_tasks, run_reminders
 from plantbook.reminders import deliveries, digests
@@ -215,6 +216,11 @@ def test_a_long_message_is_one_row_with_pages_that_join_into_one_body(store):
     assert values(store.batch_rows(LISTED.run_id, OUTBOX_PAGES), "html_body") == ["".join(page[3] for page in pages)]
 
 
+def test_a_store_that_holds_copies_of_exports_takes_in_the_latest_before_it_reminds(spark, store):
+    take_in(TableStore(spark, store.root), make_tables(spark))
+    assert run_reminders(reopened(store), OWNERS).counters == Counters(5, 2, 1, 1)
+
+
 def test_dry_runs_write_nothing(store):
     assert run_reminders(store, OWNERS, dry_run=True).counters == Counters(5, 2, 0, 2)
     assert run_reminders(store, LISTED, dry_run=True).counters == Counters(5, 1, 0, 1)
