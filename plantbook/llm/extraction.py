@@ -58,7 +58,8 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 1_000, sample_blocks
 
     drawn = pages.where(f"pmod(xxhash64(page_id), {max(pages.count() // sample_pages, 1)}) = 0")
     schema = "features array<double>, is_content boolean"
-    counted = map_batches(drawn.select(valid_text("html")), examples, schema, "html").groupBy("features", "is_content").count()
+    blocks = map_batches(drawn.select(valid_text("html")), examples, schema, "html")
+    counted = blocks.groupBy("features", "is_content").count()
     sample = counted.orderBy(F.xxhash64("features", "is_content")).take(sample_blocks)
     if len({row.is_content for row in sample}) < 2:
         return PRIOR_WEIGHTS
@@ -118,7 +119,7 @@ def _ties(blocks: Sequence[TextBlock]) -> Iterator[tuple[int, int, float]]:
         yield number, number + 1, _SMOOTHNESS * (2 / steps) ** 2
     latest: dict[tuple, int] = {}
     for number, block in enumerate(blocks):
-        kin = block.element.parent, block.element.tag
+        kin = block.element.parent, block.element.kind
         if latest.get(kin, number) < number - 1:
             yield latest[kin], number, _SMOOTHNESS / 2
         latest[kin] = number

@@ -63,6 +63,12 @@ class Element:
     role: str | None
     parent: "Element | None"
     depth: int
+    classes: str = ""
+
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What siblings have in common if they were made from the same template."""
+        return self.tag, self.classes
 
 
 class TextBlock(NamedTuple):
@@ -143,7 +149,7 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         in_article = self._open_counts["article"] + self._open_counts["main"] > 0
-        role, is_unseen, is_link = _meaning(tag, attributes, in_article)
+        role, classes, is_unseen, is_link = _meaning(tag, attributes, in_article)
         ends_block = tag not in _INLINE and not is_unseen and not self._open[-1].is_unseen
         if ends_block:
             self.end_block()
@@ -157,7 +163,7 @@ class _Reader:
         outer = self._open[-1]
         element = outer.element
         if ends_block:
-            element = Element(tag, role, element, element.depth + 1)
+            element = Element(tag, role, element, element.depth + 1, classes)
             self.page.elements.append(element)
         is_link = is_link or outer.is_link or role == "furniture" and not ends_block
         self._open.append(_Open(tag, element, is_unseen or outer.is_unseen, is_link))
@@ -177,10 +183,10 @@ class _Reader:
 
 
 @lru_cache(maxsize=1_024)
-def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, bool, bool]:
-    """A start tag's role, whether it hides its content, and whether it is a link."""
+def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, str, bool, bool]:
+    """A start tag's role and classes, whether it hides its content, and whether it is a link."""
     if tag in ("html", "body"):
-        return None, False, False
+        return None, "", False, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_unseen = tag in _UNSEEN or "hidden" in values or values.get("aria-hidden") == "true"
     is_unseen = is_unseen or "style" in values and _HIDING_STYLE.search(values["style"]) is not None
@@ -198,4 +204,4 @@ def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, b
         role = "article"
     elif tag == "main" or values.get("role") == "main":
         role = "main"
-    return role, is_unseen, tag == "a" and "href" in values
+    return role, values.get("class", ""), is_unseen, tag == "a" and "href" in values

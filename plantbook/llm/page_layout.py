@@ -1,6 +1,6 @@
 """Where a page's markup and the weight of its prose place each block: in the article, in furniture, or elsewhere."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from enum import Enum
 
@@ -9,9 +9,15 @@ from plantbook.llm.html_blocks import Element, Page, TextBlock
 # Elements that hold one piece of an article and never the whole of it.
 _PIECES = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header hgroup li ol p pre ul".split())
 
-# The share of the page's prose that an article is expected to hold, with and without a headline or markup to go by.
-_MARKED_SHARE = 0.3
-_UNMARKED_SHARE = 0.6
+# Elements around the whole page, the unnamed root among them.
+_FRAME = ("", "html", "body")
+
+# Shares of prose that make a text a serious part of another, and the bulk of it.
+_FAIR_SHARE = 0.3
+_MOST = 0.6
+
+# Prose counts this many times over in the container of the main headline.
+_HEADLINE_WEIGHT = 3
 
 
 class Place(Enum):
@@ -27,6 +33,7 @@ def places(page: Page) -> list[Place]:
     furniture = _with_descendants(page, _furniture(page))
     free = [block for block in page.blocks if block.element not in furniture]
     article = _with_descendants(page, _articles(page, free))
+    article |= _headline_before(free, article)
 
     def place(element: Element) -> Place:
         if element in furniture:
@@ -53,7 +60,7 @@ def _furniture(page: Page) -> list[Element]:
     headlines = _totals(page, ((element, 1) for element in page.elements if element.tag == "h1"))
 
     def is_wrapper(element: Element) -> bool:
-        holds_most = prose[element] > _UNMARKED_SHARE * prose[page.elements[0]]
+        holds_most = prose[element] > _MOST * prose[page.elements[0]]
         return bool(mains[element] or headlines[element] and holds_most)
 
     return [element for element in marked if not is_wrapper(element)]
@@ -63,29 +70,63 @@ def _articles(page: Page, blocks: list[TextBlock]) -> list[Element]:
     """The elements that hold the article: as marked if that is credible, or else where the prose is."""
     prose = _prose(page, blocks)
     total = prose[page.elements[0]]
-    titles = [block.element for block in blocks if block.element.tag == "h1"]
-    headlines = _totals(page, ((title, 1) for title in titles))
-
+    headlines = _totals(page, ((block.element, 1) for block in blocks if block.element.tag == "h1"))
     for role in ("article", "main"):
         marked = [element for element in page.elements if element.role == role and prose[element]]
         marked = [element for element in marked if headlines[element]] or marked
-        if any(headlines[element] for element in marked) or sum(map(prose.get, marked)) > _MARKED_SHARE * total:
+        if any(headlines[element] for element in marked) or sum(map(prose.get, marked)) > _FAIR_SHARE * total:
             largest = max(map(prose.get, marked))
-            chosen = [element for element in marked if prose[element] >= _MARKED_SHARE * largest]
-            return chosen if headlines[chosen[0]] else chosen + titles[-1:]
+            return [element for element in marked if prose[element] >= _FAIR_SHARE * largest]
+    return [_densest(page, blocks, prose)] if total else []
+
+
+def _densest(page: Page, blocks: list[TextBlock], prose: Counter) -> Element:
+    """The container with the most prose of its own, widened for as long as the same text seems to go on around it.
+
+    An article's paragraphs lie side by side, while each comment or teaser has a container to itself.
+    """
+    children = defaultdict(list)
+    for element in page.elements:
+        children[element.parent].append(element)
+    container: dict[Element, Element] = {}
+    for element in page.elements:
+        is_paragraph = element.tag == "div" and not children[element] and element.parent.tag not in _FRAME
+        container[element] = container[element.parent] if element.tag in _PIECES or is_paragraph else element
+
+    own: Counter = Counter()
+    for block in blocks:
+        own[container[block.element]] += _unlinked_length(block)
+    titled = {container[block.element] for block in blocks if block.element.tag == "h1"}
+    region = max(own, key=lambda element: own[element] * (_HEADLINE_WEIGHT if element in titled else 1))
+
+    def goes_on_in(outer: Element) -> bool:
+        alike = [other for other in children[outer] if other is not region and other.kind == region.kind]
+        if region.classes or region.tag == "section":
+            has_sections = any(map(prose.get, alike))
+        else:
+            has_sections = region.tag == "div" and sum(own[other] for other in alike) > _FAIR_SHARE * prose[region]
+        return has_sections or own[outer] >= _MOST * (prose[outer] - prose[region])
+
+    while region.parent and region.parent.tag not in _FRAME and goes_on_in(region.parent):
+        region = region.parent
+    return region
+
+
+def _headline_before(blocks: list[TextBlock], article: set[Element]) -> set[Element]:
+    """The main headline that stands just before an article, if it does not start with a heading itself."""
+    first = next((number for number, block in enumerate(blocks) if block.element in article), 0)
+    if first and blocks[first].element.tag not in ("h1", "h2"):
+        return {block.element for block in blocks[max(first - 3, 0) : first] if block.element.tag == "h1"}
+    return set()
+
 
-    holders, share = page.elements, _UNMARKED_SHARE
-    if titles:
-        headline_prose = _prose(page, (block for block in blocks if block.element.tag == "h1"))
-        holders = [element for element in holders if headlines[element] and prose[element] > headline_prose[element]]
-        share = _MARKED_SHARE
-    holders = [element for element in holders if element.tag not in _PIECES and prose[element] >= share * total]
-    return [max(holders, key=lambda element: element.depth, default=page.elements[0])]
+def _unlinked_length(block: TextBlock) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
 def _prose(page: Page, blocks: Iterable[TextBlock]) -> Counter:
     """The characters outside links that each element holds."""
-    return _totals(page, ((block.element, len(block.text) * (1 - block.link_share)) for block in blocks))
+    return _totals(page, ((block.element, _unlinked_length(block)) for block in blocks))
 
 
 def _totals(page: Page, amounts: Iterable[tuple[Element, float]]) -> Counter:

@@ -141,7 +141,7 @@ def _with_originals(pages: DataFrame, revisit_from: int) -> DataFrame:
     pages = pages.withColumn("checksum", F.xxhash64("html"))
     large = pages.where(f"length(html) >= {revisit_from}")
     digests = scratch_table(large.selectExpr("page_id", "checksum", "unhex(sha2(html, 256)) AS digest"), "digests")
-    originals = summarize(digests, ["digest"], original="max(page_id)", lowest="min(page_id)").where("lowest < original")
+    originals = summarize(digests, ["digest"], original="max(page_id)", first="min(page_id)").where("first < original")
     revisits = skew_join(digests, originals, "digest", salt_from=digests).where("page_id < original")
     revisits = scratch_table(revisits.select("page_id", "checksum", "original").distinct(), "revisits")
     if revisits.count() <= _BROADCAST_REVISITS:

@@ -90,10 +90,11 @@ def test_the_sample_leaks_are_the_documents_that_hold_an_item(spark, sample_fold
     folder = sample_folder("sf0.01")
 
     def spoken(name: str, key: str) -> list[tuple[int, str]]:
-        return [(own, " ".join(words(text))) for own, text in values(queries.read_table(spark, folder, name), key, "text")]
+        rows = values(queries.read_table(spark, folder, name), key, "text")
+        return [(own, " ".join(words(text))) for own, text in rows]
 
-    tests = spoken("benchmark", "item_id")
-    wanted = [(doc_id, item_id) for doc_id, text in spoken("documents", "doc_id") for item_id, item in tests if item in text]
+    tests, texts = spoken("benchmark", "item_id"), spoken("documents", "doc_id")
+    wanted = [(doc_id, item_id) for doc_id, text in texts for item_id, item in tests if item in text]
     assert wanted and values(queries.benchmark_leaks(spark, folder), "doc_id", "item_id") == wanted
 
 
@@ -111,4 +112,9 @@ def test_odd_items_and_documents(spark):
 def test_the_last_line_or_sentence_is_the_answer(spark):
     texts = ["Why? Say. Because.", "Pick one\n(b) été\n", "Only this.", None]
     split = as_questions(table(spark, "item_id bigint, text string", list(enumerate(texts))))
-    assert values(split) == [(0, "Why? Say. ", "Because."), (1, "Pick one\n", "(b) été\n"), (2, "Only this.", ""), (3, "", "")]
+    assert values(split) == [
+        (0, "Why? Say. ", "Because."),
+        (1, "Pick one\n", "(b) été\n"),
+        (2, "Only this.", ""),
+        (3, "", ""),
+    ]

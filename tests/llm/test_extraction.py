@@ -18,12 +18,14 @@ PARAGRAPHS = [prose(1, 70), "Quite so.", prose(2, 50), "Next", prose(3, 60)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a>' for number in range(6)) + "</ul>"
 CHATTER = f"<p>{prose(4, 40)}.</p>"
+SCRAPS = "< > </ <p> </p> <a href> <h1> <article> <main> <nav> <li> <br> <!-- &# 9 ' = x".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1></header>
         {BODY}<footer>Filed under mills</footer></article><section id="comments"><article>{CHATTER * 9}</article>
         </section></main><aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
-    "named divs": f"""<div id="cookieNotice">{CHATTER}</div><div class="page has-sidebar"><div class="menu">{LINKS}</div>
+    "named divs": f"""<div id="cookieNotice">{CHATTER}</div><div class="page has-sidebar">
+        <div class="menu">{LINKS}</div>
         <div class="post"><div class="post-header"><h1>{TITLE}</h1></div>{BODY}</div><div class="comment-list">
         {CHATTER * 3}</div><div class="sidebar">{CHATTER}</div></div><div class="footer">{CHATTER}</div>""",
     "opaque divs": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3"><h1>{TITLE}</h1>{BODY}</div>
@@ -34,6 +36,12 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>{TITLE}</h1>{BODY.replace("<p>Next", f'<div class="ad">{CHATTER}</div><p>Next')}
         <form><label>Your address</label><input><button>Join</button></form>{LINKS}</article>""",
     "headline apart": f"""<nav>{LINKS}</nav><main><h1>{TITLE}</h1><article>{BODY}</article></main>""",
+    "unnamed comments": f"""<div class="x1">{LINKS}</div><div class="x2"><h1>{TITLE}</h1><div class="x3">{BODY}</div>
+        <div class="x4">{f'<div class="x5"><a href="/ada">Ada</a>{CHATTER}</div>' * 15}</div></div>""",
+    "site name as headline": f"""<div><h1>Site</h1>{LINKS}</div><div><div><h2>{TITLE}</h2>{BODY}</div>
+        <div><h3>About</h3>{LINKS}{CHATTER}</div></div><div>{CHATTER}</div>""",
+    "sections": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><section>{BODY.replace("<p>Next", "</section><section>Next")}
+        </section></div><div>{CHATTER}</div>""",
     "teasers": f"""<article><h1>{TITLE}</h1>{BODY}</article><div><article><p>{prose(5, 12)}</p></article></div>""",
 }
 
@@ -67,7 +75,7 @@ def test_markup_goes_and_text_is_tidied(markup, text):
     assert main_text(f"<article>{markup}") == text
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a href> <h1> <article> <main> <nav> <li> <br> <!-- &# 9 ' = x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
@@ -91,7 +99,8 @@ def test_the_cut_is_the_cheapest_labelling(data):
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_folder):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     folder = sample_folder("sf0.1")
     rows = values(queries.read_table(spark, folder, "pages"), "page_id", "url", "html")

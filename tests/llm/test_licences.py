@@ -20,7 +20,7 @@ BINARY = " * 2. Redistributions in binary form must reproduce the above\n *    c
 ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must say so.\n"
 ENDORSEMENT = " * 4. No name may be used to endorse or promote products\n *    derived from this software.\n"
 AS_IS = ' * THIS SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY. IN NO EVENT SHALL THE AUTHORS BE LIABLE.\n'
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it, to deal in it:\n#\n"
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy, to use it:\n#\n"
 MIT_CONDITION = "# The above copyright notice and this permission notice shall be included in all copies.\n"
 GNU = """This library is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any

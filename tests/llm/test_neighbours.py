@@ -18,7 +18,8 @@ def embeddings(spark, rows):
 
 def clustered(count: int, lengths_vary: bool) -> np.ndarray:
     random = np.random.default_rng(1)
-    vectors = unit_rows(random.normal(size=(60, 24))[random.integers(60, size=count)] + random.normal(0, 0.4, (count, 24)))
+    centres = random.normal(size=(60, 24))
+    vectors = unit_rows(centres[random.integers(60, size=count)] + random.normal(0, 0.4, (count, 24)))
     return (vectors * (random.lognormal(0, 0.7, (count, 1)) if lengths_vary else 1)).astype(np.float32)
 
 

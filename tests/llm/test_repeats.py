@@ -81,7 +81,8 @@ def test_the_sample_documents_lose_what_brute_force_says(spark, sample_folder):
 def test_fifty_bytes_are_a_repeat_and_forty_nine_or_a_join_of_two_documents_are_not(spark):
     text = prose(4, 40).replace("é", "e")
     rows = [(1, text[:100]), (2, text[100:200]), (3, text[10:60]), (4, text[10:59] + "#"), (5, text[70:130])]
-    assert values(find_repeats(documents(spark, rows)), "doc_id", "n_bytes - length(kept)")[2:] == [(3, 50), (4, 0), (5, 0)]
+    found = find_repeats(documents(spark, rows))
+    assert values(found, "doc_id", "n_bytes - length(kept)")[2:] == [(3, 50), (4, 0), (5, 0)]
 
 
 def test_very_long_and_stuttering_texts(spark):

@@ -24,8 +24,8 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes))
 
 
-def plain_groups(codes: dict[int, int], distance: int = 3) -> dict[int, int]:
-    links = [(one, other) for one, other in combinations(codes, 2) if (codes[one] ^ codes[other]).bit_count() <= distance]
+def plain_groups(codes: dict[int, int]) -> dict[int, int]:
+    links = [(one, other) for one, other in combinations(codes, 2) if (codes[one] ^ codes[other]).bit_count() <= 3]
     group = {doc_id: doc_id for doc_id in codes}
     while any(group[one] != group[other] for one, other in links):
         for one, other in links:

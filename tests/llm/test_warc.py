@@ -83,7 +83,8 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
 
     wanted = sorted((f"{tmp_path}/{name}", *outcome) for name, (_, *outcome) in archives.items())
     for _ in range(2):
-        assert values(normalise_archives(paths, f"{tmp_path}/out"), "source", "records", "problem IS NOT NULL") == wanted
+        report = normalise_archives(paths, f"{tmp_path}/out")
+        assert values(report, "source", "records", "problem IS NOT NULL") == wanted
     found = read_archives(read_index(spark, f"{tmp_path}/out"))
     assert values(found.where("record_id = '<urn:x:1>'"), "payload") == [b"\xff\0"] * 4
     assert values(found, "is_intact") == [False] * 3 + [None] * 9
