@@ -19,6 +19,7 @@ from plantbook.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, run
 from plantbook.llm.tasks import Result, map_batches, valid_text
 from plantbook.llm.word_splitting import split_words
 
+_ENCODED = "doc_id bigint, ids array<int>"
 _NO_MERGE = np.iinfo(np.int32).max
 
 # The largest tokenizer file that is read, which bounds the broadcast.
@@ -144,7 +145,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batch: pa.RecordBatch) -> Result:
         return {"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])}
 
-    return map_batches(documents.select("doc_id", valid_text("text")), run, "doc_id bigint, ids array<int>", "text")
+    return map_batches(documents.select("doc_id", valid_text("text")), run, _ENCODED, "text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,6 +163,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(rows, run, schema, "ids", _DECODED_IDS_AT_ONCE)
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What `decode` makes of `encode`, in one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batch: pa.RecordBatch) -> Result:
+        ids = shared.value.encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids, "text": shared.value.decode(ids)}
+
+    return map_batches(documents.select("doc_id", valid_text("text")), run, f"{_ENCODED}, text string", "text")
+
+
 def _is_plain_byte_level(description: dict) -> bool:
     model, splitter = description["model"], description["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -112,8 +112,7 @@ def balanced_shards(spark: SparkSession, folder: str, target: str | None = None)
 
 def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-    tables = vocabulary(tokenizer)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tables), tables).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, folder, "documents"), vocabulary(tokenizer)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
