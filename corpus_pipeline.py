@@ -40,9 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's doc_id, token `ids`, n_tokens and the `text` that the ids decode to; a null text has none."""
-    vocabulary = queries.vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long")), vocabulary)
+    """Each document's doc_id, token `ids`, the `text` that they decode to, and n_tokens: 0 for a null text."""
+    return bpe.encode_and_decode(docs, queries.vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
