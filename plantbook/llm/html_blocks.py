@@ -54,6 +54,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT}
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 
+# A site repeats its short start tags on every page. Long ones may hold whole images, and are not remembered.
+_LONGEST_REMEMBERED = 200
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -149,7 +152,8 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         in_article = self._open_counts["article"] + self._open_counts["main"] > 0
-        role, classes, is_unseen, is_link = _meaning(tag, attributes, in_article)
+        meaning = _remembered_meaning if len(attributes) <= _LONGEST_REMEMBERED else _meaning
+        role, classes, is_unseen, is_link = meaning(tag, attributes, in_article)
         ends_block = tag not in _INLINE and not is_unseen and not self._open[-1].is_unseen
         if ends_block:
             self.end_block()
@@ -182,7 +186,6 @@ class _Reader:
         self._pieces, self._link_length = [], 0
 
 
-@lru_cache(maxsize=1_024)
 def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, str, bool, bool]:
     """A start tag's role and classes, whether it hides its content, and whether it is a link."""
     if tag in ("html", "body"):
@@ -205,3 +208,6 @@ def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, s
     elif tag == "main" or values.get("role") == "main":
         role = "main"
     return role, values.get("class", ""), is_unseen, tag == "a" and "href" in values
+
+
+_remembered_meaning = lru_cache(maxsize=1_024)(_meaning)

@@ -113,12 +113,12 @@ def keep_one_of_each(
     identified, listed = documents.where("doc_id IS NOT NULL"), ids.select("doc_id")
     if listed.count() <= _BROADCAST_IDS:
         listed = F.broadcast(listed)
-    kept = identified.join(listed, "doc_id", "left_anti")
+    kept = identified.join(listed, identified["doc_id"] == listed["doc_id"], "left_anti")
     if not (repeated := ids.where("leads")).isEmpty():
         rows = identified.join(repeated, "doc_id", "left_semi")
         firsts = summarize(rows, ["doc_id"], row="min_by(struct(*), coalesce(text, ''))")
         kept = kept.unionByName(firsts.select("row.*"))
-    return kept.select(*documents.columns)
+    return kept
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

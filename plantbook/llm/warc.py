@@ -30,7 +30,7 @@ from plantbook.llm import warc_records as layout
 from plantbook.llm.arrays import bounds_of, run_lengths, run_starts
 from plantbook.llm.tasks import Result, map_batches, prepare_workers, utf8, valid_text
 from plantbook.operators.relational import lookup, skew_join, summarize
-from plantbook.sources.files import Folder
+from plantbook.sources.files import Folder, literal_path
 from plantbook.sources.scratch import scratch_table
 
 REVISIT_FROM_BYTES = 1_000
@@ -102,7 +102,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised folder: path, offset, length, inflated size, record_type, record_id and url."""
     entries = spark.read.schema(_INDEX).options(pathGlobFilter=f"*{_INDEX_SUFFIX}", mode="FAILFAST")
     archives = Folder(spark, folder)
-    rows = entries.json(folder) if archives.exists(".") else entries.json([])
+    rows = entries.json([literal_path(folder)] if archives.exists(".") else [])
     return rows.select(F.concat(F.lit(f"{archives.location}/"), "filename").alias("path"), *rows.columns[1:])
 
 
