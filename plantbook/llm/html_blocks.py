@@ -14,6 +14,7 @@ _INLINE = frozenset(
     "wbr".split()
 )
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _RAW_TEXT = ("script", "style", "textarea", "title")
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object select svg template video".split()
@@ -194,7 +195,9 @@ def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, s
     is_unseen = tag in _UNSEEN or "hidden" in values or values.get("aria-hidden") == "true"
     is_unseen = is_unseen or "style" in values and _HIDING_STYLE.search(values["style"]) is not None
 
-    names = _DESCRIPTIVE.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # A heading's id only spells its title, as in "related-work".
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _DESCRIPTIVE.sub("", " ".join(values.get(name, "") for name in naming))
     words = {word.lower() for word in _NAME_WORDS.findall(names)}
     furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     if in_article or words & _ARTICLE_WORDS:

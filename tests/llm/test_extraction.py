@@ -68,6 +68,7 @@ def test_the_article_is_found_in_any_layout(weights, layout):
         ("<p>un<b>bro</b>ken, <a href='x>y'>linked</a> words<br>go on", "unbroken, linked words go on"),
         ('<p>a<script>let end = "</p>";</script><style>p {}</style><!-- <p>no --> b', "a b"),
         ("<p>1 < 2 <span hidden>no</span>> 0<div style='display: none'>no</div>", "1 < 2 > 0"),
+        ("<p>a<h2 id=related-work>Related work</h2><p>b", "a\nRelated work\nb"),
         ("<P><B>one<P>two</span></P><ul><li>three<li>four</ul>five<p cut='short", "one\ntwo\nthree\nfour\nfive"),
     ],
 )
