@@ -1,5 +1,7 @@
 """Money and quantities, in exact decimal arithmetic."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,19 @@ def exact_product(total: str, factor: str) -> Column:
     A sum is too wide for a plain product, which Spark would cut to 6 places. Its whole and fractional parts are
     each narrow enough.
     """
-    whole = f"CAST(floor({total}) * {factor} AS decimal(37,14))"
     fraction = f"CAST({total} - floor({total}) AS decimal(9,8)) * {factor}"
-    return F.expr(f"{whole} + {fraction}")
+    return exact_sum(f"floor({total}) * {factor}", "+", fraction)
+
+
+def exact_sum(one: str, sign: Literal["+", "-"], other: str) -> Column:
+    """The sum or difference of two decimals of up to 14 places, as an unrounded decimal(38,14).
+
+    Spark keeps all places only if a digit is to spare. Larger values are added as whole numbers of the last place.
+    """
+    usual = f"try_cast({one} AS decimal(37,14)) {sign} try_cast({other} AS decimal(37,14))"
+    wholes, fractions = f"floor({one}) {sign} floor({other})", f"pmod({one}, 1) {sign} pmod({other}, 1)"
+    places = f"({wholes}) * {10**14} + bigint(({fractions}) * {10**14})"
+    return F.expr(f"coalesce({usual}, CAST(string({places}) || 'E-14' AS decimal(38,14)))")
 
 
 def value_in_cents(quantity: str, cost: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantbook.functions.amounts import exact_product
+from plantbook.functions.amounts import exact_product, exact_sum
 from plantbook.functions.codes import keyed
 from plantbook.functions.dates import dated, year_month
 from plantbook.functions.document_types import DELIVERY_NOTES, INVOICES, ORDERS, is_type
@@ -119,12 +119,12 @@ def margin_by_article(staging: Tables) -> DataFrame:
         revenue_eur="sum(revenue) FILTER (WHERE unit_cost IS NOT NULL)",
         cost_eur=F.sum(exact_product("quantity", "unit_cost")),
     )
-    return skew_join(monthly, spellings(staging, ARTICLE, "article_code"), ARTICLE.key).selectExpr(
+    return skew_join(monthly, spellings(staging, ARTICLE, "article_code"), ARTICLE.key).select(
         "doc_year_month",
         "article_code",
         "line_count",
         "costed_lines",
         "revenue_eur",
         "cost_eur",
-        "CAST(revenue_eur AS decimal(37,14)) - CAST(cost_eur AS decimal(37,14)) AS margin_eur",
+        exact_sum("revenue_eur", "-", "cost_eur").alias("margin_eur"),
     )

@@ -121,6 +121,17 @@ def test_a_line_takes_the_greatest_cost_of_its_own_day_and_never_a_later_one(on)
     ]
 
 
+def test_the_largest_quantity_at_the_largest_cost_has_an_exact_margin(on):
+    most = "999999999999.999999"
+    tables = documents(("FA", MARCH, {}, [{"codicearti": "A", "quantita": most, "prezzotot": "0.00000001"}]))
+    magmov = [{"codicearti": "A", "datamov": MARCH, "ultcosto": most}]
+    margins = on(queries.invoice_margin, **tables, magmov=magmov, magart=codes("A"))
+    assert dict(margins.dtypes)["margin_eur"] == dict(margins.dtypes)["cost_eur"] == "decimal(38,14)"
+    assert values(margins, "cost_eur", "margin_eur") == [
+        (Decimal("999999999999999998000000.000000000001"), Decimal("-999999999999999997999999.999999990001"))
+    ]
+
+
 def test_firms_are_chained_by_either_number_but_not_by_zeros_or_across_columns(on):
     numbers = {"A": ("v1", None), "B": ("V1", "T1"), "C": ("00", "T1"), "D": ("00", "V1")}
     anagrafe = [{"codice": code, "partiva": vat, "codfiscale": tax} for code, (vat, tax) in numbers.items()]
