@@ -6,13 +6,14 @@ in `page` order. Its `message_id` never changes, so a relay can recognise one th
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantbook.functions.text import clean_addresses
+from plantbook.operators.concurrency import side_by_side
 from plantbook.operators.relational import conform, named, summarize
-from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import Publication
 
 OUTBOX = "outbox"
@@ -90,9 +91,9 @@ def queue(publication: Publication, addressed: DataFrame) -> DataFrame:
     """
     single_page = {"page": "1", "page_count": "1"}
     pages = conform(addressed.where("status = 'queued'"), OUTBOX_COLUMNS | PAGE_COLUMNS, single_page)
-    pages = scratch_table(pages, "outbox")
-    publication.append(OUTBOX_PAGES, pages.select(*PAGE_COLUMNS))
-    return publication.append(OUTBOX, pages.where("page = 1").select(*OUTBOX_COLUMNS))
+    tables = {OUTBOX_PAGES: pages.select(*PAGE_COLUMNS), OUTBOX: pages.where("page = 1").select(*OUTBOX_COLUMNS)}
+    writes = {name: partial(publication.append, name, rows) for name, rows in tables.items()}
+    return side_by_side(addressed.sparkSession, writes)[OUTBOX]
 
 
 def accept_routable(messages: DataFrame, pages: DataFrame) -> DataFrame:
