@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry post section story".split())
 
+# Within a line only these are dropped. A "comment" there is more often a part of highlighted code.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
+
 # Classes such as "has-sidebar" or "tag-social" describe the page or its topic, not the element.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -53,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT}
+_SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE)
+_UNQUOTED_LAST_VALUE = re.compile(r"""=\s*+[^\s"'=]*+\Z""")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 
 # A site repeats its short start tags on every page. Long ones may hold whole images, and are not remembered.
@@ -91,14 +96,17 @@ class Page(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open tag. `scope` is the innermost one, itself included, that is a block or hides its content."""
+
     tag: str
+    scope: str
     element: Element
     is_unseen: bool
     is_link: bool
 
 
 def read_page(html: str) -> Page:
-    """Parse a page in one pass. Unclosed elements end with their parent, and stray end tags are ignored."""
+    """Parse a page in one pass. Unclosed elements end with their parent; of stray end tags only </p> counts."""
     reader, position = _Reader(), int(html.startswith("\ufeff"))
     while found := _MARKUP.search(html, position):
         if found.start() > position:
@@ -114,21 +122,44 @@ def read_page(html: str) -> Page:
             reader.end(tag)
         elif tag not in _RAW_TEXT_ENDS:
             reader.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            end = _RAW_TEXT_ENDS[tag].search(html, position)
+        elif not _closes_itself(attributes):
+            end = _RAW_TEXT_ENDS[tag].search(html, _script_end(html, position) if tag == "script" else position)
             position = end.end() if end else len(html)
     reader.text(html[position:])
     reader.end_block()
     return reader.page
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not a part of a value, as it is in `href=/news/`."""
+    return attributes.endswith("/") and not _UNQUOTED_LAST_VALUE.search(attributes)
+
+
+def _script_end(html: str, position: int) -> int:
+    """Where a script's end tag starts. Between comment marks, a script may spell out another one with its end tag."""
+    in_comment = is_nested = False
+    for mark in _SCRIPT_MARKS.finditer(html, position):
+        match mark.group().lower():
+            case "<!":
+                in_comment = True
+            case "-->":
+                in_comment = is_nested = False
+            case "<script":
+                is_nested = in_comment
+            case _ if is_nested:
+                is_nested = False
+            case _:
+                return mark.start()
+    return len(html)
+
+
 class _Reader:
     """The open elements of a page, and the block of text under way."""
 
     def __init__(self):
         root = Element("", None, None, 0)
         self.page = Page([], [root])
-        self._open = [_Open("", root, False, False)]
+        self._open = [_Open("", "", root, False, False)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
@@ -155,14 +186,15 @@ class _Reader:
         in_article = self._open_counts["article"] + self._open_counts["main"] > 0
         meaning = _remembered_meaning if len(attributes) <= _LONGEST_REMEMBERED else _meaning
         role, classes, is_unseen, is_link = meaning(tag, attributes, in_article)
-        ends_block = tag not in _INLINE and not is_unseen and not self._open[-1].is_unseen
-        if ends_block:
-            self.end_block()
-            while (inner := self._open[-1].element.tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
+        if tag not in _INLINE and tag not in _UNSEEN:
+            while (inner := self._open[-1].scope) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self.end(inner)
         elif tag == "a":
             self.end(tag)
-        if tag in _VOID or attributes.endswith("/") and not is_link:
+        ends_block = tag not in _INLINE and not is_unseen and not self._open[-1].is_unseen
+        if ends_block:
+            self.end_block()
+        if tag in _VOID or _closes_itself(attributes) and not is_link:
             return
 
         outer = self._open[-1]
@@ -171,10 +203,15 @@ class _Reader:
             element = Element(tag, role, element, element.depth + 1, classes)
             self.page.elements.append(element)
         is_link = is_link or outer.is_link or role == "furniture" and not ends_block
-        self._open.append(_Open(tag, element, is_unseen or outer.is_unseen, is_link))
+        scope = outer.scope if tag in _INLINE and not is_unseen else tag
+        self._open.append(_Open(tag, scope, element, is_unseen or outer.is_unseen, is_link))
         self._open_counts[tag] += 1
 
     def end(self, tag: str) -> None:
+        if tag in _HEADINGS and self._open[-1].scope in _HEADINGS:
+            tag = self._open[-1].scope
+        elif tag == "p" and not self._open[-1].is_unseen:
+            self.end_block()
         remaining = self._open_counts[tag] - 1
         while self._open_counts[tag] > max(remaining, 0):
             if self._open[-1].element is not self._open[-2].element:
@@ -202,6 +239,7 @@ def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[str | None, s
     furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     if in_article or words & _ARTICLE_WORDS:
         furniture.discard("header")
+    is_unseen = is_unseen or tag in _INLINE and bool(words & _ADVERT_WORDS)
 
     role = None
     if furniture:

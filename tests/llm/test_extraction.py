@@ -70,6 +70,13 @@ def test_the_article_is_found_in_any_layout(weights, layout):
         ("<p>1 < 2 <span hidden>no</span>> 0<div style='display: none'>no</div>", "1 < 2 > 0"),
         ("<p>a<h2 id=related-work>Related work</h2><p>b", "a\nRelated work\nb"),
         ("<P><B>one<P>two</span></P><ul><li>three<li>four</ul>five<p cut='short", "one\ntwo\nthree\nfour\nfive"),
+        ("<p>a<p hidden>no<p>b<ul><li hidden>no<li>c</ul>", "a\nb\nc"),
+        ("<p>a <button><div>no</div></button><span hidden><div>no</div></span>b", "a b"),
+        ("<p>a<script src=/js/>no()</script><div class=ad data-to=/shop/>Buy now.</div><p>b", "a\nb"),
+        ("<p>a<script src='x.js'/> b", "a b"),
+        ("<p>a<script><!-- write('<script>x</script>'); no() --></script> b<script><!-- no()</script> c", "a b c"),
+        ("<p>a</p>b</p>c<h2 hidden>no</h3><p>d", "a\nb\nc\nd"),
+        ("<p>a <span class=ad>Buy now</span> b <code><span class=comment># c</span></code>", "a b # c"),
     ],
 )
 def test_markup_goes_and_text_is_tidied(markup, text):
