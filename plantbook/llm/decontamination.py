@@ -1,7 +1,7 @@
 """Finding test items that have leaked into training text.
 
 The items are indexed for BM25, with three consecutive words as a term. Every passage of every document is a query;
-each item it retrieves is then verified by how much of its question and of its answer the passage repeats. The
+each item it retrieves is then verified by how much of its question and of its answer the passages repeat. The
 thresholds are set so that retrieval loses nothing that verification would accept.
 
 Words are runs of letters and digits, or single Chinese and Japanese characters, compared without case or
@@ -51,12 +51,13 @@ _QUESTION = r"(?s)^(.*(?:[.?!]\s|\n))(?=[^\p{L}\p{N}]{0,20}[\p{L}\p{N}])"
 
 @dataclass(frozen=True)
 class Criteria:
-    """When a passage leaks an item.
+    """When a document leaks an item.
 
-    An item's word is matched if it lies in `run_words` consecutive words that the passage has too. The item has leaked
-    if `least_words` are matched (all of a shorter item) and they make up `overlap` of its question or of the whole
-    item, or hold an unbroken excerpt of `excerpt_words`. An item of fewer than `run_words` words cannot be told from
-    chance, and matches nothing. A passage is `2 * stride` words, and one starts at every `stride` words.
+    A passage is `2 * stride` words, and one starts at every `stride` words. It matches an item's word that lies in
+    `run_words` consecutive words that both have, and it counts if it matches `least_words` (all of a shorter item).
+    The item has leaked if what those passages match together makes up `overlap` of its question or of the whole item,
+    or holds an unbroken excerpt of `excerpt_words`. An item may thus be longer than any passage. One of fewer than
+    `run_words` words cannot be told from chance, and matches nothing.
     """
 
     run_words: int = 5
@@ -153,19 +154,21 @@ class _Benchmark:
             self._index = Bm25Index([_terms(spelled) for *_, spelled in self._items], least_terms)
 
     def leaks_in(self, text: str) -> Iterator[dict]:
-        """The items that the text leaks, each judged on all the passages that leak it together."""
+        """The items that the text leaks, each judged on all the passages that count for it together."""
         if not self._items or not text:
             return
         evidence = defaultdict(list)
         for passage, query in self._promising_passages(self._spell(text)):
+            present = set(self._runs(passage))
             for item, score in self._index.retrieve(query):
-                present = set(self._runs(passage))
-                runs = np.array([run in present for run in self._runs(self._items[item][2])])
-                if self._verify(item, runs):
+                spelled = self._items[item][2]
+                runs = np.array([run in present for run in self._runs(spelled)])
+                if self._matched(runs).sum() >= min(self._criteria.least_words, len(spelled)):
                     evidence[item].append((score, runs))
         for item, found in evidence.items():
             scores, runs = zip(*found)
-            yield {"bm25": max(scores), **self._verify(item, np.logical_or.reduce(runs))}
+            if leak := self._verify(item, np.logical_or.reduce(runs)):
+                yield {"bm25": max(scores), **leak}
 
     def _spell(self, text: str) -> np.ndarray:
         """The numbers of the text's words, 0 for those that no item has."""
@@ -185,13 +188,14 @@ class _Benchmark:
         numbers = spelled.tolist()
         return zip(*(numbers[skipped:] for skipped in range(self._criteria.run_words)))
 
+    def _matched(self, runs: np.ndarray) -> np.ndarray:
+        """Which of an item's words are matched, given at which of them a shared run starts."""
+        return np.convolve(runs, np.ones(self._criteria.run_words)) > 0
+
     def _verify(self, item: int, runs: np.ndarray) -> dict | None:
-        """What has leaked, given at which of the item's words a shared run starts; None if too little has."""
-        criteria, (item_id, question_words, spelled) = self._criteria, self._items[item]
-        matched = np.convolve(runs, np.ones(criteria.run_words)) > 0
-        if matched.sum() < min(criteria.least_words, len(spelled)):
-            return None
-        heads = run_starts(runs)
+        """What these shared runs leak of the item; None if that is too little."""
+        criteria, (item_id, question_words, _) = self._criteria, self._items[item]
+        matched, heads = self._matched(runs), run_starts(runs)
         longest = int(run_lengths(heads, len(runs))[runs[heads]].max()) + criteria.run_words - 1
         parts = {"question": matched[:question_words], "answer": matched[question_words:]}
         overlaps = {name: float(part.mean()) for name, part in parts.items() if len(part)}

@@ -22,15 +22,19 @@ def items(spark, rows):
 def plain_leak(text: str, question: str, answer: str) -> bool:
     """The default criteria, tried on every passage without an index."""
     spoken, asked, item = words(text), len(words(question)), words(question) + words(answer)
+
+    def covered(firsts: set[int]) -> set[int]:
+        return {first + step for first in firsts for step in range(5)}
+
+    shared: set[int] = set()
     for start in range(0, len(spoken), 96):
         passage = f" {' '.join(spoken[start : start + 192])} "
-        shared = [f" {' '.join(item[first : first + 5])} " in passage for first in range(len(item) - 4)]
-        matched = {first + step for first, is_shared in enumerate(shared) if is_shared for step in range(5)}
-        excerpt = any(all(shared[first : first + 9]) for first in range(len(shared) - 8))
-        overlap = max(len(matched) / len(item), sum(place < asked for place in matched) / asked)
-        if len(matched) >= min(8, len(item)) and (excerpt or overlap >= 0.6):
-            return True
-    return False
+        own = {first for first in range(len(item) - 4) if f" {' '.join(item[first : first + 5])} " in passage}
+        if len(covered(own)) >= min(8, len(item)):
+            shared |= own
+    matched = covered(shared)
+    overlap = max(len(matched) / len(item), sum(place < asked for place in matched) / asked)
+    return overlap >= 0.6 or any(shared.issuperset(range(first, first + 9)) for first in shared)
 
 
 def test_block_max_wand_retrieves_what_scoring_every_item_does():
@@ -86,6 +90,14 @@ def test_each_kind_of_leak_is_told_apart(spark):
     ]
 
 
+def test_an_edited_item_longer_than_a_passage_is_judged_whole(spark):
+    question = prose(7, 600)
+    edited = ["other" if place % 10 == 9 else word for place, word in enumerate(question.split())]
+    rows = [(1, " ".join(edited)), (2, " ".join(edited[:300]))]
+    found = find_leaks(documents(spark, rows), items(spark, [(9, question, "Yes.")]))
+    assert values(found, "doc_id", "leaked", "question_overlap", "longest_run") == [(1, "question", 0.9, 9)]
+
+
 def test_the_sample_leaks_are_the_documents_that_hold_an_item(spark, sample_folder):
     folder = sample_folder("sf0.01")
 
