@@ -31,13 +31,17 @@ LEGAL_WORDS = (
 
 # Sentences from the wording of licences and notices, by identifier.
 WORDING = {
-    "COPYRIGHT": r"\bcopyright (?:c |copyright )*\d{4}\b|^copyright (?:c|copyright)\b",
+    "COPYRIGHT": (
+        r"\bcopyright (?:c |copyright ){0,3}\d{4}\b|^copyright (?:c|copyright)\b"
+        r"|^copyright .{0,60}\b(?:\d{4}|inc|ltd|llc|corporation|authors|contributors)\b"
+    ),
     "ALL_RIGHTS": r"\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|los derechos reservados)",
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MIT_CONDITION": r"\bcopyright notice and this permission notice .{0,40}shall be included in all copies\b",
     "BOOST_GRANT": r"\bpermission is hereby granted free of charge to any person or organization obtaining a copy\b",
     "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or\b",
     "ISC_CONDITION": r"\bcopyright notice and this permission notice appear in all copies\b",
+    "HPND_GRANT": r"\bpermission to use copy modify and distribute this software and its .{0,20}documentation\b",
     "BSD_GRANT": r"\bredistribution and use in source and binary forms .{0,40}are permitted\b",
     "BSD_SOURCE": r"\bredistributions? of source code must retain the (?:above )?copyright notice\b",
     "BSD_BINARY": r"\bredistributions? in binary form must reproduce the (?:above )?copyright notice\b",
@@ -46,6 +50,12 @@ WORDING = {
     "ZLIB_GRANT": r"\bpermission is granted to anyone to use this software for any purpose including commercial\b",
     "ZLIB_ORIGIN": r"\bthe origin of this software must not be misrepresented\b",
     "ZLIB_ALTERED": r"\baltered source versions must be plainly marked as such\b",
+    "PSF_GRANT": r"\bgrants licensee a non ?exclusive royalty free world wide license to reproduce analyze test\b",
+    "GNU_OPENING": r"\beveryone is permitted to copy and distribute verbatim copies of this license document\b",
+    "GNU_CLOSING": (
+        r"\b(?:hereby disclaims all copyright interest in the|why not lgpl|choose that version for the library"
+        r"|to permit their use in free software)\b"
+    ),
     "UNLICENSE_GRANT": r"\bthis is free and unencumbered software released into the public domain\b",
     "DEDICATION": r"(?<!not )\b(?:dedicated to|released into|placed in|placed into|is in) the public domain\b",
     "WHERE_TO_FIND": r"\b(?:you (?:may|can) obtain (?:a copy|one)|you should have received a copy|for more details)\b",
@@ -95,22 +105,28 @@ GRANTING = (
     r"|^(?!.{0,80}\b(?:is|are|was|were|has|have|about|than|versus)\b).{0,80}$"
 )
 
-# It does not count in a denial, or in a sentence that only says where a licence can be read.
+# It does not count in a denial, a comparison, or a sentence that only says where a licence can be read.
 NOT_GRANTING = (
     r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available|covered) (?:under|by)\b"
-    r"|^see |^you should have received "
+    r"|\bgpl (?:in)?compatible\b|compatible with (?:the )?(?:gnu|gpl)\b|^see |^you should have received "
 )
 
-# Sentences that may close any licence, or stand between its clauses.
-_SMALL_PRINT = "(?: (?:NO_WARRANTY|NO_LIABILITY|WHERE_TO_FIND))*"
+# Sentences that may close any licence. Unless a repeated group is possessive, Java takes stack for every repeat.
+_SMALL_PRINT = "(?: (?:NO_WARRANTY|NO_LIABILITY|WHERE_TO_FIND))*+"
 
 # Sequences of identifiers and the licence they make. Rules are tried in this order, and each uses up its sentences.
 RULES = (
+    # The whole text of a GNU licence is the one in its title. It only speaks of the others, and of sample notices.
+    (r"NAMED:(\S+)(?: COPYRIGHT| UNKNOWN){0,2} GNU_OPENING .{0,4000}?GNU_CLOSING", "$1"),
+    # The form of the older Mozilla notice reserves all rights for the first developer.
+    (r"NAMED:(MPL-1\.\d)(?: (?:NAMED:MPL|UNKNOWN|COPYRIGHT|NO_WARRANTY|WHERE_TO_FIND)){1,8} ALL_RIGHTS", "$1"),
     (f"BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-4-Clause"),
     (f"BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-3-Clause"),
     (f"BSD_GRANT BSD_SOURCE BSD_BINARY(?! UNKNOWN){_SMALL_PRINT}", "BSD-2-Clause"),
     (f"MIT_GRANT MIT_CONDITION{_SMALL_PRINT}", "MIT"),
     (f"MIT_GRANT NO_WARRANTY{_SMALL_PRINT}", "MIT-0"),
+    (f"PSF_GRANT{_SMALL_PRINT}", "PSF-2.0"),
+    (f"HPND_GRANT{_SMALL_PRINT}", "HPND"),
     (f"BOOST_GRANT{_SMALL_PRINT}", "BSL-1.0"),
     (f"ISC_GRANT ISC_CONDITION{_SMALL_PRINT}", "ISC"),
     (f"ISC_GRANT{_SMALL_PRINT}", "0BSD"),
@@ -129,6 +145,6 @@ CATEGORIES = {
     "proprietary": "All-Rights-Reserved",
     "restricted": "CC-BY-N[CD]",
     "copyleft": "[AL]?GPL|GFDL|MPL|EPL|EUPL|ODbL|CC-BY-SA",
-    "permissive": "MIT|ISC|Zlib|BSL|0?BSD|Apache|Artistic|CC-BY",
+    "permissive": "MIT|ISC|Zlib|BSL|0?BSD|Apache|Artistic|PSF|HPND|CC-BY",
     "public_domain": "CC0|Unlicense|Public-Domain",
 }

@@ -52,7 +52,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
         sequence = F.regexp_replace(sequence, rf"(?<!\S){pattern}(?!\S)", f"<{licence}>")
     matched = identified.withColumn("sequence", sequence).select(
         "doc_id",
-        F.array_distinct(F.regexp_extract_all("sequence", F.lit(r"<(\S+)>"))).alias("licences"),
+        _most_precise(F.regexp_extract_all("sequence", F.lit(r"<(\S+)>"))).alias("licences"),
         "sentences",
         F.regexp_extract_all("sequence", F.lit(r"(?<!\S)([^<\s]\S*)")).alias("unexplained"),
     )
@@ -62,6 +62,11 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     return matched.select("doc_id", "licences", category.alias("category"), "sentences", "unexplained")
 
 
+def _most_precise(licences: Column) -> Column:
+    """The different names, without a bare one such as "Apache" beside one of its versions."""
+    return F.array_except(licences, F.transform(licences, lambda name: F.regexp_extract(name, r"^(.+?)-\d", 1)))
+
+
 def _holds_any(text: Column, phrases: Iterable[str]) -> Column:
     return reduce(or_, map(text.contains, phrases))
 

@@ -25,8 +25,23 @@ MIT_CONDITION = "# The above copyright notice and this permission notice shall b
 GNU = """This library is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version. It comes WITHOUT ANY WARRANTY. See the GNU General Public License for more details."""
+GNU_TEXT = """GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Example Works.
+Everyone is permitted to copy and distribute verbatim copies of this license document. You may combine it with a work
+licensed under the GNU Affero General Public License. But first, please read <https://example.org/why-not-lgpl.html>."""
+MOZILLA = """This file is subject to the Mozilla Public License Version 1.1. You may obtain a copy of the License.
+Portions created by Example Works are Copyright (C) 1998. All Rights Reserved."""
+PYTHON = """Example Works hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce, analyze,
+test and use it, provided that "Copyright (c) 2001 Example Works; All Rights Reserved" is kept. GPL-compatible? Yes."""
 
 NOTICES = {
+    GNU_TEXT: (["GPL-3.0"], "copyleft"),
+    f"{GNU_TEXT}\n\n{GNU.format('Lesser ', '2.1')}": (["GPL-3.0", "LGPL-2.1-or-later"], "copyleft"),
+    "Permission to use, copy, modify, and distribute this software and its documentation.": (["HPND"], "permissive"),
+    MOZILLA: (["MPL-1.1"], "copyleft"),
+    PYTHON: (["PSF-2.0"], "permissive"),
+    "Apache License, Version 2.0\n\nHow to apply the Apache License to your work.": (["Apache-2.0"], "permissive"),
+    "Text: CC BY. Photo: CC BY-NC 4.0": (["CC-BY", "CC-BY-NC-4.0"], "restricted"),
+    "Copyright The Example Authors. All rights reserved. Released under the MIT License.": (["MIT"], "permissive"),
     BSD_START + SOURCE + BINARY + AS_IS: (["BSD-2-Clause"], "permissive"),
     BSD_START + SOURCE + BINARY + ENDORSEMENT + AS_IS: (["BSD-3-Clause"], "permissive"),
     BSD_START + SOURCE + BINARY + ADVERTISING + ENDORSEMENT: (["BSD-4-Clause"], "permissive"),
@@ -86,6 +101,11 @@ def test_the_sample_documents_state_the_licences_of_their_lines_and_need_no_pyth
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
 
 
+def test_endless_repeats_do_not_exhaust_the_stack(spark):
+    rows = [(1, "License: MIT. " + "Without any warranty. " * 30_000), (2, "a copyright " + "c " * 90_000)]
+    assert values(scan_licences(documents(spark, rows)), "doc_id", "licences") == [(1, ["MIT"]), (2, [])]
+
+
 def test_odd_rows(spark):
     endless = prose(1, 200_000).replace(".", "") + " licensed under the ISC license"
     rows = [(1, None), (2, ""), (3, endless), (None, "License: MIT"), (None, "License: MIT")]
