@@ -29,6 +29,8 @@ from plantbook.llm.arrays import as_binary, as_lists, bounds_of, flat_values, ra
 from plantbook.llm.segments import TAG_BITS, WORD_BYTES, Block, Segments
 from plantbook.llm.suffixes import longest_previous_factors
 from plantbook.llm.tasks import Result, map_groups, map_paired_groups, utf8
+from plantbook.operators.relational import summarize
+from plantbook.sources.scratch import materialize
 
 MIN_BYTES = 50
 
@@ -75,13 +77,9 @@ def find_repeats(
         raise ValueError(f"a repeat must be at least {WORD_BYTES} bytes long")
     source = documents.select(F.col("doc_id").cast("long"), utf8("text"), F.struct("*").dropFields("text"))
     source = source.toDF("doc_id", "text", "source")
-    total = source.agg(F.sum(F.length("text") + WORD_BYTES)).first()[0] or 1
-    count = max(ceil(total / block_bytes), min(ceil(total / _SMALLEST_BLOCK), _FEWEST_BLOCKS))
+    blocks, count = deal_into_blocks(source, block_bytes)
     search = _Search(min_bytes, count, hot_load, whole_characters)
 
-    # The text's length spreads rows that lack an id or share one.
-    blocks = source.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, length(text)), {count}))"))
-    blocks = blocks.repartition("block")
     reports = map_groups(blocks, ["block"], search.report_anchors, _REPORTS)
     answers = map_groups(reports, ["bucket"], search.find_shared_anchors, _ANSWERS)
     segments = map_paired_groups(blocks, answers, ["block"], search.send_segments, _SEGMENTS)
@@ -100,6 +98,18 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     return found.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def deal_into_blocks(source: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The documents, shuffled by a new column `block` into blocks of about `block_bytes`, and the number of blocks."""
+    rows, size = source.withColumn("block", F.xxhash64("doc_id", F.length("text"))), F.length("text") + WORD_BYTES
+    alike = summarize(rows, ["block"], size=F.sum(size), largest=F.max(size))
+    total, crowd = alike.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size - largest), 0)").first()
+    if crowd > block_bytes:
+        # No hash parts a mass of repeated rows. Their numbers do, and are stored so that a retry finds the same ones.
+        rows = materialize(source.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    count = max(ceil(total / block_bytes), min(ceil(total / _SMALLEST_BLOCK), _FEWEST_BLOCKS))
+    return rows.withColumn("block", F.expr(f"int(pmod(block, {count}))")).repartition("block"), count
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run in tasks, each on one block or one bucket."""

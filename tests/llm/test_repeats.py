@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from plantbook.llm import queries
-from plantbook.llm.repeats import find_repeats, remove_repeats
+from plantbook.llm.repeats import deal_into_blocks, find_repeats, remove_repeats
 from plantbook.llm.suffixes import longest_previous_factors
 from tests.llm.support import documents, prose
 from tests.support import physical_plan, values
@@ -68,6 +68,15 @@ def test_patchwork_documents_lose_what_brute_force_says(strained, window, settin
     assert values(found, "doc_id", "kept", "spans") == plain_repeats(rows, window)
 
 
+@pytest.mark.parametrize("doc_id", [300, None])
+def test_a_third_of_the_rows_with_one_id_and_text_is_spread_over_the_blocks(strained, doc_id):
+    rows = [(number, prose(number, 15)) for number in range(600)] + [(doc_id, prose(1, 15) + prose(599, 15))] * 300
+    found = find_repeats(documents(strained, rows), block_bytes=8_000)
+    assert values(found, "doc_id", "kept", "spans") == plain_repeats(rows)
+    blocks, _ = deal_into_blocks(documents(strained, rows), 8_000)
+    assert max(values(blocks, "sum(octet_length(text)) OVER (PARTITION BY block)")) < 2 * 8_000
+
+
 def test_the_sample_documents_lose_what_brute_force_says(spark, sample_folder):
     folder = sample_folder("sf0.01")
     rows = values(queries.read_table(spark, folder, "documents"), "doc_id", "text")
