@@ -23,6 +23,7 @@ from plantbook.llm.arrays import as_lists, bounds_of, flat_values, ranges, run_s
 from plantbook.llm.centroids import CentroidGraph, unit_rows
 from plantbook.llm.tasks import Result, map_batches, map_paired_groups
 from plantbook.llm.vectors import MATCHES, Vectors, best_matches, ranked, usable
+from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.relational import skew_join, summarize
 from plantbook.sources.scratch import scratch_table
 from plantbook.sources.tables import small_table
@@ -78,9 +79,12 @@ def build_index(
     at most, which bounds their broadcast; beyond that, lists grow longer. Rows with the same vector share `k + 1`
     postings, under their smallest ids: ties go to the smaller id, so no search could return another.
     """
-    spark = embeddings.sparkSession
+    spark, given = embeddings.sparkSession, usable(embeddings)
+    if HotKeys(embeddings, "vec_id").exist(["vec_id"]):
+        # Repeated rows tie in rank, so a mass of them would pass the limit below and meet in one task.
+        given = given.distinct()
     copy = F.expr("dense_rank() OVER (PARTITION BY vector ORDER BY id)")
-    vectors = scratch_table(usable(embeddings).withColumn("copy", copy).where(f"copy <= {k + 1}").distinct(), "vectors")
+    vectors = scratch_table(given.withColumn("copy", copy).where(f"copy <= {k + 1}").distinct(), "vectors")
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * double(x)))"
     count, dimensions, longest = vectors.selectExpr(
         "count(*)", "coalesce(max(size(vector)), 1)", f"coalesce(max({length}), 1D)"

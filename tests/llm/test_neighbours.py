@@ -66,6 +66,15 @@ def test_a_third_of_copies_ties_to_the_smallest_ids_and_reading_every_list_is_ex
     assert recall_of(search(index, rows.where("vec_id % 20 = 0"), Probing(32, 1.0)), vectors) > 0.3
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_indexed_once(strained):
+    vectors = clustered(400, False)
+    rows = list(enumerate(vectors.tolist()))
+    given = embeddings(strained, rows + [rows[20]] * 200)
+    index = build_index(given)
+    assert index.home_sizes.sum() == len(vectors)
+    assert recall_of(search(index, given.where("vec_id % 20 = 0"), Probing(len(index.sizes), np.inf)), vectors) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [(20, None), (21, []), (22, [0, -0.0]), (23, [1, None]), (24, [nan, 1]), (25, [1, -inf]), (None, [1, 1])]
