@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds, and count the characters anew. Emptied documents go."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the passages that an earlier document holds, and count any n_chars anew. Emptied documents go."""
+    cut, count_type = remove_repeats(docs), dict(docs.dtypes).get("n_chars")
+    return cut.withColumn("n_chars", F.length("text").cast(count_type)) if count_type else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
