@@ -48,7 +48,9 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder, survivors):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_odd_rows(spark, folder, survivors, name, stage):
-    assert stage(spark, documents(spark, []), folder).count() == 0
+    nothing = stage(spark, documents(spark, []), folder)
+    assert nothing.count() == 0
+    assert name == "bpe_encoding" or nothing.dtypes == documents(spark, []).dtypes
     text = max(survivors.values(), key=len)
     kept = values(stage(spark, documents(spark, [(1, None), (2, text), (2, text)]), folder), "doc_id")
     assert kept == {"quality_classifier": [2, 2], "simhash_near_dedup": [1, 2]}.get(name, [1, 2, 2])
