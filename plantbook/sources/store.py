@@ -206,6 +206,12 @@ class Publication:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return self._write(name, rows, partition_by)
 
+    def merge_latest(self, name: str, count: int) -> None:
+        """Rewrite the last `count` loads of a table as one."""
+        table = self._tables[name]
+        table["loads"], latest = table["loads"][:-count], table["loads"][-count:]
+        self._write(name, _read_loads(self._store, name, table["schema"], latest))
+
     def delete(self, name: str, keys: DataFrame) -> None:
         """Delete for good the rows that have one of the `keys`, a table of one column: those of later exports too."""
         (key,) = keys.columns

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from plantbook.operators.relational import summarize
 from plantbook.sources.store import Layout, Publication, TableStore
 
-# After this many loads, a rolling table is rewritten as one.
+# This many loads are rewritten as one.
 _COMPACT_AFTER = 32
 
 
@@ -21,10 +21,20 @@ def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> Strea
 def append_to_store(
     stream: DataFrame, store: TableStore, name: str, rows_of: Callable[[DataFrame], DataFrame], every: str | None
 ) -> StreamingQuery:
-    """Append `rows_of` each batch to a table of the store."""
+    """Append `rows_of` each batch to a table of the store.
+
+    Loads are merged as the digits of a counter carry. Their number, and how often a row is rewritten, thus grow only
+    with the logarithm of the number of batches.
+    """
+    counter = f"appends to {name}"
 
     def write(publication: Publication, batch: DataFrame) -> None:
         publication.append(name, rows_of(batch))
+        appends = store.note(counter, 0) + 1
+        publication.note(counter, appends)
+        while appends % _COMPACT_AFTER == 0:
+            publication.merge_latest(name, _COMPACT_AFTER)
+            appends //= _COMPACT_AFTER
 
     return _publish_batches(stream, store, name, write, every)
 

@@ -63,6 +63,16 @@ def test_movement_fact(feeds):
     feeds.check(feeds.store()[movements.MOVEMENT_FACT], "stream_fact_magmov")
 
 
+def test_appended_loads_are_merged_as_a_counter_carries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_COMPACT_AFTER", 2)
+    for batches in range(1, 7):
+        spark.range(batches - 1, batches, numPartitions=1).write.mode("append").parquet(f"{tmp_path}/feed")
+        stream, store = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed"), TableStore(spark, tmp_path)
+        sinks.append_to_store(stream, store, "numbers", lambda batch: batch, None).awaitTermination()
+        assert len(store.load_folders("numbers")) == batches.bit_count()
+        assert values(TableStore(spark, tmp_path)["numbers"], "id") == list(range(batches))
+
+
 def test_stock_balances(feeds):
     feeds.run(lambda: movements.follow_balances(feeds.stream("magmov"), feeds.tables, feeds.store()))
     feeds.check(movements.STOCK_BALANCES.read(feeds.store()), "stream_stock_balance")
