@@ -105,25 +105,36 @@ GRANTING = (
     r"|^(?!.{0,80}\b(?:is|are|was|were|has|have|about|than|versus)\b).{0,80}$"
 )
 
-# It does not count in a denial, a comparison, or a sentence that only says where a licence can be read.
+# It does not count in a denial, a comparison, a sentence about the past or about other works that may be combined
+# with this one, or one that only says where a licence can be read.
 NOT_GRANTING = (
     r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available|covered) (?:under|by)\b"
-    r"|\bgpl (?:in)?compatible\b|compatible with (?:the )?(?:gnu|gpl)\b|^see |^you should have received "
+    r"|\bgpl (?:\w+ )?(?:in)?compatible\b|compatible with (?:the )?(?:gnu|gpl)\b"
+    r"|^(?!.*\bnow\b).*\b(?:previously|formerly) (?:licensed|released|distributed) under\b"
+    r"|\b(?:if you|you may) (?:combine|link)\b.{0,80} with (?:a work|software|code) (?:that is )?licensed under\b"
+    r"|^see |^you should have received "
 )
 
 # Sentences that may close any licence. Unless a repeated group is possessive, Java takes stack for every repeat.
 _SMALL_PRINT = "(?: (?:NO_WARRANTY|NO_LIABILITY|WHERE_TO_FIND))*+"
 
+# A copyright line still belongs to the wording of a licence if a remark or two stand between them.
+_HOLDER = "(?:COPYRIGHT ALL_RIGHTS (?:UNKNOWN ){1,2})?"
+_BSD = f"{_HOLDER}BSD_GRANT BSD_SOURCE BSD_BINARY"
+
 # Sequences of identifiers and the licence they make. Rules are tried in this order, and each uses up its sentences.
 RULES = (
     # The whole text of a GNU licence is the one in its title. It only speaks of the others, and of sample notices.
     (r"NAMED:(\S+)(?: COPYRIGHT| UNKNOWN){0,2} GNU_OPENING .{0,4000}?GNU_CLOSING", "$1"),
     # The form of the older Mozilla notice reserves all rights for the first developer.
     (r"NAMED:(MPL-1\.\d)(?: (?:NAMED:MPL|UNKNOWN|COPYRIGHT|NO_WARRANTY|WHERE_TO_FIND)){1,8} ALL_RIGHTS", "$1"),
-    (f"BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-4-Clause"),
-    (f"BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-3-Clause"),
-    (f"BSD_GRANT BSD_SOURCE BSD_BINARY(?! UNKNOWN){_SMALL_PRINT}", "BSD-2-Clause"),
-    (f"MIT_GRANT MIT_CONDITION{_SMALL_PRINT}", "MIT"),
+    # An unknown sentence between the conditions and the disclaimer is a further condition, and may ask anything.
+    (f"{_BSD}(?: BSD_ADVERTISING)?(?: BSD_ENDORSEMENT)?(?=(?: UNKNOWN){{1,4}} NO_WARRANTY)", "BSD-Variant"),
+    (f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-4-Clause"),
+    (f"{_BSD} BSD_ADVERTISING{_SMALL_PRINT}", "BSD-Variant"),
+    (f"{_BSD} BSD_ENDORSEMENT{_SMALL_PRINT}", "BSD-3-Clause"),
+    (f"{_BSD}(?! UNKNOWN){_SMALL_PRINT}", "BSD-2-Clause"),
+    (f"{_HOLDER}MIT_GRANT MIT_CONDITION{_SMALL_PRINT}", "MIT"),
     (f"MIT_GRANT NO_WARRANTY{_SMALL_PRINT}", "MIT-0"),
     (f"PSF_GRANT{_SMALL_PRINT}", "PSF-2.0"),
     (f"HPND_GRANT{_SMALL_PRINT}", "HPND"),
@@ -145,6 +156,7 @@ CATEGORIES = {
     "proprietary": "All-Rights-Reserved",
     "restricted": "CC-BY-N[CD]",
     "copyleft": "[AL]?GPL|GFDL|MPL|EPL|EUPL|ODbL|CC-BY-SA",
+    "unrecognised": "BSD-Variant",
     "permissive": "MIT|ISC|Zlib|BSL|0?BSD|Apache|Artistic|PSF|HPND|CC-BY",
     "public_domain": "CC0|Unlicense|Public-Domain",
 }

@@ -38,8 +38,9 @@ def scan_licences(documents: DataFrame) -> DataFrame:
 
     `licences` lists the different ones found, in order of appearance, by their SPDX names where the text is that
     precise. `category` is the strictest of theirs: proprietary, restricted, copyleft, permissive or public_domain. It
-    is "unrecognised" if there are legal sentences that make no licence, and "none" without any, as for a null or
-    empty text. `sentences` has the identifiers of all legal sentences, and `unexplained` those that no rule used.
+    is "unrecognised" if the legal sentences make no licence or alter the conditions of a permissive one, and "none"
+    without any, as for a null or empty text. `sentences` has the identifiers of all legal sentences, and
+    `unexplained` those that no rule used.
     """
     lowered = documents.select("doc_id", F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
     # One word of a phrase is enough here, as a line break may still stand inside it.

@@ -33,7 +33,20 @@ Portions created by Example Works are Copyright (C) 1998. All Rights Reserved.""
 PYTHON = """Example Works hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce, analyze,
 test and use it, provided that "Copyright (c) 2001 Example Works; All Rights Reserved" is kept. GPL-compatible? Yes."""
 
+HOLDER = "Copyright 2001 Example Works. All rights reserved.\n\nAdditional copyrights may follow.\n\n"
+NO_SHIPS = " * 5. This software is not licensed for use on ships.\n"
+BSD_GRANT = BSD_START.partition("reserved.")[2]
+
 NOTICES = {
+    HOLDER + BSD_GRANT + SOURCE + BINARY + ENDORSEMENT + AS_IS: (["BSD-3-Clause"], "permissive"),
+    HOLDER + MIT_GRANT + MIT_CONDITION: (["MIT"], "permissive"),
+    HOLDER + "The icons are under the MIT License.": (["All-Rights-Reserved", "MIT"], "proprietary"),
+    BSD_START + SOURCE + BINARY + ENDORSEMENT + NO_SHIPS + AS_IS: (["BSD-Variant"], "unrecognised"),
+    BSD_START + SOURCE + BINARY + NO_SHIPS + AS_IS: (["BSD-Variant"], "unrecognised"),
+    BSD_START + SOURCE + BINARY + ADVERTISING + AS_IS: (["BSD-Variant"], "unrecognised"),
+    "It was previously distributed under the GPL. Released under the MIT License.": (["MIT"], "permissive"),
+    "Formerly licensed under the MIT License, it is now under the GPL.": (["MIT", "GPL"], "copyleft"),
+    "License: MIT. If you link it with software that is licensed under the GPLv2, say so.": (["MIT"], "permissive"),
     GNU_TEXT: (["GPL-3.0"], "copyleft"),
     f"{GNU_TEXT}\n\n{GNU.format('Lesser ', '2.1')}": (["GPL-3.0", "LGPL-2.1-or-later"], "copyleft"),
     "Permission to use, copy, modify, and distribute this software and its documentation.": (["HPND"], "permissive"),
