@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantbook.functions.amounts import in_euro
+from plantbook.functions.codes import leading_codes
 from plantbook.functions.dates import dated, year_month
-from plantbook.operators.relational import lookup
+from plantbook.operators.relational import lookup, skew_join, union_all
 from plantbook.sources.schemas import TRANSACTIONS
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import Tables
-from plantbook.streaming.lookups import StaticLookup
+from plantbook.streaming.lookups import StaticLookup, near_batch
 from plantbook.streaming.sinks import RollingTable, append_to_folder
 from plantbook.warehouse import views
 from plantbook.warehouse.dimensions import CUSTOMER, spellings
@@ -48,14 +49,31 @@ def follow_monthly_sales(
 def match_documents(docrig: DataFrame, doctes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each pair of a streamed line and a streamed header to `folder`, whichever comes first.
 
-    Both sides stay in the state store, since a partner may come at any time. Lines are kept there by document and by
-    the task and batch they arrived in, and a header is copied only to those of its document. An ordinary document
-    thus has one place, and a huge one as many as it has arrived in.
+    Both sides are kept in files beside the output, since a partner may come at any time. A batch joins its lines to
+    all headers so far, and its headers to the lines of earlier batches, so each pair is made once. A small batch reads
+    only the documents numbered near its own, and a huge document is spread over tasks.
     """
-    line_key, place = TRANSACTIONS["docrig"].key, ["document", "arrival"]
-    arrival = F.xxhash64(F.current_timestamp(), F.spark_partition_id())
-    lines = with_document(docrig).withColumn("arrival", arrival).select(*place, *line_key, "prezzotot")
-    header_rows = with_document(doctes).select("document", "datadoc", "codicecf", "eurocambio")
-    routed = lines.select(*place).dropDuplicates().join(header_rows, "document")
-    pairs = lines.join(routed, place).withColumn("amount_eur", in_euro("prezzotot"))
-    return append_to_folder(pairs.select(*line_key, "datadoc", "codicecf", "amount_eur"), folder, every)
+    line_key, of_header = TRANSACTIONS["docrig"].key, ("datadoc", "codicecf")
+    columns = {"line": ["document", *line_key, "prezzotot"], "header": ["document", *of_header, "eurocambio"]}
+
+    def side(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(F.col("kind") == kind).select(*columns[kind])
+
+    def paired(lines: DataFrame, header_rows: DataFrame) -> DataFrame:
+        pairs = skew_join(lines, header_rows, "document", salt_from=lines)
+        return pairs.select(*line_key, *of_header, in_euro("prezzotot").alias("amount_eur"))
+
+    def pairs_of(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        lines, header_rows = side(batch, "line"), side(batch, "header")
+        if earlier is None:
+            return paired(lines, header_rows)
+        type_and_year = leading_codes("document", 2)
+        earlier_headers = near_batch(side(earlier, "header"), lines, "document", type_and_year)
+        earlier_lines = near_batch(side(earlier, "line"), header_rows, "document", type_and_year)
+        return paired(lines, header_rows.union(earlier_headers)).union(paired(earlier_lines, header_rows))
+
+    arrivals = union_all(
+        with_document(rows).select(*columns[kind], F.lit(kind).alias("kind"))
+        for kind, rows in (("line", docrig), ("header", doctes))
+    )
+    return append_to_folder(arrivals, folder, "document", pairs_of, every)

@@ -1,16 +1,19 @@
-"""Static tables that streams look rows up in, prepared once so that a small batch reads little of them."""
+"""Stored tables that streams look rows up in, sorted so that a small batch reads little of them."""
 
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.operators.hot_keys import fits_broadcast, hot_group_rows
+from plantbook.operators.hot_keys import estimated_bytes, fits_broadcast, hot_group_rows
 from plantbook.operators.relational import summarize
 from plantbook.sources.scratch import scratch_folder, scratch_table
 
 _MOST_PARTS = 256
 
+# Skipping rows pays only in a table that is at least this many times the size of the batch.
+_SKIP_FROM = 8
+
 
 class StaticLookup:
     """A table sorted by a key and cut into parts, which are folders in the shared scratch folder.
@@ -43,6 +46,16 @@ class StaticLookup:
         return self._rows.where(in_part & in_range).drop("_part")
 
 
+def near_batch(stored: DataFrame, batch: DataFrame, key: str, series: Column) -> DataFrame:
+    """At least the stored rows with a key of `batch`: in each `series` of keys, those from its first to its last."""
+    if estimated_bytes(stored) < _SKIP_FROM * estimated_bytes(batch):
+        return stored
+    spans = summarize(batch, [series], low=F.min(key), high=F.max(key)).take(_MOST_PARTS + 1)
+    if len(spans) > _MOST_PARTS:
+        return stored
+    return stored.where(_any([F.col(key).between(span.low, span.high) for span in spans] or [F.lit(False)]))
+
+
 def _any(conditions: list[Column]) -> Column:
     """The conditions joined by OR in a balanced tree, which Spark and Parquet can walk however many there are."""
     middle = len(conditions) // 2

@@ -1,5 +1,6 @@
 """Where streams go. Each sink applies every batch exactly once, and keeps its checkpoint beside its output."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -7,34 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantbook.operators.relational import summarize
+from plantbook.sources.files import Folder
 from plantbook.sources.store import Layout, Publication, TableStore
 
 # This many loads are rewritten as one.
 _COMPACT_AFTER = 32
 
 
-def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Append the stream's rows to a Parquet table, to be read with `spark.read.parquet(folder)`."""
-    return _writer(stream, f"{folder}/_checkpoint", every).format("parquet").start(folder)
+def append_to_folder(
+    stream: DataFrame,
+    folder: str,
+    key: str,
+    rows_of: Callable[[DataFrame, DataFrame | None], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Append `rows_of` each batch and of all earlier ones, if any, to a table for `spark.read.parquet(folder)`.
+
+    The stream's rows are remembered in Parquet files sorted by `key`, so their number is not limited by memory. A
+    batch's output is written aside and moved in once the batch is on record. A restart finishes an interrupted move.
+    """
+    spark = stream.sparkSession
+    table, store = Folder(spark, folder), TableStore(spark, f"{folder}/_state")
+    if table.exists("_spark_metadata"):
+        raise ValueError(f"{folder} belongs to Spark's file sink, whose log would hide new rows: use a new folder")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.note("last batch", -1):
+            earlier, draft = store.get("arrivals"), f"_drafts/{uuid.uuid4().hex}"
+            with store.publish() as publication:
+                arrived = _append_and_merge(publication, store, "arrivals", batch.sortWithinPartitions(key))
+                rows_of(arrived, earlier).write.parquet(f"{store.root}/{draft}")
+                publication.note("last batch", batch_id)
+                publication.note("last draft", draft)
+        written = Folder(spark, f"{store.root}/{store.note('last draft')}")
+        for name in written.names():
+            if name.endswith(".parquet"):
+                written.move(name, table)
+
+    return _writer(stream, f"{folder}/_checkpoint", every).foreachBatch(apply).start()
 
 
 def append_to_store(
     stream: DataFrame, store: TableStore, name: str, rows_of: Callable[[DataFrame], DataFrame], every: str | None
 ) -> StreamingQuery:
-    """Append `rows_of` each batch to a table of the store.
-
-    Loads are merged as the digits of a counter carry. Their number, and how often a row is rewritten, thus grow only
-    with the logarithm of the number of batches.
-    """
-    counter = f"appends to {name}"
+    """Append `rows_of` each batch to a table of the store."""
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        publication.append(name, rows_of(batch))
-        appends = store.note(counter, 0) + 1
-        publication.note(counter, appends)
-        while appends % _COMPACT_AFTER == 0:
-            publication.merge_latest(name, _COMPACT_AFTER)
-            appends //= _COMPACT_AFTER
+        _append_and_merge(publication, store, name, rows_of(batch))
 
     return _publish_batches(stream, store, name, write, every)
 
@@ -86,6 +106,21 @@ class RollingTable:
         return _publish_batches(stream, store, self.name, write, every)
 
 
+def _append_and_merge(publication: Publication, store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Append rows to a table, and return them as read back from storage.
+
+    Loads are merged as the digits of a counter carry. Their number, and how often a row is rewritten, thus grow only
+    with the logarithm of the number of batches.
+    """
+    appended, counter = publication.append(name, rows), f"appends to {name}"
+    appends = store.note(counter, 0) + 1
+    publication.note(counter, appends)
+    while appends % _COMPACT_AFTER == 0:
+        publication.merge_latest(name, _COMPACT_AFTER)
+        appends //= _COMPACT_AFTER
+    return appended
+
+
 def _publish_batches(
     stream: DataFrame, store: TableStore, name: str, write: Callable[[Publication, DataFrame], None], every: str | None
 ) -> StreamingQuery:

@@ -6,14 +6,16 @@ from datetime import timedelta
 import pyarrow.parquet
 import pytest
 
+from plantbook.functions.codes import leading_codes
 from plantbook.operators.hot_keys import HOT_GROUP_ROWS
+from plantbook.sources.files import Folder
 from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, TASKS
 from plantbook.sources.store import TableStore
 from plantbook.sources.tables import SourceTables
 from plantbook.specification import expected_sql
 from plantbook.streaming import completions, documents, movements, sinks, throttle_audit
 from plantbook.streaming.feeds import read_feed
-from plantbook.streaming.lookups import StaticLookup
+from plantbook.streaming.lookups import StaticLookup, near_batch
 from tests.support import NOW, arrow_table, assert_same_rows, partition_filters, run_sql, strained_session, values
 
 
@@ -90,6 +92,39 @@ def test_matched_documents(feeds):
     feeds.check(feeds.spark.read.parquet(feeds.output), "stream_match_documents")
 
 
+def test_matching_holds_no_rows_in_memory_and_finishes_an_interrupted_batch(feeds, monkeypatch):
+    def start():
+        return documents.match_documents(feeds.stream("docrig"), feeds.stream("doctes"), feeds.output)
+
+    def move_one_file(source, name, target):
+        if any(moved.endswith(".parquet") for moved in target.names()):
+            raise OSError("stopped midway")
+        move(source, name, target)
+
+    feeds.arrived, move = 3, Folder.move
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped midway"):
+        patched.setattr(Folder, "move", move_one_file)
+        start().awaitTermination()
+    resumed = start()
+    resumed.awaitTermination()
+    assert [progress.stateOperators for progress in resumed.recentProgress] == [[], [], []]
+    feeds.check(feeds.spark.read.parquet(feeds.output), "stream_match_documents")
+
+
+def test_matching_refuses_a_folder_in_which_its_rows_would_not_be_seen(feeds):
+    (feeds.folder / "output" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new folder"):
+        documents.match_documents(feeds.stream("docrig"), feeds.stream("doctes"), feeds.output)
+
+
+def test_a_small_batch_reads_only_the_earlier_rows_near_its_keys(spark):
+    stored = spark.range(1_000).selectExpr("format_string('%dx%03d', id div 500, id % 500) AS key")
+    batch = spark.sql("SELECT * FROM VALUES '0x005', '0x007', '1x200' AS batch(key)")
+    near = near_batch(stored, batch, "key", leading_codes("key", 1))
+    assert values(near, "key") == ["0x005", "0x006", "0x007", "1x200"]
+    assert near_batch(stored, batch.limit(0), "key", leading_codes("key", 1)).isEmpty()
+
+
 def test_due_times(feeds):
     feeds.run(lambda: completions.follow_due_times(feeds.stream(EVENTS), feeds.tables, feeds.store()))
     feeds.check(completions.DUE_TIMES.read(feeds.store()), "stream_next_due")
