@@ -7,9 +7,11 @@ codes. The rows and the dimensions passed in only have to use the same kind.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantbook.functions.codes import code_key, present_key
 from plantbook.functions.dates import day_sql
 from plantbook.operators.hot_keys import SHARES, HotKeys
-from plantbook.operators.relational import SaltSource, lookup, named, skew_join, summarize
+from plantbook.operators.relational import SaltSource, lean_join, lean_lookup, lookup, named, summarize
+from plantbook.sources.schemas import DOCUMENT_KEY
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import (
@@ -141,13 +143,20 @@ def sales_by_month_group_class(staging: Tables) -> DataFrame:
 
 
 def document_line_detail(staging: Tables) -> DataFrame:
-    """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls."""
+    """Every line with its dates, customer, article, warehouse, type and euro amount. Unknown codes give nulls.
+
+    Rows are shuffled while they are narrow: the header, which brings the most columns, is the last large table joined.
+    """
     dimensions = from_staging(staging, *VIEWS[LINE_DETAIL])
-    headers, lines = _with_period(documents.headers(staging["doctes"])), documents.lines(staging["docrig"])
+    headers, lines = documents.headers(staging["doctes"]), documents.lines(staging["docrig"])
     hot_headers, hot_lines = documents.hot_keys(headers, lines)
-    described = _described(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=hot_headers)
-    joined = skew_join(lines, described, "document", salt_from=hot_lines)
-    return _described(joined, dimensions, WAREHOUSE, ARTICLE, salt_from=hot_lines).select(*named(**DETAIL_COLUMNS))
+    described = _described(headers, dimensions, DOCUMENT_TYPE, CUSTOMER, salt_from=hot_headers)
+    # The keys are derived where they are needed, so that no shuffle carries them.
+    bare = lines.select(*staging["docrig"].columns)
+    with_article = lean_lookup(bare, _attributes(dimensions, ARTICLE), ARTICLE.key, code_key("codicearti"), hot_lines)
+    joined = lean_join(with_article, described, "document", present_key(*DOCUMENT_KEY), "inner", hot_lines)
+    placed = _described(_with_period(joined).withColumn(WAREHOUSE.key, code_key("magpartenz")), dimensions, WAREHOUSE)
+    return with_group_and_class(placed, dimensions).select(*named(**DETAIL_COLUMNS))
 
 
 def _with_period(rows: DataFrame) -> DataFrame:

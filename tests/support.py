@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with their SQL specification."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -144,6 +145,12 @@ def partition_filters(rows: DataFrame) -> str:
     return " ".join(line for line in physical_plan(rows).splitlines() if line.startswith("PartitionFilters"))
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", physical_plan(rows), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """How many times the mean of the session's shuffle partitions the fullest partition of `rows` holds."""
     sizes = Counter(values(rows, "spark_partition_id()"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantbook.functions.dates import rows_dated
+from plantbook.operators import relational
 from plantbook.plans.warehouse_refresh import refresh_if_clean, refresh_warehouse
 from plantbook.reports import folder_queries, warehouse_reports
 from plantbook.sales.revenue import invoice_lines
@@ -28,6 +29,7 @@ from tests.support import (
     partition_filters,
     physical_plan,
     run_sql,
+    shuffled_columns,
     strained_session,
     values,
 )
@@ -139,6 +141,17 @@ def test_document_totals_are_shuffled_once(strained, sample_folder):
     assert physical_plan(totals).count("hashpartitioning(") == 2
 
 
+def test_the_detail_view_shuffles_narrow_lines_in_tasks_of_bounded_size(strained, sample_folder, monkeypatch):
+    monkeypatch.setattr(relational, "_ROWS_PER_TASK", 300, raising=False)
+    staging = SourceTables(strained, sample_folder("sf0.001"))
+    detail = views.document_line_detail(staging)
+    of_lines = [columns for columns in shuffled_columns(detail) if "prezzotot" in columns]
+    by_article, by_document = [columns for columns in of_lines if "customer_name" not in columns]
+    assert not (by_article | by_document) & {"document", "article_key", "warehouse_key", "_key_hash"}
+    tasks = -(-staging["docrig"].dropna(subset=["tipodoc", "esanno", "numerodoc"]).count() // 300)
+    assert physical_plan(detail).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
 def test_changed_documents_rewrite_only_their_months_and_equal_a_rebuild(spark, tmp_path):
     def export(lines, articles):
         days = {"jan": "2025-01-09", "feb": "2025-02-09", "mar": "2025-03-09", "apr": "2025-04-09", "undated": None}
