@@ -1,28 +1,42 @@
 """Updating the stored document-line fact from a full export, without rewriting the months that did not change.
 
 Exports carry no change marks, so both facts are first reduced to a checksum per month. Only the months whose
-checksums differ are rebuilt and compared row by row.
+checksums differ, or whose keys are out of date, are rebuilt, and the lines of the others are dropped before the joins.
 """
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantbook.functions.codes import keyed
+from plantbook.functions.codes import code_key, keyed, leading_codes
 from plantbook.operators.concurrency import side_by_side
+from plantbook.operators.hot_keys import HotKeys
+from plantbook.operators.key_filter import KeyFilter
 from plantbook.operators.numbering import assign_keys, next_free_key
 from plantbook.operators.relational import summarize, union_all
+from plantbook.sources.schemas import TRANSACTIONS
 from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import Publication, TableStore
 from plantbook.sources.tables import Tables
+from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import Dimension
-from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD, REJECTED, STOCK_MOVEMENTS
+from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD, REJECTED, STOCK_MOVEMENTS, period, with_surrogate_keys
 from plantbook.warehouse.publishing import QUARANTINES, write_fact
 from plantbook.warehouse.views import MONTH_COLUMNS
 
 _KEYS = [dimension.key for dimension in DOCUMENT_LINES.codes]
 _CONTENT = [column for column in DOCUMENT_LINES.columns if column not in _KEYS]
+_OF_LINE = list(TRANSACTIONS["docrig"].types)
+_OF_HEADER = [column for column in _CONTENT if column not in _OF_LINE]
+
+# A month has a checksum for each of this many groups of document types, so that only the changed ones are compared.
+_TYPE_GROUPS = 64
+_SUMS = [f"sum_{place}" for place in range(4)]
+
+# The number of lines and the `_SUMS`, by month and group of types.
+Checksums = dict[tuple[int | None, int], tuple]
 
 
 def refresh_documents(staging: Tables, store: TableStore) -> DataFrame:
@@ -35,13 +49,17 @@ def refresh_documents(staging: Tables, store: TableStore) -> DataFrame:
     before = store[DOCUMENT_LINES.name]
     with store.publish() as publication:
         updates = {table.name: partial(_update, publication, table, staging, store) for table in DOCUMENT_LINES.codes}
-        lines = DOCUMENT_LINES.rows(staging, side_by_side(store.spark, updates))
-        old, new = _checksums(before), _checksums(lines.where(f"NOT {REJECTED}"))
-        changed = {month for month in old | new if old.get(month) != new.get(month)}
-        rewritten = lines.where(_in_months(changed) | F.col(REJECTED))
-        first_id = next_free_key(before.select("fact_id"))
-        write_fact(publication, DOCUMENT_LINES, DOCUMENT_LINES.laid_out(rewritten, first_id), old.keys() - changed)
-    return _report(before, store[DOCUMENT_LINES.name], _in_months(changed))
+        dimensions = side_by_side(store.spark, updates)
+        exported = scratch_table(_document_sums(staging), "documents")
+        old, new = _checksums(_line_sums(before)), _checksums(exported.where(f"NOT {REJECTED}"))
+        edited = {group for group in old | new if old.get(group) != new.get(group)}
+        changed = {month for month, _ in edited}
+        changed |= _months_with_outdated_keys(before.where(~_in_months(changed)), dimensions)
+        is_rewritten = _in_months(changed) | F.col(REJECTED)
+        rewritten = DOCUMENT_LINES.rows(_around(staging, exported.where(is_rewritten)), dimensions).where(is_rewritten)
+        first_id, kept = next_free_key(before.select("fact_id")), {month for month, _ in old} - changed
+        write_fact(publication, DOCUMENT_LINES, DOCUMENT_LINES.laid_out(rewritten, first_id), kept)
+    return _report(before, store[DOCUMENT_LINES.name], _in_groups(edited))
 
 
 def _update(publication: Publication, dimension: Dimension, staging: Tables, store: TableStore) -> DataFrame:
@@ -65,12 +83,78 @@ def _update(publication: Publication, dimension: Dimension, staging: Tables, sto
     return members
 
 
-def _checksums(lines: DataFrame) -> dict[int | None, tuple]:
-    """Per month, the number of lines and the exact sums of two independent 64-bit hashes of each."""
+def _hashes(columns: list[str]) -> dict[str, str]:
+    """SQL for an independent 32-bit hash of the columns for each of the `_SUMS`."""
     # Spark's hashes skip nulls, so each value is preceded by whether it is there.
-    values = ", ".join(f"{column} IS NULL, {column}" for column in DOCUMENT_LINES.columns)
-    sums = {f"sum_{seed}": f"sum(CAST(xxhash64({seed}, {values}) AS decimal(28,0)))" for seed in (1, 2)}
-    return {month: tuple(rest) for month, *rest in summarize(lines, [PERIOD], lines="count(*)", **sums).collect()}
+    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    halves = (f"((xxhash64({seed}, {values}) << {shift}) >> 32)" for seed in (1, 2) for shift in (0, 32))
+    return dict(zip(_SUMS, halves))
+
+
+def _line_sums(fact: DataFrame) -> DataFrame:
+    """What each stored row adds to its checksum: the hashes of its line times those of its header."""
+    line, header = _hashes(_OF_LINE), _hashes(_OF_HEADER)
+    grouped = fact.withColumn("type_group", _type_group(code_key("tipodoc")))
+    products = (f"{line[name]} * {header[name]} AS {name}" for name in _SUMS)
+    return grouped.selectExpr(PERIOD, "type_group", "1L AS lines", *products)
+
+
+def _document_sums(staging: Tables) -> DataFrame:
+    """What each exported document adds to the checksum of each of its months. One without a header is `REJECTED`.
+
+    The sum of the products over all pairs of line and header is the product of the two sums, so each side is reduced
+    to its documents before they meet.
+    """
+    line = {f"line_{name}": f"sum({value})" for name, value in _hashes(_OF_LINE).items()}
+    header = {f"header_{name}": f"sum({value})" for name, value in _hashes(_OF_HEADER).items()}
+    lines = summarize(documents.all_lines(staging["docrig"]), ["document"], line_count="count(*)", **line)
+    dated = documents.headers(staging["doctes"]).withColumn(PERIOD, period("doc_date_key"))
+    headers = summarize(dated, ["document", PERIOD], header_count="count(*)", **header)
+    paired = lines.join(headers, "document", "left").withColumn("type_group", _type_group(leading_codes("document", 1)))
+    products = (f"CAST(line_{name} AS decimal(19,0)) * header_{name} AS {name}" for name in _SUMS)
+    counts = (f"header_count IS NULL AS {REJECTED}", "line_count * header_count AS lines")
+    return paired.selectExpr("document", PERIOD, "type_group", *counts, *products)
+
+
+def _checksums(parts: DataFrame) -> Checksums:
+    sums = {name: f"sum(CAST({name} AS decimal(38,0)))" for name in _SUMS}
+    totals = summarize(parts, [PERIOD, "type_group"], lines="sum(lines)", **sums)
+    return {(month, group): tuple(rest) for month, group, *rest in totals.collect()}
+
+
+def _months_with_outdated_keys(fact: DataFrame, dimensions: Tables) -> set[int | None]:
+    """The months in which a stored row's code now leads to another key, or to none."""
+    coded = fact.select(
+        PERIOD,
+        *(F.col(key).alias(f"stored_{key}") for key in _KEYS),
+        *(code_key(code).alias(dimension.key) for dimension, code in DOCUMENT_LINES.codes.items()),
+    )
+    hot = HotKeys(coded, *_KEYS)
+    outdated = union_all(
+        with_surrogate_keys(coded, dimensions, dimension, salt_from=hot)
+        .where(f"{dimension.key} IS DISTINCT FROM stored_{dimension.key}")
+        .select(PERIOD)
+        for dimension in DOCUMENT_LINES.codes
+    )
+    return {month for (month,) in outdated.distinct().collect()}
+
+
+def _around(staging: Tables, wanted: DataFrame) -> Tables:
+    """Staging with all lines and headers of the wanted documents, and of few others."""
+    known = KeyFilter(wanted.select("document"))
+    tables = {"docrig": documents.all_lines(staging["docrig"]), "doctes": documents.with_document(staging["doctes"])}
+    narrowed = {name: known.candidates(rows).select(*staging[name].columns) for name, rows in tables.items()}
+    return ChainMap(narrowed, staging)
+
+
+def _type_group(folded_type: Column) -> Column:
+    return F.pmod(F.xxhash64(folded_type), F.lit(_TYPE_GROUPS))
+
+
+def _in_groups(groups: set[tuple[int | None, int]]) -> Column:
+    place = F.coalesce(F.col(PERIOD), F.lit(0)) * _TYPE_GROUPS + _type_group(code_key("tipodoc"))
+    places = [(month or 0) * _TYPE_GROUPS + group for month, group in groups]
+    return _in_months({month for month, _ in groups}) & place.isin(places)
 
 
 def _in_months(months: set[int | None]) -> Column:

@@ -10,8 +10,8 @@ from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
 from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.numbering import number_rows
-from plantbook.operators.relational import lookup, skew_join
-from plantbook.sources.schemas import TRANSACTIONS
+from plantbook.operators.relational import lean_join, lean_lookup, lookup
+from plantbook.sources.schemas import DOCUMENT_KEY, TRANSACTIONS
 from plantbook.sources.tables import Tables
 from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, DOCUMENT_TYPE, REASON, WAREHOUSE, Dimension
@@ -67,13 +67,16 @@ def period(date_key_column: str) -> Column:
 def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: HotKeys) -> DataFrame:
     """Turn key columns that hold folded codes into surrogate keys, null for unknown codes. No row is lost."""
     for dimension in wanted:
-        stored = dimensions[dimension.name].withColumnRenamed(dimension.key, "_surrogate")
-        surrogates = keyed(stored, dimension.key, *dimension.natural_key).select(dimension.key, "_surrogate")
-        found = lookup(rows, surrogates, dimension.key, salt_from)
+        found = lookup(rows, _surrogates(dimensions, dimension), dimension.key, salt_from)
         rows = found.drop(dimension.key).withColumnRenamed("_surrogate", dimension.key)
     return rows
 
 
+def _surrogates(dimensions: Tables, dimension: Dimension) -> DataFrame:
+    stored = dimensions[dimension.name].withColumnRenamed(dimension.key, "_surrogate")
+    return keyed(stored, dimension.key, *dimension.natural_key).select(dimension.key, "_surrogate")
+
+
 _MOVEMENT_CODES = {CUSTOMER: "codicecf", ARTICLE: "codicearti", WAREHOUSE: "magazzino", REASON: "codcausale"}
 
 
@@ -95,8 +98,13 @@ def _resolve_lines(staging: Tables, dimensions: Tables) -> DataFrame:
     hot_headers, hot_lines = documents.hot_keys(headers, lines)
     # Customer and type are looked up on the headers, which are several times fewer than their lines.
     resolved = with_surrogate_keys(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=hot_headers)
-    joined = skew_join(lines, resolved.withColumn("has_header", F.lit(True)), "document", "left", salt_from=hot_lines)
-    complete = with_surrogate_keys(joined, dimensions, ARTICLE, WAREHOUSE, salt_from=hot_lines)
+    # The keys of lines are derived where they are needed, and articles are looked up while the rows are narrow.
+    articles = _surrogates(dimensions, ARTICLE)
+    with_article = lean_lookup(staging["docrig"], articles, ARTICLE.key, code_key("codicearti"), hot_lines)
+    marked = resolved.withColumn("has_header", F.lit(True))
+    joined = lean_join(with_article, marked, "document", code_key(*DOCUMENT_KEY), "left", hot_lines)
+    coded = joined.withColumnRenamed("_surrogate", ARTICLE.key).withColumn(WAREHOUSE.key, code_key("magpartenz"))
+    complete = with_surrogate_keys(coded, dimensions, WAREHOUSE, salt_from=hot_lines)
     return complete.withColumn(REJECTED, F.isnull("has_header"))
 
 

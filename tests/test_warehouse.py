@@ -18,7 +18,7 @@ from plantbook.warehouse.catalog import publish_in_catalog
 from plantbook.warehouse.changes import refresh_documents
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, calendar
 from plantbook.warehouse.documents import document_totals
-from plantbook.warehouse.facts import FACTS, PERIOD
+from plantbook.warehouse.facts import FACTS, PERIOD, Fact
 from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse, report_tables
 from tests.support import (
     assert_same_rows,
@@ -183,6 +183,26 @@ def test_changed_documents_rewrite_only_their_months_and_equal_a_rebuild(spark,
     assert values(spark.table(f"updated.{views.LINE_DETAIL}")) == values(views.document_line_detail(newer))
 
 
+def test_a_refresh_joins_few_lines_of_unchanged_months_and_sees_swapped_customers(spark, tmp_path, monkeypatch):
+    def export(*march_customers):
+        doctes = [document("FA", number, datadoc="2025-01-09") for number in range(200)]
+        doctes += [document("OC", at, datadoc="2025-03-09", codicecf=code) for at, code in enumerate(march_customers)]
+        docrig = [document(header["tipodoc"], header["numerodoc"]) for header in doctes] * 2
+        return make_tables(spark, doctes=[*doctes, doctes[0]], docrig=[*docrig, document("FA", None)])
+
+    def counted_rows(fact, staging, dimensions):
+        joined.append(staging["docrig"].count())
+        return rows(fact, staging, dimensions)
+
+    store, joined, rows = TableStore(spark, tmp_path), [], Fact.rows
+    rebuild(export("C1", "C2"), store, ["fact_docrig"])
+    monkeypatch.setattr(Fact, "rows", counted_rows)
+    report = refresh_documents(export("C2", "C1"), store)
+    assert values(report) == [("2025-01", 402, 0, 0, 402, None), ("2025-03", 4, 4, 4, 4, None)]
+    assert values(store["rejected_docrig"], "numerodoc") == [None]
+    assert 5 <= sum(joined) < 40
+
+
 def test_the_calendar_has_every_day_of_21_years(spark):
     days = values(calendar(spark))
     assert len(days) == 7_670
