@@ -13,11 +13,14 @@ _MOST_WORDS = 2**20
 
 
 class KeyFilter:
-    """A Bloom filter of the values in a table of one column, null included. Each sets three bits of a 64-bit word."""
+    """A Bloom filter of the values in a table of one column, null included. Each sets three bits of a 64-bit word.
 
-    def __init__(self, keys: DataFrame):
+    It is sized for `about` that many keys.
+    """
+
+    def __init__(self, keys: DataFrame, about: int):
         (key,) = keys.columns
-        words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        words = min(about // _KEYS_PER_WORD + 1, _MOST_WORDS)
         self._word = F.expr(f"pmod(xxhash64({key}) >> 18, {words})")
         self._bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {at}) & 63))" for at in (0, 6, 12)))
         filled = summarize(keys, [self._word.alias("_word")], _bits=F.bit_or(self._bits))

@@ -7,23 +7,22 @@ checksums differ, or whose keys are out of date, are rebuilt, and the lines of t
 from collections import ChainMap
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantbook.functions.codes import code_key, keyed, leading_codes
 from plantbook.operators.concurrency import side_by_side
-from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.key_filter import KeyFilter
 from plantbook.operators.numbering import assign_keys, next_free_key
 from plantbook.operators.relational import summarize, union_all
 from plantbook.sources.schemas import TRANSACTIONS
 from plantbook.sources.scratch import scratch_table
 from plantbook.sources.store import Publication, TableStore
-from plantbook.sources.tables import Tables
+from plantbook.sources.tables import Tables, small_table
 from plantbook.warehouse import documents
 from plantbook.warehouse.dimensions import Dimension
 from plantbook.warehouse.facts import DOCUMENT_LINES, PERIOD, REJECTED, STOCK_MOVEMENTS, period, with_surrogate_keys
-from plantbook.warehouse.publishing import QUARANTINES, write_fact
+from plantbook.warehouse.publishing import write_dimension, write_fact
 from plantbook.warehouse.views import MONTH_COLUMNS
 
 _KEYS = [dimension.key for dimension in DOCUMENT_LINES.codes]
@@ -38,6 +37,9 @@ _SUMS = [f"sum_{place}" for place in range(4)]
 # The number of lines and the `_SUMS`, by month and group of types.
 Checksums = dict[tuple[int | None, int], tuple]
 
+# What is noted of each stored group along with its checksum, so that the fact need not be read again for it.
+_STORED_TOTALS = f"{PERIOD} int, lines bigint, open_qty decimal(28,6), last_id bigint"
+
 
 def refresh_documents(staging: Tables, store: TableStore) -> DataFrame:
     """Bring the stored fact and its dimensions up to `staging` in one publication. Members keep their keys.
@@ -51,15 +53,22 @@ def refresh_documents(staging: Tables, store: TableStore) -> DataFrame:
         updates = {table.name: partial(_update, publication, table, staging, store) for table in DOCUMENT_LINES.codes}
         dimensions = side_by_side(store.spark, updates)
         exported = scratch_table(_document_sums(staging), "documents")
-        old, new = _checksums(_line_sums(before)), _checksums(exported.where(f"NOT {REJECTED}"))
+        stored = _group_totals(_line_sums(before), last_id="max(fact_id)", open_qty="sum(quantitare)")
+        arrived = _group_totals(exported, REJECTED, documents="count(*)")
+        old, new = _checksums(stored), _checksums([group for group in arrived if not group[REJECTED]])
         edited = {group for group in old | new if old.get(group) != new.get(group)}
         changed = {month for month, _ in edited}
         changed |= _months_with_outdated_keys(before.where(~_in_months(changed)), dimensions)
+
         is_rewritten = _in_months(changed) | F.col(REJECTED)
-        rewritten = DOCUMENT_LINES.rows(_around(staging, exported.where(is_rewritten)), dimensions).where(is_rewritten)
-        first_id, kept = next_free_key(before.select("fact_id")), {month for month, _ in old} - changed
+        wanted = sum(group.documents for group in arrived if group[PERIOD] in changed or group[REJECTED])
+        narrowed = _around(staging, KeyFilter(exported.where(is_rewritten).select("document"), wanted))
+        rewritten = DOCUMENT_LINES.rows(narrowed, dimensions).where(is_rewritten)
+        totals = small_table(store.spark, [group.asDict() for group in stored], _STORED_TOTALS)
+        first_id, kept = next_free_key(totals.select("last_id")), {month for month, _ in old} - changed
         write_fact(publication, DOCUMENT_LINES, DOCUMENT_LINES.laid_out(rewritten, first_id), kept)
-    return _report(before, store[DOCUMENT_LINES.name], _in_groups(edited))
+    written = store[DOCUMENT_LINES.name].where(_in_months(changed))
+    return _report(before, written, totals.where(~_in_months(changed)), _in_groups(edited))
 
 
 def _update(publication: Publication, dimension: Dimension, staging: Tables, store: TableStore) -> DataFrame:
@@ -71,15 +80,11 @@ def _update(publication: Publication, dimension: Dimension, staging: Tables, sto
     known = keyed(stored.withColumnRenamed(key, "_stored"), key, *dimension.natural_key).select(key, "_stored")
     matched = dimension.members(staging).join(known, key, "left")
     numbered = assign_keys(matched, [key], key, start=next_free_key(stored.select(key)))
-    members = scratch_table(numbered.withColumn(key, F.coalesce("_stored", key)).drop("_stored"), dimension.name)
-
-    retired = stored.limit(0)
+    updated = numbered.withColumn(key, F.coalesce("_stored", key)).drop("_stored")
+    members = write_dimension(publication, dimension, updated, staging)
     if STOCK_MOVEMENTS.name in store and dimension in STOCK_MOVEMENTS.codes:
         in_use = store[STOCK_MOVEMENTS.name].select(key).distinct()
-        retired = stored.join(members, key, "left_anti").join(in_use, key, "left_semi")
-    publication.replace(dimension.name, members.unionByName(retired))
-    if dimension.name in QUARANTINES:
-        publication.replace(QUARANTINES[dimension.name], dimension.rejects(staging))
+        publication.append(dimension.name, stored.join(members, key, "left_anti").join(in_use, key, "left_semi"))
     return members
 
 
@@ -96,7 +101,7 @@ def _line_sums(fact: DataFrame) -> DataFrame:
     line, header = _hashes(_OF_LINE), _hashes(_OF_HEADER)
     grouped = fact.withColumn("type_group", _type_group(code_key("tipodoc")))
     products = (f"{line[name]} * {header[name]} AS {name}" for name in _SUMS)
-    return grouped.selectExpr(PERIOD, "type_group", "1L AS lines", *products)
+    return grouped.selectExpr(PERIOD, "type_group", "fact_id", "quantitare", "1L AS lines", *products)
 
 
 def _document_sums(staging: Tables) -> DataFrame:
@@ -116,35 +121,42 @@ def _document_sums(staging: Tables) -> DataFrame:
     return paired.selectExpr("document", PERIOD, "type_group", *counts, *products)
 
 
-def _checksums(parts: DataFrame) -> Checksums:
+def _group_totals(parts: DataFrame, *also_by: str, **further: str) -> list[Row]:
+    """The checksum and `further` aggregates of each month and group of types. The calendar bounds their number."""
     sums = {name: f"sum(CAST({name} AS decimal(38,0)))" for name in _SUMS}
-    totals = summarize(parts, [PERIOD, "type_group"], lines="sum(lines)", **sums)
-    return {(month, group): tuple(rest) for month, group, *rest in totals.collect()}
+    return summarize(parts, [PERIOD, "type_group", *also_by], lines="sum(lines)", **sums, **further).collect()
+
+
+def _checksums(groups: list[Row]) -> Checksums:
+    return {(group[PERIOD], group.type_group): tuple(group[name] for name in ("lines", *_SUMS)) for group in groups}
 
 
 def _months_with_outdated_keys(fact: DataFrame, dimensions: Tables) -> set[int | None]:
-    """The months in which a stored row's code now leads to another key, or to none."""
-    coded = fact.select(
-        PERIOD,
-        *(F.col(key).alias(f"stored_{key}") for key in _KEYS),
-        *(code_key(code).alias(dimension.key) for dimension, code in DOCUMENT_LINES.codes.items()),
-    )
-    hot = HotKeys(coded, *_KEYS)
-    outdated = union_all(
-        with_surrogate_keys(coded, dimensions, dimension, salt_from=hot)
-        .where(f"{dimension.key} IS DISTINCT FROM stored_{dimension.key}")
-        .select(PERIOD)
-        for dimension in DOCUMENT_LINES.codes
+    """The months in which a stored row's code now leads to another key, or to none.
+
+    One pass lists the codes of all dimensions, each once a month, so even the busiest meets its member in few rows.
+    """
+    pairs = ", ".join(f"{place}, {code}, {_KEYS[place]}" for place, code in enumerate(DOCUMENT_LINES.codes.values()))
+    used = fact.selectExpr(PERIOD, f"stack({len(_KEYS)}, {pairs}) AS (dimension, code, stored_key)").distinct()
+    members = union_all(
+        keyed(dimensions[dimension.name], "code", *dimension.natural_key).selectExpr(
+            f"{place} AS dimension", "code", f"{dimension.key} AS current_key"
+        )
+        for place, dimension in enumerate(DOCUMENT_LINES.codes)
     )
+    compared = used.withColumn("code", code_key("code")).join(members, ["dimension", "code"], "left")
+    outdated = compared.where("current_key IS DISTINCT FROM stored_key").select(PERIOD)
     return {month for (month,) in outdated.distinct().collect()}
 
 
-def _around(staging: Tables, wanted: DataFrame) -> Tables:
-    """Staging with all lines and headers of the wanted documents, and of few others."""
-    known = KeyFilter(wanted.select("document"))
+def _around(staging: Tables, wanted: KeyFilter) -> Tables:
+    """Staging with all lines and headers of the wanted documents, and of few others.
+
+    They are set aside, because building the fact reads them more than once and plans its joins by their size.
+    """
     tables = {"docrig": documents.all_lines(staging["docrig"]), "doctes": documents.with_document(staging["doctes"])}
-    narrowed = {name: known.candidates(rows).select(*staging[name].columns) for name, rows in tables.items()}
-    return ChainMap(narrowed, staging)
+    narrowed = {name: wanted.candidates(rows).select(*staging[name].columns) for name, rows in tables.items()}
+    return ChainMap({name: scratch_table(rows, name) for name, rows in narrowed.items()}, staging)
 
 
 def _type_group(folded_type: Column) -> Column:
@@ -161,16 +173,18 @@ def _in_months(months: set[int | None]) -> Column:
     return F.coalesce(F.col(PERIOD), F.lit(0)).isin([month or 0 for month in months])
 
 
-def _report(before: DataFrame, after: DataFrame, is_changed: Column) -> DataFrame:
-    sides = [rows.where(is_changed).withColumn("sign", F.lit(sign)) for sign, rows in ((-1, before), (1, after))]
+def _report(before: DataFrame, written: DataFrame, kept: DataFrame, is_changed: Column) -> DataFrame:
+    """The counts per month, from the rows of the `written` months and the `_STORED_TOTALS` of the `kept` ones."""
+    sides = [rows.where(is_changed).withColumn("sign", F.lit(sign)) for sign, rows in ((-1, before), (1, written))]
     differences = summarize(union_all(sides), [PERIOD, *_CONTENT], gain="sum(sign)").select(PERIOD, "gain")
+    parts = union_all([differences, written.selectExpr(PERIOD, "1L AS lines", "quantitare AS open_qty"), kept])
     totals = summarize(
-        union_all([differences, after.selectExpr(PERIOD, "quantitare", "0L AS gain", "true AS is_stored")]),
+        parts.fillna(0, ["lines", "gain"]),
         [PERIOD],
-        rows_before="count(is_stored) - sum(gain)",
+        rows_before="sum(lines) - sum(gain)",
         rows_deleted="sum(greatest(-gain, 0))",
         rows_inserted="sum(greatest(gain, 0))",
-        rows_after="count(is_stored)",
-        open_qty="sum(quantitare)",
+        rows_after="coalesce(sum(lines), 0)",
+        open_qty="CAST(sum(open_qty) AS decimal(28,6))",
     )
     return totals.selectExpr(f"{MONTH_COLUMNS['doc_year_month']} AS year_month", *totals.columns[1:])

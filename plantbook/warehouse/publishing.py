@@ -1,7 +1,7 @@
 """Writing warehouse tables to a store, and opening them for SQL users."""
 
 from collections import ChainMap
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,14 +35,13 @@ def rebuild(staging: Tables, store: TableStore, tables: Collection[str] = TABLES
     dimensions, facts = _scope(tables, stored=store)
     with store.publish() as publication:
 
-        def write(name: str, build: Callable[[Tables], DataFrame]) -> DataFrame:
-            return publication.replace(name, build(staging))
+        def build_dimension(dimension: Dimension) -> DataFrame:
+            return write_dimension(publication, dimension, dimension.build(staging), staging)
 
-        builds = {dimension.name: dimension.build for dimension in dimensions}
-        builds |= {QUARANTINES[master.name]: master.rejects for master in MASTER_DIMENSIONS if master in dimensions}
+        builds = {dimension.name: partial(build_dimension, dimension) for dimension in dimensions}
         if CALENDAR in tables:
-            builds[CALENDAR] = lambda _: calendar(store.spark)
-        written = side_by_side(store.spark, {name: partial(write, name, build) for name, build in builds.items()})
+            builds[CALENDAR] = partial(publication.replace, CALENDAR, calendar(store.spark))
+        written = side_by_side(store.spark, builds)
 
         def build_fact(fact: Fact) -> None:
             write_fact(publication, fact, fact.laid_out(fact.rows(staging, ChainMap(written, store))))
@@ -50,6 +49,14 @@ def rebuild(staging: Tables, store: TableStore, tables: Collection[str] = TABLES
         side_by_side(store.spark, {fact: partial(build_fact, fact) for fact in facts})
 
 
+def write_dimension(publication: Publication, dimension: Dimension, members: DataFrame, staging: Tables) -> DataFrame:
+    """Replace a dimension by the `members` of `staging`, and its quarantine by the rest. Returns them as stored."""
+    stored = publication.replace(dimension.name, members)
+    if dimension.name in QUARANTINES:
+        publication.replace(QUARANTINES[dimension.name], dimension.rejects(staging, stored))
+    return stored
+
+
 def write_fact(publication: Publication, fact: Fact, rows: DataFrame, keep: Collection[int | None] = ()) -> None:
     """Replace a fact, apart from the months to `keep`, and its quarantine by rows that are `laid_out`."""
     rejected = publication.replace_sifted(fact.name, rows, REJECTED, [PERIOD], keep)

@@ -11,7 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow
 import pyarrow.parquet
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantbook.functions.recurrence import RULE_KINDS
 from plantbook.operators.hot_keys import HOT_GROUP_ROWS, shuffle_partitions
@@ -151,6 +153,17 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all later jobs read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(counted, "boolean", useArrow=False)()), counter
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """How many times the mean of the session's shuffle partitions the fullest partition of `rows` holds."""
     sizes = Counter(values(rows, "spark_partition_id()"))

@@ -22,6 +22,7 @@ from plantbook.warehouse.facts import FACTS, PERIOD, Fact
 from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse, report_tables
 from tests.support import (
     assert_same_rows,
+    counting_reads,
     files_under,
     largest_task_share,
     make_table,
@@ -203,6 +204,49 @@ def test_a_refresh_joins_few_lines_of_unchanged_months_and_sees_swapped_customer
     assert 5 <= sum(joined) < 40
 
 
+def test_a_refresh_reads_the_export_and_unchanged_months_only_twice(strained, tmp_path, monkeypatch):
+    def export(open_in_march):
+        doctes = [document("FA", "jan", datadoc="2025-01-09"), document("OC", "mar", datadoc="2025-03-09")]
+        docrig = [*[document("FA", "jan", quantitare=2)] * 100, document("OC", "mar", quantitare=open_in_march)]
+        return make_tables(strained, doctes=doctes, docrig=docrig)
+
+    def counted_read(tables, name):
+        rows, counter = counting_reads(read(tables, name))
+        if name == "fact_docrig":
+            of_fact.append(counter)
+        return rows
+
+    store, of_fact, read = TableStore(strained, tmp_path), [], TableStore.read
+    rebuild(export(1), store, ["fact_docrig"])
+    monkeypatch.setattr(TableStore, "read", counted_read)
+    lines, of_export = counting_reads(export(0)["docrig"])
+    report = refresh_documents(export(0) | {"docrig": lines}, store)
+    assert values(report) == [("2025-01", 100, 0, 0, 100, 200), ("2025-03", 1, 1, 1, 1, 0)]
+    assert dict(report.dtypes)["open_qty"] == "decimal(28,6)"
+    assert of_export.value == 2 * 101
+    assert 200 <= sum(counter.value for counter in of_fact) < 300
+
+
+def test_a_refresh_tells_equal_codes_of_two_dimensions_apart_and_leaves_null_ones(spark, tmp_path):
+    used = {1: "x ", 2: None, 3: "", 4: "unknown"}
+    doctes = [document("FA", month, datadoc=f"2025-0{month}-09", codicecf=code) for month, code in used.items()]
+    docrig = [document("FA", month, codicearti=code, magpartenz=code) for month, code in used.items()] * 2
+    store, rows = TableStore(spark, tmp_path), {"doctes": doctes, "docrig": docrig}
+    rebuild(make_tables(spark), store, ["fact_docrig"])
+    assert values(refresh_documents(make_tables(spark), store)) == []
+    refresh_documents(make_tables(spark, **rows, anagrafe=[{"codice": "X"}]), store)
+    old_files = files_under(tmp_path)
+
+    report = refresh_documents(make_tables(spark, **rows, magart=[{"codice": "X"}], magana=[{"codice": " "}]), store)
+    assert values(report) == [(f"2025-0{month}", 2, 0, 0, 2, None) for month in used]
+    new_files = " ".join(files_under(tmp_path).keys() - old_files.keys())
+    assert [month for month in used if f"period=20250{month}" in new_files] == [1, 3]
+    fact = store["fact_docrig"]
+    with_key = [values(fact.dropna(subset=key), PERIOD) for key in ("customer_key", "article_key", "warehouse_key")]
+    assert with_key == [[], [202501] * 2, [202503] * 2]
+    assert len(set(values(fact, "fact_id"))) == 8
+
+
 def test_the_calendar_has_every_day_of_21_years(spark):
     days = values(calendar(spark))
     assert len(days) == 7_670
