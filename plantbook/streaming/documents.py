Stop per-row lookup work from growing with the headers in stream_monthly_sales

Symptom: In stream_monthly_sales the work per line and per header rose with the size of the header table, which is cut into one part per 50,000 rows, up to 256.
Evidence: Each batch compared every line with the first key of every part, tested every header against one range per part, and sampled all headers again; the event log shows that none of this skipped a header.
Fix: Bound what a batch spends on finding its headers: a binary search for the part, at most 16 ranges, one sample for all batches, and no parts at all until a batch is smaller than the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1518 -> 726 s, shuffle 3.59 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 13876 -> 2903 s, shuffle 22.74 -> 22.75 GB, spill 11.62 -> 11.62 GB, read 24.26 -> 23.38 GB, longest task 115 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1630 -> 684 s, shuffle 3.46 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.75 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantbook.functions.amounts import in_euro
 from plantbook.functions.codes import leading_codes
 from plantbook.functions.dates import dated, year_month
+from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.relational import lookup, skew_join, union_all
 from plantbook.sources.schemas import TRANSACTIONS
 from plantbook.sources.store import TableStore
@@ -38,9 +39,10 @@ def follow_monthly_sales(
     described = lookup(dated_headers, spellings(staging, CUSTOMER, "customer_code"), CUSTOMER.key, dated_headers)
     month = year_month("datadoc").alias("doc_year_month")
     known = StaticLookup(described.select("document", month, "customer_code", "eurocambio"), "document")
+    hot = HotKeys(known.rows, "document")
 
     def sales_of(batch: DataFrame) -> DataFrame:
-        return MONTHLY_SALES.current(totals_with_headers(batch, known.near(batch)))
+        return MONTHLY_SALES.current(totals_with_headers(batch, known.near(batch), hot))
 
     measured = with_document(docrig).select("document", "quantita", "prezzotot")
     return MONTHLY_SALES.follow(measured, store, sales_of, every)

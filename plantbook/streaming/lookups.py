@@ -1,5 +1,7 @@
 """Stored tables that streams look rows up in, sorted so that a small batch reads little of them."""
 
+from functools import cached_property
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,9 @@ from plantbook.sources.scratch import scratch_folder, scratch_table
 
 _MOST_PARTS = 256
 
+# A stored row is tested against at most this many ranges of keys, however many parts a batch touches.
+_MOST_RANGES = 16
+
 # Skipping rows pays only in a table that is at least this many times the size of the batch.
 _SKIP_FROM = 8
 
@@ -19,31 +24,40 @@ class StaticLookup:
     """A table sorted by a key and cut into parts, which are folders in the shared scratch folder.
 
     Documents are numbered in sequence, so the keys of one batch lie close together in that order, where a hash would
-    scatter them over all parts. A table that is small enough to broadcast is simply stored whole.
+    scatter them over all parts. A table that is small enough to broadcast, or has no more rows than the batch, is
+    simply read whole, from `rows`. The parts are cut only when a batch first needs them.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        spark = rows.sparkSession
-        self._key, self._rows, self._parts, self._first_keys = key, scratch_table(rows, "lookup"), (), ()
-        if fits_broadcast(self._rows) or not (count := self._rows.count()):
-            return
-        ranged = self._rows.repartitionByRange(min(ceil(count / hot_group_rows(spark)), _MOST_PARTS), key)
-        ordered = ranged.withColumn("_part", F.spark_partition_id()).sortWithinPartitions("_part", key)
-        ordered.write.partitionBy("_part").parquet(folder := scratch_folder(spark, "lookup"))
-        self._rows = spark.read.schema(ordered.schema).parquet(folder)
-        self._parts, self._first_keys = zip(*sorted(summarize(self._rows, ["_part"], first=f"min({key})").collect()))
+        self._key, self.rows = key, scratch_table(rows, "lookup")
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the rows with a key of `batch`: in each part it touches, those from its first key to its last."""
-        if not self._parts:
-            return self._rows
-        key = F.col(self._key)
-        place = F.size(F.filter(F.lit(list(self._first_keys)), lambda first: first <= key))
-        keys = batch.select(key).distinct().withColumn("place", place).where("place > 0")
-        touched = summarize(keys, ["place"], low=F.min(key), high=F.max(key)).collect()
-        in_range = _any([key.between(part.low, part.high) for part in touched] or [F.lit(False)])
-        in_part = F.col("_part").isin([self._parts[part.place - 1] for part in touched])
-        return self._rows.where(in_part & in_range).drop("_part")
+        if fits_broadcast(self.rows) or self._row_count <= batch.count():
+            return self.rows
+        key, (stored, parts, first_keys) = F.col(self._key), self._in_parts
+        placed = _with_place(batch.select(key), key, first_keys)
+        spans = summarize(placed, ["place"], low=F.min(key), high=F.max(key)).collect()
+        touched = sorted(span for span in spans if span.place > 0)
+        runs = batched(touched, ceil(len(touched) / _MOST_RANGES) or 1)
+        in_range = _any([key.between(run[0].low, run[-1].high) for run in runs] or [F.lit(False)])
+        in_part = F.col("_part").isin([parts[span.place - 1] for span in touched])
+        return stored.where(in_part & in_range).drop("_part")
+
+    @cached_property
+    def _row_count(self) -> int:
+        return self.rows.count()
+
+    @cached_property
+    def _in_parts(self) -> tuple[DataFrame, list[int], list]:
+        """The rows with their `_part`, the parts' numbers in order, and the first key of each."""
+        spark, key = self.rows.sparkSession, self._key
+        ranged = self.rows.repartitionByRange(min(ceil(self._row_count / hot_group_rows(spark)), _MOST_PARTS), key)
+        ordered = ranged.withColumn("_part", F.spark_partition_id()).sortWithinPartitions("_part", key)
+        ordered.write.partitionBy("_part").parquet(folder := scratch_folder(spark, "lookup"))
+        stored = spark.read.schema(ordered.schema).parquet(folder)
+        starts = sorted(summarize(stored, ["_part"], first=f"min({key})").dropna().collect())
+        return stored, [part for part, _ in starts], [first for _, first in starts]
 
 
 def near_batch(stored: DataFrame, batch: DataFrame, key: str, series: Column) -> DataFrame:
@@ -56,6 +70,15 @@ def near_batch(stored: DataFrame, batch: DataFrame, key: str, series: Column) ->
     return stored.where(_any([F.col(key).between(span.low, span.high) for span in spans] or [F.lit(False)]))
 
 
+def _with_place(rows: DataFrame, key: Column, bounds: list) -> DataFrame:
+    """Add `place`, the number of the sorted `bounds` that are at most `key`, by binary search. It is 0 for null."""
+    rows, listed = rows.withColumn("place", F.lit(0)), F.lit(bounds)
+    for power in reversed(range(len(bounds).bit_length())):
+        further = F.col("place") + 2**power
+        rows = rows.withColumn("place", F.when(F.get(listed, further - 1) <= key, further).otherwise(F.col("place")))
+    return rows
+
+
 def _any(conditions: list[Column]) -> Column:
     """The conditions joined by OR in a balanced tree, which Spark and Parquet can walk however many there are."""
     middle = len(conditions) // 2

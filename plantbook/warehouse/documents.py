@@ -80,10 +80,13 @@ def document_totals(staging: Tables, types: DocumentTypes = None) -> DataFrame:
     return totals_with_headers(with_document(staging["docrig"], types), headers(staging["doctes"], types))
 
 
-def totals_with_headers(line_rows: DataFrame, header_rows: DataFrame) -> DataFrame:
-    """`document_totals` for lines and headers that have their `document` already."""
+def totals_with_headers(line_rows: DataFrame, header_rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """`document_totals` for lines and headers that have their `document` already.
+
+    Callers that draw on the same headers again and again pass their `hot` documents, so that they are sampled once.
+    """
     sums = {"rows_count": "count(*)", "qty_total": "sum(quantita)", "line_total": "sum(prezzotot)"}
-    totals, hot = summarize(line_rows, ["document"], **sums), HotKeys(header_rows, "document")
+    totals, hot = summarize(line_rows, ["document"], **sums), hot or HotKeys(header_rows, "document")
     # A plain join reuses the shuffle of the sums. Only a header with masses of copies is worth a second one.
     if fits_broadcast(header_rows) or not hot.exist(["document"]):
         documents = totals.join(header_rows, "document")

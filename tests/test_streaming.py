@@ -7,7 +7,7 @@ import pyarrow.parquet
 import pytest
 
 from plantbook.functions.codes import leading_codes
-from plantbook.operators.hot_keys import HOT_GROUP_ROWS
+from plantbook.operators.hot_keys import HOT_GROUP_ROWS, HotKeys
 from plantbook.sources.files import Folder
 from plantbook.sources.schemas import EVENTS, NOTIFICATION_LOG, TASKS
 from plantbook.sources.store import TableStore
@@ -16,7 +16,16 @@ from plantbook.specification import expected_sql
 from plantbook.streaming import completions, documents, movements, sinks, throttle_audit
 from plantbook.streaming.feeds import read_feed
 from plantbook.streaming.lookups import StaticLookup, near_batch
-from tests.support import NOW, arrow_table, assert_same_rows, partition_filters, run_sql, strained_session, values
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_same_rows,
+    partition_filters,
+    physical_plan,
+    run_sql,
+    strained_session,
+    values,
+)
 
 
 class Feeds:
@@ -148,6 +157,40 @@ def test_a_small_batch_reads_only_the_static_rows_near_its_keys(strained):
     assert table.near(strained.range(0).selectExpr("string(id) AS key")).isEmpty()
 
 
+def test_a_scattered_batch_finds_all_its_static_rows_by_a_bounded_number_of_ranges(strained):
+    rows = strained.range(1_200).selectExpr("if(id < 60, NULL, id div 2) AS key")
+    wanted = [*range(30, 600, 7), 599]
+    near = StaticLookup(rows, "key").near(strained.createDataFrame([(key,) for key in [*wanted, -1, None]], "key long"))
+    assert [key for key in values(near, "key") if key in wanted] == sorted(wanted * 2)
+    (condition,) = [line for line in physical_plan(near).splitlines() if line.startswith("Condition")]
+    assert condition.count(">=") <= 16
+
+
+def test_a_static_table_is_not_cut_for_a_batch_of_its_own_size(strained):
+    rows = strained.range(240).toDF("key")
+    near = StaticLookup(rows, "key").near(rows)
+    assert values(near, "key") == list(range(240))
+    assert not [file for file in near.inputFiles() if "_part=" in file]
+
+
+@pytest.mark.parametrize("size", [0, 30])
+def test_a_static_table_without_keys_matches_nothing(strained, size):
+    table = StaticLookup(strained.range(size).selectExpr("string(NULL) AS key"), "key")
+    assert table.near(strained.sql("SELECT explode(array('', 'a', NULL)) AS key")).isEmpty()
+
+
+def test_monthly_sales_look_for_repeated_headers_once_for_all_batches(feeds, monkeypatch):
+    def noted(hot, key):
+        samples.add(hot)
+        return exist(hot, key)
+
+    feeds.arrived, samples, exist = 3, set(), HotKeys.exist
+    monkeypatch.setattr(HotKeys, "exist", noted)
+    documents.follow_monthly_sales(feeds.stream("docrig"), feeds.tables, feeds.store()).awaitTermination()
+    feeds.check(documents.MONTHLY_SALES.read(feeds.store()), "stream_monthly_sales")
+    assert len([hot for hot in samples if "customer_code" in hot.rows.columns]) == 1
+
+
 def test_a_late_send_overturns_the_verdicts_after_it(feeds):
     def arrive(days_by_id):
         # The address is made up for the test.
