@@ -10,6 +10,7 @@ from plantbook.functions.codes import code_key, keyed
 from plantbook.functions.dates import date_key
 from plantbook.operators.hot_keys import HotKeys
 from plantbook.operators.numbering import number_rows
+from plantbook.operators.placement import TASK, Placement, is_worth_placing
 from plantbook.operators.relational import lean_join, lean_lookup, lookup
 from plantbook.sources.schemas import DOCUMENT_KEY, TRANSACTIONS
 from plantbook.sources.tables import Tables
@@ -30,6 +31,7 @@ class Fact:
     """A fact table: its keys with the staging column each comes from, and the columns it copies unchanged.
 
     `resolve` takes staging and the built dimensions, and returns the staging rows with their keys and `REJECTED`.
+    If it has placed them by month, they also have their `TASK`.
     """
 
     name: str
@@ -46,16 +48,18 @@ class Fact:
 
     def rows(self, staging: Tables, dimensions: Tables) -> DataFrame:
         """The fact's rows and its `REJECTED` ones, with their `PERIOD` but no id yet."""
-        main_date = next(iter(self.dates))
-        return self.resolve(staging, dimensions).select(*self.columns, period(main_date).alias(PERIOD), REJECTED)
+        main_date, resolved = next(iter(self.dates)), self.resolve(staging, dimensions)
+        marks = [REJECTED, TASK] if TASK in resolved.columns else [REJECTED]
+        return resolved.select(*self.columns, period(main_date).alias(PERIOD), *marks)
 
     def laid_out(self, rows: DataFrame, first_id: int = 1) -> DataFrame:
-        """Such rows ready for writing: in even tasks of one month, sorted by date, with ids from `first_id`.
+        """Such rows ready for writing: in even tasks of few months, sorted by date, with ids from `first_id`.
 
         `fact_id` is only unique, which costs nothing. `number_movements` is the gapless alternative.
         """
         order = [REJECTED, PERIOD, next(iter(self.dates)), *self.columns]
-        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(*order)
+        by_month = rows.drop(TASK) if TASK in rows.columns else rows.hint("rebalance", PERIOD)
+        ordered = by_month.sortWithinPartitions(*order)
         return ordered.selectExpr(f"monotonically_increasing_id() + {first_id} AS fact_id", "*")
 
 
@@ -64,11 +68,14 @@ def period(date_key_column: str) -> Column:
     return F.expr(f"int({date_key_column} div 100)")
 
 
-def with_surrogate_keys(rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: HotKeys) -> DataFrame:
+def with_surrogate_keys(
+    rows: DataFrame, dimensions: Tables, *wanted: Dimension, salt_from: HotKeys, at: Placement | None = None
+) -> DataFrame:
     """Turn key columns that hold folded codes into surrogate keys, null for unknown codes. No row is lost."""
     for dimension in wanted:
-        found = lookup(rows, _surrogates(dimensions, dimension), dimension.key, salt_from)
-        rows = found.drop(dimension.key).withColumnRenamed("_surrogate", dimension.key)
+        known, key = _surrogates(dimensions, dimension), dimension.key
+        found = lookup(rows, *at.partners(known, key)) if at else lookup(rows, known, key, salt_from)
+        rows = found.drop(key).withColumnRenamed("_surrogate", key)
     return rows
 
 
@@ -87,9 +94,14 @@ def movements(magmov: DataFrame) -> DataFrame:
 
 
 def _resolve_movements(staging: Tables, dimensions: Tables) -> DataFrame:
-    scanned = movements(staging["magmov"])
-    hot = HotKeys(scanned, *(dimension.key for dimension in _MOVEMENT_CODES))
-    resolved = with_surrogate_keys(scanned, dimensions, *_MOVEMENT_CODES, salt_from=hot)
+    rows = movements(staging["magmov"])
+    keys = [dimension.key for dimension in _MOVEMENT_CODES]
+    hot, placed = HotKeys(rows.withColumn(PERIOD, period("mov_date_key")), "mov_id", *keys), None
+    if is_worth_placing(hot, "mov_id", *(_surrogates(dimensions, dimension) for dimension in _MOVEMENT_CODES)):
+        # Movements go straight to the tasks that write them, and their keys are derived again there.
+        placed = Placement.by_group(hot, PERIOD, spread_by="mov_id")
+        rows = movements(placed.rows("mov_id", *_staging_columns("magmov")))
+    resolved = with_surrogate_keys(rows, dimensions, *_MOVEMENT_CODES, salt_from=hot, at=placed)
     return resolved.withColumn(REJECTED, F.lit(False))
 
 
@@ -99,10 +111,14 @@ def _resolve_lines(staging: Tables, dimensions: Tables) -> DataFrame:
     # Customer and type are looked up on the headers, which are several times fewer than their lines.
     resolved = with_surrogate_keys(headers, dimensions, CUSTOMER, DOCUMENT_TYPE, salt_from=hot_headers)
     # The keys of lines are derived where they are needed, and articles are looked up while the rows are narrow.
-    articles = _surrogates(dimensions, ARTICLE)
-    with_article = lean_lookup(staging["docrig"], articles, ARTICLE.key, code_key("codicearti"), hot_lines)
+    bare, articles, placed = staging["docrig"], _surrogates(dimensions, ARTICLE), None
+    if is_worth_placing(hot_lines, "document", articles):
+        # Lines go straight to their headers, and each task is sent the articles of its lines.
+        placed = Placement.by_key(hot_lines, "document")
+        bare = placed.rows(*bare.columns)
+    with_article = lean_lookup(bare, articles, ARTICLE.key, code_key("codicearti"), hot_lines, placed)
     marked = resolved.withColumn("has_header", F.lit(True))
-    joined = lean_join(with_article, marked, "document", code_key(*DOCUMENT_KEY), "left", hot_lines)
+    joined = lean_join(with_article, marked, "document", code_key(*DOCUMENT_KEY), "left", hot_lines, placed).drop(TASK)
     coded = joined.withColumnRenamed("_surrogate", ARTICLE.key).withColumn(WAREHOUSE.key, code_key("magpartenz"))
     complete = with_surrogate_keys(coded, dimensions, WAREHOUSE, salt_from=hot_lines)
     return complete.withColumn(REJECTED, F.isnull("has_header"))

@@ -18,7 +18,7 @@ from plantbook.warehouse.catalog import publish_in_catalog
 from plantbook.warehouse.changes import refresh_documents
 from plantbook.warehouse.dimensions import ARTICLE, CUSTOMER, calendar
 from plantbook.warehouse.documents import document_totals
-from plantbook.warehouse.facts import FACTS, PERIOD, Fact
+from plantbook.warehouse.facts import DOCUMENT_LINES, FACTS, PERIOD, STOCK_MOVEMENTS, Fact
 from plantbook.warehouse.publishing import OBJECTS, rebuild, register_warehouse, report_tables
 from tests.support import (
     assert_same_rows,
@@ -33,6 +33,7 @@ from tests.support import (
     shuffled_columns,
     strained_session,
     values,
+    write_folder,
 )
 
 
@@ -153,6 +154,55 @@ def test_the_detail_view_shuffles_narrow_lines_in_tasks_of_bounded_size(strained
     assert physical_plan(detail).count(f", {tasks}), REPARTITION_BY_NUM") == 2
 
 
+@pytest.fixture(scope="module")
+def uneven(spark, tmp_path_factory):
+    """A function that builds a fact in a session, from an export with hot, null and repeated keys."""
+    days = ["2025-03-04"] * 3 + ["2025-04-01", "2024-12-31", "1899-12-30", None]
+    used = [code for at in range(100) for code in ("CAFE", "café ", None, at, at // 2, "")]
+    doctes = [document("FA", at % 90, datadoc=days[at % 7], codicecf=used[at]) for at in range(100)]
+    docrig = [document("fa ", at % 101 or None, codicearti=code, prezzotot=at) for at, code in enumerate(used)]
+    magmov = [
+        {"id": at % 250 or None, "datamov": days[at % 7], "codicecf": used[at // 5], "codicearti": code, "valore": at}
+        for at, code in enumerate(used)
+    ]
+    master = [{"codice": code} for code in ("CAFE", "CAFE", "", None, "7 ", *range(80))]
+    tables = {"doctes": doctes, "docrig": docrig * 2, "magmov": magmov * 2, "anagrafe": master, "magart": master}
+    folder = write_folder(tmp_path_factory.mktemp("uneven"), tables)
+    store = TableStore(spark, tmp_path_factory.mktemp("dimensions"))
+    rebuild(SourceTables(spark, folder), store, {dimension.name for fact in FACTS for dimension in fact.codes})
+
+    def build(session, fact, **constants):
+        staging, columns = SourceTables(session, folder), {name: F.lit(value) for name, value in constants.items()}
+        altered = {name: staging[name].withColumns(columns) for name in ("docrig", "magmov")}
+        rows = fact.rows(altered | {"doctes": staging["doctes"]}, TableStore(session, store.root))
+        return fact.laid_out(rows).drop("fact_id")
+
+    return build
+
+
+def test_movements_are_shuffled_once_for_their_lookups_and_their_months(spark, strained, uneven):
+    rows = uneven(strained, STOCK_MOVEMENTS)
+    assert len([columns for columns in shuffled_columns(rows) if "valore" in columns]) == 1
+    assert values(rows) == values(uneven(spark, STOCK_MOVEMENTS))
+    files = values(rows, "spark_partition_id()", PERIOD)
+    assert len(set(files)) < len({task for task, _ in files}) + len({month for _, month in files})
+    assert largest_task_share(rows) < 1
+
+
+def test_lines_are_shuffled_once_for_their_articles_and_their_headers(spark, strained, uneven):
+    rows = uneven(strained, DOCUMENT_LINES)
+    of_lines = [columns for columns in shuffled_columns(rows) if "prezzotot" in columns]
+    assert len([columns for columns in of_lines if "valuta" not in columns]) == 1
+    assert values(rows) == values(uneven(spark, DOCUMENT_LINES))
+
+
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_rows_are_not_placed_by_a_key_that_would_put_them_in_one_task(spark, strained, uneven, fact):
+    rows, expected = (uneven(session, fact, id=1, numerodoc="1") for session in (strained, spark))
+    assert not [columns for columns in shuffled_columns(rows) if "_task" in columns]
+    assert values(rows) == values(expected)
+
+
 def test_changed_documents_rewrite_only_their_months_and_equal_a_rebuild(spark, tmp_path):
     def export(lines, articles):
         days = {"jan": "2025-01-09", "feb": "2025-02-09", "mar": "2025-03-09", "apr": "2025-04-09", "undated": None}
